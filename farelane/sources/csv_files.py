@@ -1,6 +1,6 @@
 """Reading folders of monthly CSV files.
 
-No line fails a read. Extra fields are dropped, and a field that is absent, empty or mistyped
+Malformed lines are kept. Extra fields are dropped, and a field that is absent, empty or mistyped
 becomes null while the rest of its row stays. Each row carries the ``file_name`` it came from.
 """
 
@@ -29,6 +29,8 @@ _CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "escape": '"',
     "pathGlobFilter": "*.csv",
+    # A line with more fields than this fails the read even in permissive mode.
+    "maxColumns": 1_000_000,
 }
 
 

@@ -151,4 +151,8 @@ def _close(a, b, tolerance: float) -> bool:
 
 
 def _sort_key(row: tuple) -> list[str]:
-    return [f"{value + 0.0:.8g}" if type(value) in (int, float) else repr(value) for value in row]
+    def text(value) -> str:
+        rounded = type(value) is float or (type(value) is int and abs(value) < 10**8)
+        return f"{value + 0.0:.8g}" if rounded else repr(value)
+
+    return list(map(text, row))
