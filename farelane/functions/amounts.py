@@ -1,5 +1,8 @@
 """Arithmetic on amounts that are stored as doubles but meant as decimals.
 
+Turning a double into a decimal goes through text and is slow. Nearly all amounts are whole cents,
+for which integer arithmetic is exact, so only the others are converted.
+
 Spark orders NaN above every number, so an upper limit on ``abs(x)`` also rules out NaN.
 """
 
@@ -23,42 +26,63 @@ def finite(column: str) -> Column:
 def cents(column: str) -> Column:
     """Dollars as whole cents, halves rounded away from zero; null unless the amount is money.
 
-    Nearly all amounts are whole cents already. Only the others take the slow way through a
-    decimal, which makes 101 of 1.005 although that double lies a little below the half.
+    This makes 101 of 1.005, although that double lies a little below the half.
     """
     dollars = f"`{column}`"
     return F.expr(
         f"""
-        CASE WHEN abs({dollars}) > {MAX_DOLLARS} THEN NULL
-             WHEN rint({dollars} * 100) / 100 = {dollars} THEN bigint(rint({dollars} * 100))
-             ELSE bigint(try_cast({dollars} AS DECIMAL(12, 2)) * 100) END
+        CASE WHEN {_is_whole_cents(dollars)} THEN bigint(rint({dollars} * 100))
+             WHEN abs({dollars}) <= {MAX_DOLLARS}
+             THEN bigint(try_cast({dollars} AS DECIMAL(12, 2)) * 100) END
         """
     )
 
 
-def rounded_mean(column: str, weight: str | None = None) -> Column:
+def two_places(column: str) -> Column:
+    """The value rounded half away from zero to two places."""
+    value = f"`{column}`"
+    return F.expr(f"if({_is_whole_cents(value)}, {value}, round({value}, 2))")
+
+
+def rounded_mean(column: str) -> Column:
     """Aggregate: the exact decimal mean, rounded half away from zero to two places.
 
     A sum of doubles depends on the order of its terms, which shows when the mean lies on a half
     cent. So the sum is a decimal and the rounding an integer division. Groups that hold NaN,
     infinity or more than a decimal can take get the floating-point mean.
-
-    ``weight`` names a column that says how many times each value occurs.
     """
-    value = f"`{column}`"
-    if weight is None:
-        count = f"count({value})"
-        total = f"try_sum(try_cast({value} AS DECIMAL(33, 18)))"
-        limit, float_mean = "1e15", f"avg({value})"
-    else:
-        count = f"sum(`{weight}`) FILTER (WHERE {value} IS NOT NULL)"
-        total = f"try_sum(try_cast({value} AS DECIMAL(24, 18)) * cast(`{weight}` AS DECIMAL(13)))"
-        limit, float_mean = "1e6", f"try_divide(sum({value} * `{weight}`), {count})"
-    whole_cents = f"(floor(abs({total}), 3) * 200 + {count}) DIV (2 * {count})"
+    return _rounded_mean(*_sums(f"`{column}`"))
+
+
+def mean_parts(column: str) -> Column:
+    """Aggregate: the sums from which :func:`merged_mean` gets the mean of several groups."""
+    return F.expr("struct({} AS n, {} AS exact, {} AS floating)".format(*_sums(f"`{column}`")))
+
+
+def merged_mean(parts: str) -> Column:
+    """Aggregate: the :func:`rounded_mean` of all values behind a column of :func:`mean_parts`."""
+    exact = f"if(every({parts}.n = 0 OR {parts}.exact IS NOT NULL), try_sum({parts}.exact), NULL)"
+    return _rounded_mean(f"sum({parts}.n)", exact, f"sum({parts}.floating)")
+
+
+def _is_whole_cents(value: str) -> str:
+    return f"abs({value}) <= {MAX_DOLLARS} AND rint({value} * 100) / 100 = {value}"
+
+
+def _sums(value: str) -> tuple[str, str, str]:
+    """SQL for the count, the decimal sum if there is one, and the floating-point sum."""
+    whole = _is_whole_cents(value)
+    in_cents = f"try_sum(if({whole}, bigint(rint({value} * 100)), 0))"
+    others = f"try_sum(if({whole}, NULL, try_cast({value} AS DECIMAL(33, 18))))"
+    total = f"cast({in_cents} AS DECIMAL(18)) * 0.01 + nvl(cast({others} AS DECIMAL(34, 18)), 0)"
+    return f"count({value})", f"if(sum(abs({value})) < 1e15, {total}, NULL)", f"sum({value})"
+
+
+def _rounded_mean(count: str, exact: str, floating: str) -> Column:
+    rounded_cents = f"(floor(abs({exact}), 3) * 200 + {count}) DIV (2 * {count})"
     return F.expr(
         f"""
-        CASE WHEN max(abs({value})) < {limit} AND {total} IS NOT NULL
-             THEN bigint(sign({total})) * ({whole_cents}) / 100
-             ELSE round({float_mean}, 2) END
+        CASE WHEN {exact} IS NOT NULL THEN bigint(sign({exact})) * ({rounded_cents}) / 100
+             ELSE round(try_divide({floating}, {count}), 2) END
         """
     )

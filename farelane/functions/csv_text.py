@@ -1,5 +1,7 @@
 """Expressions on the text of CSV lines and fields."""
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
@@ -12,12 +14,18 @@ def typed_field(column: str, data_type: DataType) -> Column:
     """A field's text as a value of the type, or null if it is not written as one.
 
     A bare cast is too forgiving: it reads `` 1`` as an integer and ``2d`` or ``inf`` as doubles.
+    Plain numbers, as nearly all fields are, cannot mislead it and skip the regular expression.
     """
-    value = f"try_cast(`{column}` AS {data_type.simpleString()})"
-    if isinstance(data_type, IntegralType | FractionalType):
-        shape = _INTEGER if isinstance(data_type, IntegralType) else _DECIMAL
-        value = f"CASE WHEN `{column}` RLIKE r'{shape}' THEN {value} END"
-    return F.expr(value)
+    text = f"`{column}`"
+    value = f"try_cast({text} AS {data_type.simpleString()})"
+    if isinstance(data_type, IntegralType):
+        plain, shape = digits, _INTEGER
+    elif isinstance(data_type, FractionalType):
+        plain, shape = f".{digits}", _DECIMAL
+    else:
+        return F.expr(value)
+    is_plain = f"trim(TRAILING '{plain}' FROM {text}) = ''"
+    return F.expr(f"CASE WHEN {is_plain} OR {text} RLIKE r'{shape}' THEN {value} END")
 
 
 def is_blank(column: str) -> Column:
@@ -27,7 +35,9 @@ def is_blank(column: str) -> Column:
 
 def field_count(column: str) -> Column:
     """The number of fields in a line; commas inside double quotes don't separate."""
-    return F.regexp_count(F.regexp_replace(column, '"[^"]*"', ""), F.lit(",")) + 1
+    line = F.col(column)
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*"', "")).otherwise(line)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
 def header_names(column: str) -> Column:

@@ -74,23 +74,43 @@ def _epoch() -> Column:
 
 
 def _parse_format(column: str, pattern: str) -> Column:
-    """Parse one format.
+    """Parse one format in the cheapest way that is exact for it.
 
-    Spark's pattern parser throws and catches an exception for every text that doesn't fit. The
-    usual formats are just six padded numbers, and for those a check of the shape followed by a
-    cast is several times faster.
+    Spark's pattern parser throws and catches an exception for every text that doesn't fit, so it
+    is left for formats that are more than six padded numbers.
     """
     layout = pattern.replace("'T'", "T")
+    if pattern in (SPACE_FORMAT, ISO_FORMAT):
+        return _cast_exactly(f"`{column}`", separator=layout[10])
+
     numbers, separators = _NUMBER.findall(layout), set(_NUMBER.sub("", layout))
-    if sorted(numbers) != sorted(_NUMBERS) or not separators <= _SEPARATORS:
-        in_utc = F.concat(F.col(column), F.lit(" Z"))
-        return to_wall_clock(F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")))
-
-    text = iso_text = f"`{column}`"
-    if pattern not in (SPACE_FORMAT, ISO_FORMAT):
-        parts = (f"substr({text}, {layout.index(name) + 1}, {len(name)})" for name in _NUMBERS)
-        iso_text = "concat({}, '-', {}, '-', {}, ' ', {}, ':', {}, ':', {})".format(*parts)
+    if sorted(numbers) == sorted(_NUMBERS) and separators <= _SEPARATORS:
+        return _rearrange_and_cast(f"`{column}`", layout)
+
+    in_utc = F.concat(F.col(column), F.lit(" Z"))
+    return to_wall_clock(F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")))
+
+
+def _cast_exactly(text: str, separator: str) -> Column:
+    """Read year-first text with the cast, which needs no regular expression but forgives too much.
+
+    Putting a sign before the text and a fraction after it leaves no room for spaces, a sign, a
+    fraction or a zone of its own. With a year of four digits, the text is then 19 bytes long only
+    if all its other numbers are padded.
+    """
+    return F.expr(
+        f"""
+        CASE WHEN octet_length({text}) = 19
+              AND substr({text}, 5, 1) = '-' AND substr({text}, 11, 1) = '{separator}'
+             THEN try_cast(concat('+', {text}, '.0') AS TIMESTAMP_NTZ) END
+        """
+    )
+
+
+def _rearrange_and_cast(text: str, layout: str) -> Column:
     shape = _NUMBER.sub(lambda number: "[0-9]" * len(number[0]), layout.replace(".", "[.]"))
+    parts = (f"substr({text}, {layout.index(name) + 1}, {len(name)})" for name in _NUMBERS)
+    year_first = "concat({}, '-', {}, '-', {}, ' ', {}, ':', {}, ':', {})".format(*parts)
     return F.expr(
-        rf"CASE WHEN {text} RLIKE r'\A{shape}\z' THEN try_cast({iso_text} AS TIMESTAMP_NTZ) END"
+        rf"CASE WHEN {text} RLIKE r'\A{shape}\z' THEN try_cast({year_first} AS TIMESTAMP_NTZ) END"
     )

@@ -68,7 +68,7 @@ def run_passenger_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_distance_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each year's monthly mean and exact median distance as chart series."""
-    return distance_series(distance_stats(read_trips(spark, data_dir), exact=True))
+    return distance_series(distance_stats(read_trips(spark, data_dir)))
 
 
 def run_yearly_passenger_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.functions.amounts import rounded_mean
+from farelane.functions.amounts import mean_parts, merged_mean, rounded_mean, two_places
 from farelane.functions.labels import payment_label, year_month_label
-from farelane.operators.ranks import exact_quantiles, value_counts
+from farelane.operators.ranks import exact_quantiles
 from farelane.operators.trips import filter_period
 from farelane.settings import SPRING, Period
 from farelane.sources.dataset import read_trips
@@ -65,24 +65,29 @@ def trips_by_passengers(months: DataFrame) -> DataFrame:
 
 
 def distance_stats(
-    trips: DataFrame, period: Period = SPRING, exact: bool = False, accuracy: int = 10_000
+    trips: DataFrame, period: Period = SPRING, exact: bool = True, accuracy: int = 10_000
 ) -> DataFrame:
     """Mean and median distance per month, rounded to two places.
 
-    The median is always one of the distances. By default it comes from a sketch, in a single
-    pass, and is off by at most n / ``accuracy`` ranks among a month's n trips.
+    The median is always one of the distances. Rounding keeps their order, so it can be read from
+    a histogram of the rounded distances, which has a hundred bins per mile however many trips
+    there are. That is both exact and quicker than the sketch that ``exact=False`` asks for, which
+    is off by at most n / ``accuracy`` ranks and suits trips without a limit on their distance.
     """
     trips = filter_period(trips, period)
     if exact:
-        histogram = value_counts(trips, _MONTH, "trip_distance")
-        mean = rounded_mean("trip_distance", weight="n").alias("avg_distance")
-        stats = exact_quantiles(histogram, _MONTH, "trip_distance", {"median_distance": 0.5}, mean)
+        histogram = trips.groupBy(*_MONTH, two_places("trip_distance").alias("miles")).agg(
+            F.count("trip_distance").alias("n"), mean_parts("trip_distance").alias("parts")
+        )
+        mean, median = merged_mean("parts").alias("avg_distance"), {"median_distance": 0.5}
+        stats = exact_quantiles(histogram, _MONTH, "miles", median, mean, few_values=True)
     else:
+        median = F.percentile_approx("trip_distance", 0.5, accuracy)
         stats = trips.groupBy(*_MONTH).agg(
             rounded_mean("trip_distance").alias("avg_distance"),
-            F.percentile_approx("trip_distance", 0.5, accuracy).alias("median_distance"),
+            F.round(median, 2).alias("median_distance"),
         )
-    return order_report(stats.withColumn("median_distance", F.round("median_distance", 2)), *_MONTH)
+    return order_report(stats, *_MONTH)
 
 
 def query_trips(
@@ -112,7 +117,7 @@ def run_trips_by_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean and the approximate median distance of each month."""
+    """Give the mean and the median distance of each month."""
     return distance_stats(read_trips(spark, data_dir))
 
 

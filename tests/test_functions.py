@@ -1,14 +1,17 @@
 import math
+import re
 from datetime import datetime
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType
 
-from farelane.functions.amounts import cents, finite, rounded_mean
-from farelane.functions.csv_text import field_count, header_names
+from farelane.functions.amounts import cents, finite, mean_parts, merged_mean, rounded_mean
+from farelane.functions.csv_text import field_count, header_names, typed_field
 from farelane.functions.labels import file_key, payment_label
 from farelane.functions.times import (
     add_seconds,
@@ -21,7 +24,7 @@ from farelane.functions.times import (
     to_wall_clock,
 )
 from farelane.sources.small_tables import small_table
-from tests.support import column_of, rows_of
+from tests.support import assert_same_rows, column_of, rows_of
 
 EIGHT = datetime(2019, 3, 1, 8)
 
@@ -63,6 +66,25 @@ def test_near_misses_are_null(evaluate):
     assert evaluate(parse_pickup("x"), texts) == [None] * len(texts)
 
 
+def test_no_other_text_of_the_right_length_passes_as_a_time(evaluate):
+    # These corrupted times are made up for the test.
+    padded, fillers = "2019-03-01 08:00:00", "0 \t+-.:TZé"
+    texts = {padded[:at] + char + padded[at + 1 :] for at in range(19) for char in fillers}
+    for short in ("2019-3-1 8:00:00", "2019-03-01 8:0:0", "2019-03-01T08:00"):
+        for filler in map("".join, product(fillers, repeat=3)):
+            texts |= {filler[:cut] + short + filler[cut:] for cut in range(4)}
+    texts = sorted(texts)
+
+    def strictly(text):
+        try:
+            fits = re.fullmatch(r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d", text)
+            return fits and datetime.fromisoformat(text)
+        except ValueError:
+            return None
+
+    assert evaluate(parse_pickup("x"), texts) == list(map(strictly, texts))
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.datetimes(datetime(1000, 1, 1)), min_size=30, max_size=30))
 def test_any_time_survives_formatting_and_parsing(evaluate, times):
@@ -101,14 +123,30 @@ def test_finite_hides_nan_and_infinity(evaluate):
     assert evaluate(finite("x"), [1e308, math.nan, -math.inf], "double") == [1e308, None, None]
 
 
-def test_rounded_mean_of_halves_and_extremes(evaluate):
-    def mean(*values):
-        return evaluate(rounded_mean("x"), values, "double")[0]
-
-    assert (mean(1.0, 1.01), mean(-1.0, -1.01), mean(1.005), mean(2.0, None)) == (1.01, -1.01, 1.01, 2)
-    assert (mean(1.004999999999), mean(1e300), mean(1.0, math.inf)) == (1.0, 1e300, math.inf)
-    assert math.isnan(mean(1.0, math.nan))
-    assert mean(None) is None
+def means_by_group(spark, rows):
+    """The rounded mean of each group, checked against the one merged from parts of the group."""
+    table = small_table(spark, rows, "g int, x double")
+    parts = table.groupBy("g", F.signum("x")).agg(mean_parts("x").alias("parts"))
+    means = sorted(rows_of(table.groupBy("g").agg(rounded_mean("x"))))
+    assert_same_rows(parts.groupBy("g").agg(merged_mean("parts")), means, tolerance=0)
+    return means
+
+
+def test_rounded_mean_of_halves_and_extremes(spark):
+    cases = [
+        ((1.0, 1.01), 1.01),
+        ((-1.0, -1.01), -1.01),
+        ((1.005,), 1.01),
+        ((2.0, None), 2.0),
+        ((1.004999999999,), 1.0),
+        ((1e300,), 1e300),
+        ((-1.0, math.inf), math.inf),
+        ((1.0, math.nan), math.nan),
+        ((None,), None),
+    ]
+    rows = [(index, value) for index, (values, _) in enumerate(cases) for value in values]
+    expected = [(index, mean) for index, (_, mean) in enumerate(cases)]
+    assert_same_rows(means_by_group(spark, rows), expected, tolerance=0)
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -118,10 +156,8 @@ def test_rounded_mean_equals_exact_arithmetic(spark, groups):
         mean = Fraction(sum(mills), 10 * len(mills))
         return math.copysign(math.floor(abs(mean) + Fraction(1, 2)), mean) / 100
 
-    rows = [(index, value / 1000, 3) for index, group in enumerate(groups) for value in group]
-    means = small_table(spark, rows, "g int, x double, n bigint").groupBy("g")
-    found = rows_of(means.agg(rounded_mean("x"), rounded_mean("x", weight="n")))
-    assert sorted(found) == [(index, exact(group), exact(group)) for index, group in enumerate(groups)]
+    rows = [(index, value / 1000) for index, group in enumerate(groups) for value in group]
+    assert means_by_group(spark, rows) == list(enumerate(map(exact, groups)))
 
 
 def test_unlisted_payment_codes_have_no_label(evaluate):
@@ -138,3 +174,14 @@ def test_file_keys_are_plain_and_distinct(evaluate):
 def test_quotes_protect_commas(evaluate):
     assert evaluate(field_count("x"), ["a", ",", '1,"2,3",4', '"a"",b",']) == [1, 2, 3, 2]
     assert evaluate(header_names("x"), [' A ,"B,c",,d']) == [["a", "b,c", "", "d"]]
+
+
+def test_only_well_written_numbers_are_typed(evaluate):
+    # These mistyped fields are made up for the test.
+    integers = {"7": 7, "007": 7, "+7": 7, "-7": -7}
+    integers |= dict.fromkeys(["7.0", " 7", "7 ", "７", "2147483648", "-", "", None])
+    assert evaluate(typed_field("x", IntegerType()), integers) == list(integers.values())
+
+    doubles = {"7": 7, "7.": 7, ".5": 0.5, "-1.25": -1.25, "1e2": 100}
+    doubles |= dict.fromkeys(["7d", "$7", "1.2.3", ".", "inf", "nan", "0x1p3", "", None])
+    assert evaluate(typed_field("x", DoubleType()), doubles) == list(doubles.values())
