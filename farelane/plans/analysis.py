@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.reports import charts, monthly
+from farelane.session import in_parallel
 from farelane.settings import SPRING, Period
 from farelane.sources.dataset import read_trips
 from farelane.sources.exports import CONTENTS, export_reports
@@ -26,13 +27,16 @@ def analyze_clean_trips(
 ) -> DataFrame:
     """Export four reports and five chart tables, and return the list of what was written.
 
-    The trips are aggregated three times, each time from other columns. All nine tables come from
-    those small results.
+    Three aggregations run side by side, each reading only its own columns of the trips. All nine
+    tables come from those small results.
     """
+    Folder(spark, source).require_apart_from(target)
     trips = read_clean_parquet(spark, source)
-    payments = checkpoint(monthly.payment_mix(trips, period))
-    passengers = checkpoint(monthly.passenger_months(trips, period))
-    distances = checkpoint(monthly.distance_stats(trips, period))
+    payments, passengers, distances = in_parallel(
+        spark,
+        lambda aggregate: checkpoint(aggregate(trips, period)),
+        [monthly.payment_mix, monthly.passenger_months, monthly.distance_stats],
+    )
 
     tables = {
         "reports/payment_mix": payments,

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.operators.cleaning import clean_trips, preview_parse
+from farelane.session import worker_count
 from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.archive import restore_download_folder
 from farelane.sources.csv_files import Binding, read_trips_csv
@@ -34,7 +35,7 @@ def clean_csv_to_parquet(
     folder.require_apart_from(target)
     refuse_half_written(folder)
     input_bytes = sum(entry.size for entry in folder.data_files(".csv"))
-    workers = workers or max(1, int(spark.conf.get("spark.executor.instances", "1")))
+    workers = workers or worker_count(spark)
 
     raw = read_trips_csv(spark, source, bind)
     preview_parse(raw, rules).show(truncate=60)

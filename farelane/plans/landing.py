@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import compress
 
 from py4j.protocol import Py4JJavaError
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.csv_text import is_blank
+from farelane.session import in_parallel
 from farelane.sources.archive import read_manifest, restore_download_folder
 from farelane.sources.csv_files import scanned_file_name
 from farelane.sources.folders import Folder, literal_path
@@ -45,8 +46,7 @@ def land_files(spark: SparkSession, source: str, manifest: Sequence[str], raw_zo
     if not download.exists():
         raise FileNotFoundError(f"the download folder {source} does not exist")
     sizes = _listed_sizes(download, manifest)
-    with ThreadPoolExecutor() as pool:
-        readable = list(compress(sizes, pool.map(lambda name: _can_read(download, name), sizes)))
+    readable = list(compress(sizes, in_parallel(spark, partial(_can_read, download), sizes)))
     if not readable and Folder(spark, raw_zone).data_files(""):
         raise FileNotFoundError(f"{source} holds none of the listed files; keeping {raw_zone}")
 

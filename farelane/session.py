@@ -1,14 +1,43 @@
-"""The Spark session of the command line. Library functions take any session."""
+"""Starting a Spark session and working with one. Library functions take any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; master, memory and the shared folder come from spark-submit."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
+    return builder.getOrCreate()
+
+
+def worker_count(spark: SparkSession) -> int:
+    """The executors that the session asked for or, where it named no number, its task slots."""
+    executors = int(spark.conf.get("spark.executor.instances", "0"))
+    return executors or spark.sparkContext.defaultParallelism
+
+
+def in_parallel(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Do the work for several items at once, so that small jobs and file operations overlap.
+
+    The threads inherit the caller's job group and tags. All items are waited for, and then the
+    first failure is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in started]

@@ -1,32 +1,39 @@
 """The publisher's download folder, archived as a table of files and a table of lines."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.operators.joins import join_lookup
 from farelane.sources.dataset import read_table
 from farelane.sources.text_files import write_text_files
 
+# About 100 MB of trip records, which is what one task should write.
+LINES_PER_PIECE = 1_000_000
+
 
-def restore_files(files: DataFrame, lines: DataFrame, folder: str) -> None:
+def restore_files(
+    files: DataFrame, lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE
+) -> None:
     """Write each archived file as it was: its header, then its lines in ``line_id`` order.
 
-    A file without a header is a file of zero bytes.
+    A file without a header is a file of zero bytes. Unless all lines together would fit into one
+    piece, they are cut into even pieces, so that a file which holds most of them is no bottleneck.
     """
-    headed = files.where("header_line IS NOT NULL")
-    headers = headed.selectExpr("file_name", "bigint(NULL) AS position", "header_line AS line_text")
-    bodies = join_lookup(lines, headed.select("file_name"), ["file_name"], "semi")
-    pieces = (
-        headers.unionByName(bodies.selectExpr("file_name", "line_id AS position", "line_text"))
-        .repartitionByRange("file_name", F.asc_nulls_first("position"))
-        .withColumn("piece", F.spark_partition_id())
+    has_header = dict(files.selectExpr("file_name", "header_line IS NOT NULL").collect())
+    headers = files.selectExpr("file_name", "bigint(NULL) AS position", "header_line AS line_text")
+    bodies = lines.selectExpr("file_name", "line_id AS position", "line_text")
+    content = headers.unionByName(bodies).where(
+        F.col("file_name").isin([name for name, headed in has_header.items() if headed])
     )
-    write_text_files(pieces, file_names(files), folder)
-
 
-def file_names(table: DataFrame) -> list[str]:
-    """The names in a table with one row per file, such as a manifest."""
-    return sorted(row.file_name for row in table.select("file_name").collect())
+    slots = files.sparkSession.sparkContext.defaultParallelism
+    pieces = math.ceil(lines.count() / lines_per_piece)
+    if pieces > 1:
+        content = content.repartitionByRange(max(pieces, slots), "file_name", "position")
+    else:
+        content = content.repartition(slots, "file_name")
+    write_text_files(content.withColumn("piece", F.spark_partition_id()), has_header, folder)
 
 
 def restore_download_folder(spark: SparkSession, data_dir: str, work: str) -> str:
@@ -39,4 +46,4 @@ def restore_download_folder(spark: SparkSession, data_dir: str, work: str) -> st
 
 def read_manifest(spark: SparkSession, data_dir: str) -> list[str]:
     """The names of the files that a dataset's load is to land."""
-    return file_names(read_table(spark, data_dir, "load_manifest"))
+    return sorted(row.file_name for row in read_table(spark, data_dir, "load_manifest").collect())

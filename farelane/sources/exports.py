@@ -2,11 +2,10 @@
 
 import logging
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from farelane.session import in_parallel
 from farelane.sources.folders import NO_MARKER, Folder
 from farelane.sources.parquet import store
 from farelane.sources.small_tables import small_table
@@ -32,12 +31,10 @@ def export_reports(
     if Folder(spark, folder).exists(CONTENTS):
         contents.limit(0).write.options(**NO_MARKER).parquet(f"{folder}/{CONTENTS}", "overwrite")
 
-    @inheritable_thread_target(spark)
     def export(name: str) -> None:
         writer = reports[name].write.option("header", True)
         writer.save(f"{folder}/{name}", format=file_format, mode="overwrite")
         log.info("wrote %s/%s", folder, name)
 
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(export, reports))
+    in_parallel(spark, export, reports)
     return store(contents.hint("rebalance"), f"{folder}/{CONTENTS}")

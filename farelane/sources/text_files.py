@@ -9,12 +9,15 @@ import hashlib
 import os
 import shutil
 from collections.abc import Callable, Iterable
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelane.session import in_parallel
 from farelane.sources.folders import NO_MARKER, Entry, Folder, UnfinishedFolderError
+from farelane.sources.small_tables import small_table
 
 _JOINED = "joined"
 
@@ -31,27 +34,26 @@ def write_text_files(
     ``piece`` and ``position``. All lines of a piece must lie in one partition. A file is left out
     if ``is_whole`` rejects its name and size in bytes.
     """
-    folder = Folder(lines.sparkSession, path)
+    spark, names = lines.sparkSession, list(names)
+    folder = Folder(spark, path)
     _write_pieces(lines, folder)
 
-    pieces = {name: _pieces(folder, name) for name in names}
-    whole = {
-        name: parts
-        for name, parts in pieces.items()
-        if is_whole(name, sum(part.size for part in parts))
-    }
+    pieces = zip(names, in_parallel(spark, partial(_pieces, folder), names), strict=True)
+    whole = {name: parts for name, parts in pieces if is_whole(name, sum(p.size for p in parts))}
     split = {name: parts for name, parts in whole.items() if len(parts) > 1}
     if split:
         (_concatenate if folder.can_concatenate else _copy_to_offsets)(folder, split)
 
-    for name, parts in whole.items():
-        if parts:
-            content = f"{_scratch(name)}/{_JOINED}" if name in split else parts[0].name
-            folder.move(content, f"{folder.path}/{name}")
-        else:
+    def put_in_place(name: str) -> None:
+        if name in split:
+            folder.move(f"{_scratch(name)}/{_JOINED}", f"{folder.path}/{name}")
+        elif whole.get(name):
+            folder.move(whole[name][0].name, f"{folder.path}/{name}")
+        elif name in whole:
             folder.touch(name)
-    for name in pieces:
         folder.discard_scratch(_scratch(name))
+
+    in_parallel(spark, put_in_place, names)
     folder.mark_finished()
 
 
@@ -111,4 +113,4 @@ def _copy_to_offsets(folder: Folder, files: dict[str, list[Entry]]) -> None:
             target.seek(row.offset)
             shutil.copyfileobj(source, target)
 
-    folder.spark.createDataFrame(copies, "source string, target string, offset long").foreach(copy)
+    small_table(folder.spark, copies, "source string, target string, offset long").foreach(copy)

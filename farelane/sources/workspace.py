@@ -37,4 +37,8 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    # Spark gathers a small aggregate into one partition, but the planner forgets that here.
+    # Restating it moves no row, and spares the following steps their shuffles.
+    partitions = kept.rdd.getNumPartitions()
+    return kept.coalesce(partitions) if partitions == 1 else kept

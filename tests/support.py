@@ -140,7 +140,13 @@ def assert_matches_sql(result: DataFrame, dataset: Dataset, statement: str) -> N
     actual, expected = result.toArrow(), pa.table(dataset.db.sql(statement))
     assert actual.schema.names == expected.schema.names, f"columns {actual.schema.names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema} != {expected.schema}"
-    assert_same_rows(actual, expected)
+    # Rows that are exactly equal cancel out, which leaves few for the slow, tolerant comparison.
+    assert_same_rows(_surplus(actual, expected), _surplus(expected, actual))
+
+
+def _surplus(table: pa.Table, other: pa.Table) -> pa.Table:
+    db = duckdb.connect().register("mine", table).register("theirs", other)
+    return pa.table(db.sql("FROM mine EXCEPT ALL FROM theirs"))
 
 
 def _close(a, b, tolerance: float) -> bool:

@@ -4,8 +4,9 @@ import pytest
 
 from farelane.plans.landing import land_files, land_raw_files
 from farelane.schema import TRIP_FIELDS
-from farelane.sources.archive import restore_download_folder
+from farelane.sources.archive import LINES_PER_PIECE, restore_files
 from farelane.sources.csv_files import read_trips_csv
+from farelane.sources.dataset import read_table
 from farelane.sources.folders import Folder
 from tests.support import (
     HEADER,
@@ -36,17 +37,20 @@ def file_system(request, monkeypatch, tmp_path):
         monkeypatch.setattr(Folder, "concatenate", concatenate)
 
 
-def test_restored_files_are_exact(spark, odd, tmp_path, many_tasks, file_system):
-    restore_download_folder(spark, odd.path, str(tmp_path))
+@pytest.mark.parametrize("lines_per_piece", [50, LINES_PER_PIECE])
+def test_restored_files_are_exact(spark, odd, tmp_path, many_tasks, file_system, lines_per_piece):
+    files, lines = (read_table(spark, odd.path, name) for name in ("source_files", "source_lines"))
+    restore_files(files, lines, str(tmp_path / "download"), lines_per_piece)
     expected = odd.sql(
         """
-        SELECT file_name, coalesce(
-            header_line || chr(10) || coalesce(string_agg(line_text || chr(10), '' ORDER BY line_id), ''),
-            '')
-        FROM source_files LEFT JOIN source_lines USING (file_name) GROUP BY file_name, header_line
+        SELECT file_name, encode(coalesce(header_line || chr(10) || coalesce(body, ''), ''))
+        FROM source_files LEFT JOIN (
+            SELECT file_name, string_agg(line_text || chr(10), '' ORDER BY line_id) AS body
+            FROM source_lines GROUP BY ALL
+        ) USING (file_name)
         """
     )
-    assert visible_files(tmp_path / "download") == {name: text.encode() for name, text in expected}
+    assert visible_files(tmp_path / "download") == dict(expected)
 
 
 def test_landing_copies_split_files_byte_for_byte(spark, tmp_path, many_tasks):
