@@ -9,15 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.labels import CARD, CASH
-from farelane.models.training import report_figures, split_by_day, training_cells, with_features
+from farelane.models.training import (
+    Inputs,
+    report_figures,
+    split_by_day,
+    training_cells,
+    with_features,
+)
 from farelane.operators.ranks import running_totals
 from farelane.schema import ROUTE
 from farelane.sources.dataset import read_trips
 from farelane.sources.parquet import store
 from farelane.sources.workspace import new_work_folder
 
-_NUMBERS = ("log_miles", "clock_sine", "clock_cosine")
-_CATEGORIES = ("pickup_location_id",)
+_INPUTS = Inputs(
+    numbers=("log_miles", "clock_sine", "clock_cosine"),
+    categories=("pickup_location_id",),
+)
 
 # The precision of the prior on a zone's effect on the log odds.
 _PRIOR_PRECISION = 2
@@ -40,7 +48,7 @@ def predict_cash_payment(trips: DataFrame, folder: str) -> DataFrame:
 def train_cash_model(trips: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression of ``paid_cash`` on pickup zone, distance and time of day."""
     labelled = _with_inputs(trips).withColumn("label", F.col("paid_cash").cast("double"))
-    cells, total = training_cells(labelled, [*_CATEGORIES, "hour", "label"], _NUMBERS)
+    cells, total = training_cells(labelled, _INPUTS, keys=["hour", "paid_cash"])
     logistic = LogisticRegression(
         family="binomial",
         weightCol="trips",
@@ -48,12 +56,12 @@ def train_cash_model(trips: DataFrame) -> LogisticRegressionModel:
         standardization=False,
         maxIter=30,
     )
-    return logistic.fit(with_features(cells, _NUMBERS, _CATEGORIES))
+    return logistic.fit(cells)
 
 
 def score_cash(trips: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add each trip's ``cash_probability``."""
-    scored = model.transform(with_features(_with_inputs(trips), _NUMBERS, _CATEGORIES))
+    scored = model.transform(with_features(_with_inputs(trips), _INPUTS))
     probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     return scored.select(*trips.columns, probability.alias("cash_probability"))
 

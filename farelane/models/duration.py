@@ -6,7 +6,13 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.models.training import report_figures, split_by_day, training_cells, with_features
+from farelane.models.training import (
+    Inputs,
+    report_figures,
+    split_by_day,
+    training_cells,
+    with_features,
+)
 from farelane.operators.ranks import exact_quantiles, value_counts
 from farelane.operators.trips import timed_trips
 from farelane.schema import ROUTE
@@ -15,8 +21,10 @@ from farelane.sources.dataset import read_trips
 from farelane.sources.parquet import store
 from farelane.sources.workspace import new_work_folder
 
-_NUMBERS = ("log_miles", "log_miles_squared")
-_CATEGORIES = (*ROUTE, "hour_of_day_type", "calendar_month")
+_INPUTS = Inputs(
+    numbers=("log_miles", "log_miles_squared"),
+    categories=(*ROUTE, "hour_of_day_type", "calendar_month"),
+)
 
 # An effect is pulled towards 0 as if so many more trips had not shown it.
 _PRIOR_TRIPS = 10
@@ -48,16 +56,16 @@ def predict_trip_duration(trips: DataFrame, folder: str) -> DataFrame:
 def train_duration_model(trips: DataFrame) -> LinearRegressionModel:
     """Fit a ridge regression of log duration, in which traffic acts as factors on the time."""
     labelled = _with_inputs(trips).withColumn("label", F.log("seconds"))
-    cells, total = training_cells(labelled, _CATEGORIES, [*_NUMBERS, "label"])
+    cells, total = training_cells(labelled, _INPUTS)
     ridge = LinearRegression(
         weightCol="trips", regParam=_PRIOR_TRIPS / total, standardization=False, maxIter=30
     )
-    return ridge.fit(with_features(cells, _NUMBERS, _CATEGORIES))
+    return ridge.fit(cells)
 
 
 def score_durations(trips: DataFrame, model: LinearRegressionModel) -> DataFrame:
     """Add ``predicted_seconds``, which always lies in the range of believable durations."""
-    scored = model.transform(with_features(_with_inputs(trips), _NUMBERS, _CATEGORIES))
+    scored = model.transform(with_features(_with_inputs(trips), _INPUTS))
     seconds = F.expr(f"round(exp(least(greatest(prediction, 0), {math.log(MAX_TRIP_SECONDS)})), 1)")
     return scored.select(*trips.columns, seconds.alias("predicted_seconds"))
 

@@ -4,7 +4,9 @@ A job's folder holds the saved ``model``, the held-out ``predictions`` and the `
 """
 
 import logging
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame
@@ -19,6 +21,14 @@ LAST_TRAINING_DAY = 24
 
 _HASHED_FEATURES = 2**14
 _BANDS_PER_LOG_MILE = 4
+_CELLS_PER_TASK = 100_000
+
+
+class Inputs(NamedTuple):
+    """The columns that a model reads."""
+
+    numbers: tuple[str, ...]
+    categories: tuple[str, ...]
 
 
 def split_by_day(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -28,34 +38,39 @@ def split_by_day(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def training_cells(
-    trips: DataFrame, keys: Sequence[str], means: Sequence[str]
+    trips: DataFrame, inputs: Inputs, keys: Sequence[str] = ()
 ) -> tuple[DataFrame, int]:
-    """Combine trips with the same keys and about the same distance; also return their number.
+    """Combine trips into weighted examples to train on; also return the number of trips.
 
-    A cell has the mean of each of ``means``, and its number of ``trips`` as its weight. The trips
-    are read once, and the solver's many passes run over the cells, which stop growing with them.
+    The trips of a cell share their categories and ``keys`` and have about the same distance. The
+    cell has their mean ``features`` and ``label``, and their number as ``trips``. The trips are
+    read once, and the solver's many passes run over the cells, which stop growing with them.
     """
     band = F.floor(F.log("trip_distance") * _BANDS_PER_LOG_MILE).alias("band")
-    averages = (F.avg(name).alias(name) for name in means)
-    cells = checkpoint(trips.groupBy(*keys, band).agg(F.count("*").alias("trips"), *averages))
-    total = cells.agg(F.sum("trips")).first()[0]
-    if not total:
+    means = (F.avg(name).alias(name) for name in (*inputs.numbers, "label"))
+    grouped = trips.groupBy(*inputs.categories, *keys, band).agg(F.count("*").alias("trips"), *means)
+    cells = checkpoint(with_features(grouped, inputs).select("features", "label", "trips"))
+    size, total = cells.selectExpr("count(*)", "sum(trips)").first()
+    if not size:
         raise ValueError("there are no trips to train on")
-    return cells, total
+    # A pass does little work per cell, so with small partitions it would be all scheduling.
+    return cells.coalesce(math.ceil(size / _CELLS_PER_TASK)), total
 
 
-def with_features(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
+def with_features(rows: DataFrame, inputs: Inputs) -> DataFrame:
     """Add the ``features`` vector.
 
     Categories are hashed, so the model has a fixed size, and an id that is null or was never seen
     simply adds nothing to a prediction.
     """
-    names = list(categories)
+    names = list(inputs.categories)
     hasher = FeatureHasher(
         inputCols=names, categoricalCols=names, outputCol="hashed", numFeatures=_HASHED_FEATURES
     )
-    assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")
-    return assembler.transform(hasher.transform(rows))
+    assembler = VectorAssembler(inputCols=[*inputs.numbers, "hashed"], outputCol="features")
+    # The assembler names every slot in the column's metadata, which each task would have to load.
+    size_only = {"ml_attr": {"num_attrs": len(inputs.numbers) + _HASHED_FEATURES}}
+    return assembler.transform(hasher.transform(rows)).withMetadata("features", size_only)
 
 
 def report_figures(figures: DataFrame, folder: str) -> None:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.operators.joins import join_null_safe
 from farelane.network.edges import yearly_edges
 from farelane.settings import SPRING, Period
 from farelane.sources.dataset import read_trips
@@ -21,69 +20,63 @@ def zone_pagerank(
 ) -> DataFrame:
     """Each year's PageRank of the zones, with edges weighted by trips; scores add up to 1.
 
-    Steps repeat until one more of them would move less than ``tolerance`` of the scores in all.
+    Steps repeat until one of them moves less than ``tolerance`` of the scores in all. What jumps
+    bring to each zone takes a sum over the whole year, so it is renewed only at the checkpoints.
+    That has the same fixed point and leaves each step with a single shuffle.
     """
     edges = yearly_edges(trips, period)
-    ends = "stack(2, source, trips, 0L, target, 0L, trips) AS (location_id, leaving, arriving)"
+    ends = "stack(2, source, trips, 0L, target, 0L, trips) AS (source, leaving, arriving)"
     zones = checkpoint(
         edges.selectExpr("year", ends)
-        .groupBy("year", "location_id")
+        .groupBy("year", "source")
         .agg(F.sum("leaving").alias("trips_out"), F.sum("arriving").alias("trips_in"))
     )
-    chain = checkpoint(_markov_chain(edges, zones, damping))
+    links = checkpoint(_links(edges, zones, damping))
 
     # Scores are close to the shares of arrivals, which makes those a good start.
-    scores = _normalise(zones.selectExpr("year", "location_id AS source", "trips_in AS score"))
+    scores = zones.selectExpr("year", "source", "trips_in AS score")
     for _ in range(0, max_steps, _STEPS_PER_CHECK):
+        scores = _normalise(scores, zones, damping)
         for _ in range(_STEPS_PER_CHECK):
-            scores = _step(chain, scores)
+            scores = _step(links, scores)
         scores = checkpoint(scores)
-        if (scores.selectExpr("sum(abs(score - previous))").first()[0] or 0) < tolerance:
-            ranked = _normalise(scores.where("source IS NOT NULL"))
-            return zones.join(ranked.withColumnRenamed("source", "location_id"), zones.columns[:2])
+        if (scores.agg(F.sum("moved")).first()[0] or 0) < tolerance:
+            ranked = _normalise(scores, zones, damping).withColumnRenamed("source", "location_id")
+            return ranked.select("year", "location_id", "trips_out", "trips_in", "score")
     raise RuntimeError(f"PageRank did not settle within {max_steps} steps")
 
 
-def _markov_chain(edges: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
-    """The ``chance`` of each move of a random rider.
-
-    Jumps pass through one extra node, whose id is null, instead of linking every zone with every
-    other. That leaves the zones' relative scores as they are, and lets a step do without a global
-    sum. The node holds on to a part of its score so that the chain cannot oscillate. Every node
-    has a loop, through which a step sees its previous score.
-    """
-    leaving = zones.selectExpr("year", "location_id AS source", "trips_out")
-    rides = edges.join(leaving, ["year", "source"]).selectExpr(
+def _links(edges: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of riding each edge, and an empty loop that keeps every zone in each step."""
+    rides = edges.join(zones, ["year", "source"]).selectExpr(
         "year", "source", "target", f"{damping}D * trips / trips_out AS chance"
     )
-    sizes = zones.groupBy("year").count()
-    jumps = zones.join(sizes, "year").selectExpr(
-        "year",
-        f"""
-        stack(3, location_id, NULL, if(trips_out = 0, 1D, 1 - {damping}D),
-                 NULL, location_id, 0.6D / count,
-                 location_id, location_id, 0D) AS (source, target, chance)
-        """,
-    )
-    waits = sizes.selectExpr("year", "NULL AS source", "NULL AS target", "0.4D AS chance")
-    return rides.unionByName(jumps).unionByName(waits)
+    return rides.unionByName(zones.selectExpr("year", "source", "source AS target", "0D AS chance"))
 
 
-def _step(chain: DataFrame, scores: DataFrame) -> DataFrame:
+def _step(links: DataFrame, scores: DataFrame) -> DataFrame:
+    """New scores, and by how much they ``moved``. They come out partitioned for the next step."""
+    score = "sum(score * chance) + max(jump)"
     return (
-        join_null_safe(chain, scores, ["year", "source"])
+        links.join(scores.hint("shuffle_hash"), ["year", "source"])
         .groupBy("year", "target")
         .agg(
-            F.expr("sum(score * chance) AS score"),
-            F.expr("sum(if(source <=> target, score, 0)) AS previous"),
+            F.expr(f"{score} AS score"),
+            F.expr("max(jump) AS jump"),
+            F.expr(f"abs({score} - sum(if(source = target, score, 0))) AS moved"),
         )
         .withColumnRenamed("target", "source")
     )
 
 
-def _normalise(scores: DataFrame) -> DataFrame:
-    totals = scores.groupBy("year").agg(F.sum("score").alias("total"))
-    return scores.join(totals, "year").selectExpr("year", "source", "score / total AS score")
+def _normalise(scores: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
+    """Scale each year's scores to 1, and add the ``jump``: an even share of what rides no edge."""
+    scored = zones.join(scores.select("year", "source", "score"), ["year", "source"])
+    riding = f"{damping}D * sum(if(trips_out > 0, score, 0)) / sum(score)"
+    years = scored.groupBy("year").agg(
+        F.sum("score").alias("total"), F.expr(f"(1 - {riding}) / count(*)").alias("jump")
+    )
+    return scored.join(years, "year").withColumn("score", F.expr("score / total"))
 
 
 def run_zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

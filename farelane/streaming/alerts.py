@@ -14,7 +14,7 @@ from farelane.sources.dataset import read_raw, read_zones
 from farelane.sources.folders import Folder
 from farelane.sources.parquet import read_parquet, write_parquet
 from farelane.sources.workspace import new_work_folder
-from farelane.streaming.jobs import RunningJob, start_query
+from farelane.streaming.jobs import SMALL_STATE, RunningJob, start_query
 from farelane.streaming.replay import replay
 
 _ALERT_SCHEMA = "borough string, alert_date date, trips_7d bigint, baseline_7d bigint"
@@ -72,7 +72,7 @@ def start_demand_drop_alerts(
             counts.unpersist()
 
     writer = zone_days.writeStream.outputMode("complete").foreachBatch(publish)
-    query = start_query(spark, writer, f"{folder}/checkpoint", every)
+    query = start_query(spark, writer, f"{folder}/checkpoint", every, SMALL_STATE)
     return RunningJob([query], lambda: read_parquet(spark, table.path, _ALERT_SCHEMA))
 
 

@@ -4,23 +4,29 @@ A job keeps its ``table`` and its checkpoints together in one folder. Started ag
 folder, it goes on where it stopped, without losing or repeating a row.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# State is kept on disk so that it can outgrow memory, and only its changes are checkpointed.
-_STATE_SETTINGS = {
+# For state with an entry per record: kept on disk, with only its changes checkpointed.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# For state that the calendar bounds. Trips are combined in the tasks that read them, so more
+# state partitions would only add files to every commit.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+# All jobs write their changes at once, so a batch without input would have nothing to say.
+_ANY_STATE = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 class LateFileError(RuntimeError):
     """Rows were lost because they arrived after their hours had been closed."""
@@ -45,11 +51,15 @@ class RunningJob:
 
 
 def start_query(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    every: str | None,
+    state: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Run at an interval such as ``"5 minutes"``, or else work off what has arrived and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _default_settings(spark, _STATE_SETTINGS):
+    with _query_settings(spark, {**_ANY_STATE, **(state or {})}):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
@@ -62,13 +72,16 @@ def _has_ended(query: StreamingQuery) -> bool:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings just while a query starts, which takes a copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -9,7 +9,7 @@ from farelane.operators.cleaning import clean_trips
 from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.dataset import read_raw
 from farelane.sources.workspace import new_work_folder
-from farelane.streaming.jobs import RunningJob, start_query
+from farelane.streaming.jobs import SMALL_STATE, RunningJob, start_query
 from farelane.streaming.replay import replay
 from farelane.streaming.tables import StreamTable, month_period
 
@@ -34,7 +34,8 @@ def start_monthly_summary(
     )
     table = StreamTable(raw.sparkSession, folder, summary.schema, F.col("year"))
     writer = summary.writeStream.outputMode("update").foreachBatch(table.upsert_by(keys))
-    return RunningJob([start_query(table.spark, writer, f"{folder}/checkpoint", every)], table.read)
+    query = start_query(table.spark, writer, f"{folder}/checkpoint", every, SMALL_STATE)
+    return RunningJob([query], table.read)
 
 
 def start_hourly_zone_pickups(
@@ -67,7 +68,8 @@ def start_hourly_zone_pickups(
     table = StreamTable(spark, folder, counts.schema, month_period(F.col("hour_start")))
     upsert = table.upsert_by(["pickup_location_id", "hour_start"])
     counting = counts.writeStream.outputMode("update").foreachBatch(upsert)
-    diverting = trips.where(~accepted).writeStream.format("parquet").option("path", f"{folder}/set_aside")
+    set_aside = trips.where(~accepted)
+    diverting = set_aside.writeStream.format("parquet").option("path", f"{folder}/set_aside")
     queries = [
         start_query(spark, counting, f"{folder}/checkpoint", every),
         start_query(spark, diverting, f"{folder}/set_aside_checkpoint", every),
