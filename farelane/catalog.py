@@ -1,4 +1,4 @@
-"""The ready-made queries, and the DuckDB SQL that states what most of them return.
+"""The ready-made queries and reports, and the DuckDB SQL that states what most of them return.
 
 A query is a function ``run_<name>(spark, data_dir)`` in any module of the library. Its SQL, if it
 has any, is the file ``<name>.sql`` beside that module. The SQL is the plain way to say the result,
@@ -31,13 +31,32 @@ def queries() -> dict[str, Query]:
     return found
 
 
+@cache
+def reports() -> dict[str, Callable[..., DataFrame]]:
+    """The functions behind the queries that need only clean ``trips``, and perhaps ``zones``.
+
+    These run on a stored clean table as well, without parsing and cleaning the trips again.
+    """
+    found = {}
+    for name, query in queries().items():
+        if function := getattr(inspect.getmodule(query), name, None):
+            parameters = inspect.signature(function).parameters.values()
+            required = [each.name for each in parameters if each.default is each.empty]
+            if required in (["trips"], ["trips", "zones"]):
+                found[name] = function
+    return found
+
+
 def duckdb_sql(name: str) -> str | None:
     """A statement over the dataset's tables with the same result as the query, if there is one."""
-    package = queries()[name].__module__.rpartition(".")[0]
-    statement = resources.files(package) / f"{name}.sql"
-    if not statement.is_file():
-        return None
-    return with_common_tables(statement.read_text(encoding="utf-8"))
+    package = queries()[name].__module__.split(".")[1]
+    path = f"{package}/{name}.sql"
+    return read_sql(path) if (resources.files(farelane) / path).is_file() else None
+
+
+def read_sql(path: str) -> str:
+    """A statement of the library, such as ``reports/payment_mix.sql``, ready for DuckDB."""
+    return with_common_tables((resources.files(farelane) / path).read_text(encoding="utf-8"))
 
 
 def with_common_tables(statement: str) -> str:

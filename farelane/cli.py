@@ -1,9 +1,10 @@
 """The command line. Each command runs one job and shows or stores the table it returns."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +15,13 @@ from farelane.plans.end_to_end import load_clean_analyze
 from farelane.plans.landing import land_raw_files
 from farelane.plans.redelivery import clean_table
 from farelane.plans.storage import compact_trip_files
+from farelane.quality.csv_audit import audit_csv_folder
+from farelane.quality.drift import file_drift
 from farelane.reports.monthly import query_trips
-from farelane.schema import DELIVERY_SCHEMA, RAW_SCHEMA
+from farelane.schema import DELIVERY_SCHEMA, PUBLIC_HEADER_NAMES, RAW_SCHEMA, ZONE_SCHEMA
 from farelane.session import build_session
-from farelane.settings import DEFAULT_RULES, SPRING, CleaningRules, Period
-from farelane.sources.csv_files import stream_trips_csv
-from farelane.sources.dataset import TABLES
+from farelane.settings import DEFAULT_RULES, LOADED_SPAN, SPRING, CleaningRules, DateSpan, Period
+from farelane.sources.csv_files import read_trips_csv, read_zones_csv, stream_trips_csv
 from farelane.sources.parquet import read_clean_parquet, read_parquet, write_parquet
 from farelane.streaming.alerts import start_demand_drop_alerts
 from farelane.streaming.csv_cleaning import start_cleaning
@@ -43,14 +45,12 @@ _LIMITS = ("distance_above", "max_distance", "min_passengers", "max_passengers",
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    args = parser.parse_args(argv)
+    """Run the command in ``argv``, by default that of the process."""
+    args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in sorted(catalog.queries().items()):
-            print(f"{name:30}{query.__doc__}")
+            print(f"{name:30}{'*' if name in catalog.reports() else ' '} {query.__doc__}")
         return
-    if args.command == "stream" and args.job == "alerts" and not args.zones:
-        parser.error("the alerts job needs --zones")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farelane").setLevel(logging.INFO)
@@ -61,6 +61,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.show, truncate=False)
 
 
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """check the headers and line shapes of a folder's CSV files"""
+    return audit_csv_folder(spark, args.source).orderBy("file_name")
+
+
+def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
+    """rank the fields of a folder's CSV files by how far they differ from the other files'"""
+    raw = read_trips_csv(spark, args.source, args.bind, PUBLIC_HEADER_NAMES)
+    return file_drift(raw, "file_name").orderBy("drift", ascending=False)
+
+
 def _land(spark: SparkSession, args: Namespace) -> DataFrame:
     """replace the raw zone with the manifest's files from a download folder"""
     return land_raw_files(spark, args.source, _manifest(spark, args), args.target)
@@ -68,8 +79,16 @@ def _land(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """clean a folder of CSV files into Parquet"""
-    rules = _rules(args)
-    return clean_csv_to_parquet(spark, args.source, args.target, rules, args.workers, args.bind)
+    return clean_csv_to_parquet(
+        spark,
+        args.source,
+        args.target,
+        _rules(args),
+        bind=args.bind,
+        aliases=PUBLIC_HEADER_NAMES,
+        workers=args.workers,
+        by_month=args.by_month,
+    )
 
 
 def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -100,10 +119,14 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """keep a table current from the CSV files that arrive in a folder"""
     start = STREAMS[args.job]
-    if args.job == "alerts":
-        start = partial(start, zones=read_parquet(spark, args.zones, TABLES["city_zones"]))
     raw = stream_trips_csv(spark, args.source).withColumnRenamed("file_name", "source_file")
-    return start(raw, args.target, args.every).wait()
+    return start(raw, args.target, args.every, **_options_of(start, spark, args)).wait()
+
+
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """run a report, one of those that "list" marks with a star, on a clean Parquet folder"""
+    report = catalog.reports()[args.name]
+    return report(read_clean_parquet(spark, args.source), **_options_of(report, spark, args))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -117,6 +140,26 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return catalog.queries()[args.name](spark, args.source)
 
 
+def _options_of(function: Callable, spark: SparkSession, args: Namespace) -> dict[str, object]:
+    """The command's options, as far as the function has parameters for them."""
+    readers = {
+        "zones": lambda: _zones(spark, args),
+        "rules": lambda: _rules(args),
+        "period": lambda: _period(args),
+        "span": lambda: DateSpan(*args.span),
+    }
+    wanted = inspect.signature(function).parameters
+    return {name: read() for name, read in readers.items() if name in wanted}
+
+
+def _zones(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not args.zones:
+        raise SystemExit(f"farelane {args.command}: this job needs --zones")
+    if args.zones.endswith(".csv"):
+        return read_zones_csv(spark, args.zones)
+    return read_parquet(spark, args.zones, ZONE_SCHEMA)
+
+
 def _manifest(spark: SparkSession, args: Namespace) -> list[str]:
     return [line.value for line in spark.read.text(args.manifest).collect() if line.value.strip()]
 
@@ -129,52 +172,69 @@ def _period(args: Namespace) -> Period:
     return Period(tuple(args.years), tuple(args.months))
 
 
-def _parser() -> ArgumentParser:
-    source, target, manifest, rules, period = (ArgumentParser(add_help=False) for _ in range(5))
-    source.add_argument("--source", required=True, help="the folder to read")
-    source.add_argument("--output", help="store the returned table here rather than show it")
-    source.add_argument("--show", type=int, default=20, help="how many of its rows to show")
-    target.add_argument("--target", required=True, help="the folder to write")
-    manifest.add_argument("--manifest", required=True, help="a text file with a file name per line")
+def _option_groups() -> dict[str, ArgumentParser]:
+    """The options that several commands share."""
+    groups = {}
+
+    def add(group: str, flag: str, description: str, **details) -> None:
+        parser = groups.setdefault(group, ArgumentParser(add_help=False))
+        parser.add_argument(flag, help=description, **details)
+
+    add("source", "--source", "the folder to read", required=True)
+    add("source", "--output", "store the returned table here rather than show it")
+    add("source", "--show", "how many of its rows to show", type=int, default=20)
+    add("target", "--target", "the folder to write", required=True)
+    add("manifest", "--manifest", "a text file with a file name per line", required=True)
+    add("zones", "--zones", "the zone lookup, as a .csv file or as Parquet")
+    add("bind", "--bind", "how columns are found", choices=["position", "name"], default="position")
+    add("period", "--years", "the years to compare", type=int, nargs="+", default=SPRING.years)
+    add("period", "--months", "first and last month", type=int, nargs=2, default=SPRING.months)
+    dates = (LOADED_SPAN.first, LOADED_SPAN.last)
+    add("span", "--span", "first and last date", type=date.fromisoformat, nargs=2, default=dates)
     for limit in _LIMITS:
-        default = getattr(DEFAULT_RULES, limit)
-        flag = f"--{limit.replace('_', '-')}"
-        rules.add_argument(flag, type=type(default), default=default, help=f"default {default}")
-    period.add_argument("--years", type=int, nargs="+", default=SPRING.years)
-    period.add_argument("--months", type=int, nargs=2, default=SPRING.months, help="first and last")
+        flag, default = f"--{limit.replace('_', '-')}", getattr(DEFAULT_RULES, limit)
+        add("rules", flag, f"default {default}", type=type(default), default=default)
+    return groups
 
+
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="farelane", description="Load, clean and analyse cab trips.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands, groups = parser.add_subparsers(dest="command", required=True), _option_groups()
 
-    def add(name: str, run: Command, *options: ArgumentParser) -> ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, parents=[source, *options])
+    def add(name: str, run: Command, *options: str) -> ArgumentParser:
+        parents = [groups[group] for group in ("source", *options)]
+        command = commands.add_parser(name, help=run.__doc__, parents=parents)
         command.set_defaults(run=run)
         return command
 
-    add("land", _land, target, manifest)
+    add("audit", _audit)
+    add("drift", _drift, "bind")
+    add("land", _land, "target", "manifest")
 
-    clean = add("clean", _clean, target, rules)
-    clean.add_argument("--bind", choices=["position", "name"], default="position")
-    clean.add_argument("--workers", type=int, help="write a multiple of this many files")
+    clean = add("clean", _clean, "target", "rules", "bind").add_mutually_exclusive_group()
+    clean.add_argument("--workers", type=int, help="plan a multiple of this many files")
+    clean.add_argument("--by-month", action="store_true", help="partition by pickup month")
 
-    analyze = add("analyze", _analyze, target, period)
+    analyze = add("analyze", _analyze, "target", "period")
     analyze.add_argument("--format", choices=["parquet", "csv", "json", "orc"], default="parquet")
 
-    everything = add("all", _all, target, manifest, rules, period)
+    everything = add("all", _all, "target", "manifest", "rules", "period")
     everything.add_argument("--resume", action="store_true", help="skip the finished stages")
 
-    compact = add("compact", _compact, target)
-    compact.add_argument("--workers", type=int, default=3, help="write a multiple of this many files")
+    compact = add("compact", _compact, "target")
+    compact.add_argument("--workers", type=int, default=3, help="plan a multiple of so many files")
 
-    merge = add("merge", _merge, target, rules)
+    merge = add("merge", _merge, "target", "rules")
     merge.add_argument("--first-load", help="raw trips from which to build the table anew first")
 
-    stream = add("stream", _stream, target)
+    stream = add("stream", _stream, "target", "rules", "zones", "span")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help='keep running, at an interval such as "5 minutes"')
-    stream.add_argument("--zones", help="the zone lookup, as Parquet")
 
-    add("sql", _sql, period).add_argument("statement")
+    report = add("report", _report, "zones", "period", "span")
+    report.add_argument("name", choices=sorted(catalog.reports()), metavar="name")
+
+    add("sql", _sql, "period").add_argument("statement")
     add("query", _query).add_argument("name", choices=sorted(catalog.queries()), metavar="name")
     commands.add_parser("list", help="list the ready-made queries")
     return parser

@@ -47,9 +47,14 @@ def add_seconds(time: Column, seconds: Column) -> Column:
     return time + seconds * F.expr("INTERVAL 1 SECOND")
 
 
+def clock_seconds(time: Column) -> Column:
+    """Seconds on the wall clock since the start of 1970."""
+    return seconds_between(_epoch(), time)
+
+
 def to_instant(time: Column) -> Column:
     """A wall-clock time read as UTC, for watermarks, which accept only instants."""
-    return F.timestamp_seconds(seconds_between(_epoch(), time))
+    return F.timestamp_seconds(clock_seconds(time))
 
 
 def to_wall_clock(instant: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The subsets of clean trips that reports work on."""
+"""The subsets and views of trips that reports and jobs work on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,3 +43,8 @@ def routed_trips(trips: DataFrame) -> DataFrame:
 def between_zones(trips: DataFrame) -> DataFrame:
     """The trips that end in another zone than they start in."""
     return trips.where("pickup_location_id <> dropoff_location_id")
+
+
+def as_first_delivery(raw: DataFrame) -> DataFrame:
+    """Raw trips in the shape of redelivered ones; a null ``delivered_at`` marks a first version."""
+    return raw.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))

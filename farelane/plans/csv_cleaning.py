@@ -1,6 +1,7 @@
 """The cleaning job: from a folder of monthly CSV files to sized Parquet."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.archive import restore_download_folder
 from farelane.sources.csv_files import Binding, read_trips_csv
 from farelane.sources.folders import Folder
-from farelane.sources.parquet import read_clean_parquet, write_sized
+from farelane.sources.parquet import read_clean_parquet, write_parquet, write_sized
 from farelane.sources.text_files import refuse_half_written
 from farelane.sources.workspace import new_work_folder
 
@@ -22,25 +23,32 @@ def clean_csv_to_parquet(
     source: str,
     target: str,
     rules: CleaningRules = DEFAULT_RULES,
-    workers: int | None = None,
+    *,
     bind: Binding = "position",
+    aliases: Mapping[str, str] | None = None,
+    workers: int | None = None,
+    by_month: bool = False,
 ) -> DataFrame:
     """Clean the folder's ``*.csv`` files into a Parquet table, and return it as read back.
 
     The job is one pass without a shuffle. It first shows ten raw and parsed pickup times, so that
     a new time format is noticed. The number of files follows from the input's size and from
-    ``workers``, by default the executors that the session asked for.
+    ``workers``, by default those of the session. With ``by_month`` the table is partitioned by
+    pickup month instead, which costs a shuffle here and lets every period report skip files.
     """
     folder = Folder(spark, source)
     folder.require_apart_from(target)
     refuse_half_written(folder)
-    input_bytes = sum(entry.size for entry in folder.data_files(".csv"))
-    workers = workers or worker_count(spark)
 
-    raw = read_trips_csv(spark, source, bind)
+    raw = read_trips_csv(spark, source, bind, aliases)
     preview_parse(raw, rules).show(truncate=60)
-    files = write_sized(clean_trips(raw, rules), target, input_bytes, workers)
-    log.info("cleaned %d bytes of CSV into at most %d files in %s", input_bytes, files, target)
+    trips = clean_trips(raw, rules)
+    if by_month:
+        write_parquet(trips, target, partition_by=["year", "month"])
+    else:
+        input_bytes = folder.data_bytes(".csv")
+        files = write_sized(trips, target, input_bytes, workers or worker_count(spark))
+        log.info("cleaned %d bytes of CSV into at most %d files in %s", input_bytes, files, target)
     return read_clean_parquet(spark, target)
 
 

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from farelane.functions.csv_text import is_blank
 from farelane.session import in_parallel
 from farelane.sources.archive import read_manifest, restore_download_folder
-from farelane.sources.csv_files import scanned_file_name
-from farelane.sources.folders import Folder, literal_path
+from farelane.sources.folders import Folder
 from farelane.sources.parquet import MIB
 from farelane.sources.small_tables import small_table
-from farelane.sources.text_files import write_text_files
+from farelane.sources.text_files import read_lines, write_text_files
 from farelane.sources.workspace import new_work_folder
 
 log = logging.getLogger(__name__)
@@ -50,7 +49,10 @@ def land_files(spark: SparkSession, source: str, manifest: Sequence[str], raw_zo
     if not readable and Folder(spark, raw_zone).data_files(""):
         raise FileNotFoundError(f"{source} holds none of the listed files; keeping {raw_zone}")
 
-    lines = read_lines(download, readable, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    # A file that breaks off midway doesn't fail the scan; its copy is then refused for its size.
+    lines = read_lines(
+        download, readable, lineSep="\n", ignoreCorruptFiles=True, ignoreMissingFiles=True
+    )
     write_text_files(
         lines, readable, raw_zone, is_whole=lambda name, size: size - sizes[name] in _SIZE_CHANGES
     )
@@ -91,17 +93,6 @@ def ingest_report(
     )
 
 
-def read_lines(folder: Folder, names: Sequence[str], **options: bool) -> DataFrame:
-    """Every line of the named files, with the ``piece`` and ``position`` that order them."""
-    paths = [literal_path(f"{folder.path}/{name}") for name in names]
-    return folder.spark.read.options(**options).text(paths, lineSep="\n").select(
-        scanned_file_name(),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
-
-
 def _listed_sizes(folder: Folder, manifest: Sequence[str]) -> dict[str, int]:
     files = {entry.name: entry.size for entry in folder.entries() if not entry.is_folder}
     return {name: files[name] for name in manifest if name in files}

@@ -7,14 +7,15 @@ of that file, so whatever was derived from the file is replaced, and nothing els
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.amounts import finite
 from farelane.functions.labels import file_key
 from farelane.operators.cleaning import clean_trips
 from farelane.operators.joins import join_lookup
-from farelane.schema import DELIVERY_SCHEMA, TRIP_FIELDS
+from farelane.operators.trips import as_first_delivery
+from farelane.schema import DELIVERY, DELIVERY_SCHEMA
 from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.dataset import read_deliveries, read_raw
 from farelane.sources.folders import Folder
@@ -22,7 +23,6 @@ from farelane.sources.parquet import read_parquet, replace_partitions, store, wr
 from farelane.sources.small_tables import small_table
 from farelane.sources.workspace import checkpoint, new_work_folder
 
-_DELIVERY = ("source_file", "delivered_at")
 _LEDGER_SCHEMA = "source_file string, delivered_at timestamp_ntz, applied boolean"
 
 _SUMMARY_KEYS = ("year", "month", "passenger_count")
@@ -53,7 +53,7 @@ class TableByFile:
     def load(self, raw: DataFrame) -> None:
         """Start over from the files as they were first sent."""
         write_parquet(small_table(self.spark, [], _LEDGER_SCHEMA), self.ledger_path)
-        write_parquet(self._rows(_as_first_delivery(raw)), self.rows_path, ["file_key"])
+        write_parquet(self._rows(as_first_delivery(raw)), self.rows_path, ["file_key"])
 
     def merge(self, deliveries: DataFrame) -> list[str]:
         """Apply each file's latest delivery if it is new; return the files that were replaced."""
@@ -62,7 +62,7 @@ class TableByFile:
         keys = dict(due.select("source_file", file_key("source_file")).collect())
         if keys:
             self._note(due, applied=False)
-            rows = self._rows(join_lookup(deliveries, due, _DELIVERY, "semi"))
+            rows = self._rows(join_lookup(deliveries, due, DELIVERY, "semi"))
             replace_partitions(rows, self.rows_path, "file_key", keys.values())
             self._note(due, applied=True)
         return sorted(keys)
@@ -92,9 +92,11 @@ class TableByFile:
         deliveries.withColumn("applied", F.lit(applied)).write.parquet(self.ledger_path, "append")
 
 
-def clean_table(spark: SparkSession, path: str, rules: CleaningRules = DEFAULT_RULES) -> TableByFile:
+def clean_table(
+    spark: SparkSession, path: str, rules: CleaningRules = DEFAULT_RULES
+) -> TableByFile:
     """The clean trips, each with its ``source_file`` and the ``delivered_at`` of that version."""
-    return TableByFile(spark, path, lambda rows: clean_trips(rows, rules, keep=_DELIVERY))
+    return TableByFile(spark, path, lambda rows: clean_trips(rows, rules, keep=DELIVERY))
 
 
 class MonthlySummary:
@@ -137,44 +139,6 @@ class MonthlySummary:
         return store(groups.agg(F.sum("trip_count").alias("trip_count"), *means), self.path)
 
 
-def redelivery_diff(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per delivery, how many records it keeps, adds and removes against the version before it.
-
-    Records are compared uncleaned, on all trip fields, so a corrected row is one removed and one
-    added. Files that were never sent again are dropped before the shuffle.
-    """
-    in_order = Window.partitionBy("source_file").orderBy(F.asc_nulls_first("delivered_at"))
-    versions = checkpoint(
-        deliveries.selectExpr("source_file", "explode(array(NULL, delivered_at)) AS delivered_at")
-        .distinct()
-        .withColumn("replaced_at", F.lead("delivered_at").over(in_order))
-    )
-    rows = join_lookup(_as_first_delivery(raw).unionByName(deliveries), versions, _DELIVERY, "inner")
-    # A row is on the "after" side of its own delivery and on the "before" side of the next one.
-    sides = "stack(2, delivered_at, 0, 1, replaced_at, 1, 0) AS (delivered_at, before, after)"
-    return (
-        rows.selectExpr("source_file", *TRIP_FIELDS, sides)
-        .where("delivered_at IS NOT NULL")
-        .groupBy(*_DELIVERY, *TRIP_FIELDS)
-        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
-        .groupBy(*_DELIVERY)
-        .agg(
-            F.sum("before").alias("rows_before"),
-            F.sum("after").alias("rows_after"),
-            F.sum(F.least("before", "after")).alias("unchanged_rows"),
-        )
-        .selectExpr(
-            "*",
-            "rows_after - unchanged_rows AS added_rows",
-            "rows_before - unchanged_rows AS removed_rows",
-        )
-    )
-
-
-def _as_first_delivery(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
-
-
 def run_upsert_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean trips, then merge the files that were sent again."""
     table = clean_table(spark, new_work_folder(spark, "clean-by-file"))
@@ -188,8 +152,3 @@ def run_refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame
     summary = MonthlySummary(spark, new_work_folder(spark, "monthly-summary"))
     summary.load(read_raw(spark, data_dir))
     return summary.merge(read_deliveries(spark, data_dir))
-
-
-def run_redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how much each resent file differs from the version before it."""
-    return redelivery_diff(read_raw(spark, data_dir), read_deliveries(spark, data_dir))

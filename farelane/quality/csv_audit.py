@@ -1,13 +1,24 @@
 """A check of CSV files before they are loaded, to catch those that would bind to wrong columns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.csv_text import field_count, header_names, is_blank
 from farelane.operators.cleaning import with_computed_once
 from farelane.operators.joins import join_lookup
 from farelane.schema import TRIP_FIELDS
-from farelane.sources.dataset import read_table
+from farelane.sources.dataset import TABLES, read_table
+from farelane.sources.folders import Folder
+from farelane.sources.small_tables import small_table
+from farelane.sources.text_files import read_headers, read_lines
+
+_LINE_KINDS = {
+    "line_count": "true",
+    "blank_lines": "fields IS NULL",
+    "short_lines": "fields < header_fields",
+    "long_lines": "fields > header_fields",
+    "repeated_headers": "line_text = header_line",
+}
 
 
 def csv_file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -17,19 +28,22 @@ def csv_file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     Reading by position is safe for the statuses ``match`` and ``extended``. A file that is
     ``reordered`` or ``incomplete`` has to be read by its header.
     """
-    names, expected = F.col("names"), F.lit(list(TRIP_FIELDS))
-    status = (
-        F.when(F.isnull("header_line"), "empty")
-        .when(names == expected, "match")
-        .when(F.slice(names, 1, len(TRIP_FIELDS)) == expected, "extended")
-        .when(F.size(F.array_except(expected, names)) == 0, "reordered")
-        .otherwise("incomplete")
-    )
-    csv_files = files.where(F.col("file_name").endswith(".csv"))
-    statuses = csv_files.withColumn("names", header_names("header_line")).select(
-        "file_name", status.alias("header_status")
-    )
+    return _audit(files, lines.selectExpr("file_name", "line_text", "1 AS weight"))
+
+
+def audit_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The :func:`csv_file_audit` of the files in a folder."""
+    folder = Folder(spark, path)
+    headers = read_headers(folder, ".csv")
+    files = small_table(spark, headers.items(), TABLES["source_files"])
+    scanned = read_lines(folder, list(headers)).selectExpr("file_name", "line_text", "1 AS weight")
+    # The scan includes each file's header, which is taken off again by counting it negatively.
+    unwanted = files.selectExpr("file_name", "header_line AS line_text", "-1 AS weight")
+    return _audit(files, scanned.unionByName(unwanted))
 
+
+def _audit(files: DataFrame, lines: DataFrame) -> DataFrame:
+    csv_files = files.where(F.col("file_name").endswith(".csv"))
     headers = csv_files.where("header_line IS NOT NULL").withColumn(
         "header_fields", field_count("header_line")
     )
@@ -39,15 +53,23 @@ def csv_file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(~is_blank("line_text"), field_count("line_text")),
     )
     counts = shaped.groupBy("file_name").agg(
-        F.count("*").alias("line_count"),
-        F.expr("count_if(fields IS NULL)").alias("blank_lines"),
-        F.expr("count_if(fields < header_fields)").alias("short_lines"),
-        F.expr("count_if(fields > header_fields)").alias("long_lines"),
-        F.expr("count_if(line_text = header_line)").alias("repeated_headers"),
+        *(F.expr(f"sum(if({test}, weight, 0))").alias(name) for name, test in _LINE_KINDS.items())
     )
+    statuses = csv_files.select("file_name", _header_status().alias("header_status"))
     return statuses.join(counts, "file_name", "left").fillna(0)
 
 
+def _header_status() -> Column:
+    names, expected = header_names("header_line"), F.lit(list(TRIP_FIELDS))
+    return (
+        F.when(F.isnull("header_line"), "empty")
+        .when(names == expected, "match")
+        .when(F.slice(names, 1, len(TRIP_FIELDS)) == expected, "extended")
+        .when(F.size(F.array_except(expected, names)) == 0, "reordered")
+        .otherwise("incomplete")
+    )
+
+
 def run_csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the header and the line shapes of each CSV file in the download folder."""
     files = read_table(spark, data_dir, "source_files")

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType
 
-from farelane.functions.times import file_month, month_number, parse_time
+from farelane.functions.times import parse_time
 from farelane.operators.cleaning import with_computed_once
-from farelane.operators.ranks import share_within
 from farelane.schema import TRIP_SCHEMA
 from farelane.settings import ISO_FORMAT, SPACE_FORMAT, US_FORMAT
-from farelane.sources.dataset import read_raw, read_trips, read_zones
+from farelane.sources.dataset import read_raw, read_zones
 
 
 def timestamp_format_census(raw: DataFrame) -> DataFrame:
@@ -70,21 +69,6 @@ def _profile_fields(raw: DataFrame, kind: type) -> DataFrame:
     )
 
 
-def misfiled_trips(trips: DataFrame) -> DataFrame:
-    """Per file, its clean trips by how many months after their pickup month they were filed.
-
-    ``months_late`` is negative for trips dated after their file, and null if its name has no month.
-    """
-    months_late = file_month() - month_number(F.col("year"), F.col("month"))
-    return (
-        trips.groupBy("source_file", "year", "month")
-        .count()
-        .groupBy("source_file", months_late.alias("months_late"))
-        .agg(F.sum("count").alias("trip_count"))
-        .withColumn("share", share_within("trip_count", "source_file"))
-    )
-
-
 def unknown_zone_ids(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """The ids at either end of a trip, null among them, that the zone lookup lacks."""
     ends = """
@@ -115,11 +99,6 @@ def run_raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_column_profile(read_raw(spark, data_dir))
 
 
-def run_misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late or early trips are filed."""
-    return misfiled_trips(read_trips(spark, data_dir, keep=["source_file"]))
-
-
 def run_unknown_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the location ids that the zone lookup lacks."""
     return unknown_zone_ids(read_raw(spark, data_dir), read_zones(spark, data_dir))

@@ -9,19 +9,16 @@ from pyspark.sql import functions as F
 
 from farelane.functions.amounts import is_finite
 from farelane.operators.cleaning import add_calendar, parse_times, require_fields
-from farelane.schema import ROUTE, TRIP_FIELDS
+from farelane.schema import SAME_RIDE, TRIP_FIELDS
 from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.dataset import read_raw
 from farelane.sources.parquet import store
 from farelane.sources.workspace import new_work_folder
 
-# What a refund has in common with the charge it reverses, besides the amount.
-SAME_RIDE = ("vendor_id", "pickup_text", "dropoff_text", *ROUTE)
-
 
 def dedupe_trips(raw: DataFrame) -> DataFrame:
-    """One row per different record, with its number of ``copies`` and the first file that has it."""
-    # The minimum of a text is found by sorting, and a leading hash settles most comparisons at once.
+    """One row per different record, with its number of ``copies`` and its ``first_file``."""
+    # The minimum of a text is found by sorting, and a leading hash settles most comparisons.
     records = raw.groupBy(F.xxhash64(*TRIP_FIELDS).alias("hash"), *TRIP_FIELDS)
     counted = records.agg(F.count("*").alias("copies"), F.min("source_file").alias("first_file"))
     return counted.drop("hash")

@@ -19,11 +19,18 @@ def monthly_ride_volume(trips: DataFrame, span: DateSpan = LOADED_SPAN) -> DataF
     """Rides and passengers for every month of the span, per day and against the month before."""
     month_start = F.trunc("pickup_date", "month").alias("month_start")
     months = calendar(trips.sparkSession, span).groupBy(month_start).agg(F.count("*").alias("days"))
-    counted = filter_dates(trips, span).groupBy(month_start).agg(
-        F.count("*").alias("trip_count"), F.sum("passenger_count").alias("passenger_sum")
+    this_and_next = """
+        stack(2, month_start, trips, passengers, 0L, add_months(month_start, 1), 0L, 0L, trips)
+        AS (month_start, trip_count, passenger_sum, previous)
+    """
+    counted = (
+        filter_dates(trips, span)
+        .groupBy(month_start)
+        .agg(F.count("*").alias("trips"), F.sum("passenger_count").alias("passengers"))
+        .selectExpr(this_and_next)
+        .groupBy("month_start")
+        .agg(*(F.sum(name).alias(name) for name in ("trip_count", "passenger_sum", "previous")))
     )
-    # The window holds one row per calendar month, however many trips there are.
-    previous = F.lag("trip_count").over(Window.orderBy("month_start"))
     return (
         months.join(counted, "month_start", "left")
         .fillna(0)
@@ -33,7 +40,7 @@ def monthly_ride_volume(trips: DataFrame, span: DateSpan = LOADED_SPAN) -> DataF
             "trip_count",
             "passenger_sum",
             F.expr("trip_count / days").alias("trips_per_day"),
-            F.try_divide("trip_count", previous).alias("ratio_to_previous"),
+            F.try_divide("trip_count", "previous").alias("ratio_to_previous"),
         )
     )
 

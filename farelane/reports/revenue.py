@@ -1,11 +1,13 @@
 """Fares and tips by month and borough."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.amounts import cents, is_finite
 from farelane.functions.labels import CARD
-from farelane.operators.ranks import exact_quantiles, value_counts
+from farelane.operators.ranks import exact_quantiles, share_within, value_counts
 from farelane.operators.trips import filter_period
 from farelane.operators.years import sum_or_zero
 from farelane.operators.zones import with_borough, with_zone_names
@@ -47,6 +49,36 @@ def card_tip_rates(trips: DataFrame, zones: DataFrame, period: Period = SPRING)
     )
 
 
+def tip_habits(
+    trips: DataFrame, period: Period = SPRING, presets: Sequence[int] = (15, 20, 25, 30)
+) -> DataFrame:
+    """Each month's card trips by how the tip was chosen, which is what moves the mean tip.
+
+    The ``habit`` is the first that fits to the cent: no tip, one of the ``presets`` in percent of
+    the bill, whole dollars, a round total, or none of these. The bill is the total without the
+    tip, and ``tip_rate`` is all tips over all bills.
+    """
+    paid = (
+        filter_period(trips, period)
+        .where(F.col("payment_type") == CARD)
+        .withColumns({"tip": cents("tip_amount"), "total": cents("total_amount")})
+        .withColumn("bill", F.expr("total - tip"))
+        .where("tip >= 0 AND bill > 0")
+    )
+    habits = {
+        "none": "tip = 0",
+        **{f"{percent}%": f"abs(100 * tip - {percent} * bill) <= 50" for percent in presets},
+        "whole dollars": "tip % 100 = 0",
+        "round total": "total % 100 = 0",
+    }
+    fitting = (F.when(F.expr(fits), name) for name, fits in habits.items())
+    return (
+        paid.groupBy("year", "month", F.coalesce(*fitting, F.lit("other")).alias("habit"))
+        .agg(F.count("*").alias("trip_count"), F.expr("sum(tip) / sum(bill)").alias("tip_rate"))
+        .withColumn("share", share_within("trip_count", "year", "month"))
+    )
+
+
 def revenue_rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Revenue per pickup borough and month, with subtotals per month and year and a grand total.
 
@@ -77,6 +109,11 @@ def run_card_tip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_tip_rates(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
+def run_tip_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort each month's card tips into preset percentages, round amounts and none."""
+    return tip_habits(read_trips(spark, data_dir))
+
+
 def run_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum fares, tips, tolls and totals by year, month and borough, with subtotals."""
     return revenue_rollup(read_trips(spark, data_dir), read_zones(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The columns of a trip record, before and after cleaning."""
+"""The columns of a trip record, before and after cleaning, and of the zone lookup."""
 
 from pyspark.sql.types import (
     DoubleType,
@@ -47,6 +47,15 @@ CLEAN_SCHEMA = StructType(
     ]
 )
 
+ZONE_SCHEMA = StructType(
+    [
+        StructField("location_id", LongType()),
+        StructField("borough", StringType()),
+        StructField("zone_name", StringType()),
+        StructField("service_zone", StringType()),
+    ]
+)
+
 TRIP_FIELDS = tuple(TRIP_SCHEMA.names)
 CLEAN_COLUMNS = tuple(CLEAN_SCHEMA.names)
 
@@ -61,3 +70,19 @@ CHARGES = (
 )
 
 ROUTE = ("pickup_location_id", "dropoff_location_id")
+
+# What identifies a ride. Its refunds and its corrected records have the same values here.
+SAME_RIDE = ("vendor_id", "pickup_text", "dropoff_text", *ROUTE)
+
+# What identifies one version of a monthly file.
+DELIVERY = ("source_file", "delivered_at")
+
+# The header names of the public yellow-cab trip files, where they differ from the field names.
+PUBLIC_HEADER_NAMES = {
+    "VendorID": "vendor_id",
+    "tpep_pickup_datetime": "pickup_text",
+    "tpep_dropoff_datetime": "dropoff_text",
+    "PULocationID": "pickup_location_id",
+    "DOLocationID": "dropoff_location_id",
+    "RatecodeID": "rate_code_id",
+}

@@ -6,18 +6,18 @@ becomes null while the rest of its row stays. Each row carries the ``file_name``
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.functions.csv_text import typed_field
-from farelane.schema import TRIP_FIELDS, TRIP_SCHEMA
+from farelane.schema import TRIP_FIELDS, TRIP_SCHEMA, ZONE_SCHEMA
 from farelane.sources.folders import Folder, literal_path
+from farelane.sources.text_files import read_headers, scanned_file_name
 
 Binding = Literal["position", "name"]
 
@@ -34,12 +34,18 @@ _CSV_OPTIONS = {
 }
 
 
-def read_trips_csv(spark: SparkSession, folder: str, bind: Binding = "position") -> DataFrame:
+def read_trips_csv(
+    spark: SparkSession,
+    folder: str,
+    bind: Binding = "position",
+    aliases: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Read the trips in a folder's ``*.csv`` files.
 
     With ``bind="position"`` headers are skipped unread, so a file that orders its columns
     differently fills the wrong fields. With ``bind="name"`` each file follows its own header,
-    and files without a ``pickup_text`` column, such as the zone list, are left out.
+    and files without a ``pickup_text`` column, such as the zone list, are left out. ``aliases``
+    maps other header names to the fields they stand for.
     """
     if bind == "position":
         return read_csv_permissive(spark, folder, TRIP_SCHEMA)
@@ -47,11 +53,21 @@ def read_trips_csv(spark: SparkSession, folder: str, bind: Binding = "position")
         raise ValueError(f"bind must be 'position' or 'name', got {bind!r}")
     scans = [
         read_csv_permissive(spark, paths, TRIP_SCHEMA, layout)
-        for layout, paths in _paths_by_layout(Folder(spark, folder)).items()
+        for layout, paths in _paths_by_layout(Folder(spark, folder), aliases or {}).items()
     ]
     return reduce(DataFrame.unionByName, scans or [read_csv_permissive(spark, [], TRIP_SCHEMA)])
 
 
+def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the publisher's zone list as a lookup, which must not multiply the trips it joins.
+
+    Lines without an id are left out. Of several lines for one id, the last in sort order counts.
+    """
+    listed = read_csv_permissive(spark, path, ZONE_SCHEMA).where("location_id IS NOT NULL")
+    zones = listed.groupBy("location_id").agg(F.max(F.struct(ZONE_SCHEMA.names)).alias("zone"))
+    return zones.select("zone.*")
+
+
 def read_csv_permissive(
     spark: SparkSession, paths: str | list[str], schema: StructType, layout: Layout | None = None
 ) -> DataFrame:
@@ -69,11 +85,6 @@ def stream_trips_csv(spark: SparkSession, folder: str, **options: str) -> DataFr
     return _bind(reader.csv(folder), TRIP_SCHEMA, layout)
 
 
-def scanned_file_name() -> Column:
-    """The plain name of the file a row is read from, which Spark reports percent-encoded."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").alias("file_name")
-
-
 def _text_schema(layout: Layout) -> str:
     width = 1 + max(position for position in layout if position is not None)
     return ", ".join(f"field_{position} string" for position in range(width))
@@ -83,21 +94,19 @@ def _bind(fields: DataFrame, schema: StructType, layout: Layout) -> DataFrame:
     columns = [scanned_file_name()]
     for field, position in zip(schema, layout, strict=True):
         if position is None:
-            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
+            columns.append(F.lit(None).cast(field.dataType))
         else:
-            columns.append(typed_field(f"field_{position}", field.dataType).alias(field.name))
-    return fields.select(columns)
+            columns.append(typed_field(f"field_{position}", field.dataType))
+    return fields.select(columns).toDF("file_name", *schema.names)
 
 
-def _paths_by_layout(folder: Folder) -> dict[Layout, list[str]]:
+def _paths_by_layout(folder: Folder, aliases: Mapping[str, str]) -> dict[Layout, list[str]]:
     """Group the trip files by where their headers put the fields, for one scan per group."""
-    names = [entry.name for entry in folder.data_files(".csv")]
-    with ThreadPoolExecutor() as pool:
-        headers = list(pool.map(folder.first_line, names))
-
+    meaning = {alias.lower(): field for alias, field in aliases.items()}
     groups = defaultdict(list)
-    for name, header in zip(names, headers, strict=True):
-        found = [column.strip(' "').lower() for column in next(csv.reader([header]))]
+    for name, header in read_headers(folder, ".csv").items():
+        written = (column.strip(' "').lower() for column in next(csv.reader([header or ""])))
+        found = [meaning.get(column, column) for column in written]
         if "pickup_text" in found:
             layout = tuple(found.index(field) if field in found else None for field in TRIP_FIELDS)
             groups[layout].append(f"{folder.path}/{name}")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.operators.cleaning import clean_trips
-from farelane.schema import DELIVERY_SCHEMA, RAW_SCHEMA
+from farelane.schema import DELIVERY_SCHEMA, RAW_SCHEMA, ZONE_SCHEMA
 from farelane.sources.parquet import read_parquet
 
 TABLES = {
@@ -13,7 +13,7 @@ TABLES = {
     "raw_trips": RAW_SCHEMA,
     "redelivered_trips": DELIVERY_SCHEMA,
     # The zone lookup, with one row per id.
-    "city_zones": "location_id bigint, borough string, zone_name string, service_zone string",
+    "city_zones": ZONE_SCHEMA,
     # The archived download folder, and the files of it that are to be loaded.
     "source_files": "file_name string, header_line string",
     "source_lines": "line_id bigint, file_name string, line_text string",

@@ -1,4 +1,4 @@
-"""Writing lines as text files with given names, without giving a whole file to one task.
+"""Reading and writing named text files line by line, without giving a whole file to one task.
 
 Spark writes each file as pieces, in parallel, and the pieces are then put together: by HDFS
 itself, or on a mounted file system by tasks that each copy one piece to its offset. An object
@@ -8,20 +8,48 @@ store can do neither, so only there is a file written as a single piece.
 import hashlib
 import os
 import shutil
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.session import in_parallel
-from farelane.sources.folders import NO_MARKER, Entry, Folder, UnfinishedFolderError
+from farelane.sources.folders import NO_MARKER, Entry, Folder, UnfinishedFolderError, literal_path
 from farelane.sources.small_tables import small_table
 
 _JOINED = "joined"
 
 
+def read_headers(folder: Folder, suffix: str) -> dict[str, str | None]:
+    """The first line of each file with the suffix, by name; None for a file of zero bytes."""
+
+    def header(file: Entry) -> tuple[str, str | None]:
+        return file.name, folder.first_line(file.name) if file.size else None
+
+    return dict(in_parallel(folder.spark, header, folder.data_files(suffix)))
+
+
+def read_lines(folder: Folder, names: Sequence[str], **options: bool | str) -> DataFrame:
+    """Every line of the named files, with the ``piece`` and ``position`` that order them."""
+    paths = [literal_path(f"{folder.path}/{name}") for name in names]
+    lines = folder.spark.read.options(**options).text(paths)
+    return lines.select(
+        scanned_file_name(),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def scanned_file_name() -> Column:
+    """The plain name of the file a row is read from, which Spark reports percent-encoded."""
+    name = "_metadata.file_name"
+    decoded = f"url_decode(replace({name}, '+', '%2B'))"
+    return F.expr(f"if(contains({name}, '%'), {decoded}, {name}) AS file_name")
+
+
 def write_text_files(
     lines: DataFrame,
     names: Iterable[str],

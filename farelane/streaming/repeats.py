@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.times import parse_pickup
-from farelane.quality.repeats import SAME_RIDE, charges_and_reversals
-from farelane.schema import TRIP_FIELDS, TRIP_SCHEMA
+from farelane.quality.repeats import charges_and_reversals
+from farelane.schema import SAME_RIDE, TRIP_FIELDS, TRIP_SCHEMA
 from farelane.sources.dataset import read_raw
 from farelane.sources.folders import Folder
 from farelane.sources.parquet import read_parquet, write_parquet

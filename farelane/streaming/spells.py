@@ -8,7 +8,7 @@ batch rewrites only the months that it can affect.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.times import seconds_between, to_instant
+from farelane.functions.times import clock_seconds, seconds_between
 from farelane.operators.cleaning import clean_trips
 from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.dataset import read_raw
@@ -36,12 +36,13 @@ def start_busy_spells(
         "1L AS trip_count",
         "bigint(passenger_count) AS passenger_sum",
     )
-    table = StreamTable(raw.sparkSession, folder, spells.schema, month_period(F.col("first_pickup")))
+    first_month = month_period(F.col("first_pickup"))
+    table = StreamTable(raw.sparkSession, folder, spells.schema, first_month)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         # Trips in the same slot of one gap's length always share a spell. Combining them first
         # leaves even the busiest zone with no more rows than the calendar has slots.
-        slot = F.floor(_clock("first_pickup") / gap_seconds)
+        slot = F.floor(clock_seconds(F.col("first_pickup")) / gap_seconds)
         pieces = _combine(batch.withColumn("spell", slot)).persist()
         try:
             table.revise(batch_id, lambda: _add_pieces(table, pieces, gap_seconds))
@@ -64,18 +65,20 @@ def join_spells(spells: DataFrame, gap_seconds: int) -> DataFrame:
 def _add_pieces(table: StreamTable, pieces: DataFrame, gap_seconds: int) -> Revision:
     """Join the pieces with the stored months whose spells come within a gap of them."""
     new = _reach(pieces.withColumn(PERIOD, table.period))
-    periods = set(new) | {
+    near = [(first - gap_seconds, last + gap_seconds) for first, last in new.values()]
+    touched = {
         period
         for period, (first, last) in _reach(table.read_partitioned()).items()
-        if any(start - gap_seconds < last and first < end + gap_seconds for start, end in new.values())
+        if any(start < last and first < end for start, end in near)
     }
-    stored = table.read_periods(sorted(periods))
-    return join_spells(stored.unionByName(pieces), gap_seconds), sorted(periods)
+    periods = sorted(touched | set(new))
+    return join_spells(table.read_periods(periods).unionByName(pieces), gap_seconds), periods
 
 
 def _reach(spells: DataFrame) -> dict[int, tuple[int, int]]:
     """Per calendar month, the first and last second of the spells that start in it."""
-    months = spells.groupBy(PERIOD).agg(F.min(_clock("first_pickup")), F.max(_clock("last_pickup")))
+    ends = map(clock_seconds, (F.min("first_pickup"), F.max("last_pickup")))
+    months = spells.groupBy(PERIOD).agg(*ends)
     return {period: (first, last) for period, first, last in months.collect()}
 
 
@@ -89,10 +92,6 @@ def _combine(spells: DataFrame) -> DataFrame:
     return combined.drop("spell")
 
 
-def _clock(time: str):
-    return F.unix_seconds(to_instant(F.col(time)))
-
-
 def run_stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the trips as a stream, finding each zone's unbroken spells of demand."""
     work = new_work_folder(spark, "stream-spells")

@@ -14,7 +14,8 @@ def run(spark, tmp_path):
     write_lines(tmp_path / "manifest.txt", "a.csv", "", "b.csv")
 
     def command(line, *more):
-        main([word.replace("~", str(tmp_path)) for word in (*line.split(), *more, "--output=~/result")])
+        words = (*line.split(), *more, "--output=~/result")
+        main([word.replace("~", str(tmp_path)) for word in words])
         return pq.read_table(tmp_path / "result").to_pylist()
 
     return command
@@ -22,13 +23,34 @@ def run(spark, tmp_path):
 
 def test_the_stages_run_one_by_one(run):
     report = run("land --source ~/download --manifest ~/manifest.txt --target ~/raw")
-    assert {row["file_name"]: row["status"] for row in report} == {"a.csv": "landed", "b.csv": "missing"}
+    statuses = {row["file_name"]: row["status"] for row in report}
+    assert statuses == {"a.csv": "landed", "b.csv": "missing"}
     assert len(run("clean --source ~/raw --target ~/clean --max-distance 10 --bind name")) == 2
     assert run("compact --source ~/clean --target ~/compact")[0]["trip_count"] == 2
     assert len(run("analyze --source ~/compact --target ~/analysis --years 2019 --months 3 3")) == 9
     assert run("sql --source ~/compact", "SELECT count(*) AS n FROM trips") == [{"n": 2}]
 
 
+def test_a_download_folder_is_checked_before_loading(run):
+    [audit] = run("audit --source ~/download")
+    assert (audit["header_status"], audit["line_count"]) == ("match", 3)
+    assert not any(row["is_suspect"] for row in run("drift --source ~/download"))
+
+
+def test_reports_run_on_a_table_stored_by_month(run, tmp_path):
+    write_lines(tmp_path / "zones.csv", "id,borough,name,kind", "10,North,Dock,Core")
+    run("clean --source ~/download --target ~/clean --by-month")
+    assert (tmp_path / "clean" / "year=2019" / "month=3").is_dir()
+
+    [route] = run("report busiest_routes --source ~/clean --zones ~/zones.csv")
+    assert (route["pickup_zone"], route["dropoff_zone"], route["trip_count"]) == ("Dock", None, 3)
+    assert run("report payment_mix --source ~/clean --months 4 5") == []
+    [march] = run("report monthly_ride_volume --source ~/clean --span 2019-03-01 2019-03-31")
+    assert march["trip_count"] == 3
+    with pytest.raises(SystemExit, match="--zones"):
+        run("report busiest_routes --source ~/clean")
+
+
 def test_the_stages_run_together(run):
     [mix] = run("all --source ~/download --manifest ~/manifest.txt --target ~/out")
     assert (mix["payment_label"], mix["trip_count"]) == ("Credit card", 3)
@@ -43,7 +65,7 @@ def test_a_stream_reads_csv_files(run):
 def test_deliveries_are_merged(run, small):
     sent, first = (f"{small.path}/{name}_trips.parquet" for name in ("redelivered", "raw"))
     merged = run(f"merge --source {sent} --first-load {first} --target ~/table")
-    assert [(len(merged),)] == small.sql("SELECT count(*) FROM clean_records WHERE origin = 'current'")
+    assert len(merged) == len(small.sql("SELECT 1 FROM clean_records WHERE origin = 'current'"))
 
 
 def test_queries_are_listed_and_run_by_name(run, small, capsys):

@@ -3,9 +3,10 @@
 import pytest
 
 from farelane.plans.landing import land_files, land_raw_files
-from farelane.schema import TRIP_FIELDS
-from farelane.sources.archive import LINES_PER_PIECE, restore_files
-from farelane.sources.csv_files import read_trips_csv
+from farelane.quality.csv_audit import audit_csv_folder, run_csv_file_audit
+from farelane.schema import PUBLIC_HEADER_NAMES, TRIP_FIELDS
+from farelane.sources.archive import LINES_PER_PIECE, restore_download_folder, restore_files
+from farelane.sources.csv_files import read_trips_csv, read_zones_csv
 from farelane.sources.dataset import read_table
 from farelane.sources.folders import Folder
 from tests.support import (
@@ -136,3 +137,26 @@ def test_windows_files_bind_by_name(spark, tmp_path):
 def test_a_folder_without_csv_files_has_no_trips(spark, tmp_path, bind):
     write_lines(tmp_path / "a.csv.tmp", HEADER, csv_line(trip()))
     assert column_of(read_trips_csv(spark, str(tmp_path), bind), "vendor_id") == []
+
+
+def test_other_header_names_bind_through_aliases(spark, tmp_path):
+    public = {field: name for name, field in PUBLIC_HEADER_NAMES.items()}
+    header = ",".join(public.get(field, field) for field in TRIP_FIELDS)
+    write_lines(tmp_path / "a.csv", header, csv_line(trip()))
+    assert rows_of(read_trips_csv(spark, str(tmp_path), "name")) == []
+    by_name = read_trips_csv(spark, str(tmp_path), "name", PUBLIC_HEADER_NAMES)
+    assert rows_of(by_name) == [("a.csv", *(trip()[field] for field in TRIP_FIELDS))]
+
+
+def test_a_zone_list_has_one_row_per_id(spark, tmp_path):
+    lines = ['1,North,"Dock, East",Core', "2,South,,Outer", "2,South,Mill,Outer", "x,,,"]
+    write_lines(tmp_path / "zones %2B.csv", "id,borough,name,kind", *lines)
+    assert_same_rows(
+        read_zones_csv(spark, str(tmp_path / "zones %2B.csv")),
+        [(1, "North", "Dock, East", "Core"), (2, "South", "Mill", "Outer")],
+    )
+
+
+def test_a_folder_is_audited_like_its_archive(spark, odd, tmp_path):
+    folder = restore_download_folder(spark, odd.path, str(tmp_path))
+    assert_same_rows(audit_csv_folder(spark, folder), run_csv_file_audit(spark, odd.path))

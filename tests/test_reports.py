@@ -9,8 +9,19 @@ from farelane import DateSpan, Period
 from farelane.quality.dropoffs import repair_missing_dropoffs
 from farelane.quality.repeats import cancel_reversed_trips
 from farelane.reports import charts, demand, distances, monthly, routes, year_change, zones
+from farelane.reports.pooling import poolable_trips
+from farelane.reports.revenue import tip_habits
+from farelane.reports.segments import demand_change_by_segment
 from farelane.sources.dataset import read_trips
-from tests.support import assert_same_rows, clean_frame, column_of, raw_frame, rows_of, trip
+from tests.support import (
+    assert_same_rows,
+    clean_frame,
+    column_of,
+    raw_frame,
+    rows_of,
+    trip,
+    zone_frame,
+)
 
 FEBRUARY, MARCH, NEXT_MARCH = "2019-02-01 08:00:00", "2019-03-01 08:00:00", "2020-03-01 08:00:00"
 
@@ -125,3 +136,28 @@ def test_a_refund_cancels_at_most_one_charge(spark):
 def test_a_dropoff_stays_missing_when_no_trip_has_a_duration(spark):
     repaired = repair_missing_dropoffs(clean_frame(spark, [trip(dropoff_text=None)]))
     assert rows_of(repaired.select("dropoff_ts", "method")) == [(None, "none")]
+
+
+def test_small_parties_in_one_slot_share_four_seats(spark):
+    parties = [("08:00:00", 2), ("08:05:00", 2), ("08:14:59", 1), ("08:15:00", 1), ("08:00:00", 3)]
+    trips = [trip(f"2019-03-01 {time}", passenger_count=party) for time, party in parties]
+    assert rows_of(poolable_trips(clean_frame(spark, trips))) == [(2019, 3, 4, 3, 1, 3.5, 0.25)]
+
+
+def test_a_tip_has_the_first_habit_that_fits(spark):
+    tips = {"none": 0.0, "20%": 2.66, "25%": 3.33, "whole dollars": 3.0, "round total": 1.7}
+    trips = [trip(tip_amount=tip, total_amount=13.3 + tip) for tip in (*tips.values(), 1.5, -1.0)]
+    assert_same_rows(
+        tip_habits(clean_frame(spark, trips)).select("habit", "tip_rate"),
+        [(habit, tip / 13.3) for habit, tip in {**tips, "other": 1.5}.items()],
+    )
+
+
+def test_segments_are_measured_against_the_whole_city(spark):
+    counts = {(MARCH, 1): 6, (MARCH, 2): 2, (NEXT_MARCH, 1): 1, (NEXT_MARCH, 2): 3}
+    trips = [trip(start, payment_type=code) for (start, code), n in counts.items() for _ in range(n)]
+    change = demand_change_by_segment(clean_frame(spark, trips), zone_frame(spark, {}))
+    assert_same_rows(
+        change.where("dimension = 'payment'").drop("dimension"),
+        [("Credit card", 6, 1, 1 / 6, 1.25, -2.0), ("Cash", 2, 3, 1.5, -0.25, 2.0)],
+    )
