@@ -32,5 +32,5 @@ def year_month_label(year: Column | str = "year", month: Column | str = "month")
 
 def file_key(column: str) -> Column:
     """A file name made fit to name a partition folder: short, plain and still unique."""
-    readable = F.regexp_replace(F.substring(column, 1, 60), "[^A-Za-z0-9_-]", "_")
-    return F.concat_ws("-", readable, F.substring(F.sha2(column, 256), 1, 20))
+    readable = F.regexp_extract(column, "^[A-Za-z0-9_-]{0,60}", 0)
+    return F.concat_ws("-", readable, F.hex(F.xxhash64(column)))

@@ -83,7 +83,7 @@ def forecast_baseline_demand(
     checked_until: date = LAST_USUAL_DAY,
     until: date = LOADED_SPAN.last,
 ) -> DataFrame:
-    """Store the forecast and the rides lost against it, and report its error while all was usual."""
+    """Store the forecast and the rides lost against it, and report its error on usual days."""
     forecasts = store(forecast_demand(trips, zones, training, until), f"{folder}/forecast")
     errors = forecasts.where(F.col("pickup_date") <= checked_until).selectExpr(
         "sum(abs(forecast_trips - actual_trips)) AS absolute_error",

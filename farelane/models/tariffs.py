@@ -21,14 +21,15 @@ def fit_fare_tariff(
         timed_trips(trips)
         .where(f"fare_amount > 0 AND fare_amount <= {max_fare} AND trip_distance <= {max_miles}")
         .where("rate_code_id IS NOT NULL")
-        .selectExpr("rate_code_id", "trip_distance miles", "seconds / 60 minutes", "fare_amount fare")
+        .selectExpr("*", "trip_distance AS miles", "seconds / 60 AS minutes", "fare_amount AS fare")
     )
     variables = ("miles", "minutes", "fare")
+    pairs = combinations_with_replacement(variables, 2)
     moments = metered.groupBy("rate_code_id").agg(
         F.count("*").alias("trip_count"),
         F.expr("min(miles) < max(miles) AND min(minutes) < max(minutes)").alias("varied"),
         *(F.avg(name).alias(name) for name in variables),
-        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(variables, 2)),
+        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs),
     )
     determinant = "(miles_miles * minutes_minutes - miles_minutes * miles_minutes)"
     unique = f"varied AND {determinant} > 1e-12 * miles_miles * minutes_minutes"

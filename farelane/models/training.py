@@ -48,8 +48,8 @@ def training_cells(
     """
     band = F.floor(F.log("trip_distance") * _BANDS_PER_LOG_MILE).alias("band")
     means = (F.avg(name).alias(name) for name in (*inputs.numbers, "label"))
-    grouped = trips.groupBy(*inputs.categories, *keys, band).agg(F.count("*").alias("trips"), *means)
-    cells = checkpoint(with_features(grouped, inputs).select("features", "label", "trips"))
+    alike = trips.groupBy(*inputs.categories, *keys, band).agg(F.count("*").alias("trips"), *means)
+    cells = checkpoint(with_features(alike, inputs).select("features", "label", "trips"))
     size, total = cells.selectExpr("count(*)", "sum(trips)").first()
     if not size:
         raise ValueError("there are no trips to train on")

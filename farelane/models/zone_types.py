@@ -71,10 +71,9 @@ def _assign(zones: DataFrame, clusters: int, starts: int, seed: int) -> DataFram
         .sortWithinPartitions("location_id")
         .withColumn("features", array_to_vector(F.col("profile")))
     )
-    runs = []
+    kmeans, runs = KMeans(k=clusters, maxIter=500, tol=1e-9, predictionCol="cluster"), []
     for start in range(_MAX_STARTS):
-        kmeans = KMeans(k=clusters, seed=seed + start, maxIter=500, tol=1e-9, predictionCol="cluster")
-        run = kmeans.fit(points).summary
+        run = kmeans.setSeed(seed + start).fit(points).summary
         if sum(members > 0 for members in run.clusterSizes) == clusters:
             runs.append(run)
         if len(runs) == starts:

@@ -21,7 +21,8 @@ def balance_route_matrix(trips: DataFrame, period: Period = SPRING, passes: int
     a zone, so its size doesn't depend on how many trips the zone has.
     """
     routes = routed_trips(filter_period(trips, period)).groupBy(*ROUTE)
-    matrix = routes.agg(*trips_per_year(period)).selectExpr("*", "double(trips_before) expected_after")
+    counts = checkpoint(routes.agg(*trips_per_year(period)))
+    matrix = counts.withColumn("expected_after", F.col("trips_before").cast("double"))
 
     scalings = []
     for end in ROUTE:

@@ -31,14 +31,14 @@ def running_totals(
         )
 
     within = _up_to_here([*keys, "_slice"], order)
-    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in counts}
+    so_far = {
+        f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in counts
+    }
     joined = join_null_safe(sliced, offsets.drop(*counts), [*keys, "_slice"])
     return joined.withColumns(so_far).drop("_slice")
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``rank`` in its group, counted from 1, and the ``group_size``."""
     numbered = running_totals(rows.withColumn("_row", F.lit(1)), keys, order, ["_row"])
     names = {"_row_so_far": "rank", "_row_total": "group_size"}

@@ -11,7 +11,7 @@ from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.archive import restore_download_folder
 from farelane.sources.csv_files import Binding, read_trips_csv
 from farelane.sources.folders import Folder
-from farelane.sources.parquet import read_clean_parquet, write_parquet, write_sized
+from farelane.sources.parquet import read_clean_parquet, write_by_month, write_sized
 from farelane.sources.text_files import refuse_half_written
 from farelane.sources.workspace import new_work_folder
 
@@ -44,7 +44,7 @@ def clean_csv_to_parquet(
     preview_parse(raw, rules).show(truncate=60)
     trips = clean_trips(raw, rules)
     if by_month:
-        write_parquet(trips, target, partition_by=["year", "month"])
+        write_by_month(trips, target)
     else:
         input_bytes = folder.data_bytes(".csv")
         files = write_sized(trips, target, input_bytes, workers or worker_count(spark))

@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 
 from farelane.operators.years import sum_or_zero
 from farelane.operators.zones import with_zone_names
-from farelane.schema import CLEAN_COLUMNS, ROUTE
+from farelane.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ROUTE
+from farelane.session import in_parallel
 from farelane.sources.dataset import read_trips, read_zones
 from farelane.sources.folders import Folder, literal_path
 from farelane.sources.parquet import (
@@ -14,6 +15,7 @@ from farelane.sources.parquet import (
     planned_files,
     read_parquet,
     store,
+    write_by_month,
     write_with_fallback,
 )
 from farelane.sources.small_tables import small_table
@@ -30,7 +32,8 @@ def write_month_partitions(trips: DataFrame, path: str) -> DataFrame:
 
     A period report on the stored table opens only the files of its months.
     """
-    stored = store(trips.select(*CLEAN_COLUMNS), path, partition_by=["year", "month"])
+    write_by_month(trips.select(*CLEAN_COLUMNS), path)
+    stored = read_parquet(trips.sparkSession, path, CLEAN_SCHEMA)
     return stored.groupBy("year", "month").agg(
         F.count("*").alias("trip_count"),
         F.sum("passenger_count").alias("passenger_sum"),
@@ -68,7 +71,7 @@ def compact_trip_files(
 
     trips = read_parquet(spark, source, schema)
     write_with_fallback(trips, target, planned)
-    before, after = _totals(trips), _totals(read_parquet(spark, target, schema))
+    before, after = in_parallel(spark, _totals, [trips, read_parquet(spark, target, schema)])
     if (before.trips, before.checksum) != (after.trips, after.checksum):
         raise RuntimeError(f"the rows in {target} differ from those in {source}")
 

@@ -23,7 +23,7 @@ def busiest_routes(
         .groupBy(*month, *ROUTE)
         .agg(F.count("*").alias("trip_count"), F.avg("trip_distance").alias("avg_distance"))
     )
-    # With nothing else in this window, Spark keeps only the leaders of each task before it shuffles.
+    # With nothing else in this window, Spark shuffles only the leaders of each task.
     rank = F.row_number().over(Window.partitionBy(month).orderBy(_busiest_first()))
     leaders = routes.withColumn("route_rank", rank).where(F.col("route_rank") <= top)
     for end in ("pickup", "dropoff"):

@@ -54,7 +54,9 @@ def zone_net_flow(trips: DataFrame, period: Period = SPRING) -> DataFrame:
 def airport_traffic(trips: DataFrame, zones: DataFrame, span: DateSpan = LOADED_SPAN) -> DataFrame:
     """Monthly rides ``from`` and ``to`` each airport, and their share of all rides."""
     keys = ["year", "month", "location_id", "direction"]
-    ends = "stack(2, pickup_location_id, 'from', dropoff_location_id, 'to') (location_id, direction)"
+    ends = """
+        stack(2, pickup_location_id, 'from', dropoff_location_id, 'to') AS (location_id, direction)
+    """
     # Every trip counts once in each direction, so a direction's total is the month's trips.
     by_zone = (
         filter_dates(trips, span)

@@ -83,8 +83,8 @@ class Folder:
 
     def data_bytes(self, suffix: str, name: str = "") -> int:
         """The size of the :meth:`data_files`, with those in partition subfolders."""
-        partitions = [entry for entry in self.entries(name) if entry.is_folder and "=" in entry.name]
-        below = sum(self.data_bytes(suffix, f"{name}/{entry.name}") for entry in partitions)
+        folders = (entry.name for entry in self.entries(name) if entry.is_folder)
+        below = sum(self.data_bytes(suffix, f"{name}/{each}") for each in folders if "=" in each)
         return below + sum(entry.size for entry in self.data_files(suffix, name))
 
     def first_line(self, name: str, max_bytes: int = 2**20) -> str:

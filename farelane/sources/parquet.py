@@ -20,10 +20,22 @@ TARGET_FILE_BYTES = 256 * MIB
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "snappy"
 ) -> None:
-    """Replace the whole table, leaving no partition of an earlier one."""
+    """Replace the whole table, leaving no partition of an earlier one.
+
+    Nothing is shuffled, so each task writes a file into every partition that it has rows for.
+    """
     _overwrite(rows, path, partition_by, "static", compression)
 
 
+def write_by_month(trips: DataFrame, path: str) -> None:
+    """Replace a table of clean trips that has one partition per pickup month.
+
+    Late trips and wrong clocks give every task a few rows of many months. Rebalancing gathers
+    such a small partition into one file, and splits a large one over many tasks.
+    """
+    write_parquet(trips.hint("rebalance", "year", "month"), path, ["year", "month"])
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a table by its known schema, which also works when it has no rows and so no files."""
     return spark.read.schema(schema).parquet(literal_path(path))
@@ -98,8 +110,5 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable
 def _overwrite(
     rows: DataFrame, path: str, partition_by: Sequence[str], scope: str, compression: str = "snappy"
 ) -> None:
-    if partition_by:
-        # Gathers a small partition into one file and splits a large one over many tasks.
-        rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.options(partitionOverwriteMode=scope, compression=compression)
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)

@@ -58,7 +58,7 @@ class StreamTable:
             journal.write_note(note, json.dumps(periods))
         rows = read_parquet(self.spark, journal.path, self.schema).withColumn(PERIOD, self.period)
         periods = json.loads(journal.first_line(note))
-        replace_partitions(rows, f"{self.folder}/table", PERIOD, periods)
+        replace_partitions(rows.hint("rebalance", PERIOD), f"{self.folder}/table", PERIOD, periods)
 
     def upsert_by(self, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
         """A batch writer that replaces rows by key. A key must always lie in the same period."""

@@ -47,6 +47,8 @@ _ODD_VALUES = {
 }
 _ODD_FILES = ["", "2019", "extra.csv", "trips_2019-13.csv", "a/b=c %2B [1]_2019-04.csv", "é.csv"]
 _BOROUGHS = ["North", "North", "South", "south", "Île", None, "Unknown", "North", "South", "Île"]
+_SERVICE_ZONES = {2: "Airport", 3: "airport", 4: None, 6: "Airport"}
+_TIME_PATTERNS = ["%Y-%m-%d %H:%M:%S"] * 8 + ["%Y-%m-%dT%H:%M:%S", "%m/%d/%Y %H:%M:%S"]
 
 # Times at which trips cross midnight, a new year, and both changes of daylight-saving time.
 _AWKWARD_STARTS = [
@@ -72,7 +74,7 @@ def write_odd_dataset(folder: Path, seed: int = 7) -> Dataset:
                 "location_id": zone,
                 "borough": borough,
                 "zone_name": chance.choice([None, "Dock, East", "dock, east ", "Été"]),
-                "service_zone": {2: "Airport", 3: "airport", 4: None, 6: "Airport"}.get(zone, "Core"),
+                "service_zone": _SERVICE_ZONES.get(zone, "Core"),
             }
             for zone, borough in enumerate(_BOROUGHS, start=1)
         ],
@@ -116,7 +118,7 @@ def _one_trip(chance: random.Random) -> dict:
         total_amount=round(fare + tip + chance.choice([1.3, 1.3, 3.8, 1.0]), 2),
     )
     for field in ("pickup_text", "dropoff_text"):
-        pattern = chance.choice(["%Y-%m-%d %H:%M:%S"] * 8 + ["%Y-%m-%dT%H:%M:%S", "%m/%d/%Y %H:%M:%S"])
+        pattern = chance.choice(_TIME_PATTERNS)
         record[field] = datetime.fromisoformat(record[field]).strftime(pattern)
     for field, values in {**_ODD_VALUES, "source_file": _ODD_FILES}.items():
         if chance.random() < 0.04:

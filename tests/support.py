@@ -102,7 +102,8 @@ def visible_files(folder: Path) -> dict[str, bytes]:
 
 
 def raw_frame(spark: SparkSession, records: Iterable[dict], schema=RAW_SCHEMA) -> DataFrame:
-    return small_table(spark, ([record[name] for name in schema.names] for record in records), schema)
+    rows = ([record[name] for name in schema.names] for record in records)
+    return small_table(spark, rows, schema)
 
 
 def clean_frame(spark: SparkSession, records: Iterable[dict]) -> DataFrame:

@@ -81,10 +81,8 @@ def test_chart_points_match_the_reports(spark, dataset):
         for chart, value in zip(analysis.CHARTS[1:4], values, strict=True):
             if value is not None:
                 expected.append((chart, str(year), str(passengers), value, None))
-    distances = {(*series.split(), month): value for series, month, value in report("distance_series")}
-    for (statistic, year, month), mean in distances.items():
-        if statistic == "Avg":
-            expected.append(("trip_distance", year, str(month), mean, distances["Median", year, month]))
+    for year, month, mean, median in report("distance_stats"):
+        expected.append(("trip_distance", str(year), str(month), mean, median))
     assert_same_rows(analysis.run_analyze_clean_trips(spark, dataset.path), expected)
 
 
@@ -93,7 +91,8 @@ def test_the_analysis_lists_exactly_the_tables_it_wrote(spark, tmp_path):
     trips = [trip("2021-07-01 08:00:00", payment_type=code) for code in (2, None, 1)]
     storage.write_month_partitions(clean_frame(spark, [trip(), *trips]), source)
 
-    listed = analysis.analyze_clean_trips(spark, source, str(target), Period((2021,), (7, 7)), "csv")
+    july = Period((2021,), (7, 7))
+    listed = analysis.analyze_clean_trips(spark, source, str(target), july, "csv")
     written = {str(marker.parent) for marker in target.glob("*/*/_SUCCESS")}
     assert len(written) == 9
     assert set(column_of(listed, "path")) == written
@@ -146,7 +145,9 @@ def test_compaction_keeps_every_row(spark, dataset):
 def test_compaction_fails_if_a_value_changes_and_keeps_the_old_files(spark, tmp_path, monkeypatch):
     source, target = str(tmp_path / "old"), str(tmp_path / "new")
     write_parquet(clean_frame(spark, [trip(tip_amount=math.nan)] * 2), source)
-    monkeypatch.setattr(parquet, "write_parquet", lambda rows, to: write_parquet(rows.fillna(0), to))
+    monkeypatch.setattr(
+        parquet, "write_parquet", lambda rows, path: write_parquet(rows.fillna(0), path)
+    )
     with pytest.raises(RuntimeError, match="differ"):
         storage.compact_trip_files(spark, source, target)
     assert read_clean_parquet(spark, source).count() == 2

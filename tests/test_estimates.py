@@ -10,7 +10,7 @@ from farelane.estimates import bootstrap, sampling, sketches
 from farelane.reports.monthly import passenger_months
 from farelane.sources.dataset import read_trips
 from farelane.sources.small_tables import small_table
-from tests.support import assert_same_rows, clean_frame, rows_of, trip
+from tests.support import assert_same_rows, clean_frame, column_of, rows_of, trip
 
 
 @pytest.fixture(params=["medium", "odd"])
@@ -28,7 +28,8 @@ def test_quantiles_keep_their_rank_error(spark, dataset):
         """
     )
     groups = {(zone, metric): values for zone, metric, values in exact}
-    for zone, metric, n, *points in rows_of(sketches.run_approx_trip_quantiles(spark, dataset.path)):
+    found = rows_of(sketches.run_approx_trip_quantiles(spark, dataset.path))
+    for zone, metric, n, *points in found:
         values = groups.pop((zone, metric))
         assert n == len(values)
         assert points == sorted(points)
@@ -44,7 +45,8 @@ def test_distinct_routes_are_within_five_percent(spark, dataset):
         """
         SELECT grain, date_trunc(grain, pickup_ts)::DATE, count(*),
                count(DISTINCT (pickup_location_id, dropoff_location_id)),
-               count(DISTINCT (pickup_location_id, dropoff_location_id, pickup_date, hour(pickup_ts)))
+               count(DISTINCT (pickup_location_id, dropoff_location_id,
+                               pickup_date, hour(pickup_ts)))
         FROM (SELECT *, unnest(['day', 'month', 'year']) AS grain FROM loaded WHERE routed)
         GROUP BY ALL
         """
@@ -67,14 +69,18 @@ def assert_frequent_routes_keep_their_bounds(found, counts):
 
 
 def test_frequent_routes_keep_their_bounds(spark, dataset):
-    routes = dataset.sql("SELECT year, pickup_location_id, dropoff_location_id FROM spring WHERE routed")
+    routes = dataset.sql(
+        "SELECT year, pickup_location_id, dropoff_location_id FROM spring WHERE routed"
+    )
     found = rows_of(sketches.run_approx_frequent_routes(spark, dataset.path))
     assert_frequent_routes_keep_their_bounds(found, Counter(routes))
 
 
 def test_frequent_routes_keep_their_bounds_when_the_summary_overflows(spark):
     zone = "if(id < 200000, floor(sqrt(id)), id)"
-    trips = spark.range(400_000).selectExpr("2019 year", f"{zone} pickup_location_id", "1L dropoff_location_id")
+    trips = spark.range(400_000).selectExpr(
+        "2019 AS year", f"{zone} AS pickup_location_id", "1L AS dropoff_location_id"
+    )
     found = rows_of(sketches.approx_frequent_routes(trips.selectExpr("*", "3 month")))
     assert_frequent_routes_keep_their_bounds(found, Counter(rows_of(trips)))
 
@@ -106,7 +112,7 @@ def test_the_seed_alone_decides_the_sample_and_copies_are_drawn_separately(spark
     rows = spark.range(30_000).selectExpr("1 AS stratum", "if(id % 3 = 0, -1, id) AS value")
 
     def draw(table, seed):
-        return sorted(row[1] for row in rows_of(sampling.sample_strata(table, ["stratum"], 100, seed)))
+        return sorted(column_of(sampling.sample_strata(table, ["stratum"], 100, seed), "value"))
 
     first = draw(rows, seed=1)
     assert first == draw(rows.repartition(5), seed=1) != draw(rows, seed=2)
@@ -131,7 +137,8 @@ def test_bar_intervals_lie_in_the_tails_of_all_possible_resamples(spark, dataset
         """
     )
     bars = {row[:3]: row[3] for row in exact}
-    for *bar, k, estimate, low, high in rows_of(bootstrap.run_passenger_bar_intervals(spark, dataset.path)):
+    found = rows_of(bootstrap.run_passenger_bar_intervals(spark, dataset.path))
+    for *bar, k, estimate, low, high in found:
         values = bars.pop(tuple(bar))
         assert_same_rows([(k, estimate)], [(len(values), sum(values) / len(values))])
         if k == 1:
@@ -164,7 +171,8 @@ def test_tip_intervals_agree_with_the_normal_approximation(spark, dataset):
 
 
 def test_a_single_trip_per_year_gives_an_interval_without_width(spark):
-    trips = clean_frame(spark, [trip(), trip("2020-03-01 08:00:00", tip_amount=5.0), trip("2020-04-01 08:00:00")])
+    next_year = [trip("2020-03-01 08:00:00", tip_amount=5.0), trip("2020-04-01 08:00:00")]
+    trips = clean_frame(spark, [trip(), *next_year])
     assert rows_of(bootstrap.bootstrap_tip_change(trips)) == [(3, 1, 1, 2.0, 5.0, 3.0, 3.0)]
 
 

@@ -95,9 +95,13 @@ def test_any_time_survives_formatting_and_parsing(evaluate, times):
 
 def test_other_formats_can_be_given(evaluate):
     formats = ["MM.dd.yyyy HH:mm:ss", "dd.MM.yyyy HH:mm:ss", "d MMM yyyy h:mm a"]
-    texts = ["03.01.2019 08:00:00", "13.01.2019 08:00:00", "10 Mar 2019 2:30 AM", "03x01x2019 08:00:00"]
-    expected = [EIGHT, datetime(2019, 1, 13, 8), datetime(2019, 3, 10, 2, 30), None]
-    assert evaluate(parse_time("x", formats), texts) == expected
+    times = {
+        "03.01.2019 08:00:00": EIGHT,
+        "13.01.2019 08:00:00": datetime(2019, 1, 13, 8),
+        "10 Mar 2019 2:30 AM": datetime(2019, 3, 10, 2, 30),
+        "03x01x2019 08:00:00": None,
+    }
+    assert evaluate(parse_time("x", formats), times) == list(times.values())
 
 
 def test_daylight_saving_shifts_nothing(evaluate):

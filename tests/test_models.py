@@ -1,7 +1,7 @@
 import math
 import random
 from collections import defaultdict
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -88,7 +88,8 @@ def test_cash_trips_score_higher_than_card_trips(spark, request, tmp_path, size,
 def test_held_out_payments_do_not_affect_cash_probabilities(spark, odd, tmp_path):
     scored = cash.run_predict_cash_payment(spark, odd.path)
     inputs = ", ".join(scored.columns[:5])
-    expected = f"SELECT {inputs}, payment_type = 2 FROM trips WHERE payment_type IN (1, 2) AND {HELD_OUT}"
+    held_out = f"payment_type IN (1, 2) AND {HELD_OUT}"
+    expected = f"SELECT {inputs}, payment_type = 2 FROM trips WHERE {held_out}"
     assert_same_rows(scored.drop("cash_probability"), odd.sql(expected))
     assert all(0 <= chance <= 1 for chance in column_of(scored, "cash_probability"))
 
@@ -99,8 +100,9 @@ def test_held_out_payments_do_not_affect_cash_probabilities(spark, odd, tmp_path
 
 
 def test_a_model_needs_trips_to_train_on(spark, tmp_path):
+    only_held_out = clean_frame(spark, [trip("2019-03-25 08:00:00")])
     with pytest.raises(ValueError, match="no trips"):
-        duration.predict_trip_duration(clean_frame(spark, [trip("2019-03-25 08:00:00")]), str(tmp_path))
+        duration.predict_trip_duration(only_held_out, str(tmp_path))
 
 
 @pytest.mark.parametrize("size", ["small", "medium", "odd"])
@@ -143,7 +145,8 @@ def test_equally_good_change_points_go_to_the_earliest(spark):
 def test_zone_types_are_a_tight_fixed_point_of_k_means(spark, request, size):
     dataset = request.getfixturevalue(size)
     counts = defaultdict(lambda: np.zeros(24))
-    for zone, hour in dataset.sql("SELECT pickup_location_id z, hour(pickup_ts) FROM clean WHERE z NOTNULL"):
+    pickups = "SELECT pickup_location_id AS id, hour(pickup_ts) FROM clean WHERE id IS NOT NULL"
+    for zone, hour in dataset.sql(pickups):
         counts[zone][hour] += 1
     zones = sorted(zone for zone in counts if counts[zone].sum() >= 20)
     profiles = np.array([counts[zone] / counts[zone].sum() for zone in zones])
@@ -173,12 +176,13 @@ def test_few_different_profiles_each_get_a_cluster(spark, tmp_path):
 def test_planted_anomalies_are_flagged_for_the_right_reason(spark, tmp_path):
     chance = random.Random(3)
 
-    def ride(miles, route, pace=240, fare_factor=1.0, tip_share=0.2, gap=0.0, **fields):
+    def ride(miles, route, pace=240, fare_factor=1.0, tip_share=0.2, gap=0.0):
         fare = (3 + 2.5 * miles) * fare_factor
         amounts = {"fare_amount": fare, "tip_amount": fare * tip_share}
         total = sum(amounts.values()) + 1.3 + gap
         seconds = round(miles * pace * chance.uniform(0.8, 1.2))
-        return trip(seconds=seconds, route=route, trip_distance=miles, total_amount=total, **amounts, **fields)
+        measures = {"trip_distance": miles, "total_amount": total, **amounts}
+        return trip(seconds=seconds, route=route, **measures)
 
     usual = [ride(zone * chance.uniform(0.9, 1.1), (1, zone)) for zone in (2, 20) * 200]
     planted = {
@@ -188,7 +192,8 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark, tmp_path):
         "tip_for_fare": ride(2.12, (1, 2), tip_share=8),
         "total_for_charges": ride(2.13, (1, 2), gap=90),
     }
-    scored = anomalies.score_trip_anomalies(clean_frame(spark, [*usual, *planted.values()]), str(tmp_path))
+    trips = clean_frame(spark, [*usual, *planted.values()])
+    scored = anomalies.score_trip_anomalies(trips, str(tmp_path))
     assert_same_rows(
         scored.where("is_anomaly").select("main_reason", "trip_distance"),
         [(reason, record["trip_distance"]) for reason, record in planted.items()],

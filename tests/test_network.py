@@ -3,11 +3,12 @@
 from itertools import combinations, pairwise
 
 import numpy as np
-import pytest
 
 from farelane.network import balancing, catchments, communities, pagerank, paths
 from tests.support import assert_same_rows, clean_frame, rows_of, trip, zone_frame
 
+EDGE = "pickup_location_id AS a, dropoff_location_id AS b, 1"
+
 
 def as_matrix(edges):
     """The sorted node ids, and the matrix of the weights in (source, target, weight) rows."""
@@ -31,9 +32,7 @@ def solved_pagerank(year, edges):
 def test_pagerank_solves_the_linear_system(spark, dataset):
     expected = []
     for year in (2019, 2020):
-        edges = dataset.sql(
-            f"SELECT pickup_location_id a, dropoff_location_id b, 1 FROM spring WHERE a <> b AND year = {year}"
-        )
+        edges = dataset.sql(f"SELECT {EDGE} FROM spring WHERE a <> b AND year = {year}")
         expected += solved_pagerank(year, edges)
     assert_same_rows(pagerank.run_zone_pagerank(spark, dataset.path), expected, tolerance=1e-8)
 
@@ -83,7 +82,7 @@ def test_catchments_follow_long_chains_and_cycles(spark):
 
 def test_communities_are_a_local_optimum_no_worse_than_the_boroughs(spark, dataset):
     borough = dict(dataset.sql("SELECT location_id, borough FROM city_zones"))
-    routes = dataset.sql("SELECT pickup_location_id a, dropoff_location_id b, 1 FROM trips WHERE a <> b")
+    routes = dataset.sql(f"SELECT {EDGE} FROM trips WHERE a <> b")
     nodes, weights = as_matrix([edge for edge in routes if set(edge[:2]) <= borough.keys()])
     weights = weights + weights.T
     degrees = weights.sum(axis=1)
@@ -96,7 +95,8 @@ def test_communities_are_a_local_optimum_no_worse_than_the_boroughs(spark, datas
     labels = [row[2] for row in found]
     names = [nodes[labels.index(label)] for label in labels]
     reached = float(modularity(labels))
-    assert_same_rows(found, [(*row, reached) for row in zip(nodes, degrees.tolist(), names, strict=True)])
+    expected = zip(nodes, degrees.tolist(), names, strict=True)
+    assert_same_rows(found, [(*row, reached) for row in expected])
     assert reached >= max(0, modularity([borough[node] for node in nodes])) - 1e-12
 
     member = np.array([[label == name for name in set(labels)] for label in labels])
@@ -108,7 +108,8 @@ def test_communities_are_found_without_help_from_the_boroughs(spark):
     routes = [*combinations((1, 3, 5, 7), 2), *combinations((2, 4, 6, 8), 2), (7, 8), (1, 99)]
     trips = clean_frame(spark, [trip(route=route) for route in routes])
     found = communities.zone_communities(trips, zone_frame(spark, dict.fromkeys(range(1, 10))))
-    assert_same_rows(found.select("location_id", "community_id"), [(z, 2 - z % 2) for z in range(1, 9)])
+    odd_and_even = [(zone, 2 - zone % 2) for zone in range(1, 9)]
+    assert_same_rows(found.select("location_id", "community_id"), odd_and_even)
 
 
 def test_balancing_equals_matrix_scaling(spark, dataset):

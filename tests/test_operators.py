@@ -20,7 +20,8 @@ def groups():
     """Values per key, with most of them under the null key."""
     chance, values = random.Random(1), defaultdict(list)
     for _ in range(3_000):
-        values[chance.choice([None, None, None, 1, chance.randrange(300)])].append(chance.randrange(900))
+        key = chance.choice([None, None, None, 1, chance.randrange(300)])
+        values[key].append(chance.randrange(900))
     return values
 
 
@@ -33,8 +34,9 @@ def as_table(spark, groups):
 def test_quantiles_equal_those_of_a_sorted_list(spark, many_tasks, groups, few_values):
     shares = {"a": 0.07, "b": 0.5, "c": 0.9, "d": 1.0}
     histogram = value_counts(as_table(spark, {**groups, -1: [None]}), ["key"], "value")
+    fractions = [Fraction(str(share)) for share in shares.values()]
     expected = [
-        (key, *(sorted(values)[math.ceil(Fraction(str(p)) * len(values)) - 1] for p in shares.values()))
+        (key, *(sorted(values)[math.ceil(share * len(values)) - 1] for share in fractions))
         for key, values in groups.items()
     ]
     found = exact_quantiles(histogram, ["key"], "value", shares, few_values=few_values)

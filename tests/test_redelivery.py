@@ -15,7 +15,8 @@ def delivery(spark, day, *passenger_counts, name="a.csv"):
 
 
 def first_load(spark):
-    return raw_frame(spark, [trip(source_file="a.csv", passenger_count=1), trip(source_file="b.csv")])
+    trips = [trip(source_file="a.csv", passenger_count=1), trip(source_file="b.csv")]
+    return raw_frame(spark, trips)
 
 
 def assert_holds(table, *rows):

@@ -1,6 +1,7 @@
 """Worked examples of the reports' rules. Whole results are compared with SQL elsewhere."""
 
 import math
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -38,7 +39,8 @@ def test_a_missing_tip_counts_as_zero(spark):
 
 
 def test_bars_weigh_months_equally_and_skip_nan(spark):
-    trips = [trip(FEBRUARY, tip_amount=1.0)] * 3 + [trip(MARCH, tip_amount=5.0, total_amount=math.nan)]
+    trips = [trip(FEBRUARY, tip_amount=1.0)] * 3
+    trips.append(trip(MARCH, tip_amount=5.0, total_amount=math.nan))
     bars = charts.yearly_passenger_bars(monthly.passenger_months(clean_frame(spark, trips)))
     assert rows_of(bars) == [(2019, 2, 2, 3.0, 15.3, 2.0)]
 
@@ -112,7 +114,8 @@ def test_equal_gaps_go_to_the_shortest_distance(spark):
 
 
 def test_routes_keep_their_rank_beyond_the_top(spark):
-    trips = [trip(MARCH, route=(1, 1))] * 2 + [trip(start, route=(2, 1)) for start in (MARCH, NEXT_MARCH)]
+    trips = [trip(MARCH, route=(1, 1))] * 2
+    trips += [trip(start, route=(2, 1)) for start in (MARCH, NEXT_MARCH)]
     assert_same_rows(
         routes.route_rank_shift(clean_frame(spark, trips), top=1),
         [(1, 1, 2, 0, 1, None, "left"), (2, 1, 1, 1, 2, 1, "entered")],
@@ -129,7 +132,8 @@ def test_collapse_and_recovery_each_take_two_weeks(spark):
 
 
 def test_a_refund_cancels_at_most_one_charge(spark):
-    raw = raw_frame(spark, [trip(total_amount=total) for total in (5.0, 5.0, -5.0, 7.0, -7.0, -7.0)])
+    totals = (5.0, 5.0, -5.0, 7.0, -7.0, -7.0)
+    raw = raw_frame(spark, [trip(total_amount=total) for total in totals])
     assert rows_of(cancel_reversed_trips(raw)) == [(2019, 3, 3, 3, 2, 1, 17.0, 5.0)]
 
 
@@ -155,7 +159,7 @@ def test_a_tip_has_the_first_habit_that_fits(spark):
 
 def test_segments_are_measured_against_the_whole_city(spark):
     counts = {(MARCH, 1): 6, (MARCH, 2): 2, (NEXT_MARCH, 1): 1, (NEXT_MARCH, 2): 3}
-    trips = [trip(start, payment_type=code) for (start, code), n in counts.items() for _ in range(n)]
+    trips = [trip(start, payment_type=code) for start, code in Counter(counts).elements()]
     change = demand_change_by_segment(clean_frame(spark, trips), zone_frame(spark, {}))
     assert_same_rows(
         change.where("dimension = 'payment'").drop("dimension"),

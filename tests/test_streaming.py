@@ -89,12 +89,14 @@ def test_a_late_trip_joins_spells_across_months(feed):
     first, last = datetime(2019, 3, 31, 23, 45), datetime(2019, 4, 1, 0, 15)
     apart = feed(start_busy_spells, trip(str(first)), trip(str(last)))
     assert column_of(apart, "trip_count") == [1, 1]
-    assert rows_of(feed(start_busy_spells, trip("2019-03-31 23:45:01"))) == [(10, first, last, 3, 6)]
+    joined = feed(start_busy_spells, trip("2019-03-31 23:45:01"))
+    assert rows_of(joined) == [(10, first, last, 3, 6)]
 
 
 def test_a_refund_stays_open_until_its_charge_comes(feed):
     def ledger(total):
-        return [row[5:] for row in rows_of(feed(start_reversal_ledger, trip(vendor_id=None, total_amount=total)))]
+        stored = feed(start_reversal_ledger, trip(vendor_id=None, total_amount=total))
+        return [row[5:] for row in rows_of(stored)]
 
     assert ledger(-9.0) == [(9.0, 0, 1, 1)]
     assert ledger(9.0) == [(9.0, 1, 1, 0)]
@@ -107,7 +109,8 @@ def test_a_wrong_clock_is_set_aside_and_closes_no_hour(feed, tmp_path):
     feed(start_hourly_zone_pickups, *filed("2077-01-01 00:00:00", "2019-09-30 23:59:59"))
     for _ in range(2):
         counts = feed(start_hourly_zone_pickups, *filed("2019-07-01 00:00:00"))
-    assert_same_rows(counts, [(10, datetime(2019, 7, 1), 2, 4), (10, datetime(2019, 9, 30, 23), 1, 2)])
+    expected = [(10, datetime(2019, 7, 1), 2, 4), (10, datetime(2019, 9, 30, 23), 1, 2)]
+    assert_same_rows(counts, expected)
     assert pq.read_table(tmp_path / "job" / "set_aside")["year"].to_pylist() == [2077]
 
     with pytest.raises(LateFileError):
