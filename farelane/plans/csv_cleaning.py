@@ -12,7 +12,6 @@ from farelane.sources.archive import restore_download_folder
 from farelane.sources.csv_files import Binding, read_trips_csv
 from farelane.sources.folders import Folder
 from farelane.sources.parquet import read_clean_parquet, write_by_month, write_sized
-from farelane.sources.text_files import refuse_half_written
 from farelane.sources.workspace import new_work_folder
 
 log = logging.getLogger(__name__)
@@ -38,7 +37,7 @@ def clean_csv_to_parquet(
     """
     folder = Folder(spark, source)
     folder.require_apart_from(target)
-    refuse_half_written(folder)
+    folder.refuse_half_written()
 
     raw = read_trips_csv(spark, source, bind, aliases)
     preview_parse(raw, rules).show(truncate=60)

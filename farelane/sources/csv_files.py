@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from farelane.functions.csv_text import typed_field
 from farelane.schema import TRIP_FIELDS, TRIP_SCHEMA, ZONE_SCHEMA
-from farelane.sources.folders import Folder, literal_path
+from farelane.sources.folders import EACH_FILE_ONCE, Folder, literal_path
 from farelane.sources.text_files import read_headers, scanned_file_name
 
 Binding = Literal["position", "name"]
@@ -79,10 +79,10 @@ def read_csv_permissive(
 
 
 def stream_trips_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The trips of the ``*.csv`` files that arrive in a folder, bound by position."""
+    """The trips of the ``*.csv`` files that arrive in or below a folder, bound by position."""
     layout = range(len(TRIP_SCHEMA))
-    reader = spark.readStream.options(**_CSV_OPTIONS, **options).schema(_text_schema(layout))
-    return _bind(reader.csv(folder), TRIP_SCHEMA, layout)
+    reader = spark.readStream.options(**_CSV_OPTIONS, **EACH_FILE_ONCE, **options)
+    return _bind(reader.schema(_text_schema(layout)).csv(folder), TRIP_SCHEMA, layout)
 
 
 def _text_schema(layout: Layout) -> str:

@@ -5,15 +5,27 @@ and no other, talks to the session's Hadoop file system.
 """
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
+SCRATCH = "_scratch"
 
 # Writer options for a write after which the folder is not finished yet.
 NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Reader options with which a stream takes every file of a watched folder exactly once.
+EACH_FILE_ONCE = {
+    # Otherwise a name with brackets or braces makes Spark read the other files of its batch twice.
+    "recursiveFileLookup": "true",
+    # Otherwise a file is skipped if it was last changed over a week before the newest one.
+    "maxFileAge": "36500d",
+}
+
 
 class UnfinishedFolderError(RuntimeError):
     """A job's input is missing, or the job that writes it has not finished."""
@@ -125,9 +137,18 @@ class Folder:
             paths[index] = self._at(other)
         self._fs.concat(self._at(name), paths)
 
-    def discard_scratch(self, name: str) -> None:
-        """Remove a scratch subfolder that the caller has just made."""
-        self._fs.delete(self._at(name), True)
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """A new prefix for values of the hidden partition column :data:`SCRATCH`, for drafts.
+
+        The partitions that the block writes with it are removed when it ends. After a failure they
+        stay, as the sign of a half-written folder.
+        """
+        prefix = f"{uuid.uuid4().hex}-"
+        yield prefix
+        for entry in self.entries():
+            if entry.name.startswith(f"{SCRATCH}={prefix}"):
+                self._fs.delete(self._at(entry.name), True)
 
     def finished_at(self) -> int | None:
         """When writing finished, in epoch milliseconds; None for a half-written folder."""
@@ -142,6 +163,12 @@ class Folder:
         if not self.exists(FINISHED_MARKER):
             raise UnfinishedFolderError(f"{self.path} is missing or was not written to the end")
 
+    def refuse_half_written(self) -> None:
+        """Raise if a write stopped midway. A folder that other tools filled needs no marker."""
+        traces = (entry.name.startswith(("_temporary", f"{SCRATCH}=")) for entry in self.entries())
+        if not self.exists() or any(traces):
+            raise UnfinishedFolderError(f"{self.path} is missing or was not written to the end")
+
     def require_apart_from(self, other: str) -> None:
         """Refuse an output folder whose replacement would destroy this one, or litter it."""
         mine, theirs = f"{self.uri}/", f"{Folder(self.spark, other).uri}/"

@@ -11,15 +11,31 @@ import shutil
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.session import in_parallel
-from farelane.sources.folders import NO_MARKER, Entry, Folder, UnfinishedFolderError, literal_path
+from farelane.sources.folders import NO_MARKER, SCRATCH, Entry, Folder, literal_path
 from farelane.sources.small_tables import small_table
 
-_JOINED = "joined"
+
+class _Draft(NamedTuple):
+    """A file in the making. Its subfolder and its pieces are named relative to the target."""
+
+    name: str
+    subfolder: str
+    pieces: list[Entry]
+
+    @property
+    def size(self) -> int:
+        return sum(piece.size for piece in self.pieces)
+
+    @property
+    def joined(self) -> str:
+        """Where the whole content lies once the pieces have been put together."""
+        return self.pieces[0].name if len(self.pieces) == 1 else f"{self.subfolder}/joined"
 
 
 def read_headers(folder: Folder, suffix: str) -> dict[str, str | None]:
@@ -62,78 +78,65 @@ def write_text_files(
     ``piece`` and ``position``. All lines of a piece must lie in one partition. A file is left out
     if ``is_whole`` rejects its name and size in bytes.
     """
-    spark, names = lines.sparkSession, list(names)
-    folder = Folder(spark, path)
-    _write_pieces(lines, folder)
-
-    pieces = zip(names, in_parallel(spark, partial(_pieces, folder), names), strict=True)
-    whole = {name: parts for name, parts in pieces if is_whole(name, sum(p.size for p in parts))}
-    split = {name: parts for name, parts in whole.items() if len(parts) > 1}
-    if split:
-        (_concatenate if folder.can_concatenate else _copy_to_offsets)(folder, split)
-
-    def put_in_place(name: str) -> None:
-        if name in split:
-            folder.move(f"{_scratch(name)}/{_JOINED}", f"{folder.path}/{name}")
-        elif whole.get(name):
-            folder.move(whole[name][0].name, f"{folder.path}/{name}")
-        elif name in whole:
-            folder.touch(name)
-        folder.discard_scratch(_scratch(name))
-
-    in_parallel(spark, put_in_place, names)
+    folder = Folder(lines.sparkSession, path)
+
+    def put_in_place(draft: _Draft) -> None:
+        if draft.pieces:
+            folder.move(draft.joined, f"{folder.path}/{draft.name}")
+        else:
+            folder.touch(draft.name)
+
+    with folder.scratch() as scratch:
+        _write_pieces(lines, folder, scratch)
+        drafts = in_parallel(folder.spark, partial(_find_draft, folder, scratch), names)
+        drafts = [draft for draft in drafts if is_whole(draft.name, draft.size)]
+        if split := [draft for draft in drafts if len(draft.pieces) > 1]:
+            (_concatenate if folder.can_concatenate else _copy_to_offsets)(folder, split)
+        in_parallel(folder.spark, put_in_place, drafts)
     folder.mark_finished()
 
 
-def refuse_half_written(folder: Folder) -> None:
-    """Raise if a write stopped midway. Folders filled by other tools need no finished marker."""
-    traces = (entry.name.startswith(("_temporary", "_file=")) for entry in folder.entries())
-    if not folder.exists() or any(traces):
-        raise UnfinishedFolderError(f"{folder.path} is missing or was not written to the end")
-
-
-def _scratch(name: str) -> str:
-    return f"_file={hashlib.sha1(name.encode()).hexdigest()}"
-
-
-def _write_pieces(lines: DataFrame, folder: Folder) -> None:
-    keyed = lines.withColumn("_file", F.sha1("file_name"))
+def _write_pieces(lines: DataFrame, folder: Folder, scratch: str) -> None:
+    # The writer keeps the order of the lines only if it begins with the partition columns. None of
+    # those may be a literal, since the optimizer would drop it from the sort.
+    keyed = lines.withColumn(SCRATCH, F.concat(F.lit(scratch), F.sha1("file_name")))
     if folder.can_concatenate or folder.mount_path:
         keyed = keyed.withColumn("_piece", F.col("piece"))
     else:
-        keyed = keyed.withColumn("_piece", F.length("_file")).repartition("_file")
-    ordered = keyed.sortWithinPartitions("_file", "_piece", "piece", "position")
-    writer = ordered.select("_file", "_piece", "line_text").write.partitionBy("_file", "_piece")
-    writer.options(partitionOverwriteMode="static", **NO_MARKER).mode("overwrite").text(folder.path)
-
-
-def _pieces(folder: Folder, name: str) -> list[Entry]:
-    """The written pieces of a file in order, named relative to the folder."""
-    subfolders = [f"{_scratch(name)}/{entry.name}" for entry in folder.entries(_scratch(name))]
-    return [
-        part._replace(name=f"{subfolder}/{part.name}")
-        for subfolder in sorted(subfolders, key=lambda path: int(path.rpartition("=")[2]))
-        for part in folder.data_files(".txt", subfolder)
+        keyed = keyed.withColumn("_piece", F.length(SCRATCH)).repartition(SCRATCH)
+    levels = [SCRATCH, "_piece"]
+    ordered = keyed.sortWithinPartitions(*levels, "piece", "position").select(*levels, "line_text")
+    writer = ordered.write.options(partitionOverwriteMode="static", **NO_MARKER)
+    writer.partitionBy(levels).mode("overwrite").text(folder.path)
+
+
+def _find_draft(folder: Folder, scratch: str, name: str) -> _Draft:
+    subfolder = f"{SCRATCH}={scratch}{hashlib.sha1(name.encode()).hexdigest()}"
+    numbers = sorted(int(entry.name.removeprefix("_piece=")) for entry in folder.entries(subfolder))
+    pieces = [
+        part._replace(name=f"{subfolder}/_piece={number}/{part.name}")
+        for number in numbers
+        for part in folder.data_files(".txt", f"{subfolder}/_piece={number}")
     ]
+    return _Draft(name, subfolder, pieces)
 
 
-def _concatenate(folder: Folder, files: dict[str, list[Entry]]) -> None:
-    for name, parts in files.items():
+def _concatenate(folder: Folder, drafts: list[_Draft]) -> None:
+    for draft in drafts:
         # HDFS joins only files that lie in the same folder.
-        siblings = [f"{_scratch(name)}/{index or _JOINED}" for index in range(len(parts))]
-        for part, sibling in zip(parts, siblings, strict=True):
-            folder.move(part.name, f"{folder.path}/{sibling}")
-        folder.concatenate(siblings[0], siblings[1:])
+        following = [f"{draft.subfolder}/{index}" for index in range(1, len(draft.pieces))]
+        for piece, sibling in zip(draft.pieces, [draft.joined, *following], strict=True):
+            folder.move(piece.name, f"{folder.path}/{sibling}")
+        folder.concatenate(draft.joined, following)
 
 
-def _copy_to_offsets(folder: Folder, files: dict[str, list[Entry]]) -> None:
+def _copy_to_offsets(folder: Folder, drafts: list[_Draft]) -> None:
     """A task that runs twice writes the same bytes to the same place, so retries are harmless."""
-    root = folder.mount_path
-    copies = [
-        (f"{root}/{part.name}", f"{root}/{_scratch(name)}/{_JOINED}", end - part.size)
-        for name, parts in files.items()
-        for part, end in zip(parts, accumulate(part.size for part in parts), strict=True)
-    ]
+    root, copies = folder.mount_path, []
+    for draft in drafts:
+        ends = accumulate(piece.size for piece in draft.pieces)
+        for piece, end in zip(draft.pieces, ends, strict=True):
+            copies.append((f"{root}/{piece.name}", f"{root}/{draft.joined}", end - piece.size))
 
     def copy(row) -> None:
         shared = os.open(row.target, os.O_WRONLY | os.O_CREAT, 0o666)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from farelane.functions.times import file_month
 from farelane.schema import RAW_SCHEMA
-from farelane.sources.folders import Folder
+from farelane.sources.folders import EACH_FILE_ONCE, Folder
 from farelane.streaming.jobs import RunningJob
 
 
 def stream_raw_trips(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
     """The raw trips in the Parquet files that arrive in a folder or its subfolders."""
-    reader = spark.readStream.schema(RAW_SCHEMA).options(recursiveFileLookup=True, **options)
+    reader = spark.readStream.schema(RAW_SCHEMA).options(**EACH_FILE_ONCE, **options)
     return reader.parquet(inbox)
 
 

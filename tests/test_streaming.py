@@ -1,5 +1,6 @@
 """Late rows, odd batch boundaries and stops. Final tables are compared with SQL elsewhere."""
 
+import os
 import shutil
 from datetime import date, datetime
 from functools import partial
@@ -140,3 +141,19 @@ def test_a_job_can_keep_running_and_leaves_the_session_as_it_was(spark, tmp_path
         query.stop()
     assert job.read().count() == 2
     assert spark.conf.getAll == settings
+
+
+def test_each_file_is_read_once_whatever_its_name_or_age(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+
+    def cleaned():
+        return start_cleaning(stream_trips_csv(spark, str(inbox)), str(tmp_path / "job")).wait()
+
+    for name in ("plain.csv", "copy [1].csv", "copy {2}.csv"):
+        write_lines(inbox / name, HEADER, csv_line(trip()))
+    assert cleaned().count() == 3
+
+    write_lines(inbox / "old.csv", HEADER, csv_line(trip()))
+    long_ago = datetime(2019, 4, 1).timestamp()
+    os.utime(inbox / "old.csv", (long_ago, long_ago))
+    assert cleaned().count() == 4
