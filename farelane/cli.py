@@ -79,16 +79,7 @@ def _land(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """clean a folder of CSV files into Parquet"""
-    return clean_csv_to_parquet(
-        spark,
-        args.source,
-        args.target,
-        _rules(args),
-        bind=args.bind,
-        aliases=PUBLIC_HEADER_NAMES,
-        workers=args.workers,
-        by_month=args.by_month,
-    )
+    return clean_csv_to_parquet(spark, args.source, args.target, _rules(args), **_cleaning(args))
 
 
 def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -99,7 +90,9 @@ def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
 def _all(spark: SparkSession, args: Namespace) -> DataFrame:
     """land, clean and analyze, in that order"""
     manifest, rules, period = _manifest(spark, args), _rules(args), _period(args)
-    return load_clean_analyze(spark, args.source, manifest, args.target, rules, period, args.resume)
+    return load_clean_analyze(
+        spark, args.source, manifest, args.target, rules, period, args.resume, **_cleaning(args)
+    )
 
 
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -164,6 +157,11 @@ def _manifest(spark: SparkSession, args: Namespace) -> list[str]:
     return [line.value for line in spark.read.text(args.manifest).collect() if line.value.strip()]
 
 
+def _cleaning(args: Namespace) -> dict[str, object]:
+    layout = {"workers": args.workers, "by_month": args.by_month}
+    return {"bind": args.bind, "aliases": PUBLIC_HEADER_NAMES, **layout}
+
+
 def _rules(args: Namespace) -> CleaningRules:
     return CleaningRules(**{limit: getattr(args, limit) for limit in _LIMITS})
 
@@ -187,6 +185,8 @@ def _option_groups() -> dict[str, ArgumentParser]:
     add("manifest", "--manifest", "a text file with a file name per line", required=True)
     add("zones", "--zones", "the zone lookup, as a .csv file or as Parquet")
     add("bind", "--bind", "how columns are found", choices=["position", "name"], default="position")
+    add("layout", "--workers", "plan a multiple of this many clean files", type=int)
+    add("layout", "--by-month", "partition the clean table by month instead", action="store_true")
     add("period", "--years", "the years to compare", type=int, nargs="+", default=SPRING.years)
     add("period", "--months", "first and last month", type=int, nargs=2, default=SPRING.months)
     dates = (LOADED_SPAN.first, LOADED_SPAN.last)
@@ -210,15 +210,12 @@ def _parser() -> ArgumentParser:
     add("audit", _audit)
     add("drift", _drift, "bind")
     add("land", _land, "target", "manifest")
-
-    clean = add("clean", _clean, "target", "rules", "bind").add_mutually_exclusive_group()
-    clean.add_argument("--workers", type=int, help="plan a multiple of this many files")
-    clean.add_argument("--by-month", action="store_true", help="partition by pickup month")
+    add("clean", _clean, "target", "rules", "bind", "layout")
 
     analyze = add("analyze", _analyze, "target", "period")
     analyze.add_argument("--format", choices=["parquet", "csv", "json", "orc"], default="parquet")
 
-    everything = add("all", _all, "target", "manifest", "rules", "period")
+    everything = add("all", _all, "target", "manifest", "rules", "bind", "layout", "period")
     everything.add_argument("--resume", action="store_true", help="skip the finished stages")
 
     compact = add("compact", _compact, "target")

@@ -12,6 +12,8 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # A key is hot if it holds more than one row in this many, so fewer keys than this are hot.
 _MAX_HOT_KEYS = 10_000
 
+_SALTS = 32
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -32,11 +34,17 @@ def join_lookup(
     """Join many rows to a stored or checkpointed lookup that has one row per key.
 
     The lookup is measured, and broadcast if it is small. Otherwise only its entries for the hot
-    keys are broadcast, and the other rows, which are spread evenly, go through a shuffle.
+    keys are broadcast, and the other rows, which are spread evenly, go through a shuffle. A stream
+    cannot be counted beforehand, so its rows are salted and the lookup is repeated for each salt.
     """
     if _measure_bytes(lookup) <= max_broadcast_bytes:
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return (_join_salted if rows.isStreaming else _join_hot_keys_apart)(rows, lookup, keys, how)
+
 
+def _join_hot_keys_apart(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
     counts = checkpoint(rows.groupBy(*keys).count())
     total = counts.agg(F.sum("count")).first()[0] or 0
     hot_keys = F.broadcast(counts.where(F.col("count") > total / _MAX_HOT_KEYS).select(*keys))
@@ -46,6 +54,12 @@ def join_lookup(
     return hot.unionByName(rest)
 
 
+def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    repeated = lookup.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+    return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def _measure_bytes(table: DataFrame) -> int:
     """The size of a flat table as a hash table: a word per field, a few per row, and its text."""
     sizes = [str(8 * (len(table.columns) + 4))]

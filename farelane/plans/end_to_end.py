@@ -28,11 +28,13 @@ def load_clean_analyze(
     rules: CleaningRules = DEFAULT_RULES,
     period: Period = SPRING,
     resume: bool = False,
+    **cleaning,
 ) -> DataFrame:
     """Fill ``raw``, ``load_report``, ``clean`` and ``analysis`` under ``target``.
 
     Returns the monthly payment mix as it was exported. With ``resume``, a stopped run goes on
     from the first stage whose folder is half-written or older than that of the stage before it.
+    Further options, such as ``bind``, go to :func:`clean_csv_to_parquet`.
     """
     raw, report, clean, analysis = (
         f"{target}/{name}" for name in ("raw", "load_report", "clean", "analysis")
@@ -40,7 +42,7 @@ def load_clean_analyze(
     stages = {
         raw: lambda: land_files(spark, source, manifest, raw),
         report: lambda: write_parquet(ingest_report(spark, source, manifest, raw), report),
-        clean: lambda: clean_csv_to_parquet(spark, raw, clean, rules),
+        clean: lambda: clean_csv_to_parquet(spark, raw, clean, rules, **cleaning),
         f"{analysis}/{CONTENTS}": lambda: analyze_clean_trips(spark, clean, analysis, period),
     }
     skipped = _finished_stages(spark, list(stages)) if resume else 0

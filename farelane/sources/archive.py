@@ -10,6 +10,7 @@ from farelane.sources.text_files import write_text_files
 
 # About 100 MB of trip records, which is what one task should write.
 LINES_PER_PIECE = 1_000_000
+_NOT_WORTH_CUTTING = 1 / 8
 
 
 def restore_files(
@@ -17,8 +18,9 @@ def restore_files(
 ) -> None:
     """Write each archived file as it was: its header, then its lines in ``line_id`` order.
 
-    A file without a header is a file of zero bytes. Unless all lines together would fit into one
-    piece, they are cut into even pieces, so that a file which holds most of them is no bottleneck.
+    A file without a header is a file of zero bytes. The lines are cut into even pieces, so that a
+    file which holds most of them is no bottleneck. Only if all of them together are far less than
+    one piece does each file go to a task whole, which saves joining pieces.
     """
     has_header = dict(files.selectExpr("file_name", "header_line IS NOT NULL").collect())
     headers = files.selectExpr("file_name", "bigint(NULL) AS position", "header_line AS line_text")
@@ -28,9 +30,9 @@ def restore_files(
     )
 
     slots = files.sparkSession.sparkContext.defaultParallelism
-    pieces = math.ceil(lines.count() / lines_per_piece)
-    if pieces > 1:
-        content = content.repartitionByRange(max(pieces, slots), "file_name", "position")
+    pieces = lines.count() / lines_per_piece
+    if pieces > _NOT_WORTH_CUTTING:
+        content = content.repartitionByRange(max(math.ceil(pieces), slots), "file_name", "position")
     else:
         content = content.repartition(slots, "file_name")
     write_text_files(content.withColumn("piece", F.spark_partition_id()), has_header, folder)

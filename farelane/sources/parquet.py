@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.schema import CLEAN_SCHEMA
@@ -16,6 +17,8 @@ log = logging.getLogger(__name__)
 MIB = 2**20
 TARGET_FILE_BYTES = 256 * MIB
 
+_TASKS_PER_MONTH = 8
+
 
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "snappy"
@@ -30,10 +33,13 @@ def write_parquet(
 def write_by_month(trips: DataFrame, path: str) -> None:
     """Replace a table of clean trips that has one partition per pickup month.
 
-    Late trips and wrong clocks give every task a few rows of many months. Rebalancing gathers
-    such a small partition into one file, and splits a large one over many tasks.
+    Late trips and wrong clocks give every task a few rows of many months, so the rows are first
+    gathered by month. A salt spreads each month over a few tasks in any case, and adaptive
+    execution splits those further as their size demands.
     """
-    write_parquet(trips.hint("rebalance", "year", "month"), path, ["year", "month"])
+    salted = trips.withColumn("_salt", F.spark_partition_id() % _TASKS_PER_MONTH)
+    gathered = salted.hint("rebalance", "year", "month", "_salt").drop("_salt")
+    write_parquet(gathered, path, ["year", "month"])
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

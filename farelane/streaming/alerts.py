@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelane.operators.cleaning import clean_trips
 from farelane.operators.days import daily_counts, trailing_weeks
-from farelane.operators.zones import with_borough
+from farelane.operators.joins import join_lookup
 from farelane.settings import DEFAULT_RULES, LOADED_SPAN, CleaningRules, DateSpan
 from farelane.sources.dataset import read_raw, read_zones
 from farelane.sources.folders import Folder
@@ -21,22 +21,13 @@ _ALERT_SCHEMA = "borough string, alert_date date, trips_7d bigint, baseline_7d b
 
 
 def demand_drop_alerts(
-    zone_days: DataFrame,
-    zones: DataFrame,
-    span: DateSpan = LOADED_SPAN,
-    lag_days: int = 28,
-    min_baseline: int = 10,
+    daily: DataFrame, span: DateSpan = LOADED_SPAN, lag_days: int = 28, min_baseline: int = 10
 ) -> DataFrame:
     """The dates on which a borough's last seven days had under half the rides of four weeks before.
 
-    Both weeks must lie in the span, and the earlier one must have ``min_baseline`` rides.
+    ``daily`` has the trips per borough and day. Both weeks must lie in the span, and the earlier
+    one must have ``min_baseline`` rides.
     """
-    daily = (
-        with_borough(zone_days, zones)
-        .where("borough IS NOT NULL")
-        .groupBy("borough", "pickup_date")
-        .agg(F.sum("trip_count").alias("trip_count"))
-    )
     return (
         trailing_weeks(daily, lag_days, ["borough"])
         .where(F.col("pickup_date").between(span.first + timedelta(lag_days + 6), span.last))
@@ -56,22 +47,20 @@ def start_demand_drop_alerts(
 ) -> RunningJob:
     """Keep the table of :func:`demand_drop_alerts` current.
 
-    The state is one count per zone and day of the span, whatever the number of trips. After each
-    batch the alerts are derived from it anew, so late trips withdraw those that no longer hold.
+    The state is one count per borough and day of the span, whatever the number of trips. After
+    each batch the alerts are derived from it anew, so late trips withdraw those that no longer
+    hold. A trip keeps the borough that its zone had when it arrived.
     """
     spark, table = raw.sparkSession, Folder(raw.sparkSession, f"{folder}/table")
     table.create()
-    zone_days = daily_counts(clean_trips(raw, rules), span, ["pickup_location_id"])
+    boroughs = zones.selectExpr("location_id AS pickup_location_id", "borough").dropna()
+    placed = join_lookup(clean_trips(raw, rules), boroughs, ["pickup_location_id"], "inner")
+    counts = daily_counts(placed, span, ["borough"])
 
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        # The state is committed only if all counts are computed, which a join may not ask for.
-        counts.persist().count()
-        try:
-            write_parquet(demand_drop_alerts(counts, zones, span), table.path)
-        finally:
-            counts.unpersist()
+    def publish(daily: DataFrame, batch_id: int) -> None:
+        write_parquet(demand_drop_alerts(daily, span), table.path)
 
-    writer = zone_days.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     query = start_query(spark, writer, f"{folder}/checkpoint", every, SMALL_STATE)
     return RunningJob([query], lambda: read_parquet(spark, table.path, _ALERT_SCHEMA))
 

@@ -7,6 +7,7 @@ folder, it goes on where it stopped, without losing or repeating a row.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,6 +28,9 @@ SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 # All jobs write their changes at once, so a batch without input would have nothing to say.
 _ANY_STATE = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# Queries that start at the same time must not see or restore each other's settings.
+_STARTING = Lock()
+
 
 class LateFileError(RuntimeError):
     """Rows were lost because they arrived after their hours had been closed."""
@@ -59,7 +63,7 @@ def start_query(
 ) -> StreamingQuery:
     """Run at an interval such as ``"5 minutes"``, or else work off what has arrived and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _query_settings(spark, {**_ANY_STATE, **(state or {})}):
+    with _STARTING, _query_settings(spark, {**_ANY_STATE, **(state or {})}):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 

@@ -12,6 +12,7 @@ from farelane.operators import joins
 from farelane.operators.ranks import exact_quantiles, number_rows, running_totals, value_counts
 from farelane.sources.small_tables import small_table
 from farelane.sources.workspace import new_work_folder, shared_folder
+from farelane.streaming.jobs import start_query
 from tests.support import assert_same_rows
 
 
@@ -80,6 +81,18 @@ def test_a_lookup_gives_the_same_rows_at_any_size(spark, monkeypatch, groups, ho
     assert_same_rows(joined, expected)
 
 
+def test_a_stream_joins_a_lookup_too_large_to_broadcast(spark, groups, tmp_path):
+    rows = as_table(spark, groups).repartition(5)
+    rows.write.parquet(str(tmp_path / "inbox"))
+    lookup = small_table(spark, [(None, "none"), (1, "one")], "key int, name string")
+    stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "inbox"))
+    writer = joins.join_lookup(stream, lookup, ["key"], max_broadcast_bytes=0).writeStream
+    writer = writer.option("path", str(tmp_path / "joined"))
+    start_query(spark, writer, str(tmp_path / "checkpoint"), every=None).awaitTermination()
+    joined = spark.read.parquet(str(tmp_path / "joined"))
+    assert_same_rows(joined, joins.join_lookup(rows, lookup, ["key"]))
+
+
 def test_work_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     first, second = new_work_folder(spark, "job"), new_work_folder(spark, "job")
     assert first != second
