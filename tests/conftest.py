@@ -6,8 +6,8 @@ from farelane.session import build_session
 from tests.odd_data import write_odd_dataset
 from tests.support import Dataset
 
-# Jobs on small data end before the optimising compiler would pay off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Room for the thousands of classes that Spark generates over a whole test run.
+JVM_OPTIONS = "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             # A zone with daylight saving, so that any shifted wall-clock time shows.
             "spark.sql.session.timeZone": "America/Chicago",
         },

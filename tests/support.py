@@ -136,9 +136,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, dataset: Dataset, statement: str) -> None:
+def assert_matches_sql(actual: pa.Table, dataset: Dataset, statement: str) -> None:
     """The same column names, types and rows as DuckDB gives."""
-    actual, expected = result.toArrow(), pa.table(dataset.db.sql(statement))
+    expected = pa.table(dataset.db.sql(statement))
     assert actual.schema.names == expected.schema.names, f"columns {actual.schema.names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema} != {expected.schema}"
     # Rows that are exactly equal cancel out, which leaves few for the slow, tolerant comparison.

@@ -1,11 +1,32 @@
 """Every query that has SQL returns what DuckDB returns, on usual and on odd data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from farelane.catalog import duckdb_sql, queries
 from tests.support import assert_matches_sql
 
 
+@pytest.fixture(scope="module", params=["small", "odd"])
+def dataset(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, dataset):
+    """The selected queries, started side by side, since one alone leaves most cores idle."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name):
+        return queries()[name](spark, dataset.path).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in queries() if duckdb_sql(name)])
-def test_query_matches_its_sql(spark, dataset, name):
-    assert_matches_sql(queries()[name](spark, dataset.path), dataset, duckdb_sql(name))
+def test_query_matches_its_sql(running, dataset, name):
+    assert_matches_sql(running[name].result(), dataset, duckdb_sql(name))
