@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelane.functions.labels import file_key
 from farelane.operators.years import sum_or_zero
 from farelane.operators.zones import with_zone_names
 from farelane.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ROUTE
@@ -106,5 +107,6 @@ def run_compact_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean trips file by file, as monthly loads leave them, and compact that table."""
     work = new_work_folder(spark, "compaction")
     trips = read_trips(spark, data_dir, keep=["source_file"])
-    by_file = store(trips, f"{work}/by-file", partition_by=["source_file"])
+    keyed = trips.select(*CLEAN_COLUMNS, file_key("source_file").alias("file_key"))
+    by_file = store(keyed, f"{work}/by-file", partition_by=["file_key"])
     return compact_trip_files(spark, f"{work}/by-file", f"{work}/compact", schema=by_file.schema)
