@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from farelane.operators.joins import join_null_safe
 from farelane.sources.folders import Folder
 from farelane.sources.parquet import read_parquet, replace_partitions, write_parquet
 
@@ -45,6 +44,7 @@ class StreamTable:
         return read_parquet(self.spark, table.path, schema)
 
     def read_periods(self, periods: list[int]) -> DataFrame:
+        """The current rows of some partitions, read without opening the others."""
         return self.read_partitioned().where(F.col(PERIOD).isin(periods)).drop(PERIOD)
 
     def revise(self, batch_id: int, revision: Callable[[], Revision]) -> None:
@@ -65,8 +65,7 @@ class StreamTable:
 
         def upsert(changes: DataFrame, batch_id: int) -> None:
             def revision() -> Revision:
-                kept = join_null_safe(self.read_periods(periods), changes, keys, "anti")
-                return kept.unionByName(changes), periods
+                return _replace_by_key(self.read_periods(periods), changes, keys), periods
 
             changes.persist()
             try:
@@ -82,3 +81,10 @@ class StreamTable:
 def month_period(time: Column) -> Column:
     """A time's month as a period such as 201903, and 0 for null."""
     return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0))
+
+
+def _replace_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Unlike an anti join and a union, this uses the batch once; a second use misses its cache."""
+    versions = stored.selectExpr("*", "1 AS _age").unionByName(changes.selectExpr("*", "0 AS _age"))
+    values = (name for name in stored.columns if name not in keys)
+    return versions.groupBy(*keys).agg(*(F.min_by(name, "_age").alias(name) for name in values))

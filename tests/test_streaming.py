@@ -74,6 +74,19 @@ def test_a_replayed_batch_counts_once(feed, tmp_path, start):
     assert_same_rows(feed(start), before)
 
 
+def test_a_batch_updates_its_state_only_once(feed):
+    jobs = []
+
+    def start(raw, folder):
+        jobs.append(start_monthly_summary(raw, folder))
+        return jobs[-1]
+
+    for _ in range(2):
+        summary = feed(start, trip(payment_type=None))
+    assert column_of(summary, "trip_count") == [2]
+    assert [job.queries[0].lastProgress.stateOperators[0].numRowsUpdated for job in jobs] == [1, 1]
+
+
 def test_a_stop_while_publishing_loses_no_stored_row(feed, tmp_path, monkeypatch):
     def lose_the_partition(rows, path, *_):
         shutil.rmtree(tmp_path / "job" / "table" / "period=201903")
