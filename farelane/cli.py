@@ -84,7 +84,9 @@ def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
     """export the reports and chart tables of a clean Parquet folder"""
-    return analyze_clean_trips(spark, args.source, args.target, _period(args), args.format)
+    return analyze_clean_trips(
+        spark, args.source, args.target, _period(args), args.format, args.error_bars
+    )
 
 
 def _all(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -214,6 +216,7 @@ def _parser() -> ArgumentParser:
 
     analyze = add("analyze", _analyze, "target", "period")
     analyze.add_argument("--format", choices=["parquet", "csv", "json", "orc"], default="parquet")
+    analyze.add_argument("--error-bars", action="store_true", help="add the bar charts' intervals")
 
     everything = add("all", _all, "target", "manifest", "rules", "bind", "layout", "period")
     everything.add_argument("--resume", action="store_true", help="skip the finished stages")

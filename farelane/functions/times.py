@@ -69,9 +69,9 @@ def month_number(year: Column, month: Column) -> Column:
 
 def file_month(column: str = "source_file") -> Column:
     """The :func:`month_number` of a file named like ``trips_2019-03.csv``, or null."""
-    name = F.col(column)
-    year, month = name.substr(-11, 4).try_cast("int"), name.substr(-6, 2).try_cast("int")
-    return F.when(name.rlike(r"[0-9]{4}-(0[1-9]|1[0-2])\.csv\z"), month_number(year, month))
+    ending = F.substring(column, -11, 11)
+    year, month = ending.substr(1, 4).try_cast("int"), ending.substr(6, 2).try_cast("int")
+    return F.when(ending.rlike(r"\A[0-9]{4}-(0[1-9]|1[0-2])\.csv"), month_number(year, month))
 
 
 def _epoch() -> Column:

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.estimates.bootstrap import passenger_bar_intervals
 from farelane.reports import charts, monthly
 from farelane.session import in_parallel
 from farelane.settings import SPRING, Period
@@ -24,11 +25,13 @@ def analyze_clean_trips(
     target: str,
     period: Period = SPRING,
     file_format: str = "parquet",
+    error_bars: bool = False,
 ) -> DataFrame:
     """Export four reports and five chart tables, and return the list of what was written.
 
     Three aggregations run side by side, each reading only its own columns of the trips. All nine
-    tables come from those small results.
+    tables come from those small results. ``error_bars`` adds a tenth, with the 95% intervals of
+    the three bar charts.
     """
     Folder(spark, source).require_apart_from(target)
     trips = read_clean_parquet(spark, source)
@@ -46,6 +49,8 @@ def analyze_clean_trips(
     }
     for name, points in chart_tables(payments, passengers, distances).items():
         tables[f"charts/{name}"] = points.select(F.lit(name).alias("chart"), "*")
+    if error_bars:
+        tables["charts/error_bars"] = passenger_bar_intervals(passengers)
     return export_reports(tables, target, file_format)
 
 

@@ -59,6 +59,9 @@ ZONE_SCHEMA = StructType(
 TRIP_FIELDS = tuple(TRIP_SCHEMA.names)
 CLEAN_COLUMNS = tuple(CLEAN_SCHEMA.names)
 
+# The fields that decide whether a trip is clean.
+RULE_FIELDS = ("pickup_text", "passenger_count", "trip_distance", "total_amount")
+
 # The amounts that ought to add up to total_amount.
 CHARGES = (
     "fare_amount",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farelane.operators.cleaning import clean_trips
 from farelane.operators.days import daily_counts, trailing_weeks
 from farelane.operators.joins import join_lookup
+from farelane.schema import RULE_FIELDS
 from farelane.settings import DEFAULT_RULES, LOADED_SPAN, CleaningRules, DateSpan
 from farelane.sources.dataset import read_raw, read_zones
 from farelane.sources.folders import Folder
@@ -68,4 +69,5 @@ def start_demand_drop_alerts(
 def run_stream_demand_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the trips as a stream, raising alerts when a borough's rides fall below half."""
     start = partial(start_demand_drop_alerts, zones=read_zones(spark, data_dir))
-    return replay(read_raw(spark, data_dir), start, new_work_folder(spark, "stream-alerts"))
+    work = new_work_folder(spark, "stream-alerts")
+    return replay(read_raw(spark, data_dir), start, work, [*RULE_FIELDS, "pickup_location_id"])

@@ -67,4 +67,5 @@ def run_stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the trips as a stream, matching refunds to charges whichever comes first."""
     work = new_work_folder(spark, "stream-reversals")
-    return replay(read_raw(spark, data_dir), start_reversal_ledger, work)
+    fields = [*SAME_RIDE, "total_amount"]
+    return replay(read_raw(spark, data_dir), start_reversal_ledger, work, fields)

@@ -1,12 +1,12 @@
 """Backfilling a streaming job from stored history, delivered in the order of the files' months."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.times import file_month
-from farelane.schema import RAW_SCHEMA
+from farelane.schema import RAW_SCHEMA, TRIP_FIELDS
 from farelane.sources.folders import EACH_FILE_ONCE, Folder
 from farelane.streaming.jobs import RunningJob
 
@@ -18,14 +18,19 @@ def stream_raw_trips(spark: SparkSession, inbox: str, **options: str) -> DataFra
 
 
 def replay(
-    raw: DataFrame, start: Callable[[DataFrame, str], RunningJob], folder: str, waves: int = 3
+    raw: DataFrame,
+    start: Callable[[DataFrame, str], RunningJob],
+    folder: str,
+    fields: Sequence[str] = TRIP_FIELDS,
+    waves: int = 3,
 ) -> DataFrame:
     """Feed a table to a job in waves and return the job's final table.
 
-    The job stops after each wave and resumes from its checkpoint, as it does on a schedule.
+    The job stops after each wave and resumes from its checkpoint, as it does on a schedule. Only
+    ``fields`` are copied to its inbox, so name all that it reads; it sees the others as null.
     """
     spark, inbox = raw.sparkSession, f"{folder}/inbox"
-    for _ in deliver_in_waves(raw, f"{folder}/waves", inbox, waves):
+    for _ in deliver_in_waves(raw.select(*fields, "source_file"), f"{folder}/waves", inbox, waves):
         table = start(stream_raw_trips(spark, inbox), f"{folder}/job").wait()
     return table
 

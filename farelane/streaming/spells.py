@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.times import clock_seconds, seconds_between
 from farelane.operators.cleaning import clean_trips
+from farelane.schema import RULE_FIELDS
 from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.dataset import read_raw
 from farelane.sources.workspace import new_work_folder
@@ -95,4 +96,4 @@ def _combine(spells: DataFrame) -> DataFrame:
 def run_stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the trips as a stream, finding each zone's unbroken spells of demand."""
     work = new_work_folder(spark, "stream-spells")
-    return replay(read_raw(spark, data_dir), start_busy_spells, work)
+    return replay(read_raw(spark, data_dir), start_busy_spells, work, [*RULE_FIELDS, _ZONE])

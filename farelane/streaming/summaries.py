@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farelane.functions.amounts import finite
 from farelane.functions.times import file_month, month_number, to_instant, to_wall_clock
 from farelane.operators.cleaning import clean_trips
+from farelane.schema import RULE_FIELDS
 from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.dataset import read_raw
 from farelane.sources.workspace import new_work_folder
@@ -80,7 +81,8 @@ def start_hourly_zone_pickups(
 def run_stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the trips as a stream, keeping the monthly payment report current."""
     work = new_work_folder(spark, "stream-summary")
-    return replay(read_raw(spark, data_dir), start_monthly_summary, work)
+    fields = [*RULE_FIELDS, "payment_type", "tip_amount"]
+    return replay(read_raw(spark, data_dir), start_monthly_summary, work, fields)
 
 
 def run_stream_hourly_zone_pickups(spark: SparkSession, data_dir: str) -> DataFrame:

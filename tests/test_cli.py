@@ -28,6 +28,7 @@ def test_the_stages_run_one_by_one(run):
     assert len(run("clean --source ~/raw --target ~/clean --max-distance 10 --bind name")) == 2
     assert run("compact --source ~/clean --target ~/compact")[0]["trip_count"] == 2
     assert len(run("analyze --source ~/compact --target ~/analysis --years 2019 --months 3 3")) == 9
+    assert len(run("analyze --source ~/compact --target ~/analysis --error-bars")) == 10
     assert run("sql --source ~/compact", "SELECT count(*) AS n FROM trips") == [{"n": 2}]
 
 
