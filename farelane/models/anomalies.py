@@ -10,9 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.functions.times import seconds_between
+from farelane.operators.cleaning import with_computed_once
 from farelane.operators.joins import join_lookup
 from farelane.operators.ranks import exact_quantiles
-from farelane.operators.trips import with_duration
 from farelane.schema import CHARGES, ROUTE
 from farelane.sources.dataset import read_trips
 from farelane.sources.parquet import store
@@ -83,7 +84,7 @@ def learn_norms(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     )
     keys = ["check", "context"]
     histograms = (
-        with_duration(trips)
+        _with_seconds(trips)
         .select(F.inline(F.array(*measured)))
         .where("steps IS NOT NULL")
         .groupBy(*keys, "steps")
@@ -102,10 +103,10 @@ def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, the length of the vector of deviations, and the ``main_reason``.
 
     A deviation is counted in standard deviations, judged from the side of the norm that it is on.
-    A check that cannot be made, as for a trip without a duration, finds nothing.
+    A check that cannot be made, as for a trip without a dropoff time, finds nothing.
     """
     overall = {row.check: row for row in norms.where("context IS NULL").collect()}
-    scored = with_duration(trips)
+    scored = _with_seconds(trips)
     for name, check in CHECKS.items():
         if name not in overall:
             scored = scored.withColumn(name, F.lit(0.0))
@@ -128,6 +129,13 @@ def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
     return scored.select(*trips.columns, score.alias("anomaly_score"), reason.alias("main_reason"))
 
 
+def _with_seconds(trips: DataFrame) -> DataFrame:
+    """Add the metered time, at least a second. Unlike in reports, absurd times are kept."""
+    elapsed = seconds_between(F.col("pickup_ts"), F.col("dropoff_ts"))
+    clocked = with_computed_once(trips, "seconds", elapsed)
+    return clocked.withColumn("seconds", F.expr("if(seconds < 1, 1, seconds)"))
+
+
 def _context(check: Check) -> Column:
     # A hash skips nulls, so whether each part is null is hashed as well.
     return F.expr(f"xxhash64({', '.join(f'{part}, isnull({part})' for part in check.context)})")

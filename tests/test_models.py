@@ -200,6 +200,13 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark, tmp_path):
     )
 
 
+def test_a_clock_that_runs_backwards_or_for_weeks_is_an_anomaly(spark, tmp_path):
+    trips = [trip(seconds=seconds) for seconds in (*range(800, 1_000), -60, 2_000_000)]
+    trips = clean_frame(spark, [*trips, trip(dropoff_text=None)])
+    flagged = anomalies.score_trip_anomalies(trips, str(tmp_path)).where("is_anomaly")
+    assert column_of(flagged, "main_reason") == ["duration_for_distance"] * 2
+
+
 def test_every_clean_trip_gets_a_finite_anomaly_score(spark, dataset):
     scores = column_of(anomalies.run_score_trip_anomalies(spark, dataset.path), "anomaly_score")
     assert [(len(scores),)] == dataset.sql("SELECT count(*) FROM clean")
