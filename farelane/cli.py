@@ -114,7 +114,8 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """keep a table current from the CSV files that arrive in a folder"""
     start = STREAMS[args.job]
-    raw = stream_trips_csv(spark, args.source).withColumnRenamed("file_name", "source_file")
+    pace = {"maxFilesPerTrigger": args.files_per_batch} if args.files_per_batch else {}
+    raw = stream_trips_csv(spark, args.source, **pace).withColumnRenamed("file_name", "source_file")
     return start(raw, args.target, args.every, **_options_of(start, spark, args)).wait()
 
 
@@ -230,6 +231,7 @@ def _parser() -> ArgumentParser:
     stream = add("stream", _stream, "target", "rules", "zones", "span")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help='keep running, at an interval such as "5 minutes"')
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
 
     report = add("report", _report, "zones", "period", "span")
     report.add_argument("name", choices=sorted(catalog.reports()), metavar="name")

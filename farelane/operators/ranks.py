@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelane.operators.joins import join_null_safe
@@ -84,6 +84,6 @@ def share_within(count: str, *keys: str) -> Column:
     return F.try_divide(count, F.sum(count).over(Window.partitionBy(*keys)))
 
 
-def _up_to_here(keys: Sequence[str], order: Sequence[Column | str]):
+def _up_to_here(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     ordered = Window.partitionBy(*keys).orderBy(*order)
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

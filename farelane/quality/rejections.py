@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.operators.cleaning import clean_trips, faults, parse_times
@@ -70,7 +70,7 @@ def distance_limit_sensitivity(
     """Each month's trips and mean distance under several upper distance limits, in one pass."""
     candidates = filter_period(clean_trips(raw, replace(rules, max_distance=math.inf)), period)
 
-    def outcome(limit: int):
+    def outcome(limit: int) -> Column:
         kept = F.when(F.col("trip_distance") <= limit, F.col("trip_distance"))
         return F.struct(
             F.lit(limit).alias("limit_miles"),

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.times import add_seconds, seconds_between
@@ -52,7 +52,7 @@ def daily_volume_trend(trips: DataFrame, span: DateSpan = LOADED_SPAN) -> DataFr
     """
     weeks = trailing_weeks(daily_counts(trips, span), YEAR_OF_WEEKS)
 
-    def mean_of_week(total: str, lag_days: int):
+    def mean_of_week(total: str, lag_days: int) -> Column:
         first_whole_week = span.first + timedelta(lag_days + 6)
         return F.when(F.col("pickup_date") >= first_whole_week, F.col(total) / 7)
 

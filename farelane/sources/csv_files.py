@@ -72,32 +72,33 @@ def read_csv_permissive(
     spark: SparkSession, paths: str | list[str], schema: StructType, layout: Layout | None = None
 ) -> DataFrame:
     """Read CSV files of one layout, by default that of the schema, keeping malformed rows."""
-    layout = layout or range(len(schema))
     paths = [literal_path(path) for path in ([paths] if isinstance(paths, str) else paths)]
-    fields = spark.read.options(**_CSV_OPTIONS).schema(_text_schema(layout)).csv(paths)
-    return _bind(fields, schema, layout)
+    reader = spark.read.options(**_CSV_OPTIONS)
+    return _typed(reader.csv(paths, _text_schema(schema, layout)), schema)
 
 
-def stream_trips_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def stream_trips_csv(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """The trips of the ``*.csv`` files that arrive in or below a folder, bound by position."""
-    layout = range(len(TRIP_SCHEMA))
     reader = spark.readStream.options(**_CSV_OPTIONS, **EACH_FILE_ONCE, **options)
-    return _bind(reader.schema(_text_schema(layout)).csv(folder), TRIP_SCHEMA, layout)
+    return _typed(reader.csv(folder, _text_schema(TRIP_SCHEMA)), TRIP_SCHEMA)
 
 
-def _text_schema(layout: Layout) -> str:
-    width = 1 + max(position for position in layout if position is not None)
-    return ", ".join(f"field_{position} string" for position in range(width))
+def _text_schema(schema: StructType, layout: Layout | None = None) -> str:
+    """A file's columns as text, named after the fields that they hold."""
+    fields = dict(zip(layout or range(len(schema)), schema.names, strict=True))
+    width = 1 + max(position for position in fields if position is not None)
+    names = (fields.get(position, f"unused_{position}") for position in range(width))
+    return ", ".join(f"`{name}` string" for name in names)
 
 
-def _bind(fields: DataFrame, schema: StructType, layout: Layout) -> DataFrame:
-    columns = [scanned_file_name()]
-    for field, position in zip(schema, layout, strict=True):
-        if position is None:
-            columns.append(F.lit(None).cast(field.dataType))
-        else:
-            columns.append(typed_field(f"field_{position}", field.dataType))
-    return fields.select(columns).toDF("file_name", *schema.names)
+def _typed(texts: DataFrame, schema: StructType) -> DataFrame:
+    values = (
+        typed_field(field.name, field.dataType)
+        if field.name in texts.columns
+        else F.lit(None).cast(field.dataType)
+        for field in schema
+    )
+    return texts.select(scanned_file_name(), *values).toDF("file_name", *schema.names)
 
 
 def _paths_by_layout(folder: Folder, aliases: Mapping[str, str]) -> dict[Layout, list[str]]:

@@ -58,7 +58,7 @@ def test_the_stages_run_together(run):
 
 
 def test_a_stream_reads_csv_files(run):
-    assert len(run("stream dedupe --source ~/download --target ~/job")) == 2
+    assert len(run("stream dedupe --source ~/download --target ~/job --files-per-batch 1")) == 2
     with pytest.raises(SystemExit):
         run("stream alerts --source ~/download --target ~/job")
 
