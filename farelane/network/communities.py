@@ -10,7 +10,7 @@ from farelane.network.edges import AS_EDGE
 from farelane.operators.joins import join_null_safe
 from farelane.operators.trips import between_zones
 from farelane.sources.dataset import read_trips, read_zones
-from farelane.sources.workspace import checkpoint
+from farelane.sources.workspace import materialize
 
 # Differences in modularity below this are rounding noise.
 _NOISE = 1e-12
@@ -38,7 +38,7 @@ def zone_communities(trips: DataFrame, zones: DataFrame, min_gain: float = 0.000
     from them. Nothing is random, so the same trips give the same communities.
     """
     edges = _undirected_edges(trips, zones)
-    nodes = checkpoint(edges.groupBy("source").agg(F.sum("trips").alias("trip_ends")))
+    nodes = materialize(edges.groupBy("source").agg(F.sum("trips").alias("trip_ends")))
     all_ends = nodes.agg(F.sum("trip_ends")).first()[0] or 1
     search = _Search(edges, all_ends, min_gain)
 
@@ -66,7 +66,7 @@ def _undirected_edges(trips: DataFrame, zones: DataFrame) -> DataFrame:
                  source, source, 0L, target, target, 0L) AS (source, target, trips)
     """
     pairs = routes.selectExpr(both_ways).groupBy("source", "target")
-    return checkpoint(pairs.agg(F.sum("trips").alias("trips")))
+    return materialize(pairs.agg(F.sum("trips").alias("trips")))
 
 
 def _named_by_lowest_zone(members: DataFrame, group: str, name: str) -> DataFrame:
@@ -84,9 +84,9 @@ class _Search:
 
     def evaluate(self, members: DataFrame) -> _Partition:
         volumes = members.groupBy("community").agg(F.sum("trip_ends").alias("volume"))
-        placed = checkpoint(members.join(volumes, "community"))
+        placed = materialize(members.join(volumes, "community"))
         others = placed.selectExpr("source target", "community other", "volume other_volume")
-        ties = checkpoint(
+        ties = materialize(
             self.edges.join(others, "target")
             .groupBy("source", "other", "other_volume")
             .agg(F.sum("trips").alias("trips"))
@@ -109,7 +109,7 @@ class _Search:
         # Any split can be merged up to a modularity of 0, if need be in small steps.
         min_gain = self.min_gain if current.modularity >= 0 else _NOISE
         for unit, propose in (("community", self._merges), ("source", self._moves)):
-            changes = checkpoint(propose(current.ties))
+            changes = materialize(propose(current.ties))
             if not changes.where(F.col("gain") > min_gain).isEmpty():
                 for chosen in (changes, _independent(changes, unit)):
                     yield current.members.join(chosen.select(unit, "other"), unit, "left").select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelane.network.edges import yearly_edges
 from farelane.settings import SPRING, Period
 from farelane.sources.dataset import read_trips
-from farelane.sources.workspace import checkpoint
+from farelane.sources.workspace import materialize
 
 _STEPS_PER_CHECK = 10
 
@@ -21,17 +21,17 @@ def zone_pagerank(
     """Each year's PageRank of the zones, with edges weighted by trips; scores add up to 1.
 
     Steps repeat until one of them moves less than ``tolerance`` of the scores in all. What jumps
-    bring to each zone takes a sum over the whole year, so it is renewed only at the checkpoints.
-    That has the same fixed point and leaves each step with a single shuffle.
+    bring to each zone takes a sum over the whole year, so it is renewed only every few steps.
+    That has the same fixed point and leaves each step with one shuffle at most.
     """
     edges = yearly_edges(trips, period)
     ends = "stack(2, source, trips, 0L, target, 0L, trips) AS (source, leaving, arriving)"
-    zones = checkpoint(
+    zones = materialize(
         edges.selectExpr("year", ends)
         .groupBy("year", "source")
         .agg(F.sum("leaving").alias("trips_out"), F.sum("arriving").alias("trips_in"))
     )
-    links = checkpoint(_links(edges, zones, damping))
+    links = materialize(_links(edges, zones, damping))
 
     # Scores are close to the shares of arrivals, which makes those a good start.
     scores = zones.selectExpr("year", "source", "trips_in AS score")
@@ -39,7 +39,7 @@ def zone_pagerank(
         scores = _normalise(scores, zones, damping)
         for _ in range(_STEPS_PER_CHECK):
             scores = _step(links, scores)
-        scores = checkpoint(scores)
+        scores = materialize(scores)
         if (scores.agg(F.sum("moved")).first()[0] or 0) < tolerance:
             ranked = _normalise(scores, zones, damping).withColumnRenamed("source", "location_id")
             return ranked.select("year", "location_id", "trips_out", "trips_in", "score")
@@ -58,7 +58,7 @@ def _step(links: DataFrame, scores: DataFrame) -> DataFrame:
     """New scores, and by how much they ``moved``. They come out partitioned for the next step."""
     score = "sum(score * chance) + max(jump)"
     return (
-        links.join(scores.hint("shuffle_hash"), ["year", "source"])
+        scores.join(links, ["year", "source"])
         .groupBy("year", "target")
         .agg(
             F.expr(f"{score} AS score"),

@@ -8,7 +8,7 @@ from farelane.operators.ranks import exact_quantiles, value_counts
 from farelane.operators.trips import between_zones, timed_trips
 from farelane.schema import ROUTE
 from farelane.sources.dataset import read_trips
-from farelane.sources.workspace import checkpoint
+from farelane.sources.workspace import materialize
 
 # A chain's cost is its seconds times this, plus its legs. One minimum then finds the fastest chain
 # and, among equally fast ones, the shortest.
@@ -41,7 +41,7 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     This is Bellman-Ford from all sources at once; costs must be positive. Each pass extends only
     the paths that the pass before improved, and the search ends when none improves.
     """
-    paths = checkpoint(edges.selectExpr("*", "cost AS direct", "true AS improved"))
+    paths = materialize(edges.selectExpr("*", "cost AS direct", "true AS improved"))
     onward = paths.selectExpr("source AS target", "target AS next", "cost AS next_cost")
     tasks = edges.sparkSession.sparkContext.defaultParallelism
     while not (frontier := paths.where("improved")).isEmpty():
@@ -52,7 +52,7 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
             .where("source <> next")
             .selectExpr("source", "next AS target", "cost + next_cost AS cost")
         )
-        paths = checkpoint(
+        paths = materialize(
             paths.selectExpr("source", "target", "cost", "direct", "cost AS known")
             .unionByName(longer, allowMissingColumns=True)
             .groupBy("source", "target")

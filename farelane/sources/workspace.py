@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelane.sources.parquet import store
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,8 +39,21 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
-    kept = rows.checkpoint()
-    # Spark gathers a small aggregate into one partition, but the planner forgets that here.
+    return _with_known_layout(rows.checkpoint())
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, for loops that join their own results.
+
+    A checkpoint inherits the planner's estimate of its size, which every join multiplies until the
+    number itself is too long to compute with. A table has its true size, so Spark also knows
+    whether it is small enough to broadcast.
+    """
+    return _with_known_layout(store(rows, new_work_folder(rows.sparkSession, "steps/step")))
+
+
+def _with_known_layout(rows: DataFrame) -> DataFrame:
+    # Spark gathers a small aggregate into one partition, but forgets that when it is read back.
     # Restating it moves no row, and spares the following steps their shuffles.
-    partitions = kept.rdd.getNumPartitions()
-    return kept.coalesce(partitions) if partitions == 1 else kept
+    partitions = rows.rdd.getNumPartitions()
+    return rows.coalesce(partitions) if partitions == 1 else rows

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import defaultdict
 from fractions import Fraction
 from itertools import accumulate
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from farelane.operators import joins
 from farelane.operators.ranks import exact_quantiles, number_rows, running_totals, value_counts
 from farelane.sources.small_tables import small_table
-from farelane.sources.workspace import new_work_folder, shared_folder
+from farelane.sources.workspace import materialize, new_work_folder, shared_folder
 from farelane.streaming.jobs import start_query
 from tests.support import assert_same_rows
 
@@ -93,6 +94,15 @@ def test_a_stream_joins_a_lookup_too_large_to_broadcast(spark, groups, tmp_path)
     assert_same_rows(joined, joins.join_lookup(rows, lookup, ["key"]))
 
 
+def test_a_loop_of_self_joins_keeps_a_true_size_estimate(spark, capsys):
+    rows = spark.range(10)
+    for _ in range(3):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+    rows.explain("cost")
+    assert set(re.findall(r"sizeInBytes=[\d.]+ (\w+)", capsys.readouterr().out)) in ({"B"}, {"KiB"})
+    assert rows.count() == 10
+
+
 def test_work_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     first, second = new_work_folder(spark, "job"), new_work_folder(spark, "job")
     assert first != second
