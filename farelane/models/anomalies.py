@@ -105,6 +105,7 @@ def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
     A deviation is counted in standard deviations, judged from the side of the norm that it is on.
     A check that cannot be made, as for a trip without a dropoff time, finds nothing.
     """
+    # One row per check.
     overall = {row.check: row for row in norms.where("context IS NULL").collect()}
     scored = _with_seconds(trips)
     for name, check in CHECKS.items():

@@ -12,6 +12,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # A key is hot if it holds more than one row in this many, so fewer keys than this are hot.
 _MAX_HOT_KEYS = 10_000
 
+# A stream's rows for one key are spread over up to so many tasks.
 _SALTS = 32
 
 

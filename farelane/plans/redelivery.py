@@ -59,6 +59,7 @@ class TableByFile:
         """Apply each file's latest delivery if it is new; return the files that were replaced."""
         Folder(self.spark, self.rows_path).require_finished()
         due = checkpoint(self._due(deliveries))
+        # One row per resent file.
         keys = dict(due.select("source_file", file_key("source_file")).collect())
         if keys:
             self._note(due, applied=False)

@@ -10,6 +10,8 @@ from farelane.sources.text_files import write_text_files
 
 # About 100 MB of trip records, which is what one task should write.
 LINES_PER_PIECE = 1_000_000
+
+# An archive of at most this share of one piece is written file by file.
 _NOT_WORTH_CUTTING = 1 / 8
 
 
@@ -22,6 +24,7 @@ def restore_files(
     file which holds most of them is no bottleneck. Only if all of them together are far less than
     one piece does each file go to a task whole, which saves joining pieces.
     """
+    # One row per file, as in a folder listing.
     has_header = dict(files.selectExpr("file_name", "header_line IS NOT NULL").collect())
     headers = files.selectExpr("file_name", "bigint(NULL) AS position", "header_line AS line_text")
     bodies = lines.selectExpr("file_name", "line_id AS position", "line_text")
