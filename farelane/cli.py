@@ -22,6 +22,7 @@ from farelane.schema import DELIVERY_SCHEMA, PUBLIC_HEADER_NAMES, RAW_SCHEMA, ZO
 from farelane.session import build_session
 from farelane.settings import DEFAULT_RULES, LOADED_SPAN, SPRING, CleaningRules, DateSpan, Period
 from farelane.sources.csv_files import read_trips_csv, read_zones_csv, stream_trips_csv
+from farelane.sources.folders import UnfinishedFolderError
 from farelane.sources.parquet import read_clean_parquet, read_parquet, write_parquet
 from farelane.streaming.alerts import start_demand_drop_alerts
 from farelane.streaming.csv_cleaning import start_cleaning
@@ -54,7 +55,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farelane").setLevel(logging.INFO)
-    result = args.run(build_session(f"farelane {args.command}"), args)
+    try:
+        result = args.run(build_session(f"farelane {args.command}"), args)
+    except (FileNotFoundError, UnfinishedFolderError) as error:
+        raise SystemExit(f"farelane {args.command}: {error}") from error
     if args.output:
         write_parquet(result, args.output)
     else:

@@ -52,6 +52,11 @@ def test_reports_run_on_a_table_stored_by_month(run, tmp_path):
         run("report busiest_routes --source ~/clean")
 
 
+def test_a_missing_input_ends_with_a_message(run):
+    with pytest.raises(SystemExit, match="nowhere is missing"):
+        run("analyze --source ~/nowhere --target ~/analysis")
+
+
 def test_the_stages_run_together(run):
     [mix] = run("all --source ~/download --manifest ~/manifest.txt --target ~/out")
     assert (mix["payment_label"], mix["trip_count"]) == ("Credit card", 3)
