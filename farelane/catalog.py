@@ -1,6 +1,6 @@
 """The ready-made queries and reports, and the DuckDB SQL that states what most of them return.
 
-A query is a function ``run_<name>(spark, data_dir)`` in any module of the library. Its SQL, if it
+A query is a function ``run_<name>(spark, data_dir)`` in one of the query packages. Its SQL, if it
 has any, is the file ``<name>.sql`` beside that module. The SQL is the plain way to say the result,
 with no regard for scale, and may use the common tables in ``common_tables.sql``.
 """
@@ -18,16 +18,19 @@ import farelane
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+QUERY_PACKAGES = ("estimates", "models", "network", "plans", "quality", "reports", "streaming")
+
 
 @cache
 def queries() -> dict[str, Query]:
     """All queries by name."""
     found = {}
-    for module in pkgutil.walk_packages(farelane.__path__, "farelane."):
-        members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-        for name, function in members:
-            if name.startswith("run_") and function.__module__ == module.name:
-                found[name.removeprefix("run_")] = function
+    for package in (importlib.import_module(f"farelane.{name}") for name in QUERY_PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+            for name, function in members:
+                if name.startswith("run_") and function.__module__ == module.name:
+                    found[name.removeprefix("run_")] = function
     return found
 
 

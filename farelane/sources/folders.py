@@ -118,9 +118,13 @@ class Folder:
 
     def write_note(self, name: str, line: str) -> None:
         """Make a one-line file that appears whole or not at all."""
+        self.write_bytes(name, line.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Make a small file that appears whole or not at all."""
         draft = self._fs.create(self._at(f"{name}.draft"), True)
         try:
-            draft.write(line.encode())
+            draft.write(content)
         finally:
             draft.close()
         self.move(f"{name}.draft", f"{self.path}/{name}")
@@ -174,3 +178,13 @@ class Folder:
         mine, theirs = f"{self.uri}/", f"{Folder(self.spark, other).uri}/"
         if mine.startswith(theirs) or theirs.startswith(mine):
             raise ValueError(f"{self.path} and {other} must be separate folders")
+
+
+class WorkFolder(Folder):
+    """A folder under a name that no one else has, and so the only kind that may be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._at(), True)

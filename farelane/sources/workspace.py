@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelane.sources.folders import WorkFolder
 from farelane.sources.parquet import store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -39,7 +40,7 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
-    return _with_known_layout(rows.checkpoint())
+    return rows.checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,11 +50,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     number itself is too long to compute with. A table has its true size, so Spark also knows
     whether it is small enough to broadcast.
     """
-    return _with_known_layout(store(rows, new_work_folder(rows.sparkSession, "steps/step")))
+    return store(rows, new_work_folder(rows.sparkSession, "steps/step"))
 
 
-def _with_known_layout(rows: DataFrame) -> DataFrame:
-    # Spark gathers a small aggregate into one partition, but forgets that when it is read back.
-    # Restating it moves no row, and spares the following steps their shuffles.
-    partitions = rows.rdd.getNumPartitions()
-    return rows.coalesce(partitions) if partitions == 1 else rows
+class Steps:
+    """The successive states of a loop, as tables of which only the newest is kept."""
+
+    def __init__(self) -> None:
+        self._newest: WorkFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state and remove the one before, which must not be read again."""
+        spark = rows.sparkSession
+        folder = WorkFolder(spark, f"{shared_folder(spark).rstrip('/')}/steps", "step")
+        stored = store(rows, folder.path)
+        self.close()
+        self._newest = folder
+        return stored
+
+    def close(self) -> None:
+        """Remove the newest state too."""
+        if self._newest:
+            self._newest.remove()
+            self._newest = None
