@@ -1,0 +1,66 @@
+"""What the Python side of a task needs: this library, and its texts in pieces of bounded size."""
+
+import io
+import threading
+import zipfile
+from collections.abc import Iterator
+from importlib import resources
+from importlib.resources.abc import Traversable
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+import farelane
+from farelane.sources.folders import Folder
+from farelane.sources.workspace import new_work_folder
+
+_ARCHIVE = "farelane.zip"
+_SHIPPING = threading.Lock()
+
+# The arrays made from this much text stay in the processor's cache.
+_CHUNK_BYTES = 2**20
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this library, unless it was submitted with the application."""
+    context = spark.sparkContext
+    with _SHIPPING:
+        if any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            _add_modules(archive, resources.files(farelane), farelane.__name__)
+        folder = Folder(spark, new_work_folder(spark, "library"))
+        folder.write_bytes(_ARCHIVE, content.getvalue())
+        context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
+
+
+def _add_modules(archive: zipfile.ZipFile, package: Traversable, path: str) -> None:
+    for entry in package.iterdir():
+        if entry.is_dir():
+            _add_modules(archive, entry, f"{path}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{path}/{entry.name}", entry.read_bytes())
+
+
+def text_bytes() -> Column:
+    """The ``text`` as UTF-8, empty for null. As bytes, even a malformed text reaches Python."""
+    return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+
+
+def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive slices of whole texts, each at most a mebibyte beyond its first text."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // _CHUNK_BYTES)) + 1
+    for start, end in pairwise([0, *cuts, len(texts)]):
+        yield texts[start:end]
+
+
+def each_text(texts: pa.Array) -> Iterator[bytes]:
+    """The texts one by one, without making Python objects of a whole batch at once."""
+    for chunk in text_chunks(texts):
+        yield from chunk.to_pylist()
