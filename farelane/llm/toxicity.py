@@ -28,7 +28,7 @@ from farelane.llm.columns import pack, unpack, with_fields
 from farelane.llm.examples import labelled_sample, logistic
 from farelane.llm.shingles import shingle_hashes
 from farelane.llm.tasks import each_text, ship_library, text_bytes
-from farelane.sources.workspace import Steps
+from farelane.sources.workspace import Steps, materialize
 
 _WORD = re.compile(r"\w+")
 _STEM_LETTERS = 4
@@ -190,7 +190,7 @@ def _count_terms_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield counted()
 
 
-def _telling_terms(sample: DataFrame, toxic: int, clean: int, max_terms: int) -> list[str]:
+def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
     """The terms that toxic examples hold several times as often as others, and not by chance."""
     texts = sample.select("label", text_bytes().alias("text"))
     texts = _without_copies(texts.where("label = 1")).union(texts.where("label = 0"))
