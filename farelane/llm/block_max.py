@@ -56,6 +56,7 @@ class BlockMaxIndex:
 
     def _score(self, runs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         postings = spans(self._run_start[runs], self._run_length[runs])
-        vectors, numbers = np.unique(self._vectors[postings], return_inverse=True)
         parts = np.repeat(weights, self._run_length[runs]) * self._weights[postings]
-        return vectors, np.bincount(numbers, parts).round(_DECIMALS)
+        products = np.bincount(self._vectors[postings], parts)
+        vectors = np.flatnonzero(products)
+        return vectors, products[vectors].round(_DECIMALS)

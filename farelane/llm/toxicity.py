@@ -5,19 +5,21 @@
 
 Nearness is the exact cosine of TF-IDF vectors. A few abusive words make a long text toxic, but would
 hardly move a vector over all of its words, whose neighbours are texts of the same topic and
-language. So the vectors span only the terms that the labels show to go with toxicity. A term is a
-lower-cased word, or the first letters of a longer one, which lets inflected forms count together.
+language. So the terms that the labels show to go with toxicity get a dimension each, and all words
+together get one more, which tells a passing mention from a tirade. A term is a lower-cased word, or
+the first four to eight letters of a longer one, which lets a family of words count together.
 """
 
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,10 @@ from farelane.llm.tasks import each_text, ship_library, text_bytes
 from farelane.sources.workspace import Steps, materialize
 
 _WORD = re.compile(r"\w+")
-_STEM_LETTERS = 4
+_STEM_LETTERS = range(4, 9)
+
+# What stands in for the inverse document frequency of the dimension that all words share.
+_ANY_WORD_WEIGHT = 2.0
 
 # A task passes its counts on when it holds this many terms.
 _TERMS_IN_MEMORY = 400_000
@@ -63,12 +68,13 @@ class TermSpace:
     idf: np.ndarray
 
     def counts(self, text: bytes) -> Counter[int]:
-        """How often the text holds each of the terms, by number."""
-        words = _words(text)
-        counts = Counter(map(self.numbers.get, filter(self.numbers.__contains__, words)))
-        stems = self._stems
-        long = [word for word in words if word[:_STEM_LETTERS] in stems and word not in stems]
-        counts.update(stems[word[:_STEM_LETTERS]] for word in long)
+        """How often the text holds each term, and after them any word; empty without a term."""
+        words, heads, head = _words(text), self._heads, _STEM_LETTERS[0]
+        likely = [word for word in words if word[:head] in heads]
+        counts = Counter(map(self.numbers.get, [*likely, *_stems(likely)]))
+        counts.pop(None, None)
+        if counts:
+            counts[len(self.numbers)] = len(words)
         return counts
 
     def vector(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -78,8 +84,8 @@ class TermSpace:
         return terms, weights / math.sqrt(weights @ weights or 1)
 
     @cached_property
-    def _stems(self) -> dict[str, int]:
-        return {term[:-1]: number for term, number in self.numbers.items() if term.endswith("*")}
+    def _heads(self) -> set[str]:
+        return {term[: _STEM_LETTERS[0]] for term in self.numbers}
 
 
 @dataclass(frozen=True)
@@ -166,6 +172,10 @@ def _words(text: bytes) -> list[str]:
     return _WORD.findall(text.decode(errors="replace").lower())
 
 
+def _stems(words: Collection[str]) -> list[str]:
+    return [f"{word[:size]}*" for size in _STEM_LETTERS for word in words if len(word) > size]
+
+
 def _count_terms_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     everywhere, in_toxic = Counter(), Counter()
 
@@ -180,8 +190,7 @@ def _count_terms_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     for batch in batches:
         for label, text in zip(batch["label"].to_pylist(), each_text(batch["text"]), strict=True):
             terms = set(_words(text))
-            stems = {word[:_STEM_LETTERS] for word in terms if len(word) > _STEM_LETTERS}
-            terms.update(f"{stem}*" for stem in stems)
+            terms.update(_stems(terms))
             everywhere.update(terms)
             if label:
                 in_toxic.update(terms)
@@ -206,8 +215,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
         - _log_likelihood(F.lit(toxic), F.lit(clean))
     )
     # More examples bring more terms, and so more chances for one to stand out by luck.
-    beyond_luck = likelihood_ratio > math.log(100 * (toxic + clean))
-    telling = counts.where(beyond_luck & (with_toxic / toxic > 10 * with_clean / clean))
+    beyond_luck = likelihood_ratio > math.log(30 * (toxic + clean))
+    telling = counts.where(beyond_luck & (with_toxic / toxic > 5 * with_clean / clean))
     return [row.term for row in telling.orderBy(likelihood_ratio.desc(), "term").take(max_terms)]
 
 
@@ -229,12 +238,12 @@ def _log_likelihood(toxic: Column, clean: Column) -> Column:
 
 def _weigh_terms(docs: DataFrame, terms: list[str]) -> TermSpace:
     """Count each term's documents in the whole corpus."""
-    space = TermSpace({term: number for number, term in enumerate(terms)}, np.ones(len(terms)))
+    space = TermSpace({term: number for number, term in enumerate(terms)}, np.empty(0))
     if not terms:
         return space
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holding = np.zeros(len(terms), np.int64)
+        holding = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
             for text in each_text(batch["text"]):
                 holding[list(space.counts(text))] += 1
@@ -263,6 +272,7 @@ def _example_vectors(
 
 
 def _index_examples(table: pa.Table, space: TermSpace, settings: ToxicitySettings) -> ToxicityModel:
+    table = table.filter(pc.greater(pc.list_value_length(table["terms"]), 0))
     # Examples with the same terms become neighbours in the index, which tightens its bounds.
     keys = list(zip(table["terms"].to_pylist(), table["lot"].to_pylist(), strict=True))
     table = table.take(pa.array(sorted(range(len(keys)), key=keys.__getitem__), pa.int64()))
