@@ -12,7 +12,7 @@ from farelane import catalog
 from farelane.plans.analysis import analyze_clean_trips
 from farelane.plans.csv_cleaning import clean_csv_to_parquet
 from farelane.plans.end_to_end import load_clean_analyze
-from farelane.plans.landing import land_raw_files
+from farelane.plans.landing import land_compressed_files, land_raw_files
 from farelane.plans.redelivery import clean_table
 from farelane.plans.storage import compact_trip_files
 from farelane.quality.csv_audit import audit_csv_folder
@@ -21,7 +21,7 @@ from farelane.reports.monthly import query_trips
 from farelane.schema import DELIVERY_SCHEMA, PUBLIC_HEADER_NAMES, RAW_SCHEMA, ZONE_SCHEMA
 from farelane.session import build_session
 from farelane.settings import DEFAULT_RULES, LOADED_SPAN, SPRING, CleaningRules, DateSpan, Period
-from farelane.sources.csv_files import read_trips_csv, read_zones_csv, stream_trips_csv
+from farelane.sources.csv_files import ANY_CSV, read_trips_csv, read_zones_csv, stream_trips_csv
 from farelane.sources.folders import UnfinishedFolderError
 from farelane.sources.parquet import read_clean_parquet, read_parquet, write_parquet
 from farelane.streaming.alerts import start_demand_drop_alerts
@@ -67,18 +67,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """check the headers and line shapes of a folder's CSV files"""
-    return audit_csv_folder(spark, args.source).orderBy("file_name")
+    return audit_csv_folder(spark, args.source, PUBLIC_HEADER_NAMES, ANY_CSV).orderBy("file_name")
 
 
 def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
     """rank the fields of a folder's CSV files by how far they differ from the other files'"""
-    raw = read_trips_csv(spark, args.source, args.bind, PUBLIC_HEADER_NAMES)
+    raw = read_trips_csv(spark, args.source, args.bind, PUBLIC_HEADER_NAMES, ANY_CSV)
     return file_drift(raw, "file_name").orderBy("drift", ascending=False)
 
 
 def _land(spark: SparkSession, args: Namespace) -> DataFrame:
     """replace the raw zone with the manifest's files from a download folder"""
-    return land_raw_files(spark, args.source, _manifest(spark, args), args.target)
+    land = land_compressed_files if args.checksums else land_raw_files
+    return land(spark, args.source, _manifest(spark, args), args.target)
 
 
 def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -119,7 +120,8 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """keep a table current from the CSV files that arrive in a folder"""
     start = STREAMS[args.job]
     pace = {"maxFilesPerTrigger": args.files_per_batch} if args.files_per_batch else {}
-    raw = stream_trips_csv(spark, args.source, **pace).withColumnRenamed("file_name", "source_file")
+    arriving = stream_trips_csv(spark, args.source, ANY_CSV, **pace)
+    raw = arriving.withColumnRenamed("file_name", "source_file")
     return start(raw, args.target, args.every, **_options_of(start, spark, args)).wait()
 
 
@@ -166,7 +168,7 @@ def _manifest(spark: SparkSession, args: Namespace) -> list[str]:
 
 def _cleaning(args: Namespace) -> dict[str, object]:
     layout = {"workers": args.workers, "by_month": args.by_month}
-    return {"bind": args.bind, "aliases": PUBLIC_HEADER_NAMES, **layout}
+    return {"bind": args.bind, "aliases": PUBLIC_HEADER_NAMES, "endings": ANY_CSV, **layout}
 
 
 def _rules(args: Namespace) -> CleaningRules:
@@ -216,9 +218,11 @@ def _parser() -> ArgumentParser:
 
     add("audit", _audit)
     add("drift", _drift, "bind")
-    add("land", _land, "target", "manifest")
     add("clean", _clean, "target", "rules", "bind", "layout")
 
+    land = add("land", _land, "target", "manifest")
+    land.add_argument("--checksums", action="store_true", help="report unpacked sizes and CRC-32")
+
     analyze = add("analyze", _analyze, "target", "period")
     analyze.add_argument("--format", choices=["parquet", "csv", "json", "orc"], default="parquet")
     analyze.add_argument("--error-bars", action="store_true", help="add the bar charts' intervals")

@@ -9,9 +9,10 @@ from farelane.operators.cleaning import clean_trips, preview_parse
 from farelane.session import worker_count
 from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.archive import restore_download_folder
-from farelane.sources.csv_files import Binding, read_trips_csv
+from farelane.sources.csv_files import CSV, Binding, read_trips_csv
 from farelane.sources.folders import Folder
 from farelane.sources.parquet import read_clean_parquet, write_by_month, write_sized
+from farelane.sources.stored_files import list_files
 from farelane.sources.workspace import new_work_folder
 
 log = logging.getLogger(__name__)
@@ -25,10 +26,11 @@ def clean_csv_to_parquet(
     *,
     bind: Binding = "position",
     aliases: Mapping[str, str] | None = None,
+    endings: tuple[str, ...] = CSV,
     workers: int | None = None,
     by_month: bool = False,
 ) -> DataFrame:
-    """Clean the folder's ``*.csv`` files into a Parquet table, and return it as read back.
+    """Clean the folder's CSV files into a Parquet table, and return it as read back.
 
     The job is one pass without a shuffle. It first shows ten raw and parsed pickup times, so that
     a new time format is noticed. The number of files follows from the input's size and from
@@ -39,13 +41,14 @@ def clean_csv_to_parquet(
     folder.require_apart_from(target)
     folder.refuse_half_written()
 
-    raw = read_trips_csv(spark, source, bind, aliases)
+    raw = read_trips_csv(spark, source, bind, aliases, endings)
     preview_parse(raw, rules).show(truncate=60)
     trips = clean_trips(raw, rules)
     if by_month:
         write_by_month(trips, target)
     else:
-        input_bytes = folder.data_bytes(".csv")
+        stored = list_files(folder).values()
+        input_bytes = sum(file.size for file in stored if file.name.endswith(endings))
         files = write_sized(trips, target, input_bytes, workers or worker_count(spark))
         log.info("cleaned %d bytes of CSV into at most %d files in %s", input_bytes, files, target)
     return read_clean_parquet(spark, target)

@@ -2,60 +2,64 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
-from itertools import compress
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.csv_text import is_blank
-from farelane.session import in_parallel
 from farelane.sources.archive import read_manifest, restore_download_folder
+from farelane.sources.byte_files import PART_BYTES, copy_files, measure_files
 from farelane.sources.folders import Folder
 from farelane.sources.parquet import MIB
+from farelane.sources.publishing import replacing
 from farelane.sources.small_tables import small_table
-from farelane.sources.text_files import read_lines, write_text_files
+from farelane.sources.stored_files import StoredFile, list_files
+from farelane.sources.text_files import read_lines
 from farelane.sources.workspace import new_work_folder
 
 log = logging.getLogger(__name__)
 
-# A whole copy may lose a byte order mark (3 bytes) and gain a final line feed (1 byte).
-_SIZE_CHANGES = (-3, -2, 0, 1)
-
 
 def land_raw_files(
     spark: SparkSession, source: str, manifest: Sequence[str], raw_zone: str
 ) -> DataFrame:
-    """Replace the raw zone with the manifest's files and report on each of them."""
+    """Replace the raw zone with the manifest's files, and return the :func:`ingest_report`."""
     land_files(spark, source, manifest, raw_zone)
     return ingest_report(spark, source, manifest, raw_zone)
 
 
-def land_files(spark: SparkSession, source: str, manifest: Sequence[str], raw_zone: str) -> None:
-    """Replace the raw zone with the listed files, keeping their names, headers and lines.
+def land_compressed_files(
+    spark: SparkSession, source: str, manifest: Sequence[str], raw_zone: str
+) -> DataFrame:
+    """Replace the raw zone with the manifest's files, and return the :func:`content_report`."""
+    land_files(spark, source, manifest, raw_zone)
+    return content_report(spark, source, manifest, raw_zone)
+
+
+def land_files(
+    spark: SparkSession,
+    source: str,
+    manifest: Sequence[str],
+    raw_zone: str,
+    part_bytes: int = PART_BYTES,
+) -> None:
+    """Replace the raw zone with the listed files, byte for byte, whatever their names or kinds.
 
-    Files are copied split by split without a shuffle. One that is missing, or cannot be read to
-    its end, is left out and doesn't stop the others. The sources are checked first: an earlier
-    load is never given up for a folder that holds none of the files.
+    The copies are made beside the zone and verified, and only then take its place, so a load that
+    stops midway leaves the earlier one as it was. A file that is missing or cannot be copied is left
+    out and doesn't stop the others. An earlier load is never given up for one without any file.
     """
     download = Folder(spark, source)
     download.require_apart_from(raw_zone)
     if not download.exists():
         raise FileNotFoundError(f"the download folder {source} does not exist")
-    sizes = _listed_sizes(download, manifest)
-    readable = list(compress(sizes, in_parallel(spark, partial(_can_read, download), sizes)))
-    if not readable and Folder(spark, raw_zone).data_files(""):
-        raise FileNotFoundError(f"{source} holds none of the listed files; keeping {raw_zone}")
-
-    # A file that breaks off midway doesn't fail the scan; its copy is then refused for its size.
-    lines = read_lines(
-        download, readable, lineSep="\n", ignoreCorruptFiles=True, ignoreMissingFiles=True
-    )
-    write_text_files(
-        lines, readable, raw_zone, is_whole=lambda name, size: size - sizes[name] in _SIZE_CHANGES
-    )
+    files = list(_listed(download, manifest).values())
+    with replacing(spark, raw_zone) as draft:
+        failures = copy_files(spark, files, draft.uri, part_bytes)
+        for name, reason in failures.items():
+            log.warning("could not land %s: %s", name, reason)
+        if len(failures) == len(files) and list_files(Folder(spark, raw_zone)):
+            raise FileNotFoundError(f"{source} has none of the listed files whole; kept {raw_zone}")
 
 
 def ingest_report(
@@ -64,49 +68,56 @@ def ingest_report(
     """Per listed file: its status, its size at the source and its lines in the raw zone.
 
     The status is ``missing``, ``empty``, ``landed`` or ``failed``. The header and blank lines are
-    not counted.
+    not counted. A compressed file's lines are counted as far as it can be unpacked.
+    """
+    files, landed = _compare(spark, source, manifest, raw_zone)
+    lines = read_lines(spark, landed, ignoreCorruptFiles=True).where(~is_blank("line_text"))
+    return files.join(lines.groupBy("file_name").count(), "file_name", "left").select(
+        "file_name",
+        F.expr("if(landed_bytes = 0, 'empty', status)").alias("status"),
+        F.col("source_bytes").alias("size_bytes"),
+        F.round(F.col("source_bytes") / MIB, 1).alias("size_mib"),
+        F.expr("if(status = 'missing', NULL, coalesce(count, 0))").alias("landed_lines"),
+    )
+
+
+def content_report(
+    spark: SparkSession, source: str, manifest: Sequence[str], raw_zone: str
+) -> DataFrame:
+    """Per listed file: its status, both sizes, and the bytes, lines and CRC-32 of its copy, unpacked.
+
+    The status is ``landed``, ``missing`` or ``failed``; the last two have no numbers. The checksum
+    is the one that gzip stores, so it can be held against what a publisher states.
     """
+    files, landed = _compare(spark, source, manifest, raw_zone)
+    files = files.withColumn("source_bytes", F.expr("if(status = 'landed', source_bytes, NULL)"))
+    return files.join(measure_files(spark, landed), "file_name", "left")
+
+
+def _compare(
+    spark: SparkSession, source: str, manifest: Sequence[str], raw_zone: str
+) -> tuple[DataFrame, list[StoredFile]]:
+    """Each listed file's status and sizes, and the files that did land."""
     zone = Folder(spark, raw_zone)
     zone.require_finished()
-    sizes, landed = _listed_sizes(Folder(spark, source), manifest), _listed_sizes(zone, manifest)
+    sent, landed = _listed(Folder(spark, source), manifest), _listed(zone, manifest)
 
-    def status(name: str) -> str:
-        if name not in sizes:
-            return "missing"
+    def describe(name: str) -> tuple:
+        if name not in sent:
+            return name, "missing", None, None
         if name not in landed:
-            return "failed"
-        return "landed" if sizes[name] else "empty"
+            return name, "failed", sent[name].size, None
+        return name, "landed", sent[name].size, landed[name].size
 
-    files = small_table(
-        spark,
-        [(name, status(name), sizes.get(name)) for name in dict.fromkeys(manifest)],
-        "file_name string, status string, size_bytes bigint",
-    )
-    filled = (~is_blank("line_text")).cast("int")
-    header = F.min_by(filled, F.when(F.col("piece") == 0, F.col("position")))
-    lines = read_lines(zone, list(landed)).groupBy("file_name")
-    counts = lines.agg((F.sum(filled) - header).alias("lines"))
-    return files.join(counts, "file_name", "left").select(
-        *files.columns,
-        F.round(F.col("size_bytes") / MIB, 1).alias("size_mib"),
-        F.expr("if(status = 'missing', NULL, coalesce(lines, 0))").alias("landed_lines"),
-    )
+    columns = "file_name string, status string, source_bytes bigint, landed_bytes bigint"
+    return small_table(spark, map(describe, dict.fromkeys(manifest)), columns), [*landed.values()]
 
 
-def _listed_sizes(folder: Folder, manifest: Sequence[str]) -> dict[str, int]:
-    files = {entry.name: entry.size for entry in folder.entries() if not entry.is_folder}
+def _listed(folder: Folder, manifest: Sequence[str]) -> dict[str, StoredFile]:
+    files = list_files(folder)
     return {name: files[name] for name in manifest if name in files}
 
 
-def _can_read(folder: Folder, name: str) -> bool:
-    try:
-        folder.first_line(name)
-    except (Py4JJavaError, PySparkException):
-        log.warning("cannot read %s/%s", folder.path, name, exc_info=True)
-        return False
-    return True
-
-
 def run_land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the manifest's files in a raw zone and report on each."""
     work = new_work_folder(spark, "landing")

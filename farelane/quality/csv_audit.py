@@ -1,5 +1,7 @@
 """A check of CSV files before they are loaded, to catch those that would bind to wrong columns."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from farelane.functions.csv_text import field_count, header_names, is_blank
 from farelane.operators.cleaning import with_computed_once
 from farelane.operators.joins import join_lookup
 from farelane.schema import TRIP_FIELDS
+from farelane.sources.csv_files import CSV
 from farelane.sources.dataset import TABLES, read_table
 from farelane.sources.folders import Folder
 from farelane.sources.small_tables import small_table
-from farelane.sources.text_files import read_headers, read_lines
+from farelane.sources.text_files import read_headers, read_lines, readable_files
 
 _LINE_KINDS = {
     "line_count": "true",
@@ -21,29 +24,20 @@ _LINE_KINDS = {
 }
 
 
-def csv_file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Judge each ``*.csv`` file's header, and count the lines that don't fit that header.
+def csv_file_audit(
+    files: DataFrame,
+    lines: DataFrame,
+    aliases: Mapping[str, str] | None = None,
+    endings: tuple[str, ...] = CSV,
+) -> DataFrame:
+    """Judge each CSV file's header, and count the lines that don't fit that header.
 
     ``files`` has ``file_name`` and ``header_line``, and ``lines`` the ``line_text`` after it.
     Reading by position is safe for the statuses ``match`` and ``extended``. A file that is
-    ``reordered`` or ``incomplete`` has to be read by its header.
+    ``reordered`` or ``incomplete`` has to be read by its header. ``aliases`` maps other header names
+    to the fields they stand for.
     """
-    return _audit(files, lines.selectExpr("file_name", "line_text", "1 AS weight"))
-
-
-def audit_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The :func:`csv_file_audit` of the files in a folder."""
-    folder = Folder(spark, path)
-    headers = read_headers(folder, ".csv")
-    files = small_table(spark, headers.items(), TABLES["source_files"])
-    scanned = read_lines(folder, list(headers)).selectExpr("file_name", "line_text", "1 AS weight")
-    # The scan includes each file's header, which is taken off again by counting it negatively.
-    unwanted = files.selectExpr("file_name", "header_line AS line_text", "-1 AS weight")
-    return _audit(files, scanned.unionByName(unwanted))
-
-
-def _audit(files: DataFrame, lines: DataFrame) -> DataFrame:
-    csv_files = files.where(F.col("file_name").endswith(".csv"))
+    csv_files = files.where(F.exists(F.lit(list(endings)), lambda end: F.endswith("file_name", end)))
     headers = csv_files.where("header_line IS NOT NULL").withColumn(
         "header_fields", field_count("header_line")
     )
@@ -53,14 +47,29 @@ def _audit(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(~is_blank("line_text"), field_count("line_text")),
     )
     counts = shaped.groupBy("file_name").agg(
-        *(F.expr(f"sum(if({test}, weight, 0))").alias(name) for name, test in _LINE_KINDS.items())
+        *(F.expr(f"count_if({test})").alias(name) for name, test in _LINE_KINDS.items())
     )
-    statuses = csv_files.select("file_name", _header_status().alias("header_status"))
+    statuses = csv_files.select("file_name", _header_status(aliases or {}).alias("header_status"))
     return statuses.join(counts, "file_name", "left").fillna(0)
 
 
-def _header_status() -> Column:
-    names, expected = header_names("header_line"), F.lit(list(TRIP_FIELDS))
+def audit_csv_folder(
+    spark: SparkSession,
+    path: str,
+    aliases: Mapping[str, str] | None = None,
+    endings: tuple[str, ...] = CSV,
+) -> DataFrame:
+    """The :func:`csv_file_audit` of the files in a folder."""
+    stored = readable_files(Folder(spark, path), lambda name: name.endswith(endings))
+    files = small_table(spark, read_headers(spark, stored).items(), TABLES["source_files"])
+    return csv_file_audit(files, read_lines(spark, stored), aliases, endings)
+
+
+def _header_status(aliases: Mapping[str, str]) -> Column:
+    written = F.lit([alias.lower() for alias in aliases]).cast("array<string>")
+    meaning = F.map_from_arrays(written, F.lit([*aliases.values()]).cast("array<string>"))
+    names = F.transform(header_names("header_line"), lambda name: F.coalesce(meaning[name], name))
+    expected = F.lit(list(TRIP_FIELDS))
     return (
         F.when(F.isnull("header_line"), "empty")
         .when(names == expected, "match")

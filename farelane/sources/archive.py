@@ -1,6 +1,7 @@
 """The publisher's download folder, archived as a table of files and a table of lines."""
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +10,21 @@ from farelane.sources.dataset import read_table
 from farelane.sources.text_files import write_text_files
 
 # About 100 MB of trip records, which is what one task should write.
-LINES_PER_PIECE = 1_000_000
-
-# An archive of at most this share of one piece is written file by file.
-_NOT_WORTH_CUTTING = 1 / 8
+LINES_PER_PART = 1_000_000
 
 
 def restore_files(
-    files: DataFrame, lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE
+    files: DataFrame,
+    lines: DataFrame,
+    folder: str,
+    lines_per_part: int = LINES_PER_PART,
+    compressed: Collection[str] = (),
 ) -> None:
     """Write each archived file as it was: its header, then its lines in ``line_id`` order.
 
-    A file without a header is a file of zero bytes. The lines are cut into even pieces, so that a
-    file which holds most of them is no bottleneck. Only if all of them together are far less than
-    one piece does each file go to a task whole, which saves joining pieces.
+    A file without a header has no content. The lines are cut into even parts, at least one for
+    every task slot, so that a file which holds most of them is no bottleneck. The files named in
+    ``compressed`` are gzipped.
     """
     # One row per file, as in a folder listing.
     has_header = dict(files.selectExpr("file_name", "header_line IS NOT NULL").collect())
@@ -31,14 +33,10 @@ def restore_files(
     content = headers.unionByName(bodies).where(
         F.col("file_name").isin([name for name, headed in has_header.items() if headed])
     )
-
     slots = files.sparkSession.sparkContext.defaultParallelism
-    pieces = lines.count() / lines_per_piece
-    if pieces > _NOT_WORTH_CUTTING:
-        content = content.repartitionByRange(max(math.ceil(pieces), slots), "file_name", "position")
-    else:
-        content = content.repartition(slots, "file_name")
-    write_text_files(content.withColumn("piece", F.spark_partition_id()), has_header, folder)
+    tasks = max(math.ceil(lines.count() / lines_per_part), slots)
+    ranges = content.repartitionByRange(tasks, "file_name", "position")
+    write_text_files(ranges, has_header, folder, compressed)
 
 
 def restore_download_folder(spark: SparkSession, data_dir: str, work: str) -> str:

@@ -1,10 +1,11 @@
 """Reading folders of monthly CSV files.
 
+The first line of a file is its header, whatever it holds.
 Malformed lines are kept. Extra fields are dropped, and a field that is absent, empty or mistyped
 becomes null while the rest of its row stays. Each row carries the ``file_name`` it came from.
 """
 
-import csv
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -14,24 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelane.functions.csv_text import typed_field
+from farelane.functions.csv_text import is_blank, typed_field
+from farelane.operators.cleaning import with_computed_once
 from farelane.schema import TRIP_FIELDS, TRIP_SCHEMA, ZONE_SCHEMA
-from farelane.sources.folders import EACH_FILE_ONCE, Folder, literal_path
-from farelane.sources.text_files import read_headers, scanned_file_name
+from farelane.sources.folders import Folder
+from farelane.sources.stored_files import COMPRESSED, StoredFile
+from farelane.sources.text_files import read_headers, read_lines, readable_files, stream_lines
 
 Binding = Literal["position", "name"]
 
 # Where each field of a schema stands in a file's lines; None if the file lacks it.
 Layout = Sequence[int | None]
 
-_CSV_OPTIONS = {
-    "header": True,
-    "mode": "PERMISSIVE",
-    "escape": '"',
-    "pathGlobFilter": "*.csv",
-    # A line with more fields than this fails the read even in permissive mode.
-    "maxColumns": 1_000_000,
-}
+# The endings of plain files, and those of plain or compressed ones.
+CSV = (".csv",)
+ANY_CSV = (".csv", *(f".csv{ending}" for ending in COMPRESSED))
+
+# The parser fails on a line with more fields than it has room for, even in permissive mode. It
+# is not shown what lies beyond, which would be dropped as extra fields in any case.
+_MAX_FIELDS = 100_000
+
+_FIELD = re.compile('((?:"[^"]*"|[^,])*+),')
 
 
 def read_trips_csv(
@@ -39,23 +43,24 @@ def read_trips_csv(
     folder: str,
     bind: Binding = "position",
     aliases: Mapping[str, str] | None = None,
+    endings: tuple[str, ...] = CSV,
 ) -> DataFrame:
-    """Read the trips in a folder's ``*.csv`` files.
+    """Read the trips in all files of a folder whose names have one of the ``endings``.
 
     With ``bind="position"`` headers are skipped unread, so a file that orders its columns
     differently fills the wrong fields. With ``bind="name"`` each file follows its own header,
     and files without a ``pickup_text`` column, such as the zone list, are left out. ``aliases``
     maps other header names to the fields they stand for.
     """
-    if bind == "position":
-        return read_csv_permissive(spark, folder, TRIP_SCHEMA)
-    if bind != "name":
+    if bind not in ("position", "name"):
         raise ValueError(f"bind must be 'position' or 'name', got {bind!r}")
+    files = readable_files(Folder(spark, folder), lambda name: name.endswith(endings))
+    groups = _by_layout(spark, files, aliases or {}) if bind == "name" else {None: files}
     scans = [
-        read_csv_permissive(spark, paths, TRIP_SCHEMA, layout)
-        for layout, paths in _paths_by_layout(Folder(spark, folder), aliases or {}).items()
+        read_csv_permissive(spark, alike, TRIP_SCHEMA, layout)
+        for layout, alike in (groups or {None: []}).items()
     ]
-    return reduce(DataFrame.unionByName, scans or [read_csv_permissive(spark, [], TRIP_SCHEMA)])
+    return reduce(DataFrame.unionByName, scans)
 
 
 def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -63,52 +68,62 @@ def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Lines without an id are left out. Of several lines for one id, the last in sort order counts.
     """
-    listed = read_csv_permissive(spark, path, ZONE_SCHEMA).where("location_id IS NOT NULL")
+    folder, _, name = Folder(spark, path).uri.rpartition("/")
+    if not (files := readable_files(Folder(spark, folder), name.__eq__)):
+        raise FileNotFoundError(f"the zone list {path} does not exist")
+    listed = read_csv_permissive(spark, files, ZONE_SCHEMA).where("location_id IS NOT NULL")
     zones = listed.groupBy("location_id").agg(F.max(F.struct(ZONE_SCHEMA.names)).alias("zone"))
     return zones.select("zone.*")
 
 
 def read_csv_permissive(
-    spark: SparkSession, paths: str | list[str], schema: StructType, layout: Layout | None = None
+    spark: SparkSession,
+    files: Sequence[StoredFile],
+    schema: StructType,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Read CSV files of one layout, by default that of the schema, keeping malformed rows."""
-    paths = [literal_path(path) for path in ([paths] if isinstance(paths, str) else paths)]
-    reader = spark.read.options(**_CSV_OPTIONS)
-    return _typed(reader.csv(paths, _text_schema(schema, layout)), schema)
+    return _parse(read_lines(spark, files), schema, layout)
 
 
-def stream_trips_csv(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """The trips of the ``*.csv`` files that arrive in or below a folder, bound by position."""
-    reader = spark.readStream.options(**_CSV_OPTIONS, **EACH_FILE_ONCE, **options)
-    return _typed(reader.csv(folder, _text_schema(TRIP_SCHEMA)), TRIP_SCHEMA)
+def stream_trips_csv(
+    spark: SparkSession, folder: str, endings: tuple[str, ...] = CSV, **options: str | int
+) -> DataFrame:
+    """The trips of the CSV files that arrive in or below a folder, bound by position."""
+    return _parse(stream_lines(spark, folder, endings, **options), TRIP_SCHEMA)
 
 
-def _text_schema(schema: StructType, layout: Layout | None = None) -> str:
-    """A file's columns as text, named after the fields that they hold."""
+def _parse(lines: DataFrame, schema: StructType, layout: Layout | None = None) -> DataFrame:
+    """A row for each line that is not empty or made of spaces."""
     fields = dict(zip(layout or range(len(schema)), schema.names, strict=True))
     width = 1 + max(position for position in fields if position is not None)
-    names = (fields.get(position, f"unused_{position}") for position in range(width))
-    return ", ".join(f"`{name}` string" for name in names)
-
-
-def _typed(texts: DataFrame, schema: StructType) -> DataFrame:
+    names = [fields.get(position, f"unused_{position}") for position in range(width)]
+    split = F.from_csv(
+        F.substring_index("line_text", ",", _MAX_FIELDS - 1),
+        ", ".join(f"`{name}` string" for name in names),
+        {"escape": '"', "maxColumns": str(_MAX_FIELDS)},
+    )
+    texts = with_computed_once(lines.where(~is_blank("line_text")), "fields", split)
     values = (
         typed_field(field.name, field.dataType)
-        if field.name in texts.columns
+        if field.name in names
         else F.lit(None).cast(field.dataType)
         for field in schema
     )
-    return texts.select(scanned_file_name(), *values).toDF("file_name", *schema.names)
+    typed = texts.select("file_name", "fields.*").select("file_name", *values)
+    return typed.toDF("file_name", *schema.names)
 
 
-def _paths_by_layout(folder: Folder, aliases: Mapping[str, str]) -> dict[Layout, list[str]]:
-    """Group the trip files by where their headers put the fields, for one scan per group."""
+def _by_layout(
+    spark: SparkSession, files: Sequence[StoredFile], aliases: Mapping[str, str]
+) -> dict[Layout, list[StoredFile]]:
+    """Group the trip files by where their headers put the fields."""
     meaning = {alias.lower(): field for alias, field in aliases.items()}
-    groups = defaultdict(list)
-    for name, header in read_headers(folder, ".csv").items():
-        written = (column.strip(' "').lower() for column in next(csv.reader([header or ""])))
+    groups, headers = defaultdict(list), read_headers(spark, files)
+    for file in files:
+        written = (name.strip(' "').lower() for name in _FIELD.findall(f"{headers[file.name]},"))
         found = [meaning.get(column, column) for column in written]
         if "pickup_text" in found:
             layout = tuple(found.index(field) if field in found else None for field in TRIP_FIELDS)
-            groups[layout].append(f"{folder.path}/{name}")
+            groups[layout].append(file)
     return groups

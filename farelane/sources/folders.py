@@ -6,14 +6,15 @@ and no other, talks to the session's Hadoop file system.
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
-SCRATCH = "_scratch"
+
+# How the name of a folder begins that is still being written.
+DRAFT = "draft"
+_UNFINISHED = re.compile(rf"_temporary|{DRAFT}-[0-9a-f]{{32}}")
 
 # Writer options for a write after which the folder is not finished yet.
 NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -37,6 +38,12 @@ class Entry(NamedTuple):
     name: str
     size: int
     is_folder: bool
+    modified: int
+
+
+def _entry(status) -> Entry:
+    name = status.getPath().getName()
+    return Entry(name, status.getLen(), status.isDirectory(), status.getModificationTime())
 
 
 def literal_path(path: str) -> str:
@@ -62,17 +69,6 @@ class Folder:
         """The full address, with file system and host."""
         return self._fs.makeQualified(self._at()).toString()
 
-    @property
-    def mount_path(self) -> str | None:
-        """The operating system's path to the folder, if it lies on a mounted file system."""
-        uri = self.uri
-        return uri.removeprefix("file:") if uri.startswith("file:") else None
-
-    @property
-    def can_concatenate(self) -> bool:
-        """Whether the file system joins files without copying them, as HDFS does."""
-        return self._fs.hasPathCapability(self._at(), "fs.capability.paths.concat")
-
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
@@ -80,10 +76,7 @@ class Folder:
         """What lies directly in the folder or a subfolder, by name; nothing if it is missing."""
         if not self.exists(name):
             return []
-        return sorted(
-            Entry(status.getPath().getName(), status.getLen(), status.isDirectory())
-            for status in self._fs.listStatus(self._at(name))
-        )
+        return sorted(map(_entry, self._fs.listStatus(self._at(name))))
 
     def data_files(self, suffix: str, name: str = "") -> list[Entry]:
         """The files with the suffix that Spark would read, leaving out markers and hidden ones."""
@@ -99,15 +92,19 @@ class Folder:
         below = sum(self.data_bytes(suffix, f"{name}/{each}") for each in folders if "=" in each)
         return below + sum(entry.size for entry in self.data_files(suffix, name))
 
-    def first_line(self, name: str, max_bytes: int = 2**20) -> str:
-        """The header of a text file, read without scanning the rest."""
-        hadoop = self._jvm.org.apache.hadoop
-        reader, line = hadoop.util.LineReader(self._fs.open(self._at(name))), hadoop.io.Text()
+    def first_line(self, name: str, max_bytes: int = 2**24) -> str | None:
+        """The header of a text file, unpacked if need be; None if the file has no content."""
+        hadoop, path = self._jvm.org.apache.hadoop, self._at(name)
+        stream, line = self._fs.open(path), hadoop.io.Text()
         try:
-            reader.readLine(line, max_bytes, max_bytes)
+            codec = hadoop.io.compress.CompressionCodecFactory(self._fs.getConf()).getCodec(path)
+            stream = codec.createInputStream(stream) if codec else stream
+            consumed = hadoop.util.LineReader(stream).readLine(line, max_bytes, max_bytes)
         finally:
-            reader.close()
-        return line.toString().removeprefix("\N{BYTE ORDER MARK}")
+            stream.close()
+        if consumed >= max_bytes:
+            raise ValueError(f"the first line of {self.path}/{name} has {max_bytes} bytes or more")
+        return line.toString().removeprefix("\N{BYTE ORDER MARK}") if consumed else None
 
     def create(self) -> None:
         self._fs.mkdirs(self._at())
@@ -134,26 +131,6 @@ class Folder:
         if not self._fs.rename(self._at(name), self._hadoop_path(target)):
             raise OSError(f"could not move {self.path}/{name} to {target}")
 
-    def concatenate(self, name: str, following: list[str]) -> None:
-        """Append other files of this folder to a file, if :attr:`can_concatenate`."""
-        paths = self.spark.sparkContext._gateway.new_array(self._hadoop_path, len(following))
-        for index, other in enumerate(following):
-            paths[index] = self._at(other)
-        self._fs.concat(self._at(name), paths)
-
-    @contextmanager
-    def scratch(self) -> Iterator[str]:
-        """A new prefix for values of the hidden partition column :data:`SCRATCH`, for drafts.
-
-        The partitions that the block writes with it are removed when it ends. After a failure they
-        stay, as the sign of a half-written folder.
-        """
-        prefix = f"{uuid.uuid4().hex}-"
-        yield prefix
-        for entry in self.entries():
-            if entry.name.startswith(f"{SCRATCH}={prefix}"):
-                self._fs.delete(self._at(entry.name), True)
-
     def finished_at(self) -> int | None:
         """When writing finished, in epoch milliseconds; None for a half-written folder."""
         if not self.exists(FINISHED_MARKER):
@@ -169,7 +146,7 @@ class Folder:
 
     def refuse_half_written(self) -> None:
         """Raise if a write stopped midway. A folder that other tools filled needs no marker."""
-        traces = (entry.name.startswith(("_temporary", f"{SCRATCH}=")) for entry in self.entries())
+        traces = (_UNFINISHED.fullmatch(entry.name) for entry in self.entries() if entry.is_folder)
         if not self.exists() or any(traces):
             raise UnfinishedFolderError(f"{self.path} is missing or was not written to the end")
 

@@ -1,147 +1,159 @@
-"""Reading and writing named text files line by line, without giving a whole file to one task.
-
-Spark writes each file as pieces, in parallel, and the pieces are then put together: by HDFS
-itself, or on a mounted file system by tasks that each copy one piece to its offset. An object
-store can do neither, so only there is a file written as a single piece.
-"""
+"""Reading and writing named text files line by line, without giving a whole file to one task."""
 
+import gzip
 import hashlib
-import os
-import shutil
-from collections.abc import Callable, Iterable, Sequence
-from functools import partial
-from itertools import accumulate
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from itertools import pairwise
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.session import in_parallel
-from farelane.sources.folders import NO_MARKER, SCRATCH, Entry, Folder, literal_path
+from farelane.sources.byte_files import copy_files
+from farelane.sources.folders import DRAFT, EACH_FILE_ONCE, Folder, WorkFolder, literal_path
+from farelane.sources.shipping import ship_library
 from farelane.sources.small_tables import small_table
+from farelane.sources.stored_files import (
+    HEAD,
+    LATER_PARTS,
+    PARTS_COLUMN,
+    StoredFile,
+    list_files,
+    may_lie_plainly,
+    name_in,
+    ordered_parts,
+    parts_folder,
+)
+from farelane.sources.workspace import new_work_folder
+
+_LINES = "file_name string, line_text string"
+
+# The low bits of an increasing id count the rows of a partition.
+_ROWS_PER_PARTITION = 2**33
+
 
+def readable_files(folder: Folder, wanted: Callable[[str], bool]) -> list[StoredFile]:
+    """The files with a wanted name. Those that Spark cannot open are copied to where it can."""
+    files = [file for name, file in list_files(folder).items() if wanted(name)]
+    if closed := [file for file in files if not file.is_readable]:
+        staging = Folder(folder.spark, new_work_folder(folder.spark, "staged"))
+        if failures := copy_files(folder.spark, closed, staging.uri):
+            raise OSError(f"cannot read all files in {folder.path}: {failures}")
+        staged = list_files(staging)
+        return [staged.get(file.name, file) for file in files]
+    return files
 
-class _Draft(NamedTuple):
-    """A file in the making. Its subfolder and its pieces are named relative to the target."""
 
-    name: str
-    subfolder: str
-    pieces: list[Entry]
+def read_headers(spark: SparkSession, files: Sequence[StoredFile]) -> dict[str, str | None]:
+    """The first line of each readable file, by name; None for a file without content."""
 
-    @property
-    def size(self) -> int:
-        return sum(piece.size for piece in self.pieces)
+    def header(file: StoredFile) -> tuple[str, str | None]:
+        folder, head = Folder(spark, file.folder), file.parts[0]
+        return file.name, folder.first_line(head.name) if head.size else None
 
-    @property
-    def joined(self) -> str:
-        """Where the whole content lies once the pieces have been put together."""
-        return self.pieces[0].name if len(self.pieces) == 1 else f"{self.subfolder}/joined"
+    return dict(in_parallel(spark, header, files))
 
 
-def read_headers(folder: Folder, suffix: str) -> dict[str, str | None]:
-    """The first line of each file with the suffix, by name; None for a file of zero bytes."""
+def read_lines(spark: SparkSession, files: Sequence[StoredFile], **options: bool) -> DataFrame:
+    """The ``file_name`` and ``line_text`` of every line of the readable files but their first.
 
-    def header(file: Entry) -> tuple[str, str | None]:
-        return file.name, folder.first_line(file.name) if file.size else None
+    The part that holds a file's first line gets a scan of its own, in which that line is the first
+    row of a partition. So it is dropped by its place, whatever it holds and whichever lines equal it.
+    """
 
-    return dict(in_parallel(folder.spark, header, folder.data_files(suffix)))
+    def scan(file: StoredFile) -> DataFrame:
+        reader = spark.read.schema("value string").options(**options)
+        head = reader.text(literal_path(f"{file.folder}/{file.parts[0].name}"))
+        place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+        lines = head.where(F.col("_metadata.file_block_start") + place > 0).select("value")
+        if len(file.parts) > 1:
+            lines = lines.union(reader.text(literal_path(file.folder), pathGlobFilter=LATER_PARTS))
+        return lines.select(F.lit(file.name).alias("file_name"), F.col("value").alias("line_text"))
 
+    scans = in_parallel(spark, scan, [file for file in files if file.size])
+    return _union(scans) if scans else small_table(spark, [], _LINES)
 
-def read_lines(folder: Folder, names: Sequence[str], **options: bool | str) -> DataFrame:
-    """Every line of the named files, with the ``piece`` and ``position`` that order them."""
-    paths = [literal_path(f"{folder.path}/{name}") for name in names]
-    lines = folder.spark.read.options(**options).text(paths)
-    return lines.select(
-        scanned_file_name(),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
 
+def stream_lines(
+    spark: SparkSession, path: str, endings: tuple[str, ...], **options: str | int
+) -> DataFrame:
+    """Like :func:`read_lines`, for the files with one of the endings that arrive in or below a folder.
 
-def scanned_file_name() -> Column:
-    """The plain name of the file a row is read from, which Spark reports percent-encoded."""
-    name = "_metadata.file_name"
-    decoded = f"url_decode(replace({name}, '+', '%2B'))"
-    return F.expr(f"if(contains({name}, '%'), {decoded}, {name}) AS file_name")
+    A stream cannot open a plain file whose name starts with ``_`` or ``.`` or holds a colon. It
+    refuses to start while one lies in the folder; landing stores such files in a form that it reads.
+    """
+    files = list_files(Folder(spark, path))
+    if closed := [name for name in files if name.endswith(endings) and not files[name].is_readable]:
+        raise ValueError(f"a stream cannot open {closed} in {path}; rename or land them first")
+    ship_library(spark)
+    patterns = ",".join([f"{HEAD}*", LATER_PARTS, *(f"*{ending}" for ending in endings)])
+    reader = spark.readStream.options(**EACH_FILE_ONCE, **options)
+    lines = reader.text(path, pathGlobFilter=f"{{{patterns}}}")
+    placed = lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
+    return placed.mapInArrow(lambda batches: _after_first_lines(batches, endings), _LINES)
 
 
 def write_text_files(
-    lines: DataFrame,
-    names: Iterable[str],
-    path: str,
-    is_whole: Callable[[str, int], bool] = lambda name, size: True,
+    lines: DataFrame, names: Iterable[str], path: str, compressed: Collection[str] = ()
 ) -> None:
-    """Replace a folder with one file per name, empty where a name has no lines.
+    """Make a new folder with one file per name, empty where a name has no lines.
 
-    ``lines`` has ``file_name``, ``line_text`` and the two numbers that order a file's lines,
-    ``piece`` and ``position``. All lines of a piece must lie in one partition. A file is left out
-    if ``is_whole`` rejects its name and size in bytes.
+    ``lines`` has ``file_name``, ``line_text`` and a ``position``, and must be partitioned by ranges
+    of name and position. Each task writes its parts in place; this process renames only the first
+    part of each file. The files named in ``compressed`` are gzipped.
     """
     folder = Folder(lines.sparkSession, path)
-
-    def put_in_place(draft: _Draft) -> None:
-        if draft.pieces:
-            folder.move(draft.joined, f"{folder.path}/{draft.name}")
+    drafts = WorkFolder(folder.spark, folder.path, DRAFT)
+    keyed = lines.withColumn(PARTS_COLUMN, F.sha1("file_name"))
+    ordered = keyed.sortWithinPartitions(PARTS_COLUMN, "position")
+    is_compressed = F.col("file_name").isin(list(compressed))
+    for codec, chosen in {"none": ~is_compressed, "gzip": is_compressed}.items():
+        if codec == "none" or compressed:
+            writer = ordered.where(chosen).select(PARTS_COLUMN, "line_text").write
+            writer.partitionBy(PARTS_COLUMN).mode("append").text(drafts.path, compression=codec)
+
+    def put_in_place(name: str) -> None:
+        draft = f"{PARTS_COLUMN}={hashlib.sha1(name.encode()).hexdigest()}"
+        ending = ".gz" if name in compressed else ""
+        head, parts = f"{draft}/{HEAD}{ending}", ordered_parts(drafts, draft)
+        if parts:
+            drafts.move(f"{draft}/{parts[0].name}", f"{drafts.path}/{head}")
         else:
-            folder.touch(draft.name)
-
-    with folder.scratch() as scratch:
-        _write_pieces(lines, folder, scratch)
-        drafts = in_parallel(folder.spark, partial(_find_draft, folder, scratch), names)
-        drafts = [draft for draft in drafts if is_whole(draft.name, draft.size)]
-        if split := [draft for draft in drafts if len(draft.pieces) > 1]:
-            (_concatenate if folder.can_concatenate else _copy_to_offsets)(folder, split)
-        in_parallel(folder.spark, put_in_place, drafts)
+            drafts.write_bytes(head, gzip.compress(b"", mtime=0) if ending else b"")
+        if len(parts) <= 1 and may_lie_plainly(name, ending):
+            drafts.move(head, f"{folder.path}/{name}")
+        else:
+            drafts.move(draft, f"{folder.path}/{parts_folder(name)}")
+
+    in_parallel(folder.spark, put_in_place, names)
+    drafts.remove()
     folder.mark_finished()
 
 
-def _write_pieces(lines: DataFrame, folder: Folder, scratch: str) -> None:
-    # The writer keeps the order of the lines only if it begins with the partition columns. None of
-    # those may be a literal, since the optimizer would drop it from the sort.
-    keyed = lines.withColumn(SCRATCH, F.concat(F.lit(scratch), F.sha1("file_name")))
-    if folder.can_concatenate or folder.mount_path:
-        keyed = keyed.withColumn("_piece", F.col("piece"))
-    else:
-        keyed = keyed.withColumn("_piece", F.length(SCRATCH)).repartition(SCRATCH)
-    levels = [SCRATCH, "_piece"]
-    ordered = keyed.sortWithinPartitions(*levels, "piece", "position").select(*levels, "line_text")
-    writer = ordered.write.options(partitionOverwriteMode="static", **NO_MARKER)
-    writer.partitionBy(levels).mode("overwrite").text(folder.path)
-
-
-def _find_draft(folder: Folder, scratch: str, name: str) -> _Draft:
-    subfolder = f"{SCRATCH}={scratch}{hashlib.sha1(name.encode()).hexdigest()}"
-    numbers = sorted(int(entry.name.removeprefix("_piece=")) for entry in folder.entries(subfolder))
-    pieces = [
-        part._replace(name=f"{subfolder}/_piece={number}/{part.name}")
-        for number in numbers
-        for part in folder.data_files(".txt", f"{subfolder}/_piece={number}")
-    ]
-    return _Draft(name, subfolder, pieces)
-
-
-def _concatenate(folder: Folder, drafts: list[_Draft]) -> None:
-    for draft in drafts:
-        # HDFS joins only files that lie in the same folder.
-        following = [f"{draft.subfolder}/{index}" for index in range(1, len(draft.pieces))]
-        for piece, sibling in zip(draft.pieces, [draft.joined, *following], strict=True):
-            folder.move(piece.name, f"{folder.path}/{sibling}")
-        folder.concatenate(draft.joined, following)
-
-
-def _copy_to_offsets(folder: Folder, drafts: list[_Draft]) -> None:
-    """A task that runs twice writes the same bytes to the same place, so retries are harmless."""
-    root, copies = folder.mount_path, []
-    for draft in drafts:
-        ends = accumulate(piece.size for piece in draft.pieces)
-        for piece, end in zip(draft.pieces, ends, strict=True):
-            copies.append((f"{root}/{piece.name}", f"{root}/{draft.joined}", end - piece.size))
-
-    def copy(row) -> None:
-        shared = os.open(row.target, os.O_WRONLY | os.O_CREAT, 0o666)
-        with open(shared, "wb") as target, open(row.source, "rb") as source:
-            target.seek(row.offset)
-            shutil.copyfileobj(source, target)
-
-    small_table(folder.spark, copies, "source string, target string, offset long").foreach(copy)
+def _union(scans: Sequence[DataFrame]) -> DataFrame:
+    """By halves, since each union analyses all that it joins once more."""
+    half = len(scans) // 2
+    return _union(scans[:half]).union(_union(scans[half:])) if half else scans[0]
+
+
+def _after_first_lines(
+    batches: Iterator[pa.RecordBatch], endings: tuple[str, ...]
+) -> Iterator[pa.RecordBatch]:
+    """Streams cannot number their rows, so a first line is told by a change of file or split."""
+    previous = None
+    for batch in batches:
+        paths = batch["file_path"].dictionary_encode().indices.to_numpy()
+        splits = batch["file_block_start"].to_numpy()
+        changes = np.flatnonzero(np.diff(paths) | np.diff(splits)) + 1
+        for start, end in pairwise([0, *changes, len(batch)]):
+            split = batch["file_path"][start].as_py(), splits[start]
+            *_, subfolder, leaf = map(unquote, split[0].split("/"))
+            owner = name_in(subfolder)
+            has_first_line = split[1] == 0 and (not owner or leaf.startswith(HEAD))
+            texts = batch["value"][start + (has_first_line and split != previous) : end]
+            previous = split
+            if (name := owner or leaf).endswith(endings):
+                yield pa.record_batch({"file_name": pa.repeat(name, len(texts)), "line_text": texts})

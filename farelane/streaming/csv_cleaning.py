@@ -30,7 +30,7 @@ def run_stream_clean_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     download = Folder(spark, restore_download_folder(spark, data_dir, work))
     inbox = Folder(spark, f"{work}/inbox")
     inbox.create()
-    files = download.data_files("")
+    files = download.entries()
     for wave in range(_WAVES):
         for file in files[wave::_WAVES]:
             download.move(file.name, f"{inbox.path}/{file.name}")

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import unquote
 
 import duckdb
 import pyarrow as pa
@@ -96,9 +97,15 @@ def write_lines(path: Path, *lines: str) -> None:
 
 
 def visible_files(folder: Path) -> dict[str, bytes]:
-    """The content of everything in a folder but checksums and the finished marker."""
-    paths = (path for path in folder.iterdir() if path.suffix != ".crc" and path.name != "_SUCCESS")
-    return {path.name: path.read_bytes() for path in paths}
+    """The content of everything in a folder but checksums and the finished marker, by file name."""
+    files = {}
+    for path in folder.iterdir():
+        if path.is_dir():
+            parts = sorted(part for part in path.iterdir() if part.suffix != ".crc")
+            files[unquote(path.name.removeprefix("file="))] = b"".join(map(Path.read_bytes, parts))
+        elif path.suffix != ".crc" and path.name != "_SUCCESS":
+            files[path.name] = path.read_bytes()
+    return files
 
 
 def raw_frame(spark: SparkSession, records: Iterable[dict], schema=RAW_SCHEMA) -> DataFrame:

@@ -1,47 +1,104 @@
 """Restoring, landing and reading CSV files. All corrupted content is made up for the tests."""
 
+import gzip
+import zlib
+
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from farelane.plans.landing import land_files, land_raw_files
+from farelane.catalog import duckdb_sql, queries
+from farelane.plans import landing
+from farelane.plans.landing import land_compressed_files, land_files, land_raw_files
 from farelane.quality.csv_audit import audit_csv_folder, run_csv_file_audit
 from farelane.schema import PUBLIC_HEADER_NAMES, TRIP_FIELDS
-from farelane.sources.archive import LINES_PER_PIECE, restore_download_folder, restore_files
-from farelane.sources.csv_files import read_trips_csv, read_zones_csv
+from farelane.sources.archive import LINES_PER_PART, restore_download_folder, restore_files
+from farelane.sources.byte_files import combined_crc32, copy_files
+from farelane.sources.csv_files import ANY_CSV, read_trips_csv, read_zones_csv, stream_trips_csv
 from farelane.sources.dataset import read_table
 from farelane.sources.folders import Folder
 from tests.support import (
     HEADER,
+    assert_matches_sql,
     assert_same_rows,
     column_of,
     csv_line,
     rows_of,
     trip,
     visible_files,
+    write_dataset,
     write_lines,
 )
 
+# Names that Spark would skip or choke on, and first lines that are no headers.
+AWKWARD_FILES = {
+    "_a.csv": HEADER,
+    ".b.csv": HEADER,
+    "c 10:30.csv": HEADER,
+    "file=d%41.csv": HEADER,
+    "empty header.csv": "",
+    "trip as header.csv": csv_line(trip()),
+}
+AWKWARD_LINES = [csv_line(trip()), "\t\t", "  ", csv_line(trip(vendor_id=2))]
+
+
+@pytest.fixture(scope="module")
+def awkward(tmp_path_factory):
+    lines = [(name, text) for name in AWKWARD_FILES for text in AWKWARD_LINES]
+    return write_dataset(
+        tmp_path_factory.mktemp("awkward"),
+        source_files=[{"file_name": n, "header_line": h} for n, h in AWKWARD_FILES.items()],
+        source_lines=[
+            {"line_id": number, "file_name": name, "line_text": text}
+            for number, (name, text) in enumerate(lines)
+        ],
+        load_manifest=[{"file_name": name} for name in AWKWARD_FILES],
+    )
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("land_raw_files", 6),
+        ("read_trips_by_position", 18),
+        ("read_trips_by_header", 12),
+        ("clean_csv_to_parquet", 12),
+        ("stream_clean_csv_files", 12),
+        ("load_clean_analyze", 1),
+    ],
+)
+def test_no_name_and_no_line_is_lost(spark, awkward, name, rows):
+    result = queries()[name](spark, awkward.path).toArrow()
+    assert result.num_rows == rows
+    assert_matches_sql(result, awkward, duckdb_sql(name))
+
+
+def test_awkward_plain_files_are_read_or_reported(spark, tmp_path):
+    for name, header in AWKWARD_FILES.items():
+        write_lines(tmp_path / name, header, *AWKWARD_LINES)
+    names = column_of(read_trips_csv(spark, str(tmp_path)), "file_name")
+    assert sorted(names) == sorted([*AWKWARD_FILES] * 3)
+    with pytest.raises(ValueError, match="_a.csv"):
+        stream_trips_csv(spark, str(tmp_path))
 
-@pytest.fixture(params=["mounted", "object store", "concatenating"])
-def file_system(request, monkeypatch, tmp_path):
-    """Let the local file system stand in for each kind of storage."""
 
-    def concatenate(folder, name, following):
-        paths = [tmp_path / folder.path / part for part in (name, *following)]
-        assert len({path.parent for path in paths}) == 1
-        paths[0].write_bytes(b"".join(path.read_bytes() for path in paths))
-        paths[0].with_name(f".{paths[0].name}.crc").unlink()
+def test_only_the_first_line_of_a_split_file_is_dropped(spark, tmp_path, many_tasks):
+    for name, lines in (("a.csv", 3_000), ("b.csv", 10)):
+        write_lines(tmp_path / name, *["7,x"] * lines)
+    counts = read_trips_csv(spark, str(tmp_path)).coalesce(1).groupBy("file_name").count()
+    assert_same_rows(counts, [("a.csv", 2_999), ("b.csv", 9)])
 
-    if request.param != "mounted":
-        monkeypatch.setattr(Folder, "mount_path", None)
-    if request.param == "concatenating":
-        monkeypatch.setattr(Folder, "can_concatenate", True)
-        monkeypatch.setattr(Folder, "concatenate", concatenate)
 
+def test_an_overlong_header_is_an_error(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", "x" * 100)
+    with pytest.raises(ValueError, match="first line"):
+        Folder(spark, str(tmp_path)).first_line("a.csv", max_bytes=50)
 
-@pytest.mark.parametrize("lines_per_piece", [50, LINES_PER_PIECE])
-def test_restored_files_are_exact(spark, odd, tmp_path, many_tasks, file_system, lines_per_piece):
+
+@pytest.mark.parametrize("lines_per_part", [50, LINES_PER_PART])
+def test_restored_files_are_exact(spark, odd, tmp_path, many_tasks, lines_per_part):
     files, lines = (read_table(spark, odd.path, name) for name in ("source_files", "source_lines"))
-    restore_files(files, lines, str(tmp_path / "download"), lines_per_piece)
+    restore_files(files, lines, str(tmp_path / "download"), lines_per_part)
     expected = odd.sql(
         """
         SELECT file_name, encode(coalesce(header_line || chr(10) || coalesce(body, ''), ''))
@@ -81,14 +138,75 @@ def test_landing_copies_split_files_byte_for_byte(spark, tmp_path, many_tasks):
     )
 
 
-@pytest.mark.parametrize("damaged_at", [0, 900_000])
-def test_a_damaged_file_fails_without_stopping_the_others(spark, tmp_path, damaged_at):
+def test_a_large_file_lands_as_parts_that_read_as_the_file(spark, tmp_path):
+    source, raw = tmp_path / "download", tmp_path / "raw"
+    lines = [str(number) for number in range(300)]
+    write_lines(source / "_large: 1.csv", HEADER, *lines[:100], "x" * 900, *lines[100:])
+    (source / "no lines.bin").write_bytes(bytes(range(11, 256)) * 4)
+    land_files(spark, str(source), ["_large: 1.csv", "no lines.bin"], str(raw), part_bytes=300)
+
+    assert visible_files(raw) == visible_files(source)
+    assert len(list((raw / "file=_large%3A 1.csv").iterdir())) == 8
+    vendors = column_of(read_trips_csv(spark, str(raw), "name"), "vendor_id")
+    assert sorted(vendors, key=str) == sorted([*range(300), None], key=str)
+
+
+def test_compressed_files_land_unchanged_and_are_measured_unpacked(spark, tmp_path):
+    source, raw = tmp_path / "download", tmp_path / "raw"
+    text, marked = f"{HEADER}\n{csv_line(trip())}\n".encode(), b"\xef\xbb\xbfa\r\nb"
+    files = {"c.csv.gz": gzip.compress(text), "cut.gz": gzip.compress(text)[:40], "m.txt": marked}
+    source.mkdir()
+    for name, content in files.items():
+        (source / name).write_bytes(content)
+
+    packed = len(files["c.csv.gz"])
+    assert_same_rows(
+        land_compressed_files(spark, str(source), [*files, "c.csv"], str(raw)),
+        [
+            ("c.csv.gz", "landed", packed, packed, len(text), 2, zlib.crc32(text)),
+            ("cut.gz", "landed", 40, 40, None, None, None),
+            ("m.txt", "landed", 7, 7, 7, 1, zlib.crc32(marked)),
+            ("c.csv", "missing", None, None, None, None, None),
+        ],
+    )
+    assert visible_files(raw) == files
+    assert column_of(read_trips_csv(spark, str(raw), "name", endings=ANY_CSV), "extra") == [0.5]
+
+
+@given(st.binary(), st.binary())
+def test_checksums_of_parts_combine_to_that_of_the_whole(first, second):
+    combined = combined_crc32(zlib.crc32(first), zlib.crc32(second), len(second))
+    assert combined == zlib.crc32(first + second)
+
+
+def test_a_load_that_stops_midway_leaves_the_earlier_zone(spark, tmp_path, monkeypatch):
+    def copy_and_stop(*arguments):
+        copy_files(*arguments)
+        raise InterruptedError
+
+    source, raw = tmp_path / "download", tmp_path / "raw"
+    write_lines(source / "a.csv", "old")
+    land_files(spark, str(source), ["a.csv"], str(raw))
+    write_lines(source / "a.csv", "new")
+    monkeypatch.setattr(landing, "copy_files", copy_and_stop)
+    with pytest.raises(InterruptedError):
+        land_files(spark, str(source), ["a.csv"], str(raw))
+    assert visible_files(raw) == {"a.csv": b"old\n"}
+    assert (raw / "_SUCCESS").exists()
+    assert sorted(tmp_path.iterdir()) == [source, raw]
+
+
+@pytest.mark.parametrize("bytes_left", [0, 900_000, 999_997])
+def test_a_damaged_file_fails_without_stopping_the_others(spark, tmp_path, monkeypatch, bytes_left):
+    def damage_and_copy(*arguments):
+        bad = source / "bad.csv"
+        bad.write_bytes(bad.read_bytes()[:bytes_left])
+        return copy_files(*arguments)
+
     source, raw = tmp_path / "download", tmp_path / "raw"
     write_lines(source / "good.csv", "header", "line")
-    Folder(spark, str(source)).write_note("bad.csv", "123456789\n" * 100_000)
-    with open(source / "bad.csv", "r+b") as file:
-        file.seek(damaged_at)
-        file.write(b"x")
+    write_lines(source / "bad.csv", *["123456789"] * 100_000)
+    monkeypatch.setattr(landing, "copy_files", damage_and_copy)
 
     report = land_raw_files(spark, str(source), ["bad.csv", "good.csv"], str(raw))
     statuses = report.select("file_name", "status", "landed_lines")
@@ -146,6 +264,8 @@ def test_other_header_names_bind_through_aliases(spark, tmp_path):
     assert rows_of(read_trips_csv(spark, str(tmp_path), "name")) == []
     by_name = read_trips_csv(spark, str(tmp_path), "name", PUBLIC_HEADER_NAMES)
     assert rows_of(by_name) == [("a.csv", *(trip()[field] for field in TRIP_FIELDS))]
+    audit = audit_csv_folder(spark, str(tmp_path), PUBLIC_HEADER_NAMES)
+    assert column_of(audit, "header_status") == ["match"]
 
 
 def test_a_zone_list_has_one_row_per_id(spark, tmp_path):
