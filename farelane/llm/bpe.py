@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from farelane.llm.arrays import as_lists, offsets_of
 from farelane.llm.columns import pack, unpack
 from farelane.llm.pretokenizer import BYTE_OF_CHARACTER, Pretokenizer, bytes_of
-from farelane.llm.tasks import each_text, ship_library, text_bytes
+from farelane.llm.texts import each_text, text_bytes
+from farelane.sources.shipping import ship_library
 
 # A worker remembers the ids of up to twice this many pieces of up to this length, some 80 MB.
 _REMEMBERED_PIECES = 250_000

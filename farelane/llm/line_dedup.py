@@ -30,10 +30,11 @@ from xxhash import xxh3_128_digest
 from farelane.llm.columns import pack, unpack
 from farelane.llm.cuckoo import CuckooFilter, FilterFullError
 from farelane.llm.skew import split_groups
-from farelane.llm.tasks import each_text, ship_library, text_bytes, text_chunks
+from farelane.llm.texts import each_text, text_bytes, text_chunks
 from farelane.operators.joins import MAX_BROADCAST_BYTES, join_lookup
 from farelane.sources.folders import Folder
 from farelane.sources.parquet import read_parquet
+from farelane.sources.shipping import ship_library
 from farelane.sources.small_tables import small_table
 from farelane.sources.workspace import materialize
 

@@ -20,7 +20,8 @@ from farelane.llm.arrays import as_lists
 from farelane.llm.boosted_trees import BoostedTrees, BoostingSettings, fit_trees
 from farelane.llm.columns import with_fields
 from farelane.llm.examples import labelled_sample
-from farelane.llm.tasks import each_text, ship_library, text_bytes
+from farelane.llm.texts import each_text, text_bytes
+from farelane.sources.shipping import ship_library
 
 _BYTE_CLASSES = {
     "lower_case": string.ascii_lowercase.encode(),

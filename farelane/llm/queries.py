@@ -16,7 +16,7 @@ from farelane.llm.mixing import mix_sources, plan_mix, source_sizes, weigh_in_tu
 from farelane.llm.quality_classifier import fit_quality_model, score_quality
 from farelane.llm.repetition import check_repetition
 from farelane.llm.sharding import assign_shards, record_size
-from farelane.llm.tasks import text_bytes
+from farelane.llm.texts import text_bytes
 from farelane.llm.toxicity import fit_toxicity_model, score_toxicity
 from farelane.operators.joins import join_lookup
 from farelane.sources.folders import literal_path

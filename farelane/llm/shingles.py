@@ -22,7 +22,8 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from farelane.llm.arrays import as_blobs, from_blobs, offsets_of, run_starts
 from farelane.llm.prefix_index import prefix_length
-from farelane.llm.tasks import ship_library, text_bytes
+from farelane.llm.texts import text_bytes
+from farelane.sources.shipping import ship_library
 
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 3

@@ -29,7 +29,8 @@ from farelane.llm.block_max import BlockMaxIndex
 from farelane.llm.columns import pack, unpack, with_fields
 from farelane.llm.examples import labelled_sample, logistic
 from farelane.llm.shingles import shingle_hashes
-from farelane.llm.tasks import each_text, ship_library, text_bytes
+from farelane.llm.texts import each_text, text_bytes
+from farelane.sources.shipping import ship_library
 from farelane.sources.workspace import Steps, materialize
 
 _WORD = re.compile(r"\w+")

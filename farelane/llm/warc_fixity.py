@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from farelane.llm.tasks import ship_library
 from farelane.llm.warc_records import Inspection, hash_records, inspect_record
+from farelane.sources.byte_files import open_path
+from farelane.sources.shipping import ship_library
 from farelane.sources.small_tables import small_table
 from farelane.sources.workspace import materialize
 
@@ -135,16 +136,8 @@ def locate_damage(trees: MerkleTrees) -> DataFrame:
     return named.select(*place, "replica", "status", "length", "best.record_id", "best.target_uri")
 
 
-def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a folder as Spark would be given it."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), f"/{folder.removeprefix('file:').strip('/')}"
-    system, path = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    return system, path.rstrip("/")
-
-
 def _archives(folder: str) -> list[tuple[str, int]]:
-    system, path = open_folder(folder)
+    system, path = open_path(folder)
     return [
         (entry.path.removeprefix(f"{path}/"), entry.size)
         for entry in system.get_file_info(fs.FileSelector(path, recursive=True))
@@ -178,7 +171,7 @@ def _with_files(
     batches: Iterator[pa.RecordBatch], folders: Mapping[str, str]
 ) -> Iterator[tuple[dict, pa.NativeFile, bool]]:
     """Each row with its file opened, and whether that is gzipped."""
-    opened = {replica: open_folder(folder) for replica, folder in folders.items()}
+    opened = {replica: open_path(folder) for replica, folder in folders.items()}
     for batch in batches:
         for row in batch.to_pylist():
             system, path = opened[row["replica"]]
