@@ -48,41 +48,57 @@ def rounded_mean(column: str) -> Column:
     """Aggregate: the exact decimal mean, rounded half away from zero to two places.
 
     A sum of doubles depends on the order of its terms, which shows when the mean lies on a half
-    cent. So the sum is a decimal and the rounding an integer division. Groups that hold NaN,
-    infinity or more than a decimal can take get the floating-point mean.
+    cent. So the sum is a decimal and the rounding an integer division. Only groups that hold NaN
+    or infinity, or whose sum has too many digits for any decimal, get the floating-point mean.
     """
-    return _rounded_mean(*_sums(f"`{column}`"))
+    return _rounded_mean(**_sums(f"`{column}`"))
 
 
 def mean_parts(column: str) -> Column:
     """Aggregate: the sums from which :func:`merged_mean` gets the mean of several groups."""
-    return F.expr("struct({} AS n, {} AS exact, {} AS floating)".format(*_sums(f"`{column}`")))
+    return F.struct(*(F.expr(sql).alias(name) for name, sql in _sums(f"`{column}`").items()))
 
 
 def merged_mean(parts: str) -> Column:
     """Aggregate: the :func:`rounded_mean` of all values behind a column of :func:`mean_parts`."""
-    exact = f"if(every({parts}.n = 0 OR {parts}.exact IS NOT NULL), try_sum({parts}.exact), NULL)"
-    return _rounded_mean(f"sum({parts}.n)", exact, f"sum({parts}.floating)")
+
+    def exact(name: str) -> str:
+        known = f"{parts}.count = 0 OR {parts}.{name} IS NOT NULL"
+        return f"if(every({known}), try_sum({parts}.{name}), NULL)"
+
+    count, floating = f"sum({parts}.count)", f"sum({parts}.floating)"
+    return _rounded_mean(count, exact("dollars"), exact("rest"), floating)
 
 
 def _is_whole_cents(value: str) -> str:
     return f"abs({value}) <= {MAX_DOLLARS} AND rint({value} * 100) / 100 = {value}"
 
 
-def _sums(value: str) -> tuple[str, str, str]:
-    """SQL for the count, the decimal sum if there is one, and the floating-point sum."""
-    whole = _is_whole_cents(value)
-    in_cents = f"try_sum(if({whole}, bigint(rint({value} * 100)), 0))"
-    others = f"try_sum(if({whole}, NULL, try_cast({value} AS DECIMAL(33, 18))))"
-    total = f"cast({in_cents} AS DECIMAL(18)) * 0.01 + nvl(cast({others} AS DECIMAL(34, 18)), 0)"
-    return f"count({value})", f"if(sum(abs({value})) < 1e15, {total}, NULL)", f"sum({value})"
+def _sums(value: str) -> dict[str, str]:
+    """SQL for the count, the exact sum as whole dollars and a rest, and the floating-point sum.
 
-
-def _rounded_mean(count: str, exact: str, floating: str) -> Column:
-    rounded_cents = f"(floor(abs({exact}), 3) * 200 + {count}) DIV (2 * {count})"
-    return F.expr(
-        f"""
-        CASE WHEN {exact} IS NOT NULL THEN bigint(sign({exact})) * ({rounded_cents}) / 100
-             ELSE round(try_divide({floating}, {count}), 2) END
-        """
+    No decimal has room for both huge amounts and small fractions, hence the two parts. The
+    dollars are null if a value does not fit a decimal.
+    """
+    usual = _is_whole_cents(value)
+    dollars = f"try_sum(if({usual}, NULL, try_cast({value} AS DECIMAL(38))))"
+    fraction = f"try_cast({value} AS DECIMAL(36, 18)) - try_cast({value} AS DECIMAL(18))"
+    in_cents = f"try_sum(if({usual}, bigint(rint({value} * 100)), 0))"
+    fractions = f"cast(try_sum(if({usual}, NULL, {fraction})) AS DECIMAL(34, 18))"
+    return {
+        "count": f"count({value})",
+        "dollars": f"CASE WHEN every({usual}) THEN 0 WHEN max(abs({value})) < 1e38 THEN {dollars} END",
+        "rest": f"cast({in_cents} AS DECIMAL(19)) * 0.01 + nvl({fractions}, 0)",
+        "floating": f"sum({value})",
+    }
+
+
+def _rounded_mean(count: str, dollars: str, rest: str, floating: str) -> Column:
+    down, up = (
+        f"try_add(try_multiply({dollars}, 1000), cast({cut}({rest}, 3) * 1000 AS DECIMAL(30)))"
+        for cut in ("floor", "ceil")
     )
+    # The sum in thousandths, cut towards zero and moved away from it by half a cent per value.
+    shifted = f"if({down} < 0, try_subtract({up}, 5 * {count}), try_add({down}, 5 * {count}))"
+    exact = f"try_divide({shifted} - try_mod({shifted}, 10 * {count}), 1000 * {count})"
+    return F.expr(f"coalesce(double({exact}), round(try_divide({floating}, {count}), 2))")

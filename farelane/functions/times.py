@@ -52,16 +52,16 @@ def clock_seconds(time: Column) -> Column:
     return seconds_between(_epoch(), time)
 
 
-def to_instant(time: Column) -> Column:
-    """A wall-clock time read as UTC, for watermarks, which accept only instants."""
-    return F.timestamp_seconds(clock_seconds(time))
-
-
 def to_wall_clock(instant: Column) -> Column:
-    """The inverse of :func:`to_instant`."""
+    """What a clock in UTC shows at an instant."""
     return add_seconds(_epoch(), F.unix_seconds(instant))
 
 
+def hour_start(column: str) -> Column:
+    """The first moment of a wall-clock time's hour. ``date_trunc`` would apply the session's zone."""
+    return F.expr(f"to_timestamp_ntz(date(`{column}`)) + make_dt_interval(0, hour(`{column}`))")
+
+
 def month_number(year: Column, month: Column) -> Column:
     """Months since year 0, so that months can be subtracted."""
     return year * 12 + month - 1

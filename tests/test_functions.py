@@ -16,12 +16,11 @@ from farelane.functions.labels import file_key, payment_label
 from farelane.functions.times import (
     add_seconds,
     file_month,
+    hour_start,
     parse_dropoff,
     parse_pickup,
     parse_time,
     seconds_between,
-    to_instant,
-    to_wall_clock,
 )
 from farelane.sources.small_tables import small_table
 from tests.support import assert_same_rows, column_of, rows_of
@@ -109,7 +108,8 @@ def test_daylight_saving_shifts_nothing(evaluate):
     later = add_seconds(time, F.lit(3600))
     assert evaluate(later, in_gap) == [datetime(2019, 3, 10, 3, 30)]
     assert evaluate(seconds_between(time, later), in_gap) == [3600]
-    assert evaluate(to_wall_clock(to_instant(time)), in_gap) == [datetime(2019, 3, 10, 2, 30)]
+    assert evaluate(time, in_gap) == [half_past := datetime(2019, 3, 10, 2, 30)]
+    assert evaluate(hour_start("x"), [half_past], "timestamp_ntz") == [datetime(2019, 3, 10, 2)]
 
 
 def test_file_month_stands_just_before_the_suffix(evaluate):
@@ -143,6 +143,11 @@ def test_rounded_mean_of_halves_and_extremes(spark):
         ((1.005,), 1.01),
         ((2.0, None), 2.0),
         ((1.004999999999,), 1.0),
+        ((1e15, *[15.3] * 3_999), 250_000_000_015.30),
+        ((*[15.3] * 3_999, 1e15), 250_000_000_015.30),
+        ((1e30, 0.045, -1e30), 0.02),
+        ((-1e30, -0.044, 1e30), -0.01),
+        ((9e37, 9e37), 9e37),
         ((1e300,), 1e300),
         ((-1.0, math.inf), math.inf),
         ((1.0, math.nan), math.nan),
