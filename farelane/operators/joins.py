@@ -62,11 +62,13 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def _measure_bytes(table: DataFrame) -> int:
-    """The size of a flat table as a hash table: a word per field, a few per row, and its text."""
+    """A table's size as a hash table: a word per field or element, a few per row, and its text."""
     sizes = [str(8 * (len(table.columns) + 4))]
     sizes += [
         f"coalesce(octet_length(`{name}`), 0)"
         for name, kind in table.dtypes
         if kind in ("string", "binary")
     ]
+    arrays = (name for name, kind in table.dtypes if kind.startswith("array"))
+    sizes += [f"8 * coalesce(array_size(`{name}`), 0)" for name in arrays]
     return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0

@@ -48,3 +48,8 @@ def between_zones(trips: DataFrame) -> DataFrame:
 def as_first_delivery(raw: DataFrame) -> DataFrame:
     """Raw trips in the shape of redelivered ones; a null ``delivered_at`` marks a first version."""
     return raw.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
+
+
+def file_names(rows: DataFrame) -> list[str]:
+    """The different values of ``source_file`` in code point order, as few as in a folder listing."""
+    return sorted(row.source_file for row in rows.select("source_file").distinct().collect())

@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType
 
 from farelane.functions.amounts import finite
 from farelane.operators.joins import join_lookup
-from farelane.operators.trips import as_first_delivery
+from farelane.operators.trips import as_first_delivery, file_names
 from farelane.schema import DELIVERY, SAME_RIDE, TRIP_FIELDS, TRIP_SCHEMA
 from farelane.sources.dataset import read_deliveries, read_raw
 from farelane.sources.workspace import checkpoint
@@ -81,7 +81,7 @@ def _field_change(name: str) -> Column:
 def _both_versions(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Under each delivery, its own rows, marked ``is_new``, and those of the version it replaces.
 
-    Files that were never sent again drop out here, before any shuffle of trips.
+    Files that were never sent again drop out in the scan, which skips their row groups.
     """
     in_order = Window.partitionBy("source_file").orderBy(F.asc_nulls_first("delivered_at"))
     versions = checkpoint(
@@ -89,7 +89,8 @@ def _both_versions(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("replaced_at", F.lead("delivered_at").over(in_order))
     )
-    rows = join_lookup(as_first_delivery(raw).unionByName(deliveries), versions, DELIVERY, "inner")
+    resent = raw.where(F.col("source_file").isin(file_names(versions)))
+    rows = join_lookup(as_first_delivery(resent).unionByName(deliveries), versions, DELIVERY, "inner")
     sides = "stack(2, delivered_at, true, replaced_at, false) AS (delivered_at, is_new)"
     return rows.selectExpr("source_file", *TRIP_FIELDS, sides).where("delivered_at IS NOT NULL")
 

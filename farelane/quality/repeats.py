@@ -9,19 +9,25 @@ from pyspark.sql import functions as F
 
 from farelane.functions.amounts import is_finite
 from farelane.operators.cleaning import add_calendar, parse_times, require_fields
+from farelane.operators.joins import join_lookup
+from farelane.operators.trips import file_names
 from farelane.schema import SAME_RIDE, TRIP_FIELDS
 from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.dataset import read_raw
 from farelane.sources.parquet import store
+from farelane.sources.small_tables import small_table
 from farelane.sources.workspace import new_work_folder
 
 
 def dedupe_trips(raw: DataFrame) -> DataFrame:
     """One row per different record, with its number of ``copies`` and its ``first_file``."""
-    # The minimum of a text is found by sorting, and a leading hash settles most comparisons.
-    records = raw.groupBy(F.xxhash64(*TRIP_FIELDS).alias("hash"), *TRIP_FIELDS)
-    counted = records.agg(F.count("*").alias("copies"), F.min("source_file").alias("first_file"))
-    return counted.drop("hash")
+    # The minimum of a text can be found only by sorting the trips, that of a number by hashing.
+    names = enumerate(file_names(raw))
+    files = small_table(raw.sparkSession, names, "file_number int, source_file string")
+    records = join_lookup(raw, files, ["source_file"], "inner").groupBy(*TRIP_FIELDS)
+    counted = records.agg(F.count("*").alias("copies"), F.min("file_number").alias("file_number"))
+    named = join_lookup(counted, files, ["file_number"], "inner")
+    return named.select(*TRIP_FIELDS, "copies", F.col("source_file").alias("first_file"))
 
 
 def charges_and_reversals(raw: DataFrame) -> DataFrame:

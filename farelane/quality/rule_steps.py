@@ -20,8 +20,7 @@ def run_parse_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_preview_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show ten pickup texts, drawn repeatably from the whole table, beside their parsed times."""
-    raw = read_raw(spark, data_dir)
-    return cleaning.preview_parse(raw, order_by=[F.xxhash64(*raw.columns)])
+    return cleaning.preview_parse(read_raw(spark, data_dir), order_by=[F.xxhash64("pickup_text")])
 
 
 def run_require_fields(spark: SparkSession, data_dir: str) -> DataFrame:
