@@ -4,10 +4,11 @@ A header can be right while the columns under it are shifted, and a file bound b
 tolls where tips belong without breaking any cleaning rule. Both show in the distributions.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from farelane.functions.times import parse_pickup
 from farelane.schema import TRIP_SCHEMA
 from farelane.sources.archive import restore_download_folder
 from farelane.sources.csv_files import read_trips_csv
@@ -21,27 +22,47 @@ _BIN = "signum(value) * rint(8 * log1p(abs(value)))"
 
 
 def file_drift(raw: DataFrame, file: str = "source_file", limit: float = 0.3) -> DataFrame:
-    """Per file and numeric ``field``, how far its values lie from those of all other files.
+    """Per file and numeric ``field``, how far its values lie from the trips of all other files.
 
     ``drift`` is the total variation distance: the share of the file's rows that would have to
-    move to another bin for the two distributions to agree. It is null if there is no other file.
+    move to another bin for the two distributions to agree. It is null if no other file has trips.
+    ``noise`` is how much of that a sound file of this size may show by chance, and a field
+    ``is_suspect`` if its drift exceeds that by the limit. Only rows with a readable pickup time
+    count as the others' trips, so a zone list in the folder sets no standard.
+
     Trips are reduced to counts per bin as they are read, and the windows see only those counts.
     """
-    numbers = raw.select(file, *(F.col(name).cast("double") for name in _NUMERIC_FIELDS))
+    doubles = (F.col(name).cast("double") for name in _NUMERIC_FIELDS)
+    numbers = raw.select(file, parse_pickup().isNotNull().alias("is_trip"), *doubles)
     bins = (
-        numbers.unpivot(file, _NUMERIC_FIELDS, "field", "value")
+        numbers.unpivot([file, "is_trip"], _NUMERIC_FIELDS, "field", "value")
         .groupBy(file, "field", F.expr(_BIN).alias("bin"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.count_if("is_trip").alias("trips"))
     )
-    in_bin, in_file, in_all = (
-        F.sum("n").over(Window.partitionBy("field", *keys)) for keys in (["bin"], [file], [])
+
+    def total(value: Column | str, *keys: str) -> Column:
+        return F.sum(value).over(Window.partitionBy("field", *keys))
+
+    others = total("trips") - total("trips", file)
+    elsewhere = F.try_divide(total("trips", "bin") - F.col("trips"), others)
+    usual = F.try_divide(total("trips", "bin"), total("trips"))
+    shares = bins.withColumns(
+        {
+            "excess": F.col("n") / total("n", file) - elsewhere,
+            # A bin's standard deviation, divided among the files that have the bin.
+            "deviation": F.sqrt(usual * (1 - usual)) / total(F.lit(1), "bin"),
+            "scale": F.sqrt(1 / total("n", file) + F.try_divide(F.lit(1), others)),
+        }
     )
-    elsewhere = F.try_divide(in_bin - F.col("n"), in_all - in_file)
     return (
-        bins.withColumn("excess", F.col("n") / in_file - elsewhere)
+        shares.withColumn("noise", total("deviation") * F.col("scale") / 2)
         .groupBy(file, "field")
-        .agg(F.sum("n").alias("row_count"), F.expr("sum(if(excess < 0, 0, excess))").alias("drift"))
-        .withColumn("is_suspect", F.coalesce(F.col("drift") > limit, F.lit(False)))
+        .agg(
+            F.sum("n").alias("row_count"),
+            F.expr("sum(if(excess < 0, 0, excess))").alias("drift"),
+            F.max("noise").alias("noise"),
+        )
+        .withColumn("is_suspect", (F.col("drift") > limit + F.col("noise")).eqNullSafe(True))
     )
 
 

@@ -3,7 +3,8 @@
 from datetime import datetime
 
 from farelane.operators.cleaning import clean_trips
-from farelane.quality.drift import file_drift
+from farelane.quality.csv_audit import run_csv_file_audit
+from farelane.quality.drift import file_drift, run_csv_file_drift
 from farelane.quality.lateness import month_completeness
 from farelane.quality.redeliveries import redelivery_corrections
 from farelane.schema import DELIVERY_SCHEMA
@@ -20,6 +21,16 @@ def test_swapped_tips_and_tolls_make_a_file_suspect(spark):
     )
 
 
+def test_drift_flags_the_shifted_files_and_no_sound_one(spark, small, medium):
+    for dataset in (small, medium):
+        audit = run_csv_file_audit(spark, dataset.path)
+        sound = column_of(audit.where("header_status IN ('match', 'extended')"), "file_name")
+        suspects = column_of(run_csv_file_drift(spark, dataset.path).where("is_suspect"), "file_name")
+        assert sound and not set(suspects) & set(sound)
+    shifted = column_of(audit.where("header_status IN ('reordered', 'incomplete')"), "file_name")
+    assert len(shifted) == 4 and set(suspects) == set(shifted)
+
+
 def test_a_single_file_has_nothing_to_drift_from(spark):
     assert set(column_of(file_drift(raw_frame(spark, [trip()])), "drift")) == {None}
 
