@@ -15,7 +15,7 @@ from farelane.sources.dataset import read_raw, read_zones
 from farelane.sources.folders import Folder
 from farelane.sources.parquet import read_parquet, write_parquet
 from farelane.sources.workspace import new_work_folder
-from farelane.streaming.jobs import SMALL_STATE, RunningJob, start_query
+from farelane.streaming.jobs import SMALL_STATE, RunningJob, start_query, stream_writer
 from farelane.streaming.replay import replay
 
 _ALERT_SCHEMA = "borough string, alert_date date, trips_7d bigint, baseline_7d bigint"
@@ -61,9 +61,9 @@ def start_demand_drop_alerts(
     def publish(daily: DataFrame, batch_id: int) -> None:
         write_parquet(demand_drop_alerts(daily, span), table.path)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    query = start_query(spark, writer, f"{folder}/checkpoint", every, SMALL_STATE)
-    return RunningJob([query], lambda: read_parquet(spark, table.path, _ALERT_SCHEMA))
+    writer = stream_writer(counts, SMALL_STATE).outputMode("complete").foreachBatch(publish)
+    query = start_query(writer, folder, every)
+    return RunningJob(query, lambda: read_parquet(spark, table.path, _ALERT_SCHEMA))
 
 
 def run_stream_demand_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from farelane.sources.csv_files import stream_trips_csv
 from farelane.sources.folders import Folder
 from farelane.sources.parquet import read_clean_parquet
 from farelane.sources.workspace import new_work_folder
-from farelane.streaming.jobs import RunningJob, start_query
+from farelane.streaming.jobs import RunningJob, start_query, stream_writer
 
 _WAVES = 3
 
@@ -19,9 +19,9 @@ def start_cleaning(
 ) -> RunningJob:
     """Append the stream's clean trips to a Parquet table, whose log admits each batch once."""
     spark, table = raw.sparkSession, f"{folder}/table"
-    writer = clean_trips(raw, rules).writeStream.format("parquet").option("path", table)
-    query = start_query(spark, writer, f"{folder}/checkpoint", every)
-    return RunningJob([query], lambda: read_clean_parquet(spark, table))
+    writer = stream_writer(clean_trips(raw, rules)).format("parquet").option("path", table)
+    query = start_query(writer, folder, every)
+    return RunningJob(query, lambda: read_clean_parquet(spark, table))
 
 
 def run_stream_clean_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,11 @@ A job keeps its ``table`` and its checkpoints together in one folder. Started ag
 folder, it goes on where it stopped, without losing or repeating a row.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # For state with an entry per record: kept on disk, with only its changes checkpointed.
@@ -28,64 +27,42 @@ SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 # All jobs write their changes at once, so a batch without input would have nothing to say.
 _ANY_STATE = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-# Queries that start at the same time must not see or restore each other's settings.
-_STARTING = Lock()
-
-
-class LateFileError(RuntimeError):
-    """Rows were lost because they arrived after their hours had been closed."""
-
 
 @dataclass(frozen=True)
 class RunningJob:
-    """The queries of a started job, and a function that reads its table as it now stands."""
+    """The query of a started job, and a function that reads its table as it now stands."""
 
-    queries: Sequence[StreamingQuery]
+    query: StreamingQuery
     read: Callable[[], DataFrame]
 
     def wait(self) -> DataFrame:
-        """Wait until the job stops and return its table. If one query fails, all are stopped."""
+        """Wait until the job stops and return its table."""
         try:
-            while not all([_has_ended(query) for query in self.queries]):
-                continue
+            self.query.awaitTermination()
         finally:
-            for query in self.queries:
-                query.stop()
+            self.query.stop()
         return self.read()
 
 
-def start_query(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    checkpoint: str,
-    every: str | None,
-    state: Mapping[str, str] | None = None,
-) -> StreamingQuery:
-    """Run at an interval such as ``"5 minutes"``, or else work off what has arrived and stop."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _STARTING, _query_settings(spark, {**_ANY_STATE, **(state or {})}):
-        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
-
-
-def _has_ended(query: StreamingQuery) -> bool:
-    ended = query.awaitTermination(timeout=10)
-    states = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        raise LateFileError("files arrived out of month order; replay them into a new folder")
-    return ended
-
+def stream_writer(rows: DataFrame, state: Mapping[str, str] | None = None) -> DataStreamWriter:
+    """A writer for the stream in a session of its own, so that its settings reach no other query.
 
-@contextmanager
-def _query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change the session's settings just while a query starts, which takes a copy of them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    That session starts as a copy of the caller's settings.
+    """
+    spark, view = rows.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    inherited = spark.conf.getAll.items() - own.conf.getAll.items()
+    for key, value in {**dict(inherited), **_ANY_STATE, **(state or {})}.items():
+        if own.conf.isModifiable(key) or not key.startswith("spark.") or key in (state or {}):
+            own.conf.set(key, value)
+    rows.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").writeStream
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        spark.catalog.dropGlobalTempView(view)
+
+
+def start_query(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+    """Run at an interval such as ``"5 minutes"``, or else work off what has arrived and stop."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")

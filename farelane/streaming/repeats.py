@@ -14,7 +14,7 @@ from farelane.sources.dataset import read_raw
 from farelane.sources.folders import Folder
 from farelane.sources.parquet import read_parquet, write_parquet
 from farelane.sources.workspace import new_work_folder
-from farelane.streaming.jobs import LARGE_STATE, RunningJob, start_query
+from farelane.streaming.jobs import LARGE_STATE, RunningJob, start_query, stream_writer
 from farelane.streaming.replay import replay
 from farelane.streaming.tables import StreamTable, month_period
 
@@ -39,9 +39,9 @@ def start_deduplication(raw: DataFrame, folder: str, every: str | None = None) -
     def append(records: DataFrame, batch_id: int) -> None:
         write_parquet(records, f"{table.path}/batch={batch_id}")
 
-    writer = new_records.writeStream.outputMode("update").foreachBatch(append)
-    query = start_query(spark, writer, f"{folder}/checkpoint", every, LARGE_STATE)
-    return RunningJob([query], lambda: read_parquet(spark, table.path, TRIP_SCHEMA).drop("batch"))
+    writer = stream_writer(new_records, LARGE_STATE).outputMode("update").foreachBatch(append)
+    query = start_query(writer, folder, every)
+    return RunningJob(query, lambda: read_parquet(spark, table.path, TRIP_SCHEMA).drop("batch"))
 
 
 def start_reversal_ledger(raw: DataFrame, folder: str, every: str | None = None) -> RunningJob:
@@ -53,9 +53,9 @@ def start_reversal_ledger(raw: DataFrame, folder: str, every: str | None = None)
     )
     table = StreamTable(raw.sparkSession, folder, ledger.schema, month_period(parse_pickup()))
     upsert = table.upsert_by([*SAME_RIDE, "amount"])
-    writer = ledger.writeStream.outputMode("update").foreachBatch(upsert)
-    query = start_query(table.spark, writer, f"{folder}/checkpoint", every, LARGE_STATE)
-    return RunningJob([query], table.read)
+    writer = stream_writer(ledger, LARGE_STATE).outputMode("update").foreachBatch(upsert)
+    query = start_query(writer, folder, every)
+    return RunningJob(query, table.read)
 
 
 def run_stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:

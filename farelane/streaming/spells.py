@@ -14,7 +14,7 @@ from farelane.schema import RULE_FIELDS
 from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.dataset import read_raw
 from farelane.sources.workspace import new_work_folder
-from farelane.streaming.jobs import RunningJob, start_query
+from farelane.streaming.jobs import RunningJob, start_query, stream_writer
 from farelane.streaming.replay import replay
 from farelane.streaming.tables import PERIOD, Revision, StreamTable, month_period
 
@@ -50,8 +50,8 @@ def start_busy_spells(
         finally:
             pieces.unpersist()
 
-    writer = spells.writeStream.foreachBatch(add_batch)
-    return RunningJob([start_query(table.spark, writer, f"{folder}/checkpoint", every)], table.read)
+    writer = stream_writer(spells).foreachBatch(add_batch)
+    return RunningJob(start_query(writer, folder, every), table.read)
 
 
 def join_spells(spells: DataFrame, gap_seconds: int) -> DataFrame:

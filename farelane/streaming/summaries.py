@@ -1,21 +1,30 @@
 """Counts that a stream keeps current: by month and payment type, and by zone and hour."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from farelane.functions.amounts import finite
-from farelane.functions.times import file_month, month_number, to_instant, to_wall_clock
+from farelane.functions.times import file_month, hour_start, month_number
 from farelane.operators.cleaning import clean_trips
 from farelane.schema import RULE_FIELDS
 from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.dataset import read_raw
+from farelane.sources.folders import Folder
+from farelane.sources.parquet import write_parquet
 from farelane.sources.workspace import new_work_folder
-from farelane.streaming.jobs import SMALL_STATE, RunningJob, start_query
+from farelane.streaming.jobs import SMALL_STATE, RunningJob, start_query, stream_writer
 from farelane.streaming.replay import replay
-from farelane.streaming.tables import StreamTable, month_period
+from farelane.streaming.tables import Revision, StreamTable, month_period
 
-# The accepted pickups of a file span three calendar months, which are at most 92 days.
-_LATENESS = "93 days"
+_HOURLY = StructType(
+    [
+        StructField("pickup_location_id", LongType()),
+        StructField("hour_start", TimestampNTZType()),
+        StructField("trip_count", LongType()),
+        StructField("passenger_sum", LongType()),
+    ]
+)
 
 
 def start_monthly_summary(
@@ -34,48 +43,65 @@ def start_monthly_summary(
         F.avg(finite("tip_amount")).alias("avg_tip"),
     )
     table = StreamTable(raw.sparkSession, folder, summary.schema, F.col("year"))
-    writer = summary.writeStream.outputMode("update").foreachBatch(table.upsert_by(keys))
-    query = start_query(table.spark, writer, f"{folder}/checkpoint", every, SMALL_STATE)
-    return RunningJob([query], table.read)
+    writer = stream_writer(summary, SMALL_STATE).outputMode("update")
+    query = start_query(writer.foreachBatch(table.upsert_by(keys)), folder, every)
+    return RunningJob(query, table.read)
 
 
 def start_hourly_zone_pickups(
-    raw: DataFrame, folder: str, every: str | None = None, rules: CleaningRules = DEFAULT_RULES
+    raw: DataFrame,
+    folder: str,
+    every: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+    max_months_late: int = 2,
 ) -> RunningJob:
-    """Keep pickups and passengers per zone and hour, from files that arrive in month order.
+    """Keep pickups and passengers per zone and hour. Each clean trip is counted or set aside.
 
-    A trip is accepted if it lies within a month of its file's month. All others go to the table
-    ``set_aside`` before the watermark sees them, so that one wrong clock cannot close every open
-    hour. Counts are written as they change; the watermark only frees the state of old hours.
+    A trip goes to the table ``set_aside``, with its ``reason``, if its file is ``undated``, if it lies
+    more than a month from its file's month (``wrong_clock``), or if its file is more than
+    ``max_months_late`` older than the newest that an earlier batch counted (``late_file``). Hours
+    that old are thus final. The table itself is the state: a batch adds to the months it touches.
     """
     spark = raw.sparkSession
     trips = clean_trips(raw, rules, keep=["source_file"])
-    months_off = F.abs(file_month() - month_number(F.col("year"), F.col("month")))
-    accepted = F.coalesce(months_off <= 1, F.lit(False))
-
-    counts = (
-        trips.where(accepted)
-        .withColumn("event_time", to_instant(F.col("pickup_ts")))
-        .withWatermark("event_time", _LATENESS)
-        .groupBy("pickup_location_id", F.window("event_time", "1 hour"))
-        .agg(F.count("*").alias("trip_count"), F.sum("passenger_count").alias("passenger_sum"))
-        .select(
-            "pickup_location_id",
-            to_wall_clock(F.col("window.start")).alias("hour_start"),
-            "trip_count",
-            "passenger_sum",
-        )
+    table = StreamTable(spark, folder, _HOURLY, month_period(F.col("hour_start")))
+    progress = Folder(spark, f"{folder}/newest_month")
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        # Notes are named <batch>-<month>. A replayed batch must not go by its own.
+        notes = (map(int, entry.name.split("-")) for entry in progress.entries())
+        newest = max((month for number, month in notes if number < batch_id), default=None)
+        reason = _reason_to_set_aside(F.lit(newest).cast("int") - max_months_late)
+        judged = batch.withColumn("file_month", file_month()).withColumn("reason", reason).persist()
+        try:
+            set_aside = judged.where("reason IS NOT NULL").drop("file_month")
+            write_parquet(set_aside, f"{folder}/set_aside/batch={batch_id}")
+            accepted = judged.where("reason IS NULL")
+            by_period = accepted.groupBy(month_period(F.col("pickup_ts")))
+            # One row per pickup month.
+            if months := dict(by_period.agg(F.max("file_month")).collect()):
+                table.revise(batch_id, lambda: _add_pickups(table, accepted, sorted(months)))
+                progress.touch(f"{batch_id}-{max(months.values())}")
+        finally:
+            judged.unpersist()
+
+    writer = stream_writer(trips).foreachBatch(add_batch)
+    return RunningJob(start_query(writer, folder, every), table.read)
+
+
+def _reason_to_set_aside(oldest_open_month: Column) -> Column:
+    filed = F.col("file_month")
+    return (
+        F.when(filed.isNull(), "undated")
+        .when(F.abs(filed - month_number(F.col("year"), F.col("month"))) > 1, "wrong_clock")
+        .when(filed < oldest_open_month, "late_file")
     )
-    table = StreamTable(spark, folder, counts.schema, month_period(F.col("hour_start")))
-    upsert = table.upsert_by(["pickup_location_id", "hour_start"])
-    counting = counts.writeStream.outputMode("update").foreachBatch(upsert)
-    set_aside = trips.where(~accepted)
-    diverting = set_aside.writeStream.format("parquet").option("path", f"{folder}/set_aside")
-    queries = [
-        start_query(spark, counting, f"{folder}/checkpoint", every),
-        start_query(spark, diverting, f"{folder}/set_aside_checkpoint", every),
-    ]
-    return RunningJob(queries, table.read)
+
+
+def _add_pickups(table: StreamTable, trips: DataFrame, periods: list[int]) -> Revision:
+    new = trips.select("pickup_location_id", hour_start("pickup_ts"), F.lit(1), "passenger_count")
+    hours = table.read_periods(periods).union(new).groupBy("pickup_location_id", "hour_start")
+    return hours.agg(*(F.sum(name).alias(name) for name in _HOURLY.names[2:])), periods
 
 
 def run_stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from farelane.sources.csv_files import stream_trips_csv
 from farelane.streaming import tables
 from farelane.streaming.alerts import start_demand_drop_alerts
 from farelane.streaming.csv_cleaning import start_cleaning
-from farelane.streaming.jobs import LateFileError
 from farelane.streaming.repeats import start_deduplication, start_reversal_ledger
 from farelane.streaming.replay import stream_raw_trips
 from farelane.streaming.spells import start_busy_spells
@@ -84,7 +83,7 @@ def test_a_batch_updates_its_state_only_once(feed):
     for _ in range(2):
         summary = feed(start, trip(payment_type=None))
     assert column_of(summary, "trip_count") == [2]
-    assert [job.queries[0].lastProgress.stateOperators[0].numRowsUpdated for job in jobs] == [1, 1]
+    assert [job.query.lastProgress.stateOperators[0].numRowsUpdated for job in jobs] == [1, 1]
 
 
 def test_a_stop_while_publishing_loses_no_stored_row(feed, tmp_path, monkeypatch):
@@ -127,8 +126,36 @@ def test_a_wrong_clock_is_set_aside_and_closes_no_hour(feed, tmp_path):
     assert_same_rows(counts, expected)
     assert pq.read_table(tmp_path / "job" / "set_aside")["year"].to_pylist() == [2077]
 
-    with pytest.raises(LateFileError):
-        feed(start_hourly_zone_pickups, trip("2019-01-01 08:00:00"))
+
+def test_a_late_file_is_set_aside_and_every_trip_is_accounted_for(feed, tmp_path):
+    feed(start_hourly_zone_pickups, trip("2019-09-01 08:00:00"))
+    starts = ["2019-01-01 08:00:00", "2019-07-01 08:00:00", "2019-12-01 08:00:00"]
+    feed(start_hourly_zone_pickups, *map(trip, starts), trip(source_file="extra.csv"))
+    forget_last_commit(tmp_path)
+    counts = feed(start_hourly_zone_pickups)
+    assert_same_rows(counts, [(10, datetime(2019, month, 1, 8), 1, 2) for month in (7, 9, 12)])
+    set_aside = pq.read_table(tmp_path / "job" / "set_aside", columns=["source_file", "reason"])
+    assert_same_rows(set_aside, [("trips_2019-01.csv", "late_file"), ("extra.csv", "undated")])
+
+
+def test_a_replayed_batch_raises_the_same_alerts(spark, feed, tmp_path):
+    start = partial(start_demand_drop_alerts, zones=zone_frame(spark, {10: "North"}))
+    feed(start, *[trip("2019-03-01 08:00:00")] * 10)
+    feed(start, *[trip("2019-03-29 08:00:00")] * 4)
+    forget_last_commit(tmp_path)
+    assert [row[2:] for row in rows_of(feed(start))] == [(4, 10)] * 7
+
+
+def test_a_job_has_settings_of_its_own(spark, feed, monkeypatch):
+    def start(raw, folder):
+        job = start_monthly_summary(raw, folder)
+        job.query.awaitTermination()
+        assert job.query.lastProgress.stateOperators[0].numShufflePartitions == 4
+        return job
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"changed {setting}"))
+        assert feed(start, trip()).count() == 1
 
 
 def test_late_trips_withdraw_alerts(spark, feed):
@@ -144,7 +171,7 @@ def test_a_job_can_keep_running_and_leaves_the_session_as_it_was(spark, tmp_path
     settings = spark.conf.getAll
     arriving = stream_trips_csv(spark, str(tmp_path / "inbox"))
     job = start_cleaning(arriving, str(tmp_path / "job"), every="100 milliseconds")
-    [query] = job.queries
+    query = job.query
     try:
         query.processAllAvailable()
         write_lines(tmp_path / "b.csv", HEADER, csv_line(trip()))
