@@ -13,7 +13,7 @@ from farelane.models.training import (
     Inputs,
     report_figures,
     split_by_day,
-    training_cells,
+    training_set,
     with_features,
 )
 from farelane.operators.ranks import running_totals
@@ -31,13 +31,16 @@ _INPUTS = Inputs(
 _PRIOR_PRECISION = 2
 
 
-def predict_cash_payment(trips: DataFrame, folder: str) -> DataFrame:
-    """Train and save a model, score the held-out trips with the saved one, and report its AUC."""
+def predict_cash_payment(trips: DataFrame, folder: str, band_width: float = 0.25) -> DataFrame:
+    """Train and save a model, score the held-out trips with the saved one, and report its AUC.
+
+    :func:`train_cash_model` explains ``band_width``.
+    """
     paid = trips.where(F.col("payment_type").isin(CARD, CASH)).selectExpr(
         "pickup_ts", *ROUTE, "passenger_count", "trip_distance", f"payment_type = {CASH} paid_cash"
     )
     training, held_out = split_by_day(paid)
-    train_cash_model(training).write().overwrite().save(f"{folder}/model")
+    train_cash_model(training, band_width).write().overwrite().save(f"{folder}/model")
 
     scored = score_cash(held_out, LogisticRegressionModel.load(f"{folder}/model"))
     predictions = store(scored, f"{folder}/predictions")
@@ -45,10 +48,19 @@ def predict_cash_payment(trips: DataFrame, folder: str) -> DataFrame:
     return predictions
 
 
-def train_cash_model(trips: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression of ``paid_cash`` on pickup zone, distance and time of day."""
-    labelled = _with_inputs(trips).withColumn("label", F.col("paid_cash").cast("double"))
-    cells, total = training_cells(labelled, _INPUTS, keys=["hour", "paid_cash"])
+def train_cash_model(trips: DataFrame, band_width: float = 0.25) -> LogisticRegressionModel:
+    """Fit a logistic regression of ``paid_cash`` on pickup zone, distance and time of day.
+
+    Every trip counts, but those with the same zone, hour and payment whose log distances fall in
+    one band of ``band_width`` become one weighted example at their mean log distance. The solver's
+    work then stops growing with the trips. With a width of 0 only equal distances are combined,
+    which gives exactly the fit on the trips themselves.
+    """
+    band = F.floor(F.col("log_miles") / band_width) if band_width else F.col("log_miles")
+    label = F.col("paid_cash").cast("double").alias("label")
+    alike = _with_inputs(trips).groupBy(*_INPUTS.categories, "hour", label, band.alias("band"))
+    means = (F.avg(name).alias(name) for name in _INPUTS.numbers)
+    cells, total = training_set(alike.agg(F.count("*").alias("trips"), *means), _INPUTS)
     logistic = LogisticRegression(
         family="binomial",
         weightCol="trips",

@@ -10,7 +10,7 @@ from farelane.models.training import (
     Inputs,
     report_figures,
     split_by_day,
-    training_cells,
+    training_set,
     with_features,
 )
 from farelane.operators.ranks import exact_quantiles, value_counts
@@ -54,13 +54,11 @@ def predict_trip_duration(trips: DataFrame, folder: str) -> DataFrame:
 
 
 def train_duration_model(trips: DataFrame) -> LinearRegressionModel:
-    """Fit a ridge regression of log duration, in which traffic acts as factors on the time."""
-    labelled = _with_inputs(trips).withColumn("label", F.log("seconds"))
-    cells, total = training_cells(labelled, _INPUTS)
-    ridge = LinearRegression(
-        weightCol="trips", regParam=_PRIOR_TRIPS / total, standardization=False, maxIter=30
-    )
-    return ridge.fit(cells)
+    """Fit a ridge regression of each trip's log duration, so traffic acts as factors on the time."""
+    labelled = _with_inputs(trips).withColumns({"label": F.log("seconds"), "trips": F.lit(1)})
+    examples, total = training_set(labelled, _INPUTS)
+    ridge = LinearRegression(regParam=_PRIOR_TRIPS / total, standardization=False, maxIter=30)
+    return ridge.fit(examples)
 
 
 def score_durations(trips: DataFrame, model: LinearRegressionModel) -> DataFrame:

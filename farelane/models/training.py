@@ -5,7 +5,6 @@ A job's folder holds the saved ``model``, the held-out ``predictions`` and the `
 
 import logging
 import math
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -13,15 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.sources.parquet import store
-from farelane.sources.workspace import checkpoint
+from farelane.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 LAST_TRAINING_DAY = 24
 
 _HASHED_FEATURES = 2**14
-_BANDS_PER_LOG_MILE = 4
-_CELLS_PER_TASK = 100_000
+_EXAMPLES_PER_TASK = 100_000
 
 
 class Inputs(NamedTuple):
@@ -37,24 +35,18 @@ def split_by_day(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return trips.where(trains), trips.where(~trains)
 
 
-def training_cells(
-    trips: DataFrame, inputs: Inputs, keys: Sequence[str] = ()
-) -> tuple[DataFrame, int]:
-    """Combine trips into weighted examples to train on; also return the number of trips.
+def training_set(examples: DataFrame, inputs: Inputs) -> tuple[DataFrame, int]:
+    """The ``features`` of examples that have a ``label`` and stand for so many ``trips``, and all trips.
 
-    The trips of a cell share their categories and ``keys`` and have about the same distance. The
-    cell has their mean ``features`` and ``label``, and their number as ``trips``. The trips are
-    read once, and the solver's many passes run over the cells, which stop growing with them.
+    Only the columns that the model reads are stored, without a shuffle, so the solver's passes do
+    not parse and clean the trips again.
     """
-    band = F.floor(F.log("trip_distance") * _BANDS_PER_LOG_MILE).alias("band")
-    means = (F.avg(name).alias(name) for name in (*inputs.numbers, "label"))
-    alike = trips.groupBy(*inputs.categories, *keys, band).agg(F.count("*").alias("trips"), *means)
-    cells = checkpoint(with_features(alike, inputs).select("features", "label", "trips"))
-    size, total = cells.selectExpr("count(*)", "sum(trips)").first()
+    stored = materialize(examples.select(*inputs.numbers, *inputs.categories, "label", "trips"))
+    size, total = stored.selectExpr("count(*)", "sum(trips)").first()
     if not size:
         raise ValueError("there are no trips to train on")
-    # A pass does little work per cell, so with small partitions it would be all scheduling.
-    return cells.coalesce(math.ceil(size / _CELLS_PER_TASK)), total
+    # A pass does little work per example, so with small partitions it would be all scheduling.
+    return with_features(stored, inputs).coalesce(math.ceil(size / _EXAMPLES_PER_TASK)), total
 
 
 def with_features(rows: DataFrame, inputs: Inputs) -> DataFrame:
