@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelane.network.edges import yearly_edges
 from farelane.settings import SPRING, Period
 from farelane.sources.dataset import read_trips
-from farelane.sources.workspace import materialize
+from farelane.sources.workspace import Steps
 
 
 def zone_catchments(trips: DataFrame, period: Period = SPRING) -> DataFrame:
@@ -35,12 +35,13 @@ def _follow_destinations(zones: DataFrame) -> DataFrame:
     lowest of the far half as its label. Linked zones agree after log(longest chain) passes.
     """
     successor = "coalesce(main_destination_id, location_id)"
-    state = materialize(
+    steps = Steps()
+    state = steps.advance(
         zones.selectExpr("*", f"{successor} AS next", f"{successor} AS ahead", "location_id lowest")
     )
     while True:
         beyond = state.selectExpr("year", "location_id ahead", "ahead further", "lowest label")
-        state = materialize(
+        state = steps.advance(
             state.drop("label")
             .join(beyond, ["year", "ahead"])
             .withColumns({"ahead": F.col("further"), "lowest": F.least("lowest", "label")})

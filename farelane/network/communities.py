@@ -1,6 +1,6 @@
 """Groups of zones that mostly exchange trips among themselves, found by raising modularity."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from farelane.network.edges import AS_EDGE
 from farelane.operators.joins import join_null_safe
 from farelane.operators.trips import between_zones
 from farelane.sources.dataset import read_trips, read_zones
-from farelane.sources.workspace import materialize
+from farelane.sources.workspace import materialize, scratch_tables
 
 # Differences in modularity below this are rounding noise.
 _NOISE = 1e-12
@@ -37,23 +37,21 @@ def zone_communities(trips: DataFrame, zones: DataFrame, min_gain: float = 0.000
     ``min_gain``. Should the boroughs be a better split than the one found, the search goes on
     from them. Nothing is random, so the same trips give the same communities.
     """
-    edges = _undirected_edges(trips, zones)
-    nodes = materialize(edges.groupBy("source").agg(F.sum("trips").alias("trip_ends")))
-    all_ends = nodes.agg(F.sum("trip_ends")).first()[0] or 1
-    search = _Search(edges, all_ends, min_gain)
+    with scratch_tables(trips.sparkSession) as keep:
+        edges = keep(_undirected_edges(trips, zones))
+        nodes = keep(edges.groupBy("source").agg(F.sum("trips").alias("trip_ends")))
+        all_ends = nodes.agg(F.sum("trip_ends")).first()[0] or 1
+        search = _Search(edges, all_ends, min_gain, keep)
 
-    best = search.improve(search.evaluate(nodes.withColumn("community", F.col("source"))))
-    boroughs = nodes.join(zones.selectExpr("location_id AS source", "borough"), "source")
-    by_borough = search.evaluate(_named_by_lowest_zone(boroughs, "borough", "community"))
-    if by_borough.modularity > best.modularity:
-        best = search.improve(by_borough)
+        best = search.improve(search.evaluate(nodes.withColumn("community", F.col("source"))))
+        boroughs = nodes.join(zones.selectExpr("location_id AS source", "borough"), "source")
+        by_borough = search.evaluate(_named_by_lowest_zone(boroughs, "borough", "community"))
+        if by_borough.modularity > best.modularity:
+            best = search.improve(by_borough)
 
-    return _named_by_lowest_zone(best.members, "community", "community_id").select(
-        F.col("source").alias("location_id"),
-        "trip_ends",
-        "community_id",
-        F.lit(best.modularity).alias("modularity"),
-    )
+        named = _named_by_lowest_zone(best.members, "community", "community_id")
+        members = named.selectExpr("source AS location_id", "trip_ends", "community_id")
+        return materialize(members.withColumn("modularity", F.lit(best.modularity)))
 
 
 def _undirected_edges(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -66,7 +64,7 @@ def _undirected_edges(trips: DataFrame, zones: DataFrame) -> DataFrame:
                  source, source, 0L, target, target, 0L) AS (source, target, trips)
     """
     pairs = routes.selectExpr(both_ways).groupBy("source", "target")
-    return materialize(pairs.agg(F.sum("trips").alias("trips")))
+    return pairs.agg(F.sum("trips").alias("trips"))
 
 
 def _named_by_lowest_zone(members: DataFrame, group: str, name: str) -> DataFrame:
@@ -81,12 +79,13 @@ class _Search:
     edges: DataFrame
     all_ends: int
     min_gain: float
+    keep: Callable[[DataFrame], DataFrame]
 
     def evaluate(self, members: DataFrame) -> _Partition:
         volumes = members.groupBy("community").agg(F.sum("trip_ends").alias("volume"))
-        placed = materialize(members.join(volumes, "community"))
+        placed = self.keep(members.join(volumes, "community"))
         others = placed.selectExpr("source target", "community other", "volume other_volume")
-        ties = materialize(
+        ties = self.keep(
             self.edges.join(others, "target")
             .groupBy("source", "other", "other_volume")
             .agg(F.sum("trips").alias("trips"))
@@ -109,7 +108,7 @@ class _Search:
         # Any split can be merged up to a modularity of 0, if need be in small steps.
         min_gain = self.min_gain if current.modularity >= 0 else _NOISE
         for unit, propose in (("community", self._merges), ("source", self._moves)):
-            changes = materialize(propose(current.ties))
+            changes = self.keep(propose(current.ties))
             if not changes.where(F.col("gain") > min_gain).isEmpty():
                 for chosen in (changes, _independent(changes, unit)):
                     yield current.members.join(chosen.select(unit, "other"), unit, "left").select(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from farelane.operators.trips import between_zones, filter_period
 from farelane.settings import Period
-from farelane.sources.workspace import materialize
 
 AS_EDGE = {"pickup_location_id": "source", "dropoff_location_id": "target"}
 
@@ -13,4 +12,4 @@ AS_EDGE = {"pickup_location_id": "source", "dropoff_location_id": "target"}
 def yearly_edges(trips: DataFrame, period: Period) -> DataFrame:
     """Each ``year``'s number of ``trips`` from a ``source`` zone to another ``target`` zone."""
     moves = between_zones(filter_period(trips, period)).withColumnsRenamed(AS_EDGE)
-    return materialize(moves.groupBy("year", "source", "target").agg(F.count("*").alias("trips")))
+    return moves.groupBy("year", "source", "target").agg(F.count("*").alias("trips"))

@@ -1,12 +1,14 @@
 """How central each zone is in the network of trips."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.network.edges import yearly_edges
 from farelane.settings import SPRING, Period
 from farelane.sources.dataset import read_trips
-from farelane.sources.workspace import materialize
+from farelane.sources.workspace import Steps, materialize, scratch_tables
 
 _STEPS_PER_CHECK = 10
 
@@ -24,28 +26,30 @@ def zone_pagerank(
     bring to each zone takes a sum over the whole year, so it is renewed only every few steps.
     That has the same fixed point and leaves each step with one shuffle at most.
     """
-    edges = yearly_edges(trips, period)
-    ends = "stack(2, source, trips, 0L, target, 0L, trips) AS (source, leaving, arriving)"
-    zones = materialize(
-        edges.selectExpr("year", ends)
-        .groupBy("year", "source")
-        .agg(F.sum("leaving").alias("trips_out"), F.sum("arriving").alias("trips_in"))
-    )
-    links = materialize(_links(edges, zones, damping))
-
-    # Scores are close to the shares of arrivals, which makes those a good start.
-    scores = zones.selectExpr("year", "source", "trips_in AS score")
-    for _ in range(0, max_steps, _STEPS_PER_CHECK):
-        scores = _normalise(scores, zones, damping)
-        for _ in range(_STEPS_PER_CHECK):
-            scores = _step(links, scores)
-        scores = materialize(scores)
-        if (scores.agg(F.sum("moved")).first()[0] or 0) < tolerance:
-            ranked = _normalise(scores, zones, damping).withColumnRenamed("source", "location_id")
-            return ranked.select("year", "location_id", "trips_out", "trips_in", "score")
+    with scratch_tables(trips.sparkSession) as keep, closing(Steps()) as steps:
+        edges = keep(yearly_edges(trips, period))
+        zones = keep(_zone_totals(edges))
+        links = keep(_links(edges, zones, damping))
+
+        # Scores are close to the shares of arrivals, which makes those a good start.
+        scores = zones.selectExpr("year", "source", "trips_in AS score")
+        for _ in range(0, max_steps, _STEPS_PER_CHECK):
+            scores = _normalise(scores, zones, damping)
+            for _ in range(_STEPS_PER_CHECK):
+                scores = _step(links, scores)
+            scores = steps.advance(scores)
+            if (scores.agg(F.sum("moved")).first()[0] or 0) < tolerance:
+                columns = ("year", "source AS location_id", "trips_out", "trips_in", "score")
+                return materialize(_normalise(scores, zones, damping).selectExpr(*columns))
     raise RuntimeError(f"PageRank did not settle within {max_steps} steps")
 
 
+def _zone_totals(edges: DataFrame) -> DataFrame:
+    ends = "stack(2, source, trips, 0L, target, 0L, trips) AS (source, leaving, arriving)"
+    zones = edges.selectExpr("year", ends).groupBy("year", "source")
+    return zones.agg(F.sum("leaving").alias("trips_out"), F.sum("arriving").alias("trips_in"))
+
+
 def _links(edges: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
     """The ``chance`` of riding each edge, and an empty loop that keeps every zone in each step."""
     rides = edges.join(zones, ["year", "source"]).selectExpr(

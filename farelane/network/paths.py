@@ -8,7 +8,7 @@ from farelane.operators.ranks import exact_quantiles, value_counts
 from farelane.operators.trips import between_zones, timed_trips
 from farelane.schema import ROUTE
 from farelane.sources.dataset import read_trips
-from farelane.sources.workspace import materialize
+from farelane.sources.workspace import Steps
 
 # A chain's cost is its seconds times this, plus its legs. One minimum then finds the fastest chain
 # and, among equally fast ones, the shortest.
@@ -41,18 +41,20 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     This is Bellman-Ford from all sources at once; costs must be positive. Each pass extends only
     the paths that the pass before improved, and the search ends when none improves.
     """
-    paths = materialize(edges.selectExpr("*", "cost AS direct", "true AS improved"))
+    legs, steps = Steps(), Steps()
+    paths = legs.advance(edges.selectExpr("*", "cost AS direct", "true AS improved"))
     onward = paths.selectExpr("source AS target", "target AS next", "cost AS next_cost")
     tasks = edges.sparkSession.sparkContext.defaultParallelism
-    while not (frontier := paths.where("improved")).isEmpty():
+    while True:
         # The join multiplies its rows, so it is spread wider than the size of its input suggests.
         longer = (
-            frontier.repartition(tasks, "source")
+            paths.where("improved")
+            .repartition(tasks, "source")
             .join(onward, "target")
             .where("source <> next")
             .selectExpr("source", "next AS target", "cost + next_cost AS cost")
         )
-        paths = materialize(
+        paths = steps.advance(
             paths.selectExpr("source", "target", "cost", "direct", "cost AS known")
             .unionByName(longer, allowMissingColumns=True)
             .groupBy("source", "target")
@@ -62,7 +64,9 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
                 F.expr("NOT (min(cost) <=> min(known))").alias("improved"),
             )
         )
-    return paths.drop("improved")
+        if paths.where("improved").isEmpty():
+            legs.close()
+            return paths.drop("improved")
 
 
 def run_fastest_zone_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +52,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     number itself is too long to compute with. A table has its true size, so Spark also knows
     whether it is small enough to broadcast.
     """
-    return store(rows, new_work_folder(rows.sparkSession, "steps/step"))
+    return store(rows, _step_folder(rows.sparkSession).path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialize`, whose tables are removed when the block ends."""
+    folder = _step_folder(spark)
+    try:
+        yield lambda rows: store(rows, f"{folder.path}/{uuid.uuid4().hex}")
+    finally:
+        folder.remove()
 
 
 class Steps:
@@ -61,8 +73,7 @@ class Steps:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state and remove the one before, which must not be read again."""
-        spark = rows.sparkSession
-        folder = WorkFolder(spark, f"{shared_folder(spark).rstrip('/')}/steps", "step")
+        folder = _step_folder(rows.sparkSession)
         stored = store(rows, folder.path)
         self.close()
         self._newest = folder
@@ -73,3 +84,7 @@ class Steps:
         if self._newest:
             self._newest.remove()
             self._newest = None
+
+
+def _step_folder(spark: SparkSession) -> WorkFolder:
+    return WorkFolder(spark, f"{shared_folder(spark).rstrip('/')}/steps", "step")

@@ -6,8 +6,9 @@ import pytest
 
 from farelane.catalog import queries
 from farelane.plans.storage import write_month_partitions
+from farelane.quality.repeats import dedupe_trips
 from farelane.reports.monthly import payment_mix
-from farelane.sources.dataset import read_trips
+from farelane.sources.dataset import read_raw, read_trips
 from farelane.sources.parquet import read_clean_parquet
 from tests.support import clean_frame, trip
 
@@ -77,3 +78,30 @@ def test_trips_are_read_once_and_combined_before_any_shuffle(spark, small, plan_
     first_stage = plan.partition("raw_trips.parquet")[0].rpartition("Exchange")[2]
     assert "partial_" in first_stage
     assert not re.search("Python|CartesianProduct|NestedLoop|Exchange SinglePartition", plan)
+
+
+@pytest.mark.parametrize("name", ["redelivery_diff", "redelivery_corrections"])
+def test_only_the_resent_files_are_read_for_a_comparison(spark, small, plan_of, name):
+    scans = plan_of(queries()[name](spark, small.path)).splitlines()
+    [raw_scan] = [line for line in scans if "raw_trips.parquet" in line]
+    assert "In(source_file" in raw_scan.partition("PushedFilters")[2]
+
+
+def test_repeats_are_found_without_sorting_the_trips(spark, small, plan_of):
+    assert "Sort" not in plan_of(dedupe_trips(read_raw(spark, small.path)))
+
+
+def test_the_preview_reads_one_column(spark, small, plan_of):
+    plan = plan_of(queries()["preview_parse"](spark, small.path))
+    assert "ReadSchema: struct<pickup_text:string>" in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["zone_pagerank", "fastest_zone_paths", "zone_catchments", "zone_communities"]
+)
+def test_a_graph_job_leaves_only_the_table_its_result_reads(spark, odd, tmp_path, set_conf, name):
+    set_conf("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    set_conf("spark.checkpoint.dir", str(tmp_path))
+    result = queries()[name](spark, odd.path)
+    [table] = (tmp_path / "steps").iterdir()
+    assert all(table.name in file for file in result.inputFiles())
