@@ -1,7 +1,9 @@
 """Load, cleaning and analysis in order. The stages share nothing but the folders they write."""
 
+import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,7 @@ from farelane.sources.archive import read_manifest, restore_download_folder
 from farelane.sources.exports import CONTENTS
 from farelane.sources.folders import Folder
 from farelane.sources.parquet import read_parquet, write_parquet
+from farelane.sources.stored_files import list_files
 from farelane.sources.workspace import new_work_folder
 
 log = logging.getLogger(__name__)
@@ -20,6 +23,14 @@ log = logging.getLogger(__name__)
 _PAYMENT_MIX = "year int, month int, payment_type int, payment_label string, trip_count bigint"
 
 
+class _Stage(NamedTuple):
+    """A folder, what its content depends on beside the stage before, and how it is written."""
+
+    output: str
+    inputs: object
+    write: Callable[[], object]
+
+
 def load_clean_analyze(
     spark: SparkSession,
     source: str,
@@ -33,36 +44,46 @@ def load_clean_analyze(
     """Fill ``raw``, ``load_report``, ``clean`` and ``analysis`` under ``target``.
 
     Returns the monthly payment mix as it was exported. With ``resume``, a stopped run goes on
-    from the first stage whose folder is half-written or older than that of the stage before it.
+    from the first stage whose folder is half-written, or was made from other inputs or settings.
     Further options, such as ``bind``, go to :func:`clean_csv_to_parquet`.
     """
     raw, report, clean, analysis = (
         f"{target}/{name}" for name in ("raw", "load_report", "clean", "analysis")
     )
-    stages = {
-        raw: lambda: land_files(spark, source, manifest, raw),
-        report: lambda: write_parquet(ingest_report(spark, source, manifest, raw), report),
-        clean: lambda: clean_csv_to_parquet(spark, raw, clean, rules, **cleaning),
-        f"{analysis}/{CONTENTS}": lambda: analyze_clean_trips(spark, clean, analysis, period),
-    }
-    skipped = _finished_stages(spark, list(stages)) if resume else 0
-    for output, stage in list(stages.items())[skipped:]:
-        log.info("writing %s", output)
-        stage()
+    downloads = list_files(Folder(spark, source))
+    stages = [
+        _Stage(
+            raw,
+            {name: downloads.get(name) for name in sorted(manifest)},
+            lambda: land_files(spark, source, manifest, raw),
+        ),
+        _Stage(
+            report, None, lambda: write_parquet(ingest_report(spark, source, manifest, raw), report)
+        ),
+        _Stage(
+            clean,
+            (rules, sorted(cleaning.items())),
+            lambda: clean_csv_to_parquet(spark, raw, clean, rules, **cleaning),
+        ),
+        _Stage(
+            f"{analysis}/{CONTENTS}",
+            period,
+            lambda: analyze_clean_trips(spark, clean, analysis, period),
+        ),
+    ]
+    made_from = None
+    for stage in stages:
+        output = Folder(spark, stage.output)
+        # Writing a folder anew removes its note, so a note vouches for the content beside it.
+        note = f"_made-from-{hashlib.sha256(repr((made_from, stage.inputs)).encode()).hexdigest()}"
+        if not (resume and output.finished_at() and output.exists(note)):
+            log.info("writing %s", output.path)
+            stage.write()
+            output.touch(note)
+        made_from = note, output.finished_at()
     return read_parquet(spark, f"{analysis}/reports/payment_mix", _PAYMENT_MIX)
 
 
-def _finished_stages(spark: SparkSession, outputs: Sequence[str]) -> int:
-    """How many of the first outputs were written to the end, one after another."""
-    previous = 0
-    for index, output in enumerate(outputs):
-        finished = Folder(spark, output).finished_at()
-        if finished is None or finished < previous:
-            return index
-        previous = finished
-    return len(outputs)
-
-
 def run_load_clean_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the download folder through load, cleaning and analysis to the payment mix."""
     work = new_work_folder(spark, "end-to-end")

@@ -19,7 +19,7 @@ from farelane.schema import DELIVERY, DELIVERY_SCHEMA
 from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.dataset import read_deliveries, read_raw
 from farelane.sources.folders import Folder
-from farelane.sources.parquet import read_parquet, replace_partitions, store, write_parquet
+from farelane.sources.parquet import ROWS, read_parquet, replace_partitions, store, write_parquet
 from farelane.sources.small_tables import small_table
 from farelane.sources.workspace import checkpoint, new_work_folder
 
@@ -44,7 +44,7 @@ class TableByFile:
 
     @property
     def rows_path(self) -> str:
-        return f"{self.path}/rows"
+        return f"{self.path}/{ROWS}"
 
     @property
     def ledger_path(self) -> str:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.functions.labels import file_key
+from farelane.operators.joins import join_lookup
 from farelane.operators.years import sum_or_zero
 from farelane.operators.zones import with_zone_names
 from farelane.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ROUTE
@@ -16,11 +17,13 @@ from farelane.sources.parquet import (
     planned_files,
     read_parquet,
     store,
+    table_folder,
     write_by_month,
+    write_parquet,
     write_with_fallback,
 )
 from farelane.sources.small_tables import small_table
-from farelane.sources.workspace import new_work_folder
+from farelane.sources.workspace import materialize, new_work_folder
 
 _COMPACTION_REPORT = """
     input_bytes bigint, planned_files int, files_written int,
@@ -61,26 +64,40 @@ def compact_trip_files(
     """Rewrite a folder of many small trip files as few large ones, and report on it in one row.
 
     The old folder is left as it is, for its owner to retire. The job fails unless both folders
-    have the same number of rows and the same checksum over all columns.
+    have the same number of rows and the same checksum over all columns. A table stored by month
+    stays so, with each month's share of the planned files and at least one.
     """
-    old = Folder(spark, source)
-    old.require_apart_from(target)
+    Folder(spark, source).require_apart_from(target)
+    old = table_folder(spark, source)
     old.require_finished()
-    schema = schema or spark.read.parquet(literal_path(source)).schema
-    input_bytes = old.data_bytes(".parquet")
+    schema = schema or spark.read.parquet(literal_path(old.path)).schema
+    input_bytes = sum(file.size for file in old.table_files(".parquet"))
     planned = planned_files(input_bytes, workers, target_bytes)
 
-    trips = read_parquet(spark, source, schema)
-    write_with_fallback(trips, target, planned)
+    trips = read_parquet(spark, old.path, schema)
+    if any(entry.name.startswith("year=") for entry in old.entries()):
+        _write_sized_months(trips, target, planned)
+    else:
+        write_with_fallback(trips, target, planned)
     before, after = in_parallel(spark, _totals, [trips, read_parquet(spark, target, schema)])
     if (before.trips, before.checksum) != (after.trips, after.checksum):
         raise RuntimeError(f"the rows in {target} differ from those in {source}")
 
-    written = len(Folder(spark, target).data_files(".parquet"))
+    written = len(Folder(spark, target).table_files(".parquet"))
     figures = (input_bytes, planned, written, after.trips, after.passengers, after.miles)
     return small_table(spark, [figures], _COMPACTION_REPORT)
 
 
+def _write_sized_months(trips: DataFrame, path: str, files: int) -> None:
+    month = ["year", "month"]
+    counts = materialize(trips.groupBy(month).count())
+    total = counts.agg(F.sum("count")).first()[0]
+    shares = counts.select(*month, F.ceil(F.col("count") * files / total).alias("_files"))
+    lot = F.pmod(F.xxhash64(F.spark_partition_id(), *trips.columns), "_files")
+    dealt = join_lookup(trips, shares, month).repartition(files, *month, lot)
+    write_parquet(dealt.drop("_files"), path, month)
+
+
 def _totals(trips: DataFrame) -> Row:
     # Row hashes are cut to 20 bits so that their sum fits a long for trillions of rows.
     row_hash = F.xxhash64(*trips.columns)

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 
 from farelane.session import in_parallel
 from farelane.sources.folders import NO_MARKER, Folder
-from farelane.sources.parquet import store
+from farelane.sources.parquet import read_parquet, store
+from farelane.sources.publishing import retire
 from farelane.sources.small_tables import small_table
 
 log = logging.getLogger(__name__)
 
 CONTENTS = "contents"
+_CONTENTS_SCHEMA = "table_name string, path string"
 
 
 def export_reports(
@@ -21,14 +23,19 @@ def export_reports(
     """Replace each report's table under the folder, and return ``table_name`` and ``path`` of each.
 
     That list is stored last, as the table ``contents``. The one of an earlier export is emptied
-    first, so the list is finished only when all the tables are.
+    first, so the list is finished only when all the tables are. Tables that it listed and the new
+    one does not are retired.
     """
     if not reports or CONTENTS in reports:
         raise ValueError(f"give one or more reports, none of them named {CONTENTS!r}")
     spark = next(iter(reports.values())).sparkSession
     listed = [(name, f"{folder}/{name}") for name in reports]
-    contents = small_table(spark, listed, "table_name string, path string")
+    contents = small_table(spark, listed, _CONTENTS_SCHEMA)
     if Folder(spark, folder).exists(CONTENTS):
+        # One row per exported table.
+        for name, _ in read_parquet(spark, f"{folder}/{CONTENTS}", _CONTENTS_SCHEMA).collect():
+            if name not in reports:
+                retire(Folder(spark, f"{folder}/{name}"))
         contents.limit(0).write.options(**NO_MARKER).parquet(f"{folder}/{CONTENTS}", "overwrite")
 
     def export(name: str) -> None:

@@ -86,11 +86,13 @@ class Folder:
             if entry.name.endswith(suffix) and not entry.is_folder and entry.name[0] not in "._"
         ]
 
-    def data_bytes(self, suffix: str, name: str = "") -> int:
-        """The size of the :meth:`data_files`, with those in partition subfolders."""
-        folders = (entry.name for entry in self.entries(name) if entry.is_folder)
-        below = sum(self.data_bytes(suffix, f"{name}/{each}") for each in folders if "=" in each)
-        return below + sum(entry.size for entry in self.data_files(suffix, name))
+    def table_files(self, suffix: str, name: str = "") -> list[Entry]:
+        """The :meth:`data_files`, with those in partition subfolders."""
+        files = self.data_files(suffix, name)
+        for entry in self.entries(name):
+            if entry.is_folder and "=" in entry.name:
+                files += self.table_files(suffix, f"{name}/{entry.name}")
+        return files
 
     def first_line(self, name: str, max_bytes: int = 2**24) -> str | None:
         """The header of a text file, unpacked if need be; None if the file has no content."""

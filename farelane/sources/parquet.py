@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 MIB = 2**20
 TARGET_FILE_BYTES = 256 * MIB
 
+ROWS = "rows"
+
 _TASKS_PER_MONTH = 8
 
 
@@ -54,12 +56,18 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
 
 
 def read_clean_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored clean trips, flat or by month, refusing a table that is half-written."""
-    folder = Folder(spark, path)
+    """Read stored clean trips, flat, by month or by file, refusing a table that is half-written."""
+    folder = table_folder(spark, path)
     # A table fed by a stream is never finished, but its log lists only the complete files.
     if not folder.exists("_spark_metadata"):
         folder.require_finished()
-    return read_parquet(spark, path, CLEAN_SCHEMA)
+    return read_parquet(spark, folder.path, CLEAN_SCHEMA).select(*CLEAN_SCHEMA.names)
+
+
+def table_folder(spark: SparkSession, path: str) -> Folder:
+    """Where a table's rows lie: in its folder or, if it has side tables, in :data:`ROWS` there."""
+    folder = Folder(spark, path)
+    return Folder(spark, f"{folder.path}/{ROWS}") if folder.exists(ROWS) else folder
 
 
 def planned_files(

@@ -4,11 +4,12 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from farelane import Period
+from farelane import CleaningRules, Period
 from farelane.catalog import duckdb_sql
 from farelane.plans import analysis, storage
 from farelane.plans.csv_cleaning import clean_csv_to_parquet
 from farelane.plans.end_to_end import load_clean_analyze
+from farelane.quality.rejections import quarantine_rejected_trips
 from farelane.sources import parquet
 from farelane.sources.exports import export_reports
 from farelane.sources.folders import Folder, UnfinishedFolderError
@@ -19,6 +20,7 @@ from tests.support import (
     clean_frame,
     column_of,
     csv_line,
+    raw_frame,
     rows_of,
     trip,
     write_lines,
@@ -126,6 +128,48 @@ def test_a_resumed_run_redoes_the_half_written_stage_and_all_after_it(spark, tmp
     assert [now > then for now, then in zip(run(), first, strict=True)] == [False, True, True]
 
 
+def test_a_resumed_run_redoes_the_stages_whose_inputs_changed(spark, tmp_path):
+    source, target = tmp_path / "download", tmp_path / "out"
+    write_lines(source / "a.csv", HEADER, csv_line(trip()))
+    write_lines(source / "b.csv", HEADER, *[csv_line(trip(trip_distance=50.0))] * 2)
+    markers = [target / stage / "_SUCCESS" for stage in ("raw", "clean", "analysis/contents")]
+
+    def run(manifest, *settings):
+        before = [marker.exists() and marker.stat().st_mtime_ns for marker in markers]
+        mix = load_clean_analyze(spark, str(source), manifest, str(target), *settings, resume=True)
+        redone = sum(marker.stat().st_mtime_ns not in before for marker in markers)
+        return column_of(mix, "trip_count"), redone
+
+    both, short = ["a.csv", "b.csv"], CleaningRules(max_distance=10)
+    assert run(["a.csv"]) == ([1], 3)
+    assert run(both) == ([3], 3)
+    assert run(both, short) == ([1], 2)
+    assert run(both, short, Period(months=(4, 5))) == ([], 1)
+
+
+def test_an_export_retires_the_tables_it_no_longer_has(spark, tmp_path):
+    export_reports({"charts/a": spark.range(1), "charts/b": spark.range(1)}, str(tmp_path))
+    export_reports({"charts/a": spark.range(1)}, str(tmp_path))
+    assert [marker.parent.name for marker in tmp_path.glob("charts/*/_SUCCESS")] == ["a"]
+
+
+def test_a_second_quarantine_run_replaces_both_tables(spark, tmp_path):
+    for vendor in (1, 2):
+        raw = raw_frame(spark, [trip(vendor_id=vendor), trip(vendor_id=vendor, passenger_count=0)])
+        quarantine_rejected_trips(raw, str(tmp_path))
+    for table in ("clean", "quarantine"):
+        assert pq.read_table(tmp_path / table)["vendor_id"].to_pylist() == [2]
+
+
+def test_compaction_keeps_month_partitions(spark, tmp_path):
+    starts = ["2019-03-01 08:00:00", "2019-03-02 08:00:00", "2020-04-01 08:00:00"]
+    storage.write_month_partitions(clean_frame(spark, map(trip, starts)), str(tmp_path / "old"))
+    report = storage.compact_trip_files(spark, str(tmp_path / "old"), str(tmp_path / "new")).first()
+    files = list(tmp_path.glob("new/year=*/month=*/*.parquet"))
+    assert {file.parent.name for file in files} == {"month=3", "month=4"}
+    assert (report.files_written, report.trip_count) == (len(files), 3)
+
+
 def test_month_partitions_leave_no_stale_month(spark, tmp_path, set_conf):
     set_conf("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for start in ("2019-03-01 08:00:00", "2077-04-01 08:00:00"):
