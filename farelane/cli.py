@@ -4,17 +4,22 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane import catalog
+from farelane.models.dispatch import forecast_day
 from farelane.plans.analysis import analyze_clean_trips
 from farelane.plans.csv_cleaning import clean_csv_to_parquet
 from farelane.plans.end_to_end import load_clean_analyze
+from farelane.plans.history import RecordHistory
 from farelane.plans.landing import land_compressed_files, land_raw_files
 from farelane.plans.redelivery import clean_table
+from farelane.plans.release import release_masked_trips
+from farelane.plans.settlement import publish_settled_trips
 from farelane.plans.storage import compact_trip_files
+from farelane.plans.warehouse import build_trip_warehouse
 from farelane.quality.csv_audit import audit_csv_folder
 from farelane.quality.drift import file_drift
 from farelane.reports.monthly import query_trips
@@ -116,6 +121,40 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     return table.read()
 
 
+def _settle(spark: SparkSession, args: Namespace) -> DataFrame:
+    """publish the raw trips that stand after resent files, repeats, refunds and cleaning"""
+    raw = read_parquet(spark, args.source, RAW_SCHEMA)
+    deliveries = read_parquet(spark, args.deliveries, DELIVERY_SCHEMA)
+    return publish_settled_trips(raw, deliveries, args.target, _rules(args))
+
+
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """work files that were sent again into the history of all records"""
+    history = RecordHistory(spark, args.target)
+    if args.first_load:
+        history.load(read_parquet(spark, args.first_load, RAW_SCHEMA))
+    history.apply(read_parquet(spark, args.source, DELIVERY_SCHEMA))
+    return history.raw_trips_as_of(args.as_of) if args.as_of else history.read()
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """store a clean Parquet folder as a fact table with its dimensions"""
+    trips = read_clean_parquet(spark, args.source)
+    return build_trip_warehouse(trips, _zones(spark, args), args.target, DateSpan(*args.span))
+
+
+def _release(spark: SparkSession, args: Namespace) -> DataFrame:
+    """export a clean Parquet folder with time and place coarsened until no trip stands out"""
+    trips = read_clean_parquet(spark, args.source)
+    return release_masked_trips(trips, _zones(spark, args), args.target, args.min_group)
+
+
+def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
+    """forecast a day's pickups per zone and hour from the trips in a clean Parquet folder"""
+    trips = read_clean_parquet(spark, args.source)
+    return forecast_day(trips, _zones(spark, args), args.day, args.since)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """keep a table current from the CSV files that arrive in a folder"""
     start = STREAMS[args.job]
@@ -192,6 +231,7 @@ def _option_groups() -> dict[str, ArgumentParser]:
     add("source", "--show", "how many of its rows to show", type=int, default=20)
     add("target", "--target", "the folder to write", required=True)
     add("manifest", "--manifest", "a text file with a file name per line", required=True)
+    add("first load", "--first-load", "raw trips from which to build the table anew first")
     add("zones", "--zones", "the zone lookup, as a .csv file or as Parquet")
     add("bind", "--bind", "how columns are found", choices=["position", "name"], default="position")
     add("layout", "--workers", "plan a multiple of this many clean files", type=int)
@@ -233,8 +273,21 @@ def _parser() -> ArgumentParser:
     compact = add("compact", _compact, "target")
     compact.add_argument("--workers", type=int, default=3, help="plan a multiple of so many files")
 
-    merge = add("merge", _merge, "target", "rules")
-    merge.add_argument("--first-load", help="raw trips from which to build the table anew first")
+    add("merge", _merge, "target", "rules", "first load")
+    add("warehouse", _warehouse, "target", "zones", "span")
+
+    settle = add("settle", _settle, "target", "rules")
+    settle.add_argument("--deliveries", required=True, help="the rows of the resent files")
+
+    history = add("history", _history, "target", "first load")
+    history.add_argument("--as-of", type=datetime.fromisoformat, help="give the trips of that time")
+
+    release = add("release", _release, "target", "zones")
+    release.add_argument("--min-group", type=int, default=5, help="trips that must look the same")
+
+    forecast = add("forecast", _forecast, "zones")
+    forecast.add_argument("--day", type=date.fromisoformat, required=True)
+    forecast.add_argument("--since", type=date.fromisoformat, default=LOADED_SPAN.first)
 
     stream = add("stream", _stream, "target", "rules", "zones", "span")
     stream.add_argument("job", choices=STREAMS)
