@@ -4,6 +4,7 @@ The folder holds ``documents.parquet``, ``embeddings.parquet`` and ``labels.parq
 """
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
+def read_sql(name: str) -> str:
+    """The DuckDB statement beside this module that says in the plain way what a query returns."""
+    return (resources.files(__package__) / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One column of the labels as ``label``, without the quarter of ids that is held out."""
     labels = read_corpus_table(spark, data_dir, "labels")
