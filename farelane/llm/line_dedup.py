@@ -174,7 +174,7 @@ class LineIndex:
         lines = materialize(texts.mapInArrow(_lines, _LINES))
         lines = lines.withColumn("shard", F.pmod("high", F.lit(shards)))
         lines = split_groups(lines, "shard", "document", F.lit(1), _PROBES_PER_TASK)
-        copies = self.filters.join(lines.select("shard", "part").distinct(), "shard")
+        copies = self.filters.join(materialize(lines.select("shard", "part").distinct()), "shard")
         portions = lines.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
         return portions.applyInArrow(probe_portion, _LINES)
 
