@@ -1,6 +1,6 @@
 """Groups of zones that mostly exchange trips among themselves, found by raising modularity."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from farelane.network.edges import AS_EDGE
 from farelane.operators.joins import join_null_safe
 from farelane.operators.trips import between_zones
 from farelane.sources.dataset import read_trips, read_zones
-from farelane.sources.workspace import materialize, scratch_tables
+from farelane.sources.workspace import Keep, materialize, scratch_tables
 
 # Differences in modularity below this are rounding noise.
 _NOISE = 1e-12
@@ -79,7 +79,7 @@ class _Search:
     edges: DataFrame
     all_ends: int
     min_gain: float
-    keep: Callable[[DataFrame], DataFrame]
+    keep: Keep
 
     def evaluate(self, members: DataFrame) -> _Partition:
         volumes = members.groupBy("community").agg(F.sum("trip_ends").alias("volume"))

@@ -5,7 +5,6 @@ can still find it, and learn its coarse time and place.
 """
 
 import logging
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from farelane.sources.dataset import read_trips, read_zones
 from farelane.sources.parquet import read_parquet, store, write_parquet
 from farelane.sources.publishing import replacing
 from farelane.sources.small_tables import small_table
-from farelane.sources.workspace import new_work_folder, scratch_tables
+from farelane.sources.workspace import Keep, new_work_folder, scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -70,9 +69,7 @@ def release_masked_trips(
     return read_parquet(spark, f"{folder}/trips", release.schema)
 
 
-def _choose_masks(
-    cells: DataFrame, min_group: int, keep: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
+def _choose_masks(cells: DataFrame, min_group: int, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """What is shown of each released cell, and the cells that are withheld.
 
     A cell is an hour and a route. Its trips share their fate, so the levels work on counts of cells,

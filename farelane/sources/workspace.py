@@ -14,6 +14,9 @@ from farelane.sources.parquet import store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Stores rows as a table and returns them as read back.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -56,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """A function like :func:`materialize`, whose tables are removed when the block ends."""
     folder = _step_folder(spark)
     try:
