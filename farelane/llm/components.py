@@ -1,6 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 
 from farelane.llm.skew import with_group_min
 from farelane.sources.shipping import ship_library
-from farelane.sources.workspace import Steps
+from farelane.sources.workspace import Keep, Steps, materialize
 
 _EDGES_IN_MEMORY = 500_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep: Keep = materialize) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, from a table of two integer ends.
 
     Nodes that are the smallest of their component get no row. The number of edges never grows, a
@@ -26,13 +27,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(*links.columns).cast("long").alias("node"),
         F.least(*links.columns).cast("long").alias("other"),
     )
-    steps = Steps()
-    while True:
-        different = edges.where("node != other").distinct()
-        edges = steps.advance(different.mapInArrow(_merge_nearby, "node long, other long"))
-        if _are_stars(edges):
-            return edges.distinct().withColumnRenamed("other", "component")
-        edges = _small_star(_large_star(edges))
+    with closing(Steps()) as steps:
+        while True:
+            different = edges.where("node != other").distinct()
+            edges = steps.advance(different.mapInArrow(_merge_nearby, "node long, other long"))
+            if _are_stars(edges):
+                return keep(edges.distinct().withColumnRenamed("other", "component"))
+            edges = _small_star(_large_star(edges))
 
 
 def smallest_reachable(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -64,7 +65,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node points to one node only, and that one points nowhere."""
     ends = edges.union(edges.selectExpr("other AS node", "other"))
-    return ends.groupBy("node").agg(F.expr("min(other) < max(other) AS torn")).where("torn").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("min(other) < max(other) AS torn"))
+    return nodes.where("torn").isEmpty()
 
 
 def _merge_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

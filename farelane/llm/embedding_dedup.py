@@ -22,7 +22,7 @@ from farelane.llm.columns import pack, unpack
 from farelane.llm.components import connected_components, smallest_reachable
 from farelane.operators.joins import join_lookup
 from farelane.sources.shipping import ship_library
-from farelane.sources.workspace import materialize
+from farelane.sources.workspace import Keep, materialize, scratch_tables
 
 # Bounds are widened by more than any rounding error, so that they never rule out a link.
 _DISTANCE_SLACK = 1e-6
@@ -55,17 +55,15 @@ def dedupe_embeddings(
 
     copies = vectors.where(usable).groupBy(vector.alias("vector"))
     points = copies.agg(F.min(vec_id).alias("id"), F.count("*").alias("copies"))
-    points = materialize(points.withColumn("point", F.monotonically_increasing_id()))
-    cells = min(max_pivots, math.ceil(2 * points.count() / block_rows))
-    drawn = points.orderBy(F.xxhash64("vector")).limit(cells).select("vector").toArrow()["vector"]
-    pivots = spark.sparkContext.broadcast([_unit(row.values.to_numpy()[None])[0] for row in drawn])
-
-    tiles = _tiles(points, pivots, threshold, block_rows).groupBy("length", "cell", "left", "right")
-    found = tiles.applyInArrow(
-        lambda key, tile: _join_tile(key, tile, pivots.value, threshold),
-        "point long, id long, links long, connected long",
-    )
-    outcome = _outcome(points, materialize(found))
+    with scratch_tables(spark) as keep:
+        points = keep(points.withColumn("point", F.monotonically_increasing_id()))
+        pivots = _draw_pivots(points, min(max_pivots, math.ceil(2 * points.count() / block_rows)))
+        tiles = _tiles(points, pivots, threshold, block_rows, keep)
+        found = tiles.groupBy("length", "cell", "left", "right").applyInArrow(
+            lambda key, tile: _join_tile(key, tile, pivots.value, threshold),
+            "point long, id long, links long, connected long",
+        )
+        outcome = materialize(_outcome(points, keep(found), keep))
 
     rows = pack(vectors, id=vec_id, fingerprint=F.when(usable, _fingerprint(vector)))
     component = F.coalesce("component", "id")
@@ -87,20 +85,28 @@ def _fingerprint(vector: Column) -> Column:
     return F.concat_ws(":", F.xxhash64(vector), F.xxhash64(F.lit(1), vector))
 
 
-def _outcome(points: DataFrame, found: DataFrame) -> DataFrame:
+def _draw_pivots(points: DataFrame, count: int) -> Broadcast:
+    drawn = points.orderBy(F.xxhash64("vector")).limit(count).select("vector").toArrow()["vector"]
+    pivots = [_unit(vector.values.to_numpy()[None])[0] for vector in drawn]
+    return points.sparkSession.sparkContext.broadcast(pivots)
+
+
+def _outcome(points: DataFrame, found: DataFrame, keep: Keep) -> DataFrame:
     """The number of links ``n`` and the ``component`` of each vector that has any links."""
     links = found.groupBy("point").agg(F.sum("links").alias("links"))
-    components = connected_components(found.select("id", "connected"))
+    components = connected_components(found.select("id", "connected"), keep)
     joined = points.join(links, "point", "left").join(components, F.expr("id = node"), "left")
     outcome = joined.select(
         _fingerprint(F.col("vector")).alias("fingerprint"),
         F.expr("coalesce(links, 0) + copies - 1 AS n"),
         F.expr("coalesce(component, id) AS component"),
     )
-    return materialize(outcome.where("n > 0"))
+    return outcome.where("n > 0")
 
 
-def _tiles(points: DataFrame, pivots: Broadcast, threshold: float, block_rows: int) -> DataFrame:
+def _tiles(
+    points: DataFrame, pivots: Broadcast, threshold: float, block_rows: int, keep: Keep
+) -> DataFrame:
     """Each point once for every pair of blocks, ``left`` and ``right``, that it takes part in.
 
     A cell's residents are cut into blocks, and its visitors into further blocks. Every block of
@@ -111,14 +117,14 @@ def _tiles(points: DataFrame, pivots: Broadcast, threshold: float, block_rows: i
     def cells_of(vectors: pa.Array) -> pa.Array:
         return _route(vectors, pivots.value, _radius(threshold))
 
-    routed = materialize(points.withColumn("cells", cells_of("vector")))
+    routed = keep(points.withColumn("cells", cells_of("vector")))
     seats = routed.select(*points.columns, F.posexplode("cells").alias("stop", "cell"))
     at_home = F.col("stop") == 0
     blocks = seats.groupBy("cell").agg(
         F.ceil(F.count_if(at_home) / block_rows).alias("homes"),
         F.ceil(F.count_if(~at_home) / block_rows).alias("guests"),
     )
-    seats = join_lookup(seats, materialize(blocks.where("homes > 0")), ["cell"], "inner")
+    seats = join_lookup(seats, keep(blocks.where("homes > 0")), ["cell"], "inner")
     lot, homes, guests = F.xxhash64("point"), F.col("homes"), F.col("guests")
     block = F.when(at_home, F.pmod(lot, homes)).otherwise(homes + F.pmod(lot, guests))
     last_partner = F.when(at_home, homes + guests).otherwise(homes) - 1

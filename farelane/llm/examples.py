@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.sources.workspace import materialize
+from farelane.sources.workspace import materialize, scratch_tables
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -18,8 +18,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     agreed = known.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
     single = docs.groupBy("doc_id").count().where("count = 1")
     usable = agreed.where("label IN (0, 1)").join(single, "doc_id", "semi")
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    chosen = materialize(chosen.withColumn("label", F.col("label").cast("int")))
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    with scratch_tables(docs.sparkSession) as keep:
+        usable = keep(usable.withColumn("label", F.col("label").cast("int")))
+        # The lowest lots all lie well below this, so the one task that ranks them sees no others.
+        likely = usable.where(lot * usable.count() < 2 * max_examples + 100)
+        chosen = materialize(likely.orderBy(lot, "doc_id").limit(max_examples))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 

@@ -31,7 +31,7 @@ from farelane.llm.components import connected_components
 from farelane.llm.prefix_index import PrefixIndex
 from farelane.llm.shingles import ordered_sets
 from farelane.llm.skew import split_groups, with_group_min
-from farelane.sources.workspace import materialize
+from farelane.sources.workspace import Keep, materialize, scratch_tables
 
 # What a set adds to a block beyond its tokens, which bounds the number of sets in one.
 _TOKENS_PER_SET = 256
@@ -72,19 +72,20 @@ def group_near_duplicates(docs: DataFrame, settings: JaccardSettings | None = No
     first visit only the lowest block of each prefix shingle, which connects a large group of near
     copies in linear work, and then every block that still holds another component.
     """
-    join = _Join(docs, settings or JaccardSettings())
-    alone = join.sets.withColumn("component", F.col("doc_id"))
-    first_visits = materialize(join.visits_to_lowest_blocks(alone))
-    links = join.compare(alone, first_visits, within_blocks=True, every_link=False)
-    components = materialize(connected_components(links))
-
-    grouped = _with_component(join.sets, components)
-    other_visits = materialize(join.visits_to_other_components(grouped).subtract(first_visits))
-    if not other_visits.isEmpty():
-        links = join.compare(grouped, other_visits, within_blocks=False, every_link=False)
-        components = materialize(connected_components(links.union(components)))
-
-    outcome = _with_component(join.sizes, join.extend_to_members(components))
+    with scratch_tables(docs.sparkSession) as keep:
+        join = _Join(docs, settings or JaccardSettings(), keep)
+        alone = join.sets.withColumn("component", F.col("doc_id"))
+        first_visits = keep(join.visits_to_lowest_blocks(alone))
+        links = join.compare(alone, first_visits, within_blocks=True, every_link=False)
+        components = connected_components(links, keep)
+
+        grouped = _with_component(join.sets, components)
+        other_visits = keep(join.visits_to_other_components(grouped).subtract(first_visits))
+        if not other_visits.isEmpty():
+            links = join.compare(grouped, other_visits, within_blocks=False, every_link=False)
+            components = connected_components(links.union(components), keep)
+        outcome = materialize(_with_component(join.sizes, join.extend_to_members(components)))
+
     rows = pack(docs, doc_id=F.col("doc_id")).join(outcome, "doc_id", "left")
     return unpack(rows.withColumnRenamed("component", "component_id"), "n_shingles", "component_id")
 
@@ -97,11 +98,13 @@ def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings | None = Non
 
 def similar_pairs(docs: DataFrame, settings: JaccardSettings | None = None) -> SimilarPairs:
     """Every link between different sets. Their number grows with the square of a group's size."""
-    join = _Join(docs, settings or JaccardSettings())
-    alone = join.sets.withColumn("component", F.col("doc_id"))
-    visits = materialize(join.visits_to_other_components(alone))
-    members = join.members.where("doc_id != representative").select("doc_id", "representative")
-    return SimilarPairs(members, join.compare(alone, visits, within_blocks=True, every_link=True))
+    with scratch_tables(docs.sparkSession) as keep:
+        join = _Join(docs, settings or JaccardSettings(), keep)
+        alone = join.sets.withColumn("component", F.col("doc_id"))
+        visits = keep(join.visits_to_other_components(alone))
+        pairs = join.compare(alone, visits, within_blocks=True, every_link=True)
+        members = join.members.where("doc_id != representative").select("doc_id", "representative")
+        return SimilarPairs(materialize(members), materialize(pairs))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -116,19 +119,16 @@ def _load() -> Column:
 class _Join:
     """The stored tables of one join. ``sets`` has one row for each different set that may link."""
 
-    def __init__(self, docs: DataFrame, settings: JaccardSettings):
-        self._settings = settings
-        everything = ordered_sets(docs, settings.width, settings.ratio, settings.batch_bytes)
-        everything = materialize(everything)
+    def __init__(self, docs: DataFrame, settings: JaccardSettings, keep: Keep):
+        self._settings, self._keep = settings, keep
+        everything = keep(ordered_sets(docs, settings.width, settings.ratio, settings.batch_bytes))
         self.sizes = everything.select("doc_id", F.col("size").alias("n_shingles"))
         self._open = everything.where("shared IS NOT NULL")
         members = self._open.select("doc_id", "fingerprint", "anchor", "shared")
-        self.members = materialize(
-            with_group_min(members, "fingerprint", "doc_id", "representative")
-        )
+        self.members = keep(with_group_min(members, "fingerprint", "doc_id", "representative"))
         blocks = self._deal_into_blocks(self.members.where("doc_id = representative"))
         prefixes = self._open.select("doc_id", "size", "shared", "prefix")
-        self.sets = materialize(prefixes.join(blocks, "doc_id"))
+        self.sets = keep(prefixes.join(blocks, "doc_id"))
 
     def _deal_into_blocks(self, sets: DataFrame) -> DataFrame:
         limit = self._settings.block_tokens
@@ -136,7 +136,7 @@ class _Join:
         sets = sets.withColumn("bucket", F.col("anchor") % buckets)
         # The further parts of a crowded bucket come lowest, so the crowd is visited and stays put.
         block = F.col("bucket") - F.col("part") * buckets
-        parts = split_groups(sets, "bucket", "doc_id", _load(), limit)
+        parts = split_groups(sets, "bucket", "doc_id", _load(), limit, self._keep)
         return parts.select("doc_id", block.alias("block"))
 
     def extend_to_members(self, components: DataFrame) -> DataFrame:
@@ -207,21 +207,25 @@ class _Join:
     def compare(
         self, sets: DataFrame, visits: DataFrame, within_blocks: bool, every_link: bool
     ) -> DataFrame:
-        """The links of visitors with their hosts and, if asked, of each block's own sets."""
+        """The links of visitors with their hosts and, if asked, of each block's own sets.
+
+        A block's guests are cut into parts, and its own sets are copied to each part.
+        """
         sets = sets.select("doc_id", "block", "component", "shared")
         guests = visits.join(sets.drop("block"), "doc_id")
         limit, ratio = self._settings.block_tokens, self._settings.ratio
-        guests = materialize(split_groups(guests, "block", "doc_id", _load(), limit))
-        tasks = guests.select("block", "part")
-        if within_blocks:
-            tasks = tasks.union(sets.select("block", F.lit(0)))
-        hosts = sets.join(tasks.distinct(), "block")
-        seats = hosts.withColumn("guest", F.lit(False))
-        seats = seats.unionByName(guests.withColumn("guest", F.lit(True)))
-        probes = F.col("guest") | (F.lit(within_blocks) & (F.col("part") == 0))
-        seats = seats.withColumn("probes", probes).drop("shared")
-        filled = seats.join(self._open.select("doc_id", "size", "tokens"), "doc_id")
-        return filled.groupBy("block", "part").applyInArrow(
+        guests = self._keep(split_groups(guests, "block", "doc_id", _load(), limit, self._keep))
+        visited = guests.groupBy("block").agg(F.max("part").alias("part"))
+        hosts = sets.join(visited, "block", "left" if within_blocks else "inner").fillna(0, "part")
+        seats = hosts.selectExpr("*", "false AS guest", "0L AS first_part").unionByName(
+            guests.selectExpr("*", "true AS guest", "part AS first_part")
+        )
+        tasks = (
+            seats.join(self._open.select("doc_id", "size", "tokens"), "doc_id")
+            .withColumn("part", F.explode(F.sequence("first_part", "part")))
+            .withColumn("probes", F.col("guest") | (F.lit(within_blocks) & (F.col("part") == 0)))
+        )
+        return tasks.groupBy("block", "part").applyInArrow(
             lambda task: _find_links(task, ratio, every_link), "doc_id long, other_id long"
         )
 

@@ -36,7 +36,7 @@ from farelane.sources.folders import Folder
 from farelane.sources.parquet import read_parquet
 from farelane.sources.shipping import ship_library
 from farelane.sources.small_tables import small_table
-from farelane.sources.workspace import materialize
+from farelane.sources.workspace import Keep, materialize, scratch_tables
 
 # The two halves of a key's hash are `high`, which picks its shard, and `low`, which a filter holds.
 _TABLES = {
@@ -106,14 +106,16 @@ class LineIndex:
         """
         ship_library(docs.sparkSession)
         texts = docs.select(_document().alias("document"), text_bytes().alias("text"))
-        suspects = materialize(self._suspect_lines(texts, max_broadcast_bytes))
         repeated = self.counts.where(F.col("docs") >= self.min_docs).select("high", "low")
-        confirmed = join_lookup(suspects, repeated, ["high", "low"], "semi", max_broadcast_bytes)
-        dropped = confirmed.groupBy("document").agg(F.collect_set("line").alias("lines"))
+        with scratch_tables(docs.sparkSession) as keep:
+            suspects = keep(self._suspect_lines(texts, max_broadcast_bytes, keep))
+            sure = join_lookup(suspects, repeated, ["high", "low"], "semi", max_broadcast_bytes)
+            by_document = sure.groupBy("document").agg(F.collect_set("line").alias("lines"))
+            dropped = materialize(by_document)
 
         rows = pack(docs, document=_document()).join(dropped, "document", "left")
         without = F.arrow_udf(_without_lines, from_arrow_type(_CLEANED))
-        cleaned = rows.select("row", without(F.col("row.text").cast("binary"), "lines").alias("new"))
+        cleaned = rows.withColumn("new", without(F.col("row.text").cast("binary"), "lines"))
         cleaned = cleaned.select("row", "new.*").withColumn("text", F.col("text").cast("string"))
         in_place = cleaned.withColumn("row", F.col("row").withField("text", F.col("text")))
         return unpack(in_place, "n_lines", "n_dropped")
@@ -152,7 +154,7 @@ class LineIndex:
         by_shard = keys.groupBy("shard").cogroup(old.groupBy("shard"))
         return shards, materialize(by_shard.applyInArrow(_update_filter, _TABLES["filters"]))
 
-    def _suspect_lines(self, texts: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    def _suspect_lines(self, texts: DataFrame, max_broadcast_bytes: int, keep: Keep) -> DataFrame:
         """The lines that their shard's filter may hold.
 
         The filters go to the lines while they are measured to be small. Beyond that the lines go to
@@ -171,10 +173,10 @@ class LineIndex:
             own = {row["shard"]: CuckooFilter(row["content"]) for row in held.to_pylist()}
             return _probe(lines.drop_columns(["shard", "part"]), own, shards)
 
-        lines = materialize(texts.mapInArrow(_lines, _LINES))
+        lines = keep(texts.mapInArrow(_lines, _LINES))
         lines = lines.withColumn("shard", F.pmod("high", F.lit(shards)))
-        lines = split_groups(lines, "shard", "document", F.lit(1), _PROBES_PER_TASK)
-        copies = self.filters.join(materialize(lines.select("shard", "part").distinct()), "shard")
+        lines = split_groups(lines, "shard", "document", F.lit(1), _PROBES_PER_TASK, keep)
+        copies = self.filters.join(keep(lines.select("shard", "part").distinct()), "shard")
         portions = lines.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
         return portions.applyInArrow(probe_portion, _LINES)
 
@@ -224,8 +226,8 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = np.repeat(start + np.arange(len(keys)), [len(each) for each in keys])
             start += len(keys)
             numbers = pa.array([number for each in keys for number in each], pa.int32())
-            halves = _halves(key for each in keys for key in each.values())
-            yield pa.record_batch({"document": batch["document"].take(rows), "line": numbers} | halves)
+            places = {"document": batch["document"].take(rows), "line": numbers}
+            yield pa.record_batch(places | _halves(key for each in keys for key in each.values()))
 
 
 def _probe(lines: pa.RecordBatch | pa.Table, filters: dict[int, CuckooFilter], shards: int):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from farelane.llm.columns import pack, unpack
 from farelane.sources.parquet import write_parquet
 from farelane.sources.shipping import ship_library
-from farelane.sources.workspace import Steps
+from farelane.sources.workspace import scratch_tables
 
 RECORD_OVERHEAD_BYTES = 8
 
@@ -77,25 +77,23 @@ def plan_shards(
     if shards < 1:
         raise ValueError(f"shards must be at least 1, got {shards}")
     ship_library(docs.sparkSession)
-    stored = Steps()
-    keys = stored.advance(docs.select(_key(seed).alias("key"), record_size().alias("size")))
-    splitters = np.zeros(1, np.int64)
-    ranges = _measure(keys, splitters)
-    if ranges.empty:
-        stored.close()
-        return ShardPlan(splitters, splitters, splitters)
-
-    share = ranges.bytes.sum() / shards
-    range_limit = min(share / _RANGES_PER_SHARD, max_range_bytes)
-    group_limit = min(2 * max(slack * share, ranges.largest.max()), max_range_bytes)
-    while True:
-        limit = np.where(ranges.one_text, group_limit, range_limit)
-        overfull = ranges[(ranges.bytes > limit) & (ranges.low < ranges.high)]
-        if overfull.empty:
-            break
-        splitters = np.union1d(splitters, _draw_splitters(keys, overfull, range_limit / 2))
+    with scratch_tables(docs.sparkSession) as keep:
+        keys = keep(docs.select(_key(seed).alias("key"), record_size().alias("size")))
+        splitters = np.zeros(1, np.int64)
         ranges = _measure(keys, splitters)
-    stored.close()
+        if ranges.empty:
+            return ShardPlan(splitters, splitters, splitters)
+
+        share = ranges.bytes.sum() / shards
+        range_limit = min(share / _RANGES_PER_SHARD, max_range_bytes)
+        group_limit = min(2 * max(slack * share, ranges.largest.max()), max_range_bytes)
+        while True:
+            limit = np.where(ranges.one_text, group_limit, range_limit)
+            overfull = ranges[(ranges.bytes > limit) & (ranges.low < ranges.high)]
+            if overfull.empty:
+                break
+            splitters = np.union1d(splitters, _draw_splitters(keys, overfull, range_limit / 2))
+            ranges = _measure(keys, splitters)
 
     middle = ranges.bytes.cumsum() - ranges.bytes / 2
     shard = np.minimum(middle // share, shards - 1).astype(np.int64)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.operators.joins import join_lookup
-from farelane.sources.workspace import materialize
+from farelane.sources.workspace import Keep
 
 _SALTS = 1024
 
@@ -21,8 +21,10 @@ def with_group_min(rows: DataFrame, key: str, value: str, name: str) -> DataFram
     return salted.join(smallest, [key, "salt"]).drop("salt")
 
 
-def split_groups(rows: DataFrame, key: str, member: str, weight: Column, limit: int) -> DataFrame:
+def split_groups(
+    rows: DataFrame, key: str, member: str, weight: Column, limit: int, keep: Keep
+) -> DataFrame:
     """Add ``part``, which cuts each group by a hash of ``member`` into parts of about ``limit``."""
-    parts = materialize(rows.groupBy(key).agg(F.ceil(F.sum(weight) / limit).alias("parts")))
+    parts = keep(rows.groupBy(key).agg(F.ceil(F.sum(weight) / limit).alias("parts")))
     counted = join_lookup(rows, parts, [key], "inner")
     return counted.withColumn("part", F.pmod(F.xxhash64(member), "parts")).drop("parts")

@@ -20,8 +20,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -31,7 +30,7 @@ from farelane.llm.examples import labelled_sample, logistic
 from farelane.llm.shingles import shingle_hashes
 from farelane.llm.texts import each_text, text_bytes
 from farelane.sources.shipping import ship_library
-from farelane.sources.workspace import Steps, materialize
+from farelane.sources.workspace import Keep, scratch_tables
 
 _WORD = re.compile(r"\w+")
 _STEM_LETTERS = range(4, 9)
@@ -130,12 +129,11 @@ def fit_toxicity_model(
     settings = settings or ToxicitySettings()
     ship_library(docs.sparkSession)
     sample = labelled_sample(docs, labels, settings.max_examples)
-    space = _weigh_terms(docs, _telling_terms(sample, settings.max_terms))
-    stored = Steps()
-    examples = _example_vectors(sample, space, settings.max_postings, stored)
-    model = _index_examples(examples.toArrow(), space, settings)
-    votes, outcomes = _votes_leaving_one_out(examples, model)
-    stored.close()
+    with scratch_tables(docs.sparkSession) as keep:
+        space = _weigh_terms(docs, _telling_terms(sample, settings.max_terms, keep))
+        examples = _within_bound(keep(_example_vectors(sample, space)), settings.max_postings)
+        model = _index_examples(examples.toArrow(), space, settings)
+        votes, outcomes = _votes_leaving_one_out(examples, model)
     if not outcomes.any():
         return replace(model, intercept=-math.inf)
     intercept, slope = _fit_curve(votes, outcomes)
@@ -149,7 +147,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     model's terms, such as a null or empty one, has no evidence and gets the share of such examples
     that are toxic. Ties between examples go to the one that the model indexed first.
     """
-    shared = _broadcast(docs.sparkSession, model)
+    ship_library(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(from_arrow_type(_VERDICT))
     def judge(texts: pa.Array) -> pa.Array:
@@ -164,11 +163,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return unpack(scored.where(F.col("score") < threshold))
 
 
-def _broadcast(spark: SparkSession, model: ToxicityModel) -> Broadcast:
-    ship_library(spark)
-    return spark.sparkContext.broadcast(model)
-
-
 def _words(text: bytes) -> list[str]:
     return _WORD.findall(text.decode(errors="replace").lower())
 
@@ -200,15 +194,15 @@ def _count_terms_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield counted()
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
+def _telling_terms(sample: DataFrame, max_terms: int, keep: Keep) -> list[str]:
     """The terms that toxic examples hold several times as often as others, and not by chance."""
     texts = sample.select("label", text_bytes().alias("text"))
-    texts = _without_copies(texts.where("label = 1")).union(texts.where("label = 0"))
+    texts = keep(_without_copies(texts.where("label = 1"))).union(texts.where("label = 0"))
     toxic, clean = texts.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     if not (toxic and clean):
         return []
     counts = texts.mapInArrow(_count_terms_by_label, "term string, toxic long, total long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+    counts = counts.groupBy("term").sum("toxic", "total").toDF(*counts.columns)
     with_toxic, with_clean = F.col("toxic"), F.col("total") - F.col("toxic")
     likelihood_ratio = (
         _log_likelihood(with_toxic, with_clean)
@@ -229,7 +223,7 @@ def _without_copies(texts: DataFrame) -> DataFrame:
         return pa.array([shingle_hashes(text, 3).min(initial=2**62) for text in each_text(batch)])
 
     families = texts.withColumn("family", min_hash("text")).groupBy("label", "family")
-    return materialize(families.agg(F.min("text").alias("text")).drop("family"))
+    return families.agg(F.min("text").alias("text")).drop("family")
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
@@ -255,18 +249,18 @@ def _weigh_terms(docs: DataFrame, terms: list[str]) -> TermSpace:
     return replace(space, idf=1 + np.log((1 + docs.count()) / (1 + holding["docs"].to_numpy())))
 
 
-def _example_vectors(
-    sample: DataFrame, space: TermSpace, max_postings: int, stored: Steps
-) -> DataFrame:
-    """The examples as vectors, as many of them in the order of a hash as the index has room for."""
-
+def _example_vectors(sample: DataFrame, space: TermSpace) -> DataFrame:
     @F.arrow_udf("terms array<int>, weights array<double>")
     def vectors(texts: pa.Array) -> pa.Array:
         kind = pa.struct({"terms": pa.list_(pa.int32()), "weights": pa.list_(pa.float64())})
         return pa.array(map(space.vector, each_text(texts)), kind)
 
     examples = sample.withColumns({"vector": vectors(text_bytes()), "lot": F.xxhash64("doc_id")})
-    examples = stored.advance(examples.select("doc_id", "label", "lot", "vector.*"))
+    return examples.select("doc_id", "label", "lot", "vector.*")
+
+
+def _within_bound(examples: DataFrame, max_postings: int) -> DataFrame:
+    """As many examples, in the order of their lots, as the index has room for."""
     sizes = examples.select("lot", F.size("terms").alias("postings")).toArrow().sort_by("lot")
     too_many = sizes["lot"].to_numpy()[sizes["postings"].to_numpy().cumsum() > max_postings]
     return examples.where(F.col("lot") < int(too_many[0])) if len(too_many) else examples
@@ -290,7 +284,7 @@ def _index_examples(table: pa.Table, space: TermSpace, settings: ToxicitySetting
 def _votes_leaving_one_out(
     examples: DataFrame, model: ToxicityModel
 ) -> tuple[np.ndarray, np.ndarray]:
-    shared, k = _broadcast(examples.sparkSession, model), model.settings.neighbours
+    shared, k = examples.sparkSession.sparkContext.broadcast(model), model.settings.neighbours
 
     def vote(doc_id: int, terms: list[int], weights: list[float]) -> float:
         if not terms:
