@@ -87,7 +87,7 @@ def _sums(value: str) -> dict[str, str]:
     fractions = f"cast(try_sum(if({usual}, NULL, {fraction})) AS DECIMAL(34, 18))"
     return {
         "count": f"count({value})",
-        "dollars": f"CASE WHEN every({usual}) THEN 0 WHEN max(abs({value})) < 1e38 THEN {dollars} END",
+        "dollars": f"if(every({usual}), 0, if(max(abs({value})) < 1e38, {dollars}, NULL))",
         "rest": f"cast({in_cents} AS DECIMAL(19)) * 0.01 + nvl({fractions}, 0)",
         "floating": f"sum({value})",
     }

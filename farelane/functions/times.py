@@ -58,7 +58,7 @@ def to_wall_clock(instant: Column) -> Column:
 
 
 def hour_start(column: str) -> Column:
-    """The first moment of a wall-clock time's hour. ``date_trunc`` would apply the session's zone."""
+    """The start of a wall-clock time's hour. ``date_trunc`` would apply the session's zone."""
     return F.expr(f"to_timestamp_ntz(date(`{column}`)) + make_dt_interval(0, hour(`{column}`))")
 
 

@@ -1,12 +1,12 @@
 """Tomorrow's pickups for every zone and hour, for placing cabs.
 
-    forecast = city level x weekday factor x zone's share of the day x hour's share of the zone's day
+    forecast = city level x weekday factor x zone's share of the day x hour's share in the zone
 
 The level follows the last few days, so it keeps up with a collapse. The other three change slowly
-and are learned from all earlier days, which averages away the noise of thin zones. Every estimate is
-a window that ends the day before, so all days of a backtest are forecast at once and none can see
-its own future. Trips are reduced to one row per zone and day as they are read; the windows hold one
-row per day of the calendar.
+and are learned from all earlier days, which averages away the noise of thin zones. Every estimate
+is a window that ends the day before, so all days of a backtest are forecast at once and none can
+see its own future. Trips are reduced to one row per zone and day as they are read; the windows hold
+one row per day of the calendar.
 """
 
 import logging
@@ -34,7 +34,7 @@ _BASELINE_WEEKS = 4
 _LEVEL_DECAY = 0.6
 _LEVEL_DAYS = 14
 
-# A zone's share follows its last four weeks, as far as they outweigh this many trips at its usual one.
+# A zone's share follows its last four weeks, as far as they outweigh this many usual trips.
 _RECENT_DAYS = 28
 _SHARE_PRIOR_TRIPS = 30
 
@@ -119,7 +119,7 @@ def _earlier(column: Column | str, *keys: str, days: int | None = None) -> Colum
 
 
 def _past_trips(prefix: str, *place: str) -> dict[str, Column]:
-    """A place's earlier trips: all, recent ones, and those on days of the same kind, also by hour."""
+    """A place's earlier trips: all, recent ones, and those on like days, also by hour."""
     return {
         f"{prefix}_all": _earlier("trips", *place),
         f"{prefix}_recent": _earlier("trips", *place, days=_RECENT_DAYS),

@@ -54,7 +54,7 @@ def predict_trip_duration(trips: DataFrame, folder: str) -> DataFrame:
 
 
 def train_duration_model(trips: DataFrame) -> LinearRegressionModel:
-    """Fit a ridge regression of each trip's log duration, so traffic acts as factors on the time."""
+    """Fit a ridge regression of each trip's log duration, so traffic acts as factors on it."""
     labelled = _with_inputs(trips).withColumns({"label": F.log("seconds"), "trips": F.lit(1)})
     examples, total = training_set(labelled, _INPUTS)
     ridge = LinearRegression(regParam=_PRIOR_TRIPS / total, standardization=False, maxIter=30)

@@ -36,7 +36,7 @@ def split_by_day(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def training_set(examples: DataFrame, inputs: Inputs) -> tuple[DataFrame, int]:
-    """The ``features`` of examples that have a ``label`` and stand for so many ``trips``, and all trips.
+    """Add ``features`` to examples that have a ``label``, and total the ``trips`` they stand for.
 
     Only the columns that the model reads are stored, without a shuffle, so the solver's passes do
     not parse and clean the trips again.

@@ -51,5 +51,5 @@ def as_first_delivery(raw: DataFrame) -> DataFrame:
 
 
 def file_names(rows: DataFrame) -> list[str]:
-    """The different values of ``source_file`` in code point order, as few as in a folder listing."""
+    """The different values of ``source_file`` in code point order, as in a folder listing."""
     return sorted(row.source_file for row in rows.select("source_file").distinct().collect())

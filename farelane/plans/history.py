@@ -1,4 +1,4 @@
-"""The full history of trip records as files are resent, from which any earlier state can be read."""
+"""The history of trip records as files are resent, from which any earlier state can be read."""
 
 import json
 from dataclasses import dataclass
@@ -36,7 +36,7 @@ _COPIES_AT_ONCE = 100_000
 
 @dataclass(frozen=True)
 class RecordHistory:
-    """A stored table with a row for each run of versions in which a file held a record equally often.
+    """A stored table with a row per run of versions in which a file held a record equally often.
 
     A run lasts from ``valid_from`` until just before ``valid_to``; null is open. The table has one
     partition per file. It also holds a row of 0 copies for each delivery, since one that changes
@@ -51,7 +51,9 @@ class RecordHistory:
         counted = raw.groupBy(*_RECORD).agg(F.count("*").alias("copies"))
         unbounded = dict.fromkeys(("valid_from", "valid_to"), F.lit(None).cast("timestamp_ntz"))
         with replacing(self.spark, self.path) as draft:
-            write_parquet(_by_file(counted.withColumns(unbounded)), f"{draft.path}/runs", ["file_key"])
+            write_parquet(
+                _by_file(counted.withColumns(unbounded)), f"{draft.path}/runs", ["file_key"]
+            )
 
     def apply(self, deliveries: DataFrame) -> None:
         """Work in the deliveries that are new, in whatever order they come.
@@ -76,7 +78,9 @@ class RecordHistory:
                 _delivered_counts(join_lookup(deliveries, new, DELIVERY, "semi"), versions)
             )
             revised = _runs(counts, versions).unionByName(notes.drop("file_key"))
-            write_parquet(revised.withColumn("file_key", file_key("source_file")), self._journal.path)
+            write_parquet(
+                revised.withColumn("file_key", file_key("source_file")), self._journal.path
+            )
         self._journal.write_note(_PENDING, json.dumps(keys))
         self._publish_journal()
 
@@ -94,7 +98,9 @@ class RecordHistory:
             "first", F.expr(f"explode(sequence(2, copies, {_COPIES_AT_ONCE}))")
         )
         repeats = portions.repartition(self.spark.sparkContext.defaultParallelism).withColumn(
-            "copy", F.expr(f"explode(sequence(first, least(copies, first + {_COPIES_AT_ONCE} - 1)))")
+            "copy", F.expr(
+                f"explode(sequence(first, least(copies, first + {_COPIES_AT_ONCE} - 1)))"
+            )
         )
         return held.select(RAW_SCHEMA.names).union(repeats.select(RAW_SCHEMA.names))
 
@@ -142,7 +148,9 @@ def _stored_counts(runs: DataFrame, versions: DataFrame) -> DataFrame:
     last = F.coalesce(_version_at(F.col("valid_to")) - 1, F.size("times"))
     placed = join_lookup(runs, versions.withColumn("known", numbers), ["source_file"])
     covered = placed.withColumn("version", F.explode("known"))
-    return covered.where(F.col("version").between(first, last)).select(*_RECORD, "version", "copies")
+    return covered.where(
+        F.col("version").between(first, last)
+    ).select(*_RECORD, "version", "copies")
 
 
 def _delivered_counts(delivered: DataFrame, versions: DataFrame) -> DataFrame:

@@ -46,8 +46,9 @@ def land_files(
     """Replace the raw zone with the listed files, byte for byte, whatever their names or kinds.
 
     The copies are made beside the zone and verified, and only then take its place, so a load that
-    stops midway leaves the earlier one as it was. A file that is missing or cannot be copied is left
-    out and doesn't stop the others. An earlier load is never given up for one without any file.
+    stops midway leaves the earlier one as it was. A file that is missing or cannot be copied is
+    left out and doesn't stop the others. An earlier load is never given up for one without any
+    file.
     """
     download = Folder(spark, source)
     download.require_apart_from(raw_zone)
@@ -84,7 +85,7 @@ def ingest_report(
 def content_report(
     spark: SparkSession, source: str, manifest: Sequence[str], raw_zone: str
 ) -> DataFrame:
-    """Per listed file: its status, both sizes, and the bytes, lines and CRC-32 of its copy, unpacked.
+    """Per listed file: its status, both sizes, and the unpacked copy's bytes, lines and CRC-32.
 
     The status is ``landed``, ``missing`` or ``failed``; the last two have no numbers. The checksum
     is the one that gzip stores, so it can be held against what a publisher states.

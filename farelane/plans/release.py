@@ -72,8 +72,8 @@ def release_masked_trips(
 def _choose_masks(cells: DataFrame, min_group: int, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """What is shown of each released cell, and the cells that are withheld.
 
-    A cell is an hour and a route. Its trips share their fate, so the levels work on counts of cells,
-    and the trips themselves are joined only once.
+    A cell is an hour and a route. Its trips share their fate, so the levels work on counts of
+    cells, and the trips themselves are joined only once.
     """
     masks = []
     for level, (period, shows_zones) in LEVELS.items():

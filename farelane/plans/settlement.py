@@ -1,4 +1,4 @@
-"""The curation job: one table of the trips that stand, and an account of every row that does not."""
+"""The curation job: one table of the trips that stand, and an account of all other rows."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,9 +27,10 @@ def publish_settled_trips(
     """Apply resent files, drop repeats, cancel refunded trips and clean; return what was published.
 
     The analysis job reads the folder as it is. Its side table ``left_out`` has every other row with
-    its file, delivery and ``reason``: ``superseded``, ``repeat``, ``cancelled`` or the first cleaning
-    rule that it breaks. Equal rows share one line there, with their number in ``row_count``. Both
-    tables replace the earlier ones together, and only if they add up to the input.
+    its file, delivery and ``reason``: ``superseded``, ``repeat``, ``cancelled`` or the first
+    cleaning rule that it breaks. Equal rows share one line there, with their number in
+    ``row_count``. Both tables replace the earlier ones together, and only if they add up to the
+    input.
     """
     spark, received = raw.sparkSession, as_first_delivery(raw).unionByName(deliveries)
     with replacing(spark, folder) as draft, scratch_tables(spark) as keep:

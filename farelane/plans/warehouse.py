@@ -41,7 +41,9 @@ ROLES = {
 NULL_KEY = -(2**32)
 
 _CODES = {"vendor": "vendor_id", "rate": "rate_code_id", "payment": "payment_type"}
-_MEASURES = ("pickup_ts", "dropoff_ts", "passenger_count", "trip_distance", *CHARGES, "total_amount")
+_MEASURES = (
+    "pickup_ts", "dropoff_ts", "passenger_count", "trip_distance", *CHARGES, "total_amount"
+)
 _ZONE_KEYS = "member bigint, member_key bigint"
 
 
@@ -63,7 +65,9 @@ def build_trip_warehouse(
 
         tables = {f"dim_{name}": _describe(name, rows, zones) for name, rows in members.items()}
         tables["fact_trips"] = _facts(trips, zone_keys)
-        stored = in_parallel(spark, lambda name: store(tables[name], f"{draft.path}/{name}"), tables)
+        stored = in_parallel(
+            spark, lambda name: store(tables[name], f"{draft.path}/{name}"), tables
+        )
         totals = _member_totals(dict(zip(tables, stored, strict=True)))
         totals = store(totals, f"{draft.path}/member_totals")
         _require_integrity(totals, used.where("dimension = 'date'").agg(F.sum("count")).first()[0])

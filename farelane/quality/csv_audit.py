@@ -34,10 +34,12 @@ def csv_file_audit(
 
     ``files`` has ``file_name`` and ``header_line``, and ``lines`` the ``line_text`` after it.
     Reading by position is safe for the statuses ``match`` and ``extended``. A file that is
-    ``reordered`` or ``incomplete`` has to be read by its header. ``aliases`` maps other header names
-    to the fields they stand for.
+    ``reordered`` or ``incomplete`` has to be read by its header. ``aliases`` maps other header
+    names to the fields they stand for.
     """
-    csv_files = files.where(F.exists(F.lit(list(endings)), lambda end: F.endswith("file_name", end)))
+    csv_files = files.where(
+        F.exists(F.lit(list(endings)), lambda end: F.endswith("file_name", end))
+    )
     headers = csv_files.where("header_line IS NOT NULL").withColumn(
         "header_fields", field_count("header_line")
     )

@@ -90,7 +90,9 @@ def _both_versions(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
         .withColumn("replaced_at", F.lead("delivered_at").over(in_order))
     )
     resent = raw.where(F.col("source_file").isin(file_names(versions)))
-    rows = join_lookup(as_first_delivery(resent).unionByName(deliveries), versions, DELIVERY, "inner")
+    rows = join_lookup(
+        as_first_delivery(resent).unionByName(deliveries), versions, DELIVERY, "inner"
+    )
     sides = "stack(2, delivered_at, true, replaced_at, false) AS (delivered_at, is_new)"
     return rows.selectExpr("source_file", *TRIP_FIELDS, sides).where("delivered_at IS NOT NULL")
 

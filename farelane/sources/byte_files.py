@@ -63,7 +63,9 @@ def copy_files(
     drafts = WorkFolder(spark, target, DRAFT)
     plans = {file.name: _planned_copies(file, drafts.path, part_bytes) for file in files}
     copies = [copy for plan in plans.values() for copy in plan]
-    done = _in_tasks(spark, copies, _COPIES, _copy_part, "file_name string, size long, error string")
+    done = _in_tasks(
+        spark, copies, _COPIES, _copy_part, "file_name string, size long, error string"
+    )
     # One row per file.
     outcomes = done.groupBy("file_name").agg(F.sum("size"), F.min("error")).collect()
     expected = {file.name: file.size for file in files}
@@ -150,7 +152,7 @@ def _planned_copies(file: StoredFile, folder: str, part_bytes: int) -> list[tupl
 
 
 def _copy_part(copy: dict) -> dict:
-    """Each attempt writes and verifies a hidden draft of its own, so a retried task does no harm."""
+    """Each attempt writes and verifies a hidden draft of its own, so retries do no harm."""
     source_system, source_path = open_path(copy["source"])
     system, path = open_path(copy["target"])
     folder = path.rpartition("/")[0]

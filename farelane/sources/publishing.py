@@ -41,7 +41,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[WorkFolder]:
 
 
 def retire(folder: Folder) -> Folder | None:
-    """Move a folder, if there is one, into ``_retired`` beside it, for its owner to keep or expire."""
+    """Move a folder, if there is one, into ``_retired`` beside it, for its owner to expire."""
     if not folder.exists():
         return None
     parent, _, name = folder.uri.rpartition("/")

@@ -75,12 +75,12 @@ def name_in(subfolder: str) -> str | None:
 
 
 def is_readable_name(name: str) -> bool:
-    """Spark silently skips names that look hidden or unfinished, and takes a colon for an address."""
+    """Spark skips names that look hidden or unfinished, and takes a colon for an address."""
     return not (name.startswith(("_", ".")) or name.endswith("._COPYING_") or ":" in name)
 
 
 def may_lie_plainly(name: str, compression: str) -> bool:
-    """Whether a file of one part with this ending would be found, and unpacked or not as it must."""
+    """Whether a file of one part with this ending would be read rightly under its name."""
     return is_readable_name(name) and compression_of(name) == compression
 
 

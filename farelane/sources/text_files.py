@@ -61,7 +61,8 @@ def read_lines(spark: SparkSession, files: Sequence[StoredFile], **options: bool
     """The ``file_name`` and ``line_text`` of every line of the readable files but their first.
 
     The part that holds a file's first line gets a scan of its own, in which that line is the first
-    row of a partition. So it is dropped by its place, whatever it holds and whichever lines equal it.
+    row of a partition. So it is dropped by its place, whatever it holds and whichever lines equal
+    it.
     """
 
     def scan(file: StoredFile) -> DataFrame:
@@ -80,10 +81,11 @@ def read_lines(spark: SparkSession, files: Sequence[StoredFile], **options: bool
 def stream_lines(
     spark: SparkSession, path: str, endings: tuple[str, ...], **options: str | int
 ) -> DataFrame:
-    """Like :func:`read_lines`, for the files with one of the endings that arrive in or below a folder.
+    """Like :func:`read_lines`, for files with one of the endings that arrive under a folder.
 
     A stream cannot open a plain file whose name starts with ``_`` or ``.`` or holds a colon. It
-    refuses to start while one lies in the folder; landing stores such files in a form that it reads.
+    refuses to start while one lies in the folder; landing stores such files in a form that it
+    reads.
     """
     files = list_files(Folder(spark, path))
     if closed := [name for name in files if name.endswith(endings) and not files[name].is_readable]:
@@ -156,4 +158,6 @@ def _after_first_lines(
             texts = batch["value"][start + (has_first_line and split != previous) : end]
             previous = split
             if (name := owner or leaf).endswith(endings):
-                yield pa.record_batch({"file_name": pa.repeat(name, len(texts)), "line_text": texts})
+                yield pa.record_batch(
+                    {"file_name": pa.repeat(name, len(texts)), "line_text": texts}
+                )

@@ -57,8 +57,8 @@ def start_hourly_zone_pickups(
 ) -> RunningJob:
     """Keep pickups and passengers per zone and hour. Each clean trip is counted or set aside.
 
-    A trip goes to the table ``set_aside``, with its ``reason``, if its file is ``undated``, if it lies
-    more than a month from its file's month (``wrong_clock``), or if its file is more than
+    A trip goes to the table ``set_aside``, with its ``reason``, if its file is ``undated``, if it
+    lies more than a month from its file's month (``wrong_clock``), or if its file is more than
     ``max_months_late`` older than the newest that an earlier batch counted (``late_file``). Hours
     that old are thus final. The table itself is the state: a batch adds to the months it touches.
     """

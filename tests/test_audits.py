@@ -25,7 +25,9 @@ def test_drift_flags_the_shifted_files_and_no_sound_one(spark, small, medium):
     for dataset in (small, medium):
         audit = run_csv_file_audit(spark, dataset.path)
         sound = column_of(audit.where("header_status IN ('match', 'extended')"), "file_name")
-        suspects = column_of(run_csv_file_drift(spark, dataset.path).where("is_suspect"), "file_name")
+        suspects = column_of(
+            run_csv_file_drift(spark, dataset.path).where("is_suspect"), "file_name"
+        )
         assert sound and not set(suspects) & set(sound)
     shifted = column_of(audit.where("header_status IN ('reordered', 'incomplete')"), "file_name")
     assert len(shifted) == 4 and set(suspects) == set(shifted)

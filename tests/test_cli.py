@@ -74,7 +74,9 @@ def test_deliveries_are_merged(run, small):
     assert len(merged) == len(small.sql("SELECT 1 FROM clean_records WHERE origin = 'current'"))
     assert len(run("analyze --source ~/table --target ~/analysis")) == 9
     [spring] = run("sql --source ~/table", "SELECT count(*) AS n FROM trips")
-    assert spring["n"] == sum(row["year"] in (2019, 2020) and 2 <= row["month"] <= 6 for row in merged)
+    assert spring["n"] == sum(
+        row["year"] in (2019, 2020) and 2 <= row["month"] <= 6 for row in merged
+    )
 
 
 def test_curated_tables_feed_the_other_commands(run, odd):
@@ -85,7 +87,9 @@ def test_curated_tables_feed_the_other_commands(run, odd):
     assert sum(row["trip_count"] for row in members) == 6 * len(settled)
     assert len(run(f"release {inputs} --target ~/release --min-group 1")) == len(settled)
     assert len(run(f"forecast {inputs} --day 2019-02-01")) == 24 * len(odd.sql("FROM city_zones"))
-    as_first_sent = run(f"history --source {sent} --first-load {first} --target ~/h --as-of 2000-01-01")
+    as_first_sent = run(
+        f"history --source {sent} --first-load {first} --target ~/h --as-of 2000-01-01"
+    )
     assert len(as_first_sent) == len(odd.sql("FROM raw_trips"))
 
 

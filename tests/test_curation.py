@@ -45,7 +45,9 @@ def test_every_row_is_settled_or_left_out_with_its_reason(spark, tmp_path):
     settled = settlement.publish_settled_trips(raw_frame(spark, raw), deliveries, f"{tmp_path}/out")
     assert_same_rows(settled.select("month", "tip_amount"), [(3, math.nan), (3, 1.0), (4, 7.0)])
     assert_same_rows(
-        pq.read_table(tmp_path / "out" / "left_out", columns=["source_file", "reason", "row_count"]),
+        pq.read_table(
+            tmp_path / "out" / "left_out", columns=["source_file", "reason", "row_count"]
+        ),
         [
             ("trips_2019-03.csv", "cancelled", 1),
             ("trips_2019-03.csv", "repeat", 1),
@@ -77,7 +79,8 @@ def test_history_takes_deliveries_in_any_order_and_twice(spark, tmp_path):
         stored.apply(sent(spark, {3: [a], 5: [a, b], 7: [a, a, a, b]}))
     assert_same_rows(
         stored.read().select("vendor_id", "copies", "valid_from", "valid_to"),
-        [(1, 1, None, july(7)), (1, 3, july(7), None), (2, 1, None, july(3)), (2, 1, july(5), None)],
+        [(1, 1, None, july(7)), (1, 3, july(7), None)]
+        + [(2, 1, None, july(3)), (2, 1, july(5), None)],
     )
     for day, vendors in {2: [1, 2], 3: [1], 9: [1, 1, 1, 2]}.items():
         assert sorted(column_of(stored.raw_trips_as_of(july(day)), "vendor_id")) == vendors

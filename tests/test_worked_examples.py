@@ -97,7 +97,9 @@ def test_copies_match_in_null_and_nan_but_not_across_time_formats(ask):
 
 
 def test_a_whole_mile_falls_in_its_own_bin(ask):
-    bins = ask("distance_histogram", *(trip(trip_distance=each) for each in (1.0, 1.01, 2.0, 500.0)))
+    bins = ask(
+        "distance_histogram", *(trip(trip_distance=each) for each in (1.0, 1.01, 2.0, 500.0))
+    )
     expected = [(1, 1, 0.25, 0.25), (2, 2, 0.5, 0.75), (500, 1, 0.25, 1.0)]
     assert_same_rows(bins.drop("year", "month"), expected)
 
@@ -106,7 +108,8 @@ def test_each_distance_limit_is_inclusive(ask):
     trips = (trip(trip_distance=miles) for miles in (25.0, 75.0, 501.0, math.nan, 0.0))
     assert_same_rows(
         ask("distance_limit_sensitivity", *trips).drop("year", "month"),
-        [(10, 0, 3, None), (25, 1, 2, 25.0), (50, 1, 2, 25.0), (100, 2, 1, 50.0), (500, 2, 1, 50.0)],
+        [(10, 0, 3, None), (25, 1, 2, 25.0), (50, 1, 2, 25.0)]
+        + [(100, 2, 1, 50.0), (500, 2, 1, 50.0)],
     )
 
 
@@ -132,7 +135,8 @@ def test_lateness_runs_across_years_and_is_null_without_a_file_month(ask):
     trips = [trip(start, source_file="a_2020-01.csv") for start in (SUMMER, NEXT_YEAR)]
     assert_same_rows(
         ask("misfiled_trips", *trips, trip(source_file="2019-13.csv")),
-        [("a_2020-01.csv", 6, 1, 0.5), ("a_2020-01.csv", -2, 1, 0.5), ("2019-13.csv", None, 1, 1.0)],
+        [("a_2020-01.csv", 6, 1, 0.5), ("a_2020-01.csv", -2, 1, 0.5)]
+        + [("2019-13.csv", None, 1, 1.0)],
     )
 
 
@@ -187,12 +191,18 @@ def test_the_price_index_weighs_routes_as_in_the_first_year(ask):
     before = [trip(route=(1, end), fare_amount=fare) for end, fare in ((1, 10), (2, 30), (3, 99))]
     after = [(1, 20), *[(2, 30)] * 3]
     later = [trip(NEXT_YEAR, route=(1, end), fare_amount=fare) for end, fare in after]
-    assert_same_rows(ask("same_route_price_index", *before, *later), [(3, 2, 2, 4, 1.375, 1.25, 1.1)])
+    assert_same_rows(
+        ask("same_route_price_index", *before, *later), [(3, 2, 2, 4, 1.375, 1.25, 1.1)]
+    )
 
 
 def test_the_census_tells_missing_from_unreadable_times(ask):
-    texts = [("03/01/2019 08:00:00", "2019-03-01T08:00:00"), ("", None), ("2019-02-30 08:00:00", None)]
-    census = ask("timestamp_format_census", *(trip(pickup_text=x, dropoff_text=y) for x, y in texts))
+    texts = [
+        ("03/01/2019 08:00:00", "2019-03-01T08:00:00"), ("", None), ("2019-02-30 08:00:00", None)
+    ]
+    census = ask(
+        "timestamp_format_census", *(trip(pickup_text=x, dropoff_text=y) for x, y in texts)
+    )
     assert_same_rows(
         census,
         [
