@@ -46,7 +46,7 @@ class BoostedTrees:
 
 
 def fit_trees(rows: np.ndarray, labels: np.ndarray, settings: BoostingSettings) -> BoostedTrees:
-    """Minimise the logistic loss by Newton steps. Without examples, every prediction is one half."""
+    """Minimise the logistic loss by Newton steps. Without examples, all predictions are 1/2."""
     trees, leaves = settings.trees if len(rows) else 0, 2**settings.depth
     model = BoostedTrees(
         base=float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))),

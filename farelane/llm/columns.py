@@ -1,8 +1,13 @@
 """Keeping a caller's columns apart from an operator's own, whatever their names."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.llm.texts import text_bytes
+from farelane.operators.cleaning import with_computed_once
+
 
 def pack(rows: DataFrame, **columns: Column) -> DataFrame:
     """Put each row into the struct ``row``, beside the given working columns."""
@@ -16,7 +21,10 @@ def unpack(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
 
 
-def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Add each field of a struct as a column."""
-    packed = pack(rows, result=result)
-    return unpack(packed.select("row", "result.*"), *packed.schema["result"].dataType.names)
+def with_text_fields(docs: DataFrame, measure: Callable[[Column], Column]) -> DataFrame:
+    """Add as columns the fields of the struct that a function makes of each text's bytes.
+
+    The function runs once per row, however many later filters use its fields.
+    """
+    measured = with_computed_once(pack(docs, text=text_bytes()), "result", measure(F.col("text")))
+    return unpack(measured.select("row", "result.*"), *measured.schema["result"].dataType.names)

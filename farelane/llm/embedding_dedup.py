@@ -34,7 +34,7 @@ _STRIP_ROWS = 128
 def dedupe_embeddings(
     vectors: DataFrame, threshold: float = 0.9, block_rows: int = 8192, max_pivots: int = 4096
 ) -> DataFrame:
-    """Link the rows whose ``embedding`` has a cosine of at least ``threshold``, in double precision.
+    """Link the rows whose ``embedding`` has a cosine of at least ``threshold``, in doubles.
 
     Adds ``n_links``, the other rows linked directly; ``component_id``, the smallest ``vec_id`` that
     links lead to; and ``kept``, whether that is the row's own id. A task compares two blocks of
@@ -167,7 +167,7 @@ def _route(vectors: pa.Array, pivots: list[np.ndarray], radius: float) -> pa.Arr
 
 
 def _join_tile(key: tuple, tile: pa.Table, pivots: list[np.ndarray], threshold: float) -> pa.Table:
-    """For each point with links in the tile: how many rows they reach, and a point it connects to."""
+    """For each point with links in the tile: their number, and a point that it connects to."""
     length, cell, left_block, right_block = (part.as_py() for part in key)
     raw = _matrix(tile["vector"].combine_chunks())
     unit = _unit(raw)
@@ -221,7 +221,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _cosine(one: np.ndarray, other: np.ndarray) -> float:
-    """With correctly rounded sums, so that a tie does not depend on the shape of a matrix product."""
+    """With correctly rounded sums, so that a tie does not depend on the shape of a tile."""
     one, other = _scaled(one), _scaled(other)
     return math.fsum(one * other) / math.sqrt(math.fsum(one * one) * math.fsum(other * other))
 

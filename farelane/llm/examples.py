@@ -8,7 +8,7 @@ from farelane.sources.workspace import materialize, scratch_tables
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``max_examples`` rows, drawn by a hash of the id.
+    """``doc_id``, ``text`` and ``label`` of at most ``max_examples`` rows, drawn by a hash.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, and so is an id
     that has both, or that does not stand for exactly one row of ``docs``. No text is shuffled: the

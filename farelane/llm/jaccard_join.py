@@ -196,7 +196,7 @@ class _Join:
         return self._visits(sets, routes.distinct())
 
     def _visits(self, sets: DataFrame, routes: DataFrame) -> DataFrame:
-        """``doc_id`` and ``block`` for the sets that a route from their block to a host is of use to."""
+        """``doc_id`` and ``block`` for the sets that may find a partner along a route."""
         routed = self._postings(sets).join(routes, ["token", "block"])
         useful = routed.where(
             """size <= host.longest AND host.size <= longest

@@ -5,10 +5,11 @@
     index = index.delete(withdrawn)
 
 A line's key is the line without ASCII white space at its ends and with A-Z lower-cased, held as a
-128-bit hash. An exact table counts the documents that hold each key. Sharded cuckoo filters hold the
-keys whose count has reached the limit: a key enters when insertions take it there, and leaves when
-deletions take it below. The filters clear almost all lines, and the table confirms the rest, so no
-line is ever dropped by mistake. Deleting documents restores exactly the decisions made without them.
+128-bit hash. An exact table counts the documents that hold each key. Sharded cuckoo filters hold
+the keys whose count has reached the limit: a key enters when insertions take it there, and leaves
+when deletions take it below. The filters clear almost all lines, and the table confirms the rest,
+so no line is ever dropped by mistake. Deleting documents restores exactly the decisions made
+without them.
 
 A null or empty text is one empty line, and blank lines are never dropped. Every row counts as a
 document, even a repeated row or one without an id.
@@ -64,7 +65,9 @@ class LineIndex:
     filters: DataFrame
 
     @classmethod
-    def empty(cls, spark: SparkSession, min_docs: int, keys_per_shard: int = 250_000) -> "LineIndex":
+    def empty(
+        cls, spark: SparkSession, min_docs: int, keys_per_shard: int = 250_000
+    ) -> "LineIndex":
         """An index that will drop the lines found in at least ``min_docs`` documents."""
         if min_docs < 1:
             raise ValueError(f"min_docs must be at least 1, got {min_docs}")
@@ -101,8 +104,8 @@ class LineIndex:
     ) -> DataFrame:
         """Rewrite ``text`` without the repeated lines, and add ``n_lines`` and ``n_dropped``.
 
-        The other lines stay as they are, joined by line feeds. A null text stays null. The documents
-        need not be in the index.
+        The other lines stay as they are, joined by line feeds. A null text stays null. The
+        documents need not be in the index.
         """
         ship_library(docs.sparkSession)
         texts = docs.select(_document().alias("document"), text_bytes().alias("text"))

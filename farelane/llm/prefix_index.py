@@ -14,7 +14,7 @@ _SUFFIX_PARTS = 8
 
 
 def prefix_length(size, listed, threshold: Fraction):
-    """How many of its ``listed`` tokens a set must offer so that every similar set offers one too."""
+    """How many of its ``listed`` tokens a set must offer to meet every similar set's offer."""
     least_overlap = -(-size * threshold.numerator // threshold.denominator)
     return listed - least_overlap + 1
 
@@ -76,7 +76,7 @@ class PrefixIndex:
     def _suffix_bound(
         self, tokens: np.ndarray, others: np.ndarray, mine: np.ndarray, theirs: np.ndarray
     ) -> np.ndarray:
-        """The most that the suffixes can share: cut at the same tokens, the smaller of each part."""
+        """The most that suffixes can share: cut at the same tokens, the smaller of each part."""
         cuts = np.arange(_SUFFIX_PARTS + 1) * len(tokens) // _SUFFIX_PARTS
         ranks = np.searchsorted(self._vocabulary, np.append(tokens[cuts[:-1]], tokens[-1] + 1))
         places = others[:, None] * (len(self._vocabulary) + 1) + ranks

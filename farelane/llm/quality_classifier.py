@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from farelane.llm.arrays import as_lists
 from farelane.llm.boosted_trees import BoostedTrees, BoostingSettings, fit_trees
-from farelane.llm.columns import with_fields
+from farelane.llm.columns import with_text_fields
 from farelane.llm.examples import labelled_sample
 from farelane.llm.texts import each_text, text_bytes
 from farelane.sources.shipping import ship_library
@@ -88,7 +88,7 @@ def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays([model.predict(_statistics_of(texts))], ["score"])
 
-    return with_fields(docs, score(text_bytes()))
+    return with_text_fields(docs, score)
 
 
 def text_statistics(text: bytes) -> list[float]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.arrays import as_lists, offsets_of
-from farelane.llm.columns import with_fields
+from farelane.llm.columns import with_text_fields
 from farelane.llm.suffix_array import maximal_repeats
 from farelane.llm.texts import text_bytes, text_chunks
 from farelane.sources.shipping import ship_library
@@ -75,8 +75,8 @@ def check_repetition(docs: DataFrame, rules: RepetitionRules | None = None) -> D
     repetitive = (F.col("longest_repeat") > rules.max_repeat_words) | (
         100 * F.col("n_passage_words") > rules.max_passage_percent * words
     )
-    verdict = F.struct(base_failed.alias("base_failed"), (~base_failed & ~repetitive).alias("kept"))
-    return with_fields(with_fields(docs, measure(text_bytes())), verdict)
+    verdict = {"base_failed": base_failed, "kept": ~base_failed & ~repetitive}
+    return with_text_fields(docs, measure).withColumns(verdict)
 
 
 def _measure(chunk: pa.Array, rules: RepetitionRules) -> pa.StructArray:

@@ -62,7 +62,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Store the result of :func:`assign_shards` as one folder per shard, in files sorted by slot."""
+    """Store the result of :func:`assign_shards` as a folder per shard, sorted by slot."""
     write_parquet(sharded.sortWithinPartitions("shard", "slot"), path, ["shard"])
 
 
@@ -137,7 +137,7 @@ def _measure(keys: DataFrame, splitters: np.ndarray) -> pd.DataFrame:
 
 
 def _draw_splitters(keys: DataFrame, overfull: pd.DataFrame, range_bytes: float) -> np.ndarray:
-    """Keys that cut the overfull ranges at the quantiles of a sample drawn in proportion to size."""
+    """Keys that cut the overfull ranges at the quantiles of a sample weighted by size."""
     bytes_per_sample = range_bytes / _SAMPLES_PER_RANGE
     draw = F.shiftrightunsigned(F.xxhash64("key"), 11) / 2.0**53
     drawn = keys.where(draw * bytes_per_sample < F.col("size"))

@@ -74,7 +74,7 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction, batch_bytes:
 
 
 def shingle_hashes(text: bytes, width: int) -> np.ndarray:
-    """The sorted, distinct hashes of all runs of ``width`` words, or of a shorter text as a whole."""
+    """The sorted, distinct hashes of all runs of ``width`` words, or of a whole shorter text."""
     words = text.lower().split()
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     width = min(width, len(words))

@@ -44,7 +44,7 @@ def maximal_repeats(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _common_prefixes(order: np.ndarray, ranks_by_reach: list[np.ndarray]) -> np.ndarray:
-    """Compare neighbours in steps of falling powers of two, for which equal ranks mean equal text."""
+    """Compare neighbours in steps of falling powers of two, where equal ranks mean equal text."""
     common = np.zeros(len(order), np.int64)
     if ranks_by_reach:
         alike = np.flatnonzero(~run_starts(ranks_by_reach[0][order]))

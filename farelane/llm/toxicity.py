@@ -3,8 +3,8 @@
     model = fit_toxicity_model(docs, labels)
     scored = score_toxicity(docs, model)
 
-Nearness is the exact cosine of TF-IDF vectors. A few abusive words make a long text toxic, but would
-hardly move a vector over all of its words, whose neighbours are texts of the same topic and
+Nearness is the exact cosine of TF-IDF vectors. A few abusive words make a long text toxic, but
+would hardly move a vector over all of its words, whose neighbours are texts of the same topic and
 language. So the terms that the labels show to go with toxicity get a dimension each, and all words
 together get one more, which tells a passing mention from a tirade. A term is a lower-cased word, or
 the first four to eight letters of a longer one, which lets a family of words count together.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from farelane.llm.block_max import BlockMaxIndex
-from farelane.llm.columns import pack, unpack, with_fields
+from farelane.llm.columns import pack, unpack, with_text_fields
 from farelane.llm.examples import labelled_sample, logistic
 from farelane.llm.shingles import shingle_hashes
 from farelane.llm.texts import each_text, text_bytes
@@ -154,7 +154,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def judge(texts: pa.Array) -> pa.Array:
         return pa.array(map(shared.value.judge, each_text(texts)), _VERDICT)
 
-    return with_fields(docs, judge(text_bytes()))
+    return with_text_fields(docs, judge)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:

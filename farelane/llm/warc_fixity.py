@@ -150,10 +150,10 @@ def _parent_offset(span: int) -> Column:
 
 
 def _parents(children: DataFrame, span: int) -> DataFrame:
-    """The level above. A group is bounded by the fanout or, for records, by the bytes of a range."""
+    """The level above. A group is bounded by the fanout or, for records, by a range's bytes."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "digest")))
     listed = F.transform(ordered, lambda child: F.concat_ws(":", child.offset, F.hex(child.digest)))
-    # The span goes into the hash, so that nodes of different levels can never be taken for each other.
+    # The span goes into the hash, so that no node can be taken for one of another level.
     digest = F.unhex(F.sha2(F.concat_ws(" ", F.lit(span), listed), 256)).alias("digest")
     return children.groupBy("replica", "file", _parent_offset(span).alias("offset")).agg(digest)
 

@@ -28,7 +28,7 @@ _FIELD = re.compile(r"^([\w-]+):[ \t]*(.*?)\s*$", re.MULTILINE)
 
 
 class Inspection(NamedTuple):
-    """What a record's header calls it, and whether it is sound, corrupt or has stray_bytes after it."""
+    """What a record's header calls it, and its condition: sound, corrupt or stray_bytes."""
 
     record_id: str | None
     target_uri: str | None
@@ -38,7 +38,7 @@ class Inspection(NamedTuple):
 def hash_records(
     file: pa.NativeFile, zipped: bool, start: int, end: int
 ) -> Iterator[tuple[int, int, bytes]]:
-    """The offset, length and SHA-256 of the stored bytes of each extent that begins in the range."""
+    """The offset, length and SHA-256 of each extent, as stored, that begins in the range."""
     size, digest = file.size(), hashlib.sha256()
     current = 0 if start == 0 else None
     for position in range(start, size, _CHUNK):

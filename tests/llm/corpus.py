@@ -9,7 +9,9 @@ from farelane.sources.small_tables import small_table
 ODD_TEXTS = [None, "", " \t\r\n", "\n\n", "x", "É é 😀\x00", "y" * 50_000, "ab " * 30_000]
 
 # Names that the operators use for their working columns, and one that looks like a nested field.
-CLASHING = ("row", "key", "size", "count", "salt", "part", "rate", "label", "result", "lines", "a.b")
+CLASHING = (
+    "row", "key", "size", "count", "salt", "part", "rate", "label", "result", "lines", "a.b"
+)
 
 
 def documents(spark, texts: Iterable[str | None], ids: Iterable[int | None] | None = None):

@@ -18,7 +18,9 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
-FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "\n", "\x1c", "ΟΔΟΣ"]
+FRAGMENTS = [
+    "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "\n", "\x1c", "ΟΔΟΣ"
+]
 FRAGMENTS += ["İ", "é", "\u0085", "᠎", "aaa", "the", "12", "½", "日本", "😀", "...", "</w>"]
 
 
@@ -57,7 +59,9 @@ def test_odd_ids_decode_like_the_library_does(both):
 
 def test_whole_odd_texts_on_spark(spark, both):
     codec, library = both
-    docs = with_clashing_columns(documents(spark, ODD_TEXTS * 2, [None] * 16), "token_ids", "decoded")
+    docs = with_clashing_columns(
+        documents(spark, ODD_TEXTS * 2, [None] * 16), "token_ids", "decoded"
+    )
     rows = decode_ids(encode_texts(docs, codec), codec).collect()
     assert len(rows) == 16
     for row in rows:

@@ -46,7 +46,9 @@ def test_odd_vectors_link_with_nothing_and_ties_do_link(spark):
     usable = [(20, [1e300, 0.0]), (21, [4.0, 3.0]), (21, [4.0, 3.0]), (22, [1.0, 0.0, 0.0])]
     table = small_table(spark, [*enumerate(useless), *usable, (None, [1.0, 0.0])], VECTORS)
     rows = dedupe_embeddings(with_clashing_columns(table, "kept", "id"), threshold=0.8).collect()
-    expected = [(20, 2, 20, True), *[(21, 2, 20, False)] * 2, (22, 0, 22, True), (None, 0, None, True)]
+    expected = [
+        (20, 2, 20, True), *[(21, 2, 20, False)] * 2, (22, 0, 22, True), (None, 0, None, True)
+    ]
     expected += [(n, 0, n, True) for n in range(len(useless))]
     assert_same_rows([tuple(row[name] for name in OUTCOME) for row in rows], expected)
     assert_clashing_columns_passed(rows)

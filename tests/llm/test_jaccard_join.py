@@ -31,7 +31,7 @@ TINY = {"batch_bytes": 10_000, "block_tokens": 3_000}
 
 @pytest.fixture(scope="module")
 def texts():
-    """Families of edited copies, some of them chains, with similarities on both sides of any limit."""
+    """Families of edited copies, some chained, with similarities on both sides of any limit."""
     chance, found = random.Random(5), []
     for copies in (150, 40, *[4] * 40):
         family = [prose(chance, chance.randrange(1, 80), vocabulary=30).split()]
@@ -56,11 +56,15 @@ def brute_force(texts, width, threshold):
     return sets, [(j, i) for (i, a), (j, b) in pairs if a & b and len(a & b) >= limit * len(a | b)]
 
 
-@pytest.mark.parametrize(("width", "threshold", "sizes"), [(4, 0.85, TINY), (2, 0.9, TINY), (5, 0.8, {})])
+@pytest.mark.parametrize(
+    ("width", "threshold", "sizes"), [(4, 0.85, TINY), (2, 0.9, TINY), (5, 0.8, {})]
+)
 def test_groups_equal_brute_force(spark, texts, width, threshold, sizes):
     sets, links = brute_force(texts, width, threshold)
     groups = smallest_connected(range(len(texts)), links)
-    found = group_near_duplicates(documents(spark, texts), JaccardSettings(width, threshold, **sizes))
+    found = group_near_duplicates(
+        documents(spark, texts), JaccardSettings(width, threshold, **sizes)
+    )
     assert_same_rows(found.drop("text"), [(n, len(sets[n]), first) for n, first in groups.items()])
 
 
@@ -97,7 +101,9 @@ def test_each_filter_spares_a_verification():
         "similar": range(11),
     }
     sizes = np.array([len(other) for other in others.values()])
-    index = PrefixIndex(np.concatenate([*others.values()]), offsets_of(sizes), sizes, Fraction(4, 5))
+    index = PrefixIndex(
+        np.concatenate([*others.values()]), offsets_of(sizes), sizes, Fraction(4, 5)
+    )
     assert index.candidates(np.arange(10), 10, np.ones(5, bool)).tolist() == [4]
 
 
@@ -115,4 +121,6 @@ def test_odd_texts_and_ids(spark):
 
 def test_a_tie_links_and_the_smallest_id_stays(spark):
     docs = documents(spark, ["a b c d e", "a b c d", "a b c f", None], ids=[9, 5, 7, 1])
-    assert sorted(column_of(drop_near_duplicates(docs, JaccardSettings(1, 0.8)), "doc_id")) == [1, 5, 7]
+    assert sorted(
+        column_of(drop_near_duplicates(docs, JaccardSettings(1, 0.8)), "doc_id")
+    ) == [1, 5, 7]

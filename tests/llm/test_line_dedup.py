@@ -76,7 +76,9 @@ def test_a_false_alarm_of_the_filter_drops_no_line(spark):
 
 def test_odd_texts_and_repeated_rows(spark):
     texts = [*ODD_TEXTS, "once\nonce\n X", "\n\n", "twice", "twice"]
-    docs = with_clashing_columns(documents(spark, texts, [None] * 10 + [1] * 2), "n_lines", "document")
+    docs = with_clashing_columns(
+        documents(spark, texts, [None] * 10 + [1] * 2), "n_lines", "document"
+    )
     rows = drop_repeated_lines(docs, min_docs=2).collect()
     changed = {"x": ("", 1, 1), "once\nonce\n X": ("once\nonce", 3, 1), "twice": ("", 1, 1)}
     expected = [changed.get(text, (text, (text or "").count("\n") + 1, 0)) for text in texts]

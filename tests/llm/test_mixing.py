@@ -12,7 +12,9 @@ DOCS = "doc_id long, source string, text string"
 
 def test_weights_are_dealt_in_code_point_order_with_null_last(spark, many_tasks):
     names = ["", "B", "a", "s10", "s2", "é", "￿", "😀", None]
-    sources = small_table(spark, [(name, 1) for name in names[::-1]], "source string, source_size long")
+    sources = small_table(
+        spark, [(name, 1) for name in names[::-1]], "source string, source_size long"
+    )
     weights = dict(rows_of(weigh_in_turn(sources, (3, 1, 2)).select("source", "weight")))
     assert [weights[name] for name in names] == [3, 1, 2] * 3
 
@@ -24,7 +26,9 @@ def test_weights_are_dealt_in_code_point_order_with_null_last(spark, many_tasks)
 def test_what_a_full_source_cannot_take_is_shared_again(spark, share, targets):
     sizes = [("a", 10), ("b", 200), (None, 700), ("empty", 0), ("unwanted", 90)]
     sources = small_table(spark, sizes, "source string, source_size long")
-    plan = plan_mix(weigh_by_name(sources, {"a": 3, "b": 1, None: 1, "empty": 5}), share, max_rate=2)
+    plan = plan_mix(
+        weigh_by_name(sources, {"a": 3, "b": 1, None: 1, "empty": 5}), share, max_rate=2
+    )
     assert_same_rows(plan.select("source", "target"), zip(dict(sizes), targets, strict=True))
 
 

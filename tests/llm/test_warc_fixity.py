@@ -18,7 +18,8 @@ SMALL_TREES = {"range_bytes": 1_000, "fanout": 4, "section_bytes": 7_000}
 def record(number, zipped, body=None):
     body = random.Random(number).randbytes(20 * number) if body is None else body
     header = (
-        f"WARC/1.1\r\nWARC-Record-ID: <{number}>\r\nWARC-Target-URI: http://example.org/{number}\r\n"
+        f"WARC/1.1\r\nWARC-Record-ID: <{number}>\r\n"
+        f"WARC-Target-URI: http://example.org/{number}\r\n"
         f"WARC-Block-Digest: sha1:{hashlib.sha1(body).hexdigest()}\r\n"
         f"Content-Length: {len(body)}\r\n\r\n"
     )
@@ -67,7 +68,8 @@ def test_each_kind_of_damage_is_located(spark, tmp_path, name):
     roots = compare_roots(trees).select("file", "intact")
     assert dict(rows_of(roots)) == {name: False, "same.warc": True, "empty.warc": True}
     offsets = list(accumulate(map(len, good), initial=0))
-    faults = {10: "corrupt", 19: "stray_bytes", 20: "missing", 30: "diverged", 38: "corrupt", 39: "missing"}
+    faults = {10: "corrupt", 19: "stray_bytes", 20: "missing", 30: "diverged"}
+    faults |= {38: "corrupt", 39: "missing"}
     assert_same_rows(
         locate_damage(trees).drop("length"),
         [
