@@ -8,10 +8,11 @@ Ids and decoded texts equal those of the tokenizers library for the same file, w
 tokens added or skipped, and no truncation or padding.
 """
 
-import heapq
 import json
 import re
 from array import array
+from collections.abc import Callable
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -26,8 +27,8 @@ from farelane.llm.pretokenizer import BYTE_OF_CHARACTER, Pretokenizer, bytes_of
 from farelane.llm.texts import each_text, text_bytes
 from farelane.sources.shipping import ship_library
 
-# A worker remembers the ids of up to twice this many pieces of up to this length, some 80 MB.
-_REMEMBERED_PIECES = 250_000
+# A worker remembers the ids of up to twice this many words of up to this length, some 80 MB.
+_REMEMBERED_WORDS = 250_000
 _REMEMBERED_LENGTH = 32
 
 _DECODED_ROWS = 256
@@ -50,7 +51,10 @@ class BpeCodec:
         self._inner_symbol = [vocabulary[character] for character in characters]
         self._final_symbol = [vocabulary[character + suffix] for character in characters]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._rank = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
+        # For each left symbol, the rank of its merge with each right one. The last is for _GONE.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(max(vocabulary.values()) + 2)]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[vocabulary[left]][vocabulary[right]] = rank
         self._merged = [vocabulary[a + b] for a, b in merges]
 
         # Without a decoder, entries are shown as they are written, with spaces between them.
@@ -59,7 +63,7 @@ class BpeCodec:
         entries = {number: spell(token) for token, number in vocabulary.items()}
         entries |= {number: token.encode() for token, number in self._special.items()}
         self._entries = pa.array(map(entries.get, range(max(entries) + 1)), pa.binary())
-        self._memory = _Memory(self)
+        self._memory = _Memory(self._packed_ids)
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece: always apply the lowest-ranked merge, and the leftmost of equals.
@@ -68,26 +72,30 @@ class BpeCodec:
         piece takes O(n log n). Entries that another merge has overtaken stay in the heap and are
         skipped when they come up.
         """
-        rank_of, merged = self._rank.get, self._merged
+        ranks, merged = self._ranks, self._merged
         symbols = [*map(self._inner_symbol.__getitem__, piece), _GONE]
         symbols[-2] = self._final_symbol[piece[-1]]
         # Both ends lead to the last slot, which never merges.
         before, after = [*range(-1, len(piece))], [*range(1, len(piece) + 2)]
-        ranks = map(rank_of, zip(symbols, symbols[1:], strict=False))
-        heap = [(rank, at) for at, rank in enumerate(ranks) if rank is not None]
-        heapq.heapify(heap)
+        heap = [
+            (rank, at)
+            for at in range(len(piece) - 1)
+            if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None
+        ]
+        heapify(heap)
         while heap:
-            rank, at = heapq.heappop(heap)
+            rank, at = heappop(heap)
             absorbed = after[at]
-            if rank_of((symbols[at], symbols[absorbed])) != rank:
+            if ranks[symbols[at]].get(symbols[absorbed]) != rank:
                 continue
-            symbols[at], symbols[absorbed] = merged[rank], _GONE
+            symbols[at] = symbol = merged[rank]
+            symbols[absorbed] = _GONE
             left, right = before[at], after[absorbed]
             after[at], before[right] = right, at
-            if (rank := rank_of((symbols[left], symbols[at]))) is not None:
-                heapq.heappush(heap, (rank, left))
-            if (rank := rank_of((symbols[at], symbols[right]))) is not None:
-                heapq.heappush(heap, (rank, at))
+            if (rank := ranks[symbols[left]].get(symbol)) is not None:
+                heappush(heap, (rank, left))
+            if (rank := ranks[symbol].get(symbols[right])) is not None:
+                heappush(heap, (rank, at))
         return [symbol for symbol in symbols if symbol != _GONE]
 
     def encode(self, text: str) -> np.ndarray:
@@ -97,7 +105,7 @@ class BpeCodec:
             if place % 2:
                 parts.append(array("i", [self._special[segment]]).tobytes())
             else:
-                parts += map(self._memory.__getitem__, self._pretokenizer.pieces(segment))
+                parts += map(self._memory.__getitem__, self._pretokenizer.words(segment))
         return np.frombuffer(b"".join(parts), np.int32)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -115,21 +123,27 @@ class BpeCodec:
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in joined.to_pylist()])
 
+    def _packed_ids(self, word: bytes) -> bytes:
+        pieces = self._pretokenizer.pieces(word)
+        if pieces == [word]:
+            return array("i", self.merge(word)).tobytes()
+        return b"".join(map(self._memory.__getitem__, pieces))
+
 
 class _Memory(dict):
-    """The packed ids of recent pieces. When it is full, only those that are used again stay."""
+    """The packed ids of recent words. When it is full, only those that are used again stay."""
 
-    def __init__(self, codec: BpeCodec):
+    def __init__(self, compute: Callable[[bytes], bytes]):
         super().__init__()
-        self._codec, self._older = codec, {}
+        self._compute, self._older = compute, {}
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._older.get(piece) or array("i", self._codec.merge(piece.encode())).tobytes()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED_PIECES:
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._older.pop(word, None) or self._compute(word)
+        if len(word) <= _REMEMBERED_LENGTH:
+            if len(self) >= _REMEMBERED_WORDS:
                 self._older = self.copy()
                 self.clear()
-            self[piece] = ids
+            self[word] = ids
         return ids
 
 

@@ -3,7 +3,7 @@
 import json
 import re
 import unicodedata
-from functools import cached_property
+from functools import cached_property, reduce
 
 import regex
 from tokenizers import Tokenizer
@@ -15,10 +15,12 @@ BYTE_OF_CHARACTER = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(256 + place): byte for place, byte in enumerate(_UNPRINTABLE)
 }
 
-# What a byte-level step cuts by when it is told to use its own pattern.
-_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The two ways in which public vocabularies cut a text: keeping its white space, or dropping it.
+_WITH_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_WITHOUT_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-_BEYOND_LATIN = re.compile("[^\x00-ſ]")
+_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_BEYOND_LATIN = re.compile(r"[^\x00-\N{LATIN SMALL LETTER LONG S}]")
 
 
 def bytes_of(token: str) -> bytes:
@@ -32,34 +34,41 @@ class Pretokenizer:
     def __init__(self, description: dict):
         self._sections = {name: description.get(name) for name in ("normalizer", "pre_tokenizer")}
         self._normalizers = _steps(self._sections["normalizer"], "normalizers")
-        for step in self._normalizers:
-            _normalize("", step)
         match _steps(self._sections["pre_tokenizer"], "pretokenizers"):
             case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-                self._piece = regex.compile(_BYTE_LEVEL_PATTERN)
+                self._piece = regex.compile(_WITH_SPACES)
             case [
                 {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
                 {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-            ]:
-                self._piece = regex.compile(pattern)
+            ] if pattern == _WITHOUT_SPACES:
+                self._piece = regex.compile(_WITHOUT_SPACES)
+                # White space that will be dropped need not be tidied first.
+                self._normalizers = [step for step in self._normalizers if step != _SQUEEZE_SPACES]
             case other:
                 raise ValueError(f"unsupported pre-tokenizer: {other}")
+        for step in self._normalizers:
+            _normalize("", step)
 
-    def pieces(self, text: str) -> list[str]:
-        """The normalised pieces of a text.
+    def words(self, text: str) -> list[bytes]:
+        """The normalised text as stretches that can each be cut into :meth:`pieces` by itself.
 
-        Which recent characters count as letters, and how they compose, depends on the Unicode
-        tables that the tokenizers library was built with. A text with a character newer than
-        Unicode 3.2 is therefore cut by that library.
+        Splitting at white space, where the pattern allows it, is ten times faster than matching.
         """
-        foreign = () if text.isascii() else set(_BEYOND_LATIN.findall(text))
-        if any(unicodedata.ucd_3_2_0.category(character) == "Cn" for character in foreign):
-            normalizer, cutter = self._library.normalizer, self._library.pre_tokenizer
-            found = cutter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
-            return [bytes_of(piece).decode() for piece, _ in found]
-        for step in self._normalizers:
-            text = _normalize(text, step)
-        return self._piece.findall(text)
+        if self._normalizers and _has_recent_characters(text):
+            text = self._library.normalizer.normalize_str(text)
+        else:
+            text = reduce(_normalize, self._normalizers, text)
+        return text.encode().split() if self._piece.pattern == _WITHOUT_SPACES else self._cut(text)
+
+    def pieces(self, word: bytes) -> list[bytes]:
+        """The runs of letters, the digits and the runs of other marks in a word."""
+        return [word] if word.isalpha() else self._cut(word.decode())
+
+    def _cut(self, text: str) -> list[bytes]:
+        if _has_recent_characters(text):
+            found = self._library.pre_tokenizer.pre_tokenize_str(text)
+            return [bytes_of(piece) for piece, _ in found]
+        return [piece.encode() for piece in self._piece.findall(text)]
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -67,6 +76,16 @@ class Pretokenizer:
         return Tokenizer.from_str(json.dumps({**self._sections, "model": no_model}))
 
 
+def _has_recent_characters(text: str) -> bool:
+    """Whether a character is newer than Unicode 3.2.
+
+    Which of those count as letters, and how they compose, depends on the Unicode tables that the
+    tokenizers library was built with, so only that library's own text steps are sure to agree.
+    """
+    foreign = () if text.isascii() else _BEYOND_LATIN.findall(text)
+    return bool(foreign) and "Cn" in map(unicodedata.ucd_3_2_0.category, set(foreign))
+
+
 def _steps(section: dict | None, members: str) -> list[dict]:
     return section.get(members, [section]) if section else []
 
@@ -78,8 +97,4 @@ def _normalize(text: str, step: dict) -> str:
         case {"type": "Lowercase"}:
             # Letter by letter, so without the special form of a sigma at the end of a word.
             return text.replace("\N{GREEK CAPITAL LETTER SIGMA}", "σ").lower()
-        case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
-            return regex.sub(pattern, content.replace("\\", "\\\\"), text)
-        case {"type": "Replace", "pattern": {"String": old}, "content": content}:
-            return text.replace(old, content)
     raise ValueError(f"unsupported normalizer: {step}")
