@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.arrays import as_lists, offsets_of
-from farelane.llm.columns import pack, unpack
+from farelane.llm.columns import pack, unpack, with_text_fields
 from farelane.llm.pretokenizer import BYTE_OF_CHARACTER, Pretokenizer, bytes_of
-from farelane.llm.texts import each_text, text_bytes
+from farelane.llm.texts import each_text
 from farelane.sources.shipping import ship_library
 
 # A worker remembers the ids of up to twice this many words of up to this length, some 80 MB.
@@ -108,8 +108,17 @@ class BpeCodec:
                 parts += map(self._memory.__getitem__, self._pretokenizer.words(segment))
         return np.frombuffer(b"".join(parts), np.int32)
 
+    def encode_all(self, texts: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each text of a batch."""
+        ids = [self.encode(text.decode(errors="replace")) for text in each_text(texts)]
+        return as_lists(np.concatenate(ids), offsets_of([len(each) for each in ids]))
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, by joining their entries. Unknown ids are left out."""
+        slices = (ids[at : at + _DECODED_ROWS] for at in range(0, len(ids), _DECODED_ROWS))
+        return pa.concat_arrays(map(self._join_entries, slices))
+
+    def _join_entries(self, ids: pa.ListArray) -> pa.Array:
         numbers = ids.flatten().fill_null(-1).to_numpy()
         outside = (numbers < 0) | (numbers >= len(self._entries))
         entries = self._entries.take(pa.array(numbers, mask=outside))
@@ -148,24 +157,27 @@ class _Memory(dict):
 
 
 def load_codec(path: str | Path) -> BpeCodec:
-    """Read a ``tokenizer.json``. Only this machine needs the file; tasks get the codec broadcast."""
+    """Read a ``tokenizer.json``. Only this machine needs the file; the codec is broadcast."""
     return BpeCodec(json.loads(Path(path).read_text(encoding="utf-8")))
 
 
-def encode_texts(docs: DataFrame, codec: BpeCodec) -> DataFrame:
-    """Add ``token_ids`` for each whole ``text``.
+def encode_texts(docs: DataFrame, codec: BpeCodec, decode: bool = False) -> DataFrame:
+    """Add ``token_ids`` for each whole ``text`` and, if asked, the text ``decoded`` from them.
 
-    A null text has no ids, like an empty one. Bytes that are not UTF-8 count as U+FFFD.
+    A null text has no ids, like an empty one. Bytes that are not UTF-8 count as U+FFFD. Decoding
+    here spares the ids the second trip to Python that :func:`decode_ids` would take.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("token_ids array<int>, decoded string" if decode else "token_ids array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [shared.value.encode(text.decode(errors="replace")) for text in each_text(texts)]
-        return as_lists(np.concatenate(ids), offsets_of([len(each) for each in ids]))
+        fields = {"token_ids": shared.value.encode_all(texts)}
+        if decode:
+            fields["decoded"] = shared.value.decode(fields["token_ids"])
+        return pa.StructArray.from_arrays(fields.values(), list(fields))
 
-    return unpack(pack(docs, token_ids=encode(text_bytes())), "token_ids")
+    return with_text_fields(docs, encode)
 
 
 def decode_ids(rows: DataFrame, codec: BpeCodec) -> DataFrame:
@@ -179,8 +191,7 @@ def decode_ids(rows: DataFrame, codec: BpeCodec) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        slices = (ids[at : at + _DECODED_ROWS] for at in range(0, len(ids), _DECODED_ROWS))
-        return pa.concat_arrays(map(shared.value.decode, slices))
+        return shared.value.decode(ids)
 
     return unpack(pack(rows, decoded=decode("token_ids")), "decoded")
 

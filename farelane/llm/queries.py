@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a dataset folder, with its result boiled down to a report.
+"""Each operator applied to a whole table of a dataset folder, and boiled down to a report.
 
 The folder holds ``documents.parquet``, ``embeddings.parquet`` and ``labels.parquet``.
 """
@@ -9,7 +9,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.llm.bpe import BpeCodec, decode_ids, encode_texts, load_codec
+from farelane.llm.bpe import BpeCodec, encode_texts, load_codec
 from farelane.llm.embedding_dedup import dedupe_embeddings
 from farelane.llm.jaccard_join import JaccardSettings, group_near_duplicates
 from farelane.llm.line_dedup import drop_repeated_lines
@@ -47,7 +47,7 @@ def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def standard_mix(sources: DataFrame) -> DataFrame:
-    """One and a half times the corpus, by the weights 3, 1, 2 in turn, and nothing more than twice."""
+    """One and a half times the corpus, by the weights 3, 1, 2 in turn, and no text over twice."""
     return plan_mix(weigh_in_turn(sources, (3, 1, 2)), total_share=1.5, max_rate=2)
 
 
@@ -77,7 +77,7 @@ def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place among shards of nearly equal bytes, and a checksum of the text there."""
+    """Each document's place among shards of nearly equal bytes, and its text's checksum."""
     return assign_shards(read_corpus_table(spark, data_dir), SHARDS).select(
         "doc_id",
         record_size().alias("size"),
@@ -118,9 +118,8 @@ def run_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with hashes of its ids and of the text that they decode to."""
-    codec = standard_codec()
-    decoded = decode_ids(encode_texts(read_corpus_table(spark, data_dir), codec), codec)
-    return decoded.select("doc_id", *token_digests())
+    encoded = encode_texts(read_corpus_table(spark, data_dir), standard_codec(), decode=True)
+    return encoded.select("doc_id", *token_digests())
 
 
 def run_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

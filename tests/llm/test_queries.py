@@ -69,7 +69,9 @@ def test_query_matches_its_sql(spark, given, name):
 def test_held_out_accuracy(spark, given, run, label, accuracy):
     rows, labels = run(spark, given.path).collect(), given.by_id(label, "labels")
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
-    hits = [row.predicted == labels[row.doc_id] for row in rows if row.held_out and row[0] in labels]
+    hits = [
+        row.predicted == labels[row.doc_id] for row in rows if row.held_out and row[0] in labels
+    ]
     assert sum(hits) / len(hits) >= accuracy
     learned = queries.training_labels(spark, given.path, label).collect()
     assert not {row.doc_id for row in learned} & {row.doc_id for row in rows if row.held_out}
@@ -89,7 +91,9 @@ def test_the_mix_comes_near_its_targets(spark, given):
 
 
 def test_shards_report_each_text_and_are_even(spark, given):
-    rows, texts = queries.run_balanced_shards(spark, given.path).collect(), given.by_id("encode(text)")
+    rows, texts = queries.run_balanced_shards(
+        spark, given.path
+    ).collect(), given.by_id("encode(text)")
     expected = {doc_id: (len(text) + 8, zlib.crc32(text)) for doc_id, text in texts.items()}
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == expected
     sizes = [sum(row.size for row in rows if row.shard == shard) for shard in range(24)]
@@ -110,7 +114,9 @@ def test_token_digests_equal_those_of_the_library(spark, given):
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
     empty = write_corpus(tmp_path)
-    runs = [corpus_pipeline.run, *(run for name, run in vars(queries).items() if name[:4] == "run_")]
+    runs = [
+        corpus_pipeline.run, *(run for name, run in vars(queries).items() if name[:4] == "run_")
+    ]
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(lambda run: run(spark, empty.path).collect(), runs)) == [[]] * 10
 
@@ -145,3 +151,11 @@ def test_each_pipeline_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert max(copies.values()) == 2 and 100 not in copies
     assert Counter(row.doc_id for row in kept["bpe"]) == copies
     assert_clashing_columns_passed(kept["mix_sources"])
+
+
+def test_no_text_is_encoded_or_measured_twice(spark, given, capsys):
+    queries.run_token_digests(spark, given.path).where("n_tokens > 5").explain()
+    queries.run_repetition_rules(spark, given.path).where("kept").explain()
+    plans = capsys.readouterr().out
+    assert (plans.count("encode("), plans.count("measure(")) == (1, 1)
+    assert "Exchange" not in plans
