@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm import queries
-from farelane.llm.bpe import decode_ids, encode_texts
+from farelane.llm.bpe import encode_texts
 from farelane.llm.columns import pack, unpack
 from farelane.llm.jaccard_join import JaccardSettings, drop_near_duplicates
 from farelane.llm.line_dedup import drop_repeated_lines
@@ -50,9 +50,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with hashes of them and of the text that they decode to."""
-    codec = queries.standard_codec()
-    decoded = decode_ids(encode_texts(docs, codec), codec)
-    return decoded.select("doc_id", *queries.token_digests(), "token_ids")
+    encoded = encode_texts(docs, queries.standard_codec(), decode=True)
+    return encoded.select("doc_id", *queries.token_digests(), "token_ids")
 
 
 STAGES = [
@@ -65,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each reading the table that the last one wrote."""
+    """Apply the stages to the folder's documents, each reading what the last one wrote."""
     docs, tables = queries.read_corpus_table(spark, sf_dir), Steps()
     for _, stage in STAGES:
         docs = tables.advance(stage(spark, docs, sf_dir))
