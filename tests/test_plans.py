@@ -1,6 +1,7 @@
 """What the jobs need of their physical plans in order to scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from farelane.quality.repeats import dedupe_trips
 from farelane.reports.monthly import payment_mix
 from farelane.sources.dataset import read_raw, read_trips
 from farelane.sources.parquet import read_clean_parquet
+from farelane.sources.workspace import shared_folder
 from tests.support import clean_frame, trip
 
 ONE_PASS_AGGREGATES = [
@@ -99,9 +101,9 @@ def test_the_preview_reads_one_column(spark, small, plan_of):
 @pytest.mark.parametrize(
     "name", ["zone_pagerank", "fastest_zone_paths", "zone_catchments", "zone_communities"]
 )
-def test_a_graph_job_leaves_only_the_table_its_result_reads(spark, odd, tmp_path, set_conf, name):
-    set_conf("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    set_conf("spark.checkpoint.dir", str(tmp_path))
+def test_a_graph_job_leaves_only_the_table_its_result_reads(spark, odd, name):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("steps/*"))
     result = queries()[name](spark, odd.path)
-    [table] = (tmp_path / "steps").iterdir()
+    [table] = set(shared.glob("steps/*")) - before
     assert all(table.name in file for file in result.inputFiles())
