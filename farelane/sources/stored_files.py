@@ -29,9 +29,10 @@ _PREFIX = f"{PARTS_COLUMN}="
 
 
 class StoredFile(NamedTuple):
-    """A file's name, the folder that its ``parts`` lie in, and those in order."""
+    """A file's name and path, the folder that its ``parts`` lie in, and those in order."""
 
     name: str
+    path: str
     folder: str
     parts: list[Entry]
 
@@ -49,12 +50,13 @@ def list_files(folder: Folder) -> dict[str, StoredFile]:
     """The files that lie directly in a folder, in either form, by name."""
     files, uri = {}, folder.uri
     for entry in folder.entries():
+        path = f"{uri}/{entry.name}"
         if not entry.is_folder:
             if entry.name != FINISHED_MARKER or entry.size:
-                files[entry.name] = StoredFile(entry.name, uri, [entry])
+                files[entry.name] = StoredFile(entry.name, path, uri, [entry])
         elif entry.name.startswith(_PREFIX) and (parts := ordered_parts(folder, entry.name)):
             name = name_in(entry.name)
-            files[name] = StoredFile(name, f"{uri}/{entry.name}", parts)
+            files[name] = StoredFile(name, path, path, parts)
     return files
 
 

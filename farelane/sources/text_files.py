@@ -3,12 +3,13 @@
 import gzip
 import hashlib
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.session import in_parallel
@@ -31,6 +32,22 @@ from farelane.sources.workspace import new_work_folder
 
 _LINES = "file_name string, line_text string"
 
+# Spark reports the path that a row comes from percent-encoded, on top of a subfolder's own escapes.
+_DECODED = "url_decode(replace({}, '+', '%2B'))".format
+_LEAF = "_metadata.file_name"
+_SUBFOLDER = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+_OWNER = f"substr({_SUBFOLDER}, {len(PARTS_COLUMN) + 2})"
+_IS_PLAIN = f"NOT startswith({_SUBFOLDER}, '{PARTS_COLUMN}=')"
+_FILE_NAME = f"""
+    CASE WHEN contains(_metadata.file_path, '%')
+         THEN if({_IS_PLAIN}, {_DECODED(_LEAF)}, {_DECODED(_DECODED(_OWNER))})
+         ELSE if({_IS_PLAIN}, {_LEAF}, {_OWNER}) END
+"""
+_IN_FIRST_SPLIT = f"_metadata.file_block_start = 0 AND ({_LEAF} LIKE '{HEAD}%' OR {_IS_PLAIN})"
+
+# More files than this would make a scan's generated code too long to be compiled well.
+_FILES_PER_SCAN = 32
+
 # The low bits of an increasing id count the rows of a partition.
 _ROWS_PER_PARTITION = 2**33
 
@@ -60,22 +77,23 @@ def read_headers(spark: SparkSession, files: Sequence[StoredFile]) -> dict[str,
 def read_lines(spark: SparkSession, files: Sequence[StoredFile], **options: bool) -> DataFrame:
     """The ``file_name`` and ``line_text`` of every line of the readable files but their first.
 
-    The part that holds a file's first line gets a scan of its own, in which that line is the first
-    row of a partition. So it is dropped by its place, whatever it holds and whichever lines equal
-    it.
+    That line is dropped by its place, whatever it holds and whichever other lines equal it.
     """
 
-    def scan(file: StoredFile) -> DataFrame:
-        reader = spark.read.schema("value string").options(**options)
-        head = reader.text(literal_path(f"{file.folder}/{file.parts[0].name}"))
-        place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
-        lines = head.where(F.col("_metadata.file_block_start") + place > 0).select("value")
-        if len(file.parts) > 1:
-            lines = lines.union(reader.text(literal_path(file.folder), pathGlobFilter=LATER_PARTS))
-        return lines.select(F.lit(file.name).alias("file_name"), F.col("value").alias("line_text"))
+    def scan(some: Sequence[StoredFile]) -> DataFrame:
+        paths = [literal_path(file.path) for file in some]
+        lines = spark.read.options(recursiveFileLookup=True, **options).text(paths)
+        number = F.array_position(F.lit([file.name for file in some]), F.expr(_FILE_NAME))
+        named = lines.select(
+            F.expr(_FILE_NAME).alias("file_name"),
+            F.col("value").alias("line_text"),
+            F.when(F.expr(_IN_FIRST_SPLIT), number).alias("opened"),
+        )
+        return named.where(~_is_first_line(len(some))).drop("opened")
 
-    scans = in_parallel(spark, scan, [file for file in files if file.size])
-    return _union(scans) if scans else small_table(spark, [], _LINES)
+    starts = range(0, len(files), _FILES_PER_SCAN)
+    scans = [scan(files[start : start + _FILES_PER_SCAN]) for start in starts]
+    return reduce(DataFrame.union, scans) if scans else small_table(spark, [], _LINES)
 
 
 def stream_lines(
@@ -135,10 +153,13 @@ def write_text_files(
     folder.mark_finished()
 
 
-def _union(scans: Sequence[DataFrame]) -> DataFrame:
-    """By halves, since each union analyses all that it joins once more."""
-    half = len(scans) // 2
-    return _union(scans[:half]).union(_union(scans[half:])) if half else scans[0]
+def _is_first_line(files: int) -> Column:
+    """Text scans have no line numbers, so each file, by its number in ``opened``, gets a counter.
+
+    An increasing id counts only the rows that reach its branch, and starts anew in each partition.
+    """
+    branches = (f"WHEN {n} THEN monotonically_increasing_id()" for n in range(1, files + 1))
+    return F.expr(f"CASE opened {' '.join(branches)} END % {_ROWS_PER_PARTITION} <=> 0")
 
 
 def _after_first_lines(
