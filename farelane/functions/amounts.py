@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Beyond this many dollars either way, an amount is a glitch rather than money.
 MAX_DOLLARS = 1_000_000_000
 
+_SUMS = "struct({} AS count, {} AS dollars, {} AS rest, {} AS floating)"
+
 
 def is_finite(column: str) -> Column:
     """Whether the value is neither NaN nor infinite; null for null."""
@@ -51,12 +53,12 @@ def rounded_mean(column: str) -> Column:
     cent. So the sum is a decimal and the rounding an integer division. Only groups that hold NaN
     or infinity, or whose sum has too many digits for any decimal, get the floating-point mean.
     """
-    return _rounded_mean(**_sums(f"`{column}`"))
+    return _rounded_mean(_sums(f"`{column}`"))
 
 
 def mean_parts(column: str) -> Column:
     """Aggregate: the sums from which :func:`merged_mean` gets the mean of several groups."""
-    return F.struct(*(F.expr(sql).alias(name) for name, sql in _sums(f"`{column}`").items()))
+    return F.expr(_sums(f"`{column}`"))
 
 
 def merged_mean(parts: str) -> Column:
@@ -67,14 +69,14 @@ def merged_mean(parts: str) -> Column:
         return f"if(every({known}), try_sum({parts}.{name}), NULL)"
 
     count, floating = f"sum({parts}.count)", f"sum({parts}.floating)"
-    return _rounded_mean(count, exact("dollars"), exact("rest"), floating)
+    return _rounded_mean(_SUMS.format(count, exact("dollars"), exact("rest"), floating))
 
 
 def _is_whole_cents(value: str) -> str:
     return f"abs({value}) <= {MAX_DOLLARS} AND rint({value} * 100) / 100 = {value}"
 
 
-def _sums(value: str) -> dict[str, str]:
+def _sums(value: str) -> str:
     """SQL for the count, the exact sum as whole dollars and a rest, and the floating-point sum.
 
     No decimal has room for both huge amounts and small fractions, hence the two parts. The
@@ -85,20 +87,23 @@ def _sums(value: str) -> dict[str, str]:
     fraction = f"try_cast({value} AS DECIMAL(36, 18)) - try_cast({value} AS DECIMAL(18))"
     in_cents = f"try_sum(if({usual}, bigint(rint({value} * 100)), 0))"
     fractions = f"cast(try_sum(if({usual}, NULL, {fraction})) AS DECIMAL(34, 18))"
-    return {
-        "count": f"count({value})",
-        "dollars": f"if(every({usual}), 0, if(max(abs({value})) < 1e38, {dollars}, NULL))",
-        "rest": f"cast({in_cents} AS DECIMAL(19)) * 0.01 + nvl({fractions}, 0)",
-        "floating": f"sum({value})",
-    }
+    return _SUMS.format(
+        f"count({value})",
+        f"if(every({usual}), 0, if(max(abs({value})) < 1e38, {dollars}, NULL))",
+        f"cast({in_cents} AS DECIMAL(19)) * 0.01 + nvl({fractions}, 0)",
+        f"sum({value})",
+    )
 
 
-def _rounded_mean(count: str, dollars: str, rest: str, floating: str) -> Column:
+def _rounded_mean(sums: str) -> Column:
+    """The one-element arrays give names to the steps, which keeps the expression short."""
     down, up = (
-        f"try_add(try_multiply({dollars}, 1000), cast({cut}({rest}, 3) * 1000 AS DECIMAL(30)))"
+        f"try_add(try_multiply(s.dollars, 1000), cast({cut}(s.rest, 3) * 1000 AS DECIMAL(30)))"
         for cut in ("floor", "ceil")
     )
     # The sum in thousandths, cut towards zero and moved away from it by half a cent per value.
-    shifted = f"if({down} < 0, try_subtract({up}, 5 * {count}), try_add({down}, 5 * {count}))"
-    exact = f"try_divide({shifted} - try_mod({shifted}, 10 * {count}), 1000 * {count})"
-    return F.expr(f"coalesce(double({exact}), round(try_divide({floating}, {count}), 2))")
+    shifted = f"if({down} < 0, try_subtract({up}, 5 * s.count), try_add({down}, 5 * s.count))"
+    step = f"transform(array({sums}), s -> struct({shifted} AS shifted, s.count, s.floating))"
+    exact = "try_divide(s.shifted - try_mod(s.shifted, 10 * s.count), 1000 * s.count)"
+    mean = f"coalesce(double({exact}), round(try_divide(s.floating, s.count), 2))"
+    return F.expr(f"transform({step}, s -> {mean})[0]")
