@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farelane.llm.arrays import as_lists, offsets_of
 from farelane.llm.columns import with_text_fields
 from farelane.llm.suffix_array import maximal_repeats
-from farelane.llm.texts import text_bytes, text_chunks
+from farelane.llm.texts import text_chunks
 from farelane.sources.shipping import ship_library
 
 _SYMBOLS = b"#*$%&|<>"

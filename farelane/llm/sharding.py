@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.llm.columns import pack, unpack
-from farelane.sources.parquet import write_parquet
 from farelane.sources.shipping import ship_library
 from farelane.sources.workspace import scratch_tables
 
@@ -62,8 +61,8 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Store the result of :func:`assign_shards` as a folder per shard, sorted by slot."""
-    write_parquet(sharded.sortWithinPartitions("shard", "slot"), path, ["shard"])
+    """Store assigned shards in a new folder, with a subfolder per shard and files in slot order."""
+    sharded.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
 
 
 def plan_shards(
