@@ -58,8 +58,8 @@ def test_odd_and_repeated_rows_all_get_a_slot(spark):
 
 
 def test_stored_shards_hold_every_text_in_slot_order(skewed, tmp_path):
-    write_shards(assign_shards(skewed, 3), str(tmp_path))
-    assert_same_rows(pq.read_table(tmp_path, columns=["doc_id", "text"]), skewed)
-    for file in tmp_path.glob("shard=*/*.parquet"):
+    write_shards(assign_shards(skewed, 3), str(tmp_path / "new"))
+    assert_same_rows(pq.read_table(tmp_path / "new", columns=["doc_id", "text"]), skewed)
+    for file in tmp_path.glob("new/shard=*/*.parquet"):
         slots = pq.read_table(file)["slot"].to_pylist()
         assert slots == sorted(slots)
