@@ -89,7 +89,7 @@ def test_a_stream_joins_a_lookup_too_large_to_broadcast(spark, groups, tmp_path)
     stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "inbox"))
     writer = joins.join_lookup(stream, lookup, ["key"], max_broadcast_bytes=0).writeStream
     writer = writer.option("path", str(tmp_path / "joined"))
-    start_query(spark, writer, str(tmp_path / "checkpoint"), every=None).awaitTermination()
+    start_query(writer, str(tmp_path), every=None).awaitTermination()
     joined = spark.read.parquet(str(tmp_path / "joined"))
     assert_same_rows(joined, joins.join_lookup(rows, lookup, ["key"]))
 
