@@ -1,6 +1,6 @@
 """Working with groups of which one may hold most of the rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.joins import join_lookup
@@ -16,8 +16,8 @@ def with_group_min(rows: DataFrame, key: str, value: str, name: str) -> DataFram
     read twice.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(value), F.lit(_SALTS)))
-    partial = salted.groupBy(key, "salt").agg(F.min(value).alias(name))
-    smallest = partial.withColumn(name, F.min(name).over(Window.partitionBy(key)))
+    groups = salted.groupBy(key).agg(F.min(value).alias(name), F.collect_set("salt").alias("salt"))
+    smallest = groups.withColumn("salt", F.explode("salt"))
     return salted.join(smallest, [key, "salt"]).drop("salt")
 
 
