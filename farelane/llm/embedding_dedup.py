@@ -10,26 +10,18 @@ over many dimensions visit nearly all, and the work then grows with the square o
 
 import math
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.arrays import as_lists, offsets_of
 from farelane.llm.columns import pack, unpack
-from farelane.llm.components import connected_components, smallest_reachable
+from farelane.llm.components import connected_components
+from farelane.llm.pivot_cells import join_tile, route, unit_rows
 from farelane.operators.joins import join_lookup
 from farelane.sources.shipping import ship_library
 from farelane.sources.workspace import Keep, materialize, scratch_tables
 
-# Bounds are widened by more than any rounding error, so that they never rule out a link.
-_DISTANCE_SLACK = 1e-6
-_COSINE_SLACK = 1e-9
-
-_STRIP_ROWS = 128
-
 
 def dedupe_embeddings(
     vectors: DataFrame, threshold: float = 0.9, block_rows: int = 8192, max_pivots: int = 4096
@@ -60,7 +52,7 @@ def dedupe_embeddings(
         pivots = _draw_pivots(points, min(max_pivots, math.ceil(2 * points.count() / block_rows)))
         tiles = _tiles(points, pivots, threshold, block_rows, keep)
         found = tiles.groupBy("length", "cell", "left", "right").applyInArrow(
-            lambda key, tile: _join_tile(key, tile, pivots.value, threshold),
+            lambda key, tile: join_tile(key, tile, pivots.value, threshold),
             "point long, id long, links long, connected long",
         )
         outcome = materialize(_outcome(points, keep(found), keep))
@@ -87,7 +79,7 @@ def _fingerprint(vector: Column) -> Column:
 
 def _draw_pivots(points: DataFrame, count: int) -> Broadcast:
     drawn = points.orderBy(F.xxhash64("vector")).limit(count).select("vector").toArrow()["vector"]
-    pivots = [_unit(vector.values.to_numpy()[None])[0] for vector in drawn]
+    pivots = [unit_rows(vector.values.to_numpy()[None])[0] for vector in drawn]
     return points.sparkSession.sparkContext.broadcast(pivots)
 
 
@@ -115,7 +107,7 @@ def _tiles(
 
     @F.arrow_udf("array<int>")
     def cells_of(vectors: pa.Array) -> pa.Array:
-        return _route(vectors, pivots.value, _radius(threshold))
+        return route(vectors, pivots.value, threshold)
 
     routed = keep(points.withColumn("cells", cells_of("vector")))
     seats = routed.select(*points.columns, F.posexplode("cells").alias("stop", "cell"))
@@ -137,100 +129,3 @@ def _tiles(
     )
     ends = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
     return meetings.withColumns(ends).drop("partner")
-
-
-def _route(vectors: pa.Array, pivots: list[np.ndarray], radius: float) -> pa.Array:
-    """For each vector, its home cell and then the cells that it visits."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    numbers = np.arange(len(pivots))
-    rows, cells = [], []
-    for length in np.unique(lengths):
-        centres = np.stack([_resized(pivot, length) for pivot in pivots])
-        alike = np.flatnonzero(lengths == length)
-        for strip in np.array_split(alike, math.ceil(len(alike) / _STRIP_ROWS)):
-            away = _distances(_unit(_matrix(vectors.take(strip))), centres)
-            home = away.argmin(axis=1, keepdims=True)
-            nearest = away.min(axis=1, keepdims=True)
-            # A partner within r is nearer to its own pivot than to ours, so by the triangle
-            # inequality that pivot is at most 2r farther from us than ours is.
-            visits = away <= nearest + 2 * radius
-            # The way to the partner also crosses the plane halfway between the two pivots.
-            between = _distances(centres[home[:, 0]], centres)
-            visits &= away**2 - nearest**2 <= 2 * radius * between + _DISTANCE_SLACK
-            # Of two cells only one visits the other; taking turns keeps their loads even.
-            visits &= np.where((home + numbers) % 2 == 0, numbers < home, numbers > home)
-            visitor, cell = np.nonzero(visits)
-            rows += [strip, strip[visitor]]
-            cells += [home[:, 0], cell]
-    rows, cells = np.concatenate(rows), np.concatenate(cells).astype(np.int32)
-    return as_lists(cells[np.argsort(rows, kind="stable")], offsets_of(np.bincount(rows)))
-
-
-def _join_tile(key: tuple, tile: pa.Table, pivots: list[np.ndarray], threshold: float) -> pa.Table:
-    """For each point with links in the tile: their number, and a point that it connects to."""
-    length, cell, left_block, right_block = (part.as_py() for part in key)
-    raw = _matrix(tile["vector"].combine_chunks())
-    unit = _unit(raw)
-    block, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
-    depth = _distances(unit, _resized(pivots[cell], length)[None])[:, 0]
-    outward = np.argsort(depth)
-    left, right = outward[block[outward] == left_block], outward[block[outward] == right_block]
-    right_unit, right_depth, radius = unit[right], depth[right], _radius(threshold)
-
-    links, label = np.zeros(len(unit), np.int64), np.arange(len(unit))
-    for start in range(0, len(left), _STRIP_ROWS):
-        strip = left[start : start + _STRIP_ROWS]
-        # Partners differ by at most r in their distance to the pivot.
-        low, high = np.searchsorted(right_depth, depth[strip[[0, -1]]] + [-radius, radius])
-        if left_block == right_block:
-            low = start
-        cosines = unit[strip] @ right_unit[low:high].T
-        close = np.flatnonzero(cosines >= threshold - _COSINE_SLACK)
-        row, column = np.divmod(close, max(1, high - low))
-        one, other = strip[row], right[low + column]
-        linked = (column > row) | (left_block != right_block)
-        doubtful = np.flatnonzero(linked & (cosines.ravel()[close] < threshold + _COSINE_SLACK))
-        linked[doubtful] = [_cosine(raw[one[i]], raw[other[i]]) >= threshold for i in doubtful]
-        one, other = one[linked], other[linked]
-        np.add.at(links, one, copies[other])
-        np.add.at(links, other, copies[one])
-        label = smallest_reachable(len(label), label[one], label[other])[label]
-
-    ids = tile["id"].to_numpy()
-    found = pa.table({"point": tile["point"], "id": ids, "links": links, "connected": ids[label]})
-    return found.filter(links > 0)
-
-
-def _radius(threshold: float) -> float:
-    return math.sqrt(2 - 2 * threshold) + _DISTANCE_SLACK
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
-def _scaled(rows: np.ndarray) -> np.ndarray:
-    """Doubles brought near 1 by a power of two, which is exact and keeps their squares finite."""
-    rows = rows.astype(np.float64)
-    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=-1, keepdims=True))[1])
-
-
-def _unit(rows: np.ndarray) -> np.ndarray:
-    rows = _scaled(rows)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
-def _cosine(one: np.ndarray, other: np.ndarray) -> float:
-    """With correctly rounded sums, so that a tie does not depend on the shape of a tile."""
-    one, other = _scaled(one), _scaled(other)
-    return math.fsum(one * other) / math.sqrt(math.fsum(one * one) * math.fsum(other * other))
-
-
-def _resized(pivot: np.ndarray, length: int) -> np.ndarray:
-    """Any point can be a pivot, so one set of pivots serves vectors of all lengths."""
-    return pivot[:length] if len(pivot) >= length else np.pad(pivot, (0, length - len(pivot)))
-
-
-def _distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    squares = (rows**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * rows @ centres.T
-    return np.sqrt(np.maximum(squares, 0))

@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from farelane.llm import embedding_dedup
 from farelane.llm.embedding_dedup import dedupe_embeddings
+from farelane.llm.pivot_cells import route
 from farelane.sources.small_tables import small_table
 from tests.llm.corpus import (
     assert_clashing_columns_passed,
@@ -37,7 +37,7 @@ def test_links_equal_brute_force(spark, dimensions, threshold):
 
 def test_only_vectors_near_a_border_visit_another_cell():
     pivots = [np.array([1.0, 0.0]), np.array([0.0, 1.0])]
-    routes = embedding_dedup._route(pa.array([[1, 0.1], [1, 0.9], [0.9, 1]]), pivots, radius=0.2)
+    routes = route(pa.array([[1, 0.1], [1, 0.9], [0.9, 1]]), pivots, threshold=0.98)
     assert routes.to_pylist() == [[0], [0, 1], [1]]
 
 
