@@ -151,7 +151,8 @@ def _draw_splitters(keys: DataFrame, overfull: pd.DataFrame, range_bytes: float)
     # Also cutting at each range's last key makes progress certain, whatever was drawn.
     cuts = np.concatenate([quantiles.key, high])
     within_text = np.concatenate([one_text[quantiles.range], one_text])
+    # A text that fills much of a range gets one to itself, so its neighbours need no further pass.
+    by_text = sample.bytes.groupby(sample.key & ~_ID_MASK).sum()
+    heavy = by_text.index[by_text > range_bytes / 2].to_numpy(np.int64)
     text_starts = cuts[~within_text] & ~_ID_MASK
-    # A text that spans several quantiles is closed off at its end too.
-    starts, hits = np.unique(text_starts, return_counts=True)
-    return np.concatenate([cuts[within_text], starts, starts[hits > 1] + _ID_MASK + 1])
+    return np.concatenate([cuts[within_text], text_starts, heavy, heavy + _ID_MASK + 1])
