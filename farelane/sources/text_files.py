@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.operators.cleaning import with_computed_once
 from farelane.session import in_parallel
 from farelane.sources.byte_files import copy_files
 from farelane.sources.folders import DRAFT, EACH_FILE_ONCE, Folder, WorkFolder, literal_path
@@ -83,13 +84,12 @@ def read_lines(spark: SparkSession, files: Sequence[StoredFile], **options: bool
     def scan(some: Sequence[StoredFile]) -> DataFrame:
         paths = [literal_path(file.path) for file in some]
         lines = spark.read.options(recursiveFileLookup=True, **options).text(paths)
-        number = F.array_position(F.lit([file.name for file in some]), F.expr(_FILE_NAME))
-        named = lines.select(
-            F.expr(_FILE_NAME).alias("file_name"),
-            F.col("value").alias("line_text"),
-            F.when(F.expr(_IN_FIRST_SPLIT), number).alias("opened"),
+        named = lines.selectExpr(
+            f"{_FILE_NAME} AS file_name", "value AS line_text", f"{_IN_FIRST_SPLIT} AS early"
         )
-        return named.where(~_is_first_line(len(some))).drop("opened")
+        number = F.array_position(F.lit([file.name for file in some]), F.col("file_name"))
+        numbered = with_computed_once(named, "opened", F.when(F.col("early"), number))
+        return numbered.where(~_is_first_line(len(some))).select("file_name", "line_text")
 
     starts = range(0, len(files), _FILES_PER_SCAN)
     scans = [scan(files[start : start + _FILES_PER_SCAN]) for start in starts]

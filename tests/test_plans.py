@@ -6,13 +6,15 @@ from pathlib import Path
 import pytest
 
 from farelane.catalog import queries
+from farelane.operators.cleaning import clean_trips
 from farelane.plans.storage import write_month_partitions
 from farelane.quality.repeats import dedupe_trips
 from farelane.reports.monthly import payment_mix
+from farelane.sources.csv_files import read_trips_csv
 from farelane.sources.dataset import read_raw, read_trips
 from farelane.sources.parquet import read_clean_parquet
 from farelane.sources.workspace import shared_folder
-from tests.support import clean_frame, trip
+from tests.support import clean_frame, trip, write_lines
 
 ONE_PASS_AGGREGATES = [
     "airport_traffic",
@@ -107,3 +109,12 @@ def test_a_graph_job_leaves_only_the_table_its_result_reads(spark, odd, name):
     result = queries()[name](spark, odd.path)
     [table] = set(shared.glob("steps/*")) - before
     assert all(table.name in file for file in result.inputFiles())
+
+
+def test_the_code_generated_to_clean_csv_is_short_enough_to_be_compiled(spark, tmp_path, capsys):
+    for number in range(32):
+        write_lines(tmp_path / f"{number}.csv", "header")
+    clean_trips(read_trips_csv(spark, str(tmp_path))).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets methods of more bytes than this.
+    assert max(map(int, sizes)) < 8_000
