@@ -19,7 +19,14 @@ from farelane.schema import DELIVERY, DELIVERY_SCHEMA
 from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.dataset import read_deliveries, read_raw
 from farelane.sources.folders import Folder
-from farelane.sources.parquet import ROWS, read_parquet, replace_partitions, store, write_parquet
+from farelane.sources.parquet import (
+    ROWS,
+    gathered_by,
+    read_parquet,
+    replace_partitions,
+    store,
+    write_parquet,
+)
 from farelane.sources.small_tables import small_table
 from farelane.sources.workspace import checkpoint, new_work_folder
 
@@ -75,7 +82,8 @@ class TableByFile:
         return read_parquet(self.spark, self.rows_path, schema).drop("file_key")
 
     def _rows(self, delivered: DataFrame) -> DataFrame:
-        return self.derive(delivered).withColumn("file_key", file_key("source_file"))
+        keyed = self.derive(delivered).withColumn("file_key", file_key("source_file"))
+        return gathered_by(keyed, "file_key")
 
     def _due(self, deliveries: DataFrame) -> DataFrame:
         latest = deliveries.groupBy("source_file").agg(F.max("delivered_at").alias("delivered_at"))

@@ -19,7 +19,7 @@ TARGET_FILE_BYTES = 256 * MIB
 
 ROWS = "rows"
 
-_TASKS_PER_MONTH = 8
+_TASKS_PER_PARTITION = 8
 
 
 def write_parquet(
@@ -36,12 +36,19 @@ def write_by_month(trips: DataFrame, path: str) -> None:
     """Replace a table of clean trips that has one partition per pickup month.
 
     Late trips and wrong clocks give every task a few rows of many months, so the rows are first
-    gathered by month. A salt spreads each month over a few tasks in any case, and adaptive
-    execution splits those further as their size demands.
+    gathered by month.
     """
-    salted = trips.withColumn("_salt", F.spark_partition_id() % _TASKS_PER_MONTH)
-    gathered = salted.hint("rebalance", "year", "month", "_salt").drop("_salt")
-    write_parquet(gathered, path, ["year", "month"])
+    write_parquet(gathered_by(trips, "year", "month"), path, ["year", "month"])
+
+
+def gathered_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle the rows so that a table partitioned by the columns gets few, well-sized files.
+
+    A salt spreads each partition over a few tasks in any case, and adaptive execution splits those
+    further as their size demands.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _TASKS_PER_PARTITION)
+    return salted.hint("rebalance", *columns, "_salt").drop("_salt")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

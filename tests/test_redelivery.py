@@ -42,6 +42,12 @@ def test_only_a_newer_delivery_replaces_a_file(spark, table, tmp_path):
     assert other_files() == untouched != {}
 
 
+def test_scattered_rows_do_not_become_a_file_per_task(spark, table, tmp_path):
+    table.merge(delivery(spark, 5, *[3] * 120).repartition(30))
+    assert_holds(table, *[("a.csv", 3)] * 120)
+    assert 0 < len(list(tmp_path.glob("rows/file_key=a*/*.parquet"))) <= 8
+
+
 def test_a_delivery_without_clean_rows_empties_its_file_for_good(spark, table):
     table.merge(delivery(spark, 5, 0))
     table.merge(delivery(spark, 4, 4))
