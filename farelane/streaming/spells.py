@@ -2,9 +2,11 @@
 
 A late trip may join two spells at any time, which Spark's session windows allow only by keeping
 and emitting all sessions with every batch. Here the stored spells are the state instead, and a
-batch rewrites only the months that it can affect.
+batch reads and rewrites only the months that it can affect.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,10 @@ from farelane.streaming.replay import replay
 from farelane.streaming.tables import PERIOD, Revision, StreamTable, month_period
 
 _ZONE = "pickup_location_id"
+_REACH_NOTE = "_reach"
+
+# Per calendar month, the first and last second of the spells that start in it.
+_Reach = dict[int, tuple[int, int]]
 
 
 def start_busy_spells(
@@ -46,7 +52,9 @@ def start_busy_spells(
         slot = F.floor(clock_seconds(F.col("first_pickup")) / gap_seconds)
         pieces = _combine(batch.withColumn("spell", slot)).persist()
         try:
-            table.revise(batch_id, lambda: _add_pieces(table, pieces, gap_seconds))
+            reach = _stored_reach(table)
+            table.revise(batch_id, lambda: _add_pieces(table, reach, pieces, gap_seconds))
+            _note_reach(table, reach)
         finally:
             pieces.unpersist()
 
@@ -63,21 +71,34 @@ def join_spells(spells: DataFrame, gap_seconds: int) -> DataFrame:
     return _combine(marked.withColumn("spell", F.count_if("starts_anew").over(in_order)))
 
 
-def _add_pieces(table: StreamTable, pieces: DataFrame, gap_seconds: int) -> Revision:
+def _add_pieces(table: StreamTable, reach: _Reach, pieces: DataFrame, gap_seconds: int) -> Revision:
     """Join the pieces with the stored months whose spells come within a gap of them."""
     new = _reach(pieces.withColumn(PERIOD, table.period))
     near = [(first - gap_seconds, last + gap_seconds) for first, last in new.values()]
     touched = {
         period
-        for period, (first, last) in _reach(table.read_partitioned()).items()
+        for period, (first, last) in reach.items()
         if any(start < last and first < end for start, end in near)
     }
     periods = sorted(touched | set(new))
     return join_spells(table.read_periods(periods).unionByName(pieces), gap_seconds), periods
 
 
-def _reach(spells: DataFrame) -> dict[int, tuple[int, int]]:
-    """Per calendar month, the first and last second of the spells that start in it."""
+def _stored_reach(table: StreamTable) -> _Reach:
+    """From the last batch's note. Only a stop that lost the note costs a scan of the table."""
+    if table.journal.exists(_REACH_NOTE):
+        return dict(json.loads(table.journal.first_line(_REACH_NOTE)))
+    return _reach(table.read_partitioned())
+
+
+def _note_reach(table: StreamTable, before: _Reach) -> None:
+    """A month that lost all its spells keeps its old reach, which only has it read needlessly."""
+    if table.journal.finished_at() and not table.journal.exists(_REACH_NOTE):
+        reach = before | _reach(table.read_revised())
+        table.journal.write_note(_REACH_NOTE, json.dumps(list(reach.items())))
+
+
+def _reach(spells: DataFrame) -> _Reach:
     ends = map(clock_seconds, (F.min("first_pickup"), F.max("last_pickup")))
     months = spells.groupBy(PERIOD).agg(*ends)
     return {period: (first, last) for period, first, last in months.collect()}

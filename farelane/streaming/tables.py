@@ -32,6 +32,11 @@ class StreamTable:
     schema: StructType
     period: Column
 
+    @property
+    def journal(self) -> Folder:
+        """The folder of the latest revision. A note left in it lasts until the next one."""
+        return Folder(self.spark, f"{self.folder}/journal")
+
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
         return self.read_partitioned().drop(PERIOD)
@@ -47,17 +52,21 @@ class StreamTable:
         """The current rows of some partitions, read without opening the others."""
         return self.read_partitioned().where(F.col(PERIOD).isin(periods)).drop(PERIOD)
 
+    def read_revised(self) -> DataFrame:
+        """The partitions that the latest revision wrote, with their partition column."""
+        rows = read_parquet(self.spark, self.journal.path, self.schema)
+        return rows.withColumn(PERIOD, self.period)
+
     def revise(self, batch_id: int, revision: Callable[[], Revision]) -> None:
         """Apply a batch's revision, which is not computed again if the batch is replayed."""
-        journal, note = Folder(self.spark, f"{self.folder}/journal"), f"_batch-{batch_id}"
+        journal, note = self.journal, f"_batch-{batch_id}"
         if not journal.exists(note):
             rows, periods = revision()
             if not periods:
                 return
             write_parquet(rows, journal.path)
             journal.write_note(note, json.dumps(periods))
-        rows = read_parquet(self.spark, journal.path, self.schema).withColumn(PERIOD, self.period)
-        periods = json.loads(journal.first_line(note))
+        rows, periods = self.read_revised(), json.loads(journal.first_line(note))
         replace_partitions(rows.hint("rebalance", PERIOD), f"{self.folder}/table", PERIOD, periods)
 
     def upsert_by(self, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:

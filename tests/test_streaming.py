@@ -106,6 +106,18 @@ def test_a_late_trip_joins_spells_across_months(feed):
     assert rows_of(joined) == [(10, first, last, 3, 6)]
 
 
+def test_a_batch_of_spells_opens_no_distant_month(feed, tmp_path):
+    feed(start_busy_spells, trip("2019-01-10 08:00:00"), trip("2019-03-31 23:50:00"))
+    feed(start_busy_spells, trip("2019-06-10 08:00:00"))
+    [january] = tmp_path.glob("job/table/period=201901/*.parquet")
+    content = january.read_bytes()
+    # The file is spoiled on purpose, so that reading it would fail the batch.
+    january.write_bytes(bytes(len(content)))
+    spells = feed(start_busy_spells, trip("2019-04-01 00:05:00"))
+    january.write_bytes(content)
+    assert column_of(spells.orderBy("first_pickup"), "trip_count") == [1, 2, 1]
+
+
 def test_a_refund_stays_open_until_its_charge_comes(feed):
     def ledger(total):
         stored = feed(start_reversal_ledger, trip(vendor_id=None, total_amount=total))
