@@ -69,10 +69,12 @@ def token_digests() -> list[Column]:
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes from each document, beside its source's target."""
     docs = read_corpus_table(spark, data_dir)
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")))
+    # Rows are numbered, since an id may be null or repeated.
+    number = F.monotonically_increasing_id().alias("number")
+    sized = materialize(docs.select(number, "doc_id", "source", word_count().alias("size")))
     plan = standard_mix(source_sizes(sized, F.col("size")))
-    taken = mix_sources(sized, plan).groupBy("doc_id").agg(F.sum("size").alias("taken"))
-    report = join_lookup(sized, plan, ["source"]).join(taken, "doc_id", "left").fillna(0, "taken")
+    taken = mix_sources(sized, plan).groupBy("number").agg(F.sum("size").alias("taken"))
+    report = join_lookup(sized, plan, ["source"]).join(taken, "number", "left").fillna(0, "taken")
     return report.select("doc_id", "size", "source_size", "target", "taken", "source", "rate")
 
 

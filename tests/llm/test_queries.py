@@ -22,7 +22,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 _ID, _TEXT = pa.int64(), pa.string()
 SCHEMAS = {
@@ -90,10 +90,17 @@ def test_the_mix_comes_near_its_targets(spark, given):
         assert abs(sum(row.taken for row in own) - target) < 3 * deviation
 
 
+def test_the_mix_reports_null_and_repeated_ids_row_by_row(spark, tmp_path):
+    small = [{"doc_id": doc_id, "text": "one two", "source": "a"} for doc_id in (1, 1, None)]
+    large = [{"doc_id": 2, "text": "word " * 100, "source": "b"}]
+    mix = queries.run_source_mix(spark, write_corpus(tmp_path, documents=small + large).path)
+    taken = mix.where("source = 'a'").select("doc_id", "target", "taken")
+    assert_same_rows(taken, [(1, 12.0, 4), (1, 12.0, 4), (None, 12.0, 4)])
+
+
 def test_shards_report_each_text_and_are_even(spark, given):
-    rows, texts = queries.run_balanced_shards(
-        spark, given.path
-    ).collect(), given.by_id("encode(text)")
+    rows = queries.run_balanced_shards(spark, given.path).collect()
+    texts = given.by_id("encode(text)")
     expected = {doc_id: (len(text) + 8, zlib.crc32(text)) for doc_id, text in texts.items()}
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == expected
     sizes = [sum(row.size for row in rows if row.shard == shard) for shard in range(24)]
