@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from farelane.llm.columns import pack, unpack
 from farelane.llm.components import connected_components
+from farelane.llm.examples import draw_rows
 from farelane.llm.pivot_cells import join_tile, route, unit_rows
 from farelane.operators.joins import join_lookup
 from farelane.sources.shipping import ship_library
@@ -49,7 +50,7 @@ def dedupe_embeddings(
     points = copies.agg(F.min(vec_id).alias("id"), F.count("*").alias("copies"))
     with scratch_tables(spark) as keep:
         points = keep(points.withColumn("point", F.monotonically_increasing_id()))
-        pivots = _draw_pivots(points, min(max_pivots, math.ceil(2 * points.count() / block_rows)))
+        pivots = _draw_pivots(points, block_rows, max_pivots)
         tiles = _tiles(points, pivots, threshold, block_rows, keep)
         found = tiles.groupBy("length", "cell", "left", "right").applyInArrow(
             lambda key, tile: join_tile(key, tile, pivots.value, threshold),
@@ -77,8 +78,9 @@ def _fingerprint(vector: Column) -> Column:
     return F.concat_ws(":", F.xxhash64(vector), F.xxhash64(F.lit(1), vector))
 
 
-def _draw_pivots(points: DataFrame, count: int) -> Broadcast:
-    drawn = points.orderBy(F.xxhash64("vector")).limit(count).select("vector").toArrow()["vector"]
+def _draw_pivots(points: DataFrame, block_rows: int, max_pivots: int) -> Broadcast:
+    count = min(max_pivots, math.ceil(2 * points.count() / block_rows))
+    drawn = draw_rows(points.select("vector"), "vector", count).toArrow()["vector"]
     pivots = [unit_rows(vector.values.to_numpy()[None])[0] for vector in drawn]
     return points.sparkSession.sparkContext.broadcast(pivots)
 

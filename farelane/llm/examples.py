@@ -1,4 +1,4 @@
-"""The labelled documents that a classifier is fitted on."""
+"""Bounded samples, such as the labelled documents that a classifier is fitted on."""
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,15 +18,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     agreed = known.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
     single = docs.groupBy("doc_id").count().where("count = 1")
     usable = agreed.where("label IN (0, 1)").join(single, "doc_id", "semi")
-    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
     with scratch_tables(docs.sparkSession) as keep:
         usable = keep(usable.withColumn("label", F.col("label").cast("int")))
-        # The lowest lots all lie well below this, so the one task that ranks them sees no others.
-        likely = usable.where(lot * usable.count() < 2 * max_examples + 100)
-        chosen = materialize(likely.orderBy(lot, "doc_id").limit(max_examples))
+        chosen = materialize(draw_rows(usable, "doc_id", max_examples))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
+def draw_rows(stored: DataFrame, key: str, count: int) -> DataFrame:
+    """The ``count`` rows of a stored table whose unique ``key`` has the lowest hashes."""
+    lot = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
+    # The lowest lots all lie well below this, so the one task that ranks them sees no others.
+    likely = stored.where(lot * stored.count() < 2 * count + 100)
+    return likely.orderBy(lot, key).limit(count)
+
+
 def logistic(log_odds: np.ndarray) -> np.ndarray:
     """Probabilities from log odds of any size."""
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
