@@ -9,7 +9,8 @@ A line's key is the line without ASCII white space at its ends and with A-Z lowe
 the keys whose count has reached the limit: a key enters when insertions take it there, and leaves
 when deletions take it below. The filters clear almost all lines, and the table confirms the rest,
 so no line is ever dropped by mistake. Deleting documents restores exactly the decisions made
-without them.
+without them. An update writes the counts that it changes and the keys at the limit, and leaves the
+great mass of rare keys where it is.
 
 A null or empty text is one empty line, and blank lines are never dropped. Every row counts as a
 document, even a repeated row or one without an id.
@@ -30,6 +31,7 @@ from xxhash import xxh3_128_digest
 
 from farelane.llm.columns import pack, unpack
 from farelane.llm.cuckoo import CuckooFilter, FilterFullError
+from farelane.llm.reference_counts import ReferenceCounts
 from farelane.llm.skew import split_groups
 from farelane.llm.texts import each_text, text_bytes, text_chunks
 from farelane.operators.joins import MAX_BROADCAST_BYTES, join_lookup
@@ -40,13 +42,12 @@ from farelane.sources.small_tables import small_table
 from farelane.sources.workspace import Keep, materialize, scratch_tables
 
 # The two halves of a key's hash are `high`, which picks its shard, and `low`, which a filter holds.
-_TABLES = {
-    "documents": "document string, copies long",
-    "counts": "high long, low long, docs long",
-    "filters": "shard long, content binary",
-}
+_KEY = ["high", "low"]
+_COUNTS = {"documents": "document string, copies long", "keys": "high long, low long, docs long"}
+_TABLES = {"repeated": "high long, low long", "filters": "shard long, content binary"}
 _LINES = "document string, line int, high long, low long"
 _SETTINGS = "settings.json"
+_VERSION = "version-"
 _CLEANED = pa.struct({"text": pa.binary(), "n_lines": pa.int64(), "n_dropped": pa.int64()})
 
 _KEYS_IN_MEMORY = 500_000
@@ -60,8 +61,9 @@ class LineIndex:
     min_docs: int
     keys_per_shard: int
     shards: int
-    documents: DataFrame
-    counts: DataFrame
+    documents: ReferenceCounts
+    keys: ReferenceCounts
+    repeated: DataFrame
     filters: DataFrame
 
     @classmethod
@@ -72,24 +74,47 @@ class LineIndex:
         if min_docs < 1:
             raise ValueError(f"min_docs must be at least 1, got {min_docs}")
         tables = {name: small_table(spark, [], schema) for name, schema in _TABLES.items()}
-        return cls(min_docs, keys_per_shard, shards=1, **tables)
+        counts = {name: ReferenceCounts.empty(spark, schema) for name, schema in _COUNTS.items()}
+        return cls(min_docs, keys_per_shard, shards=1, **counts, **tables)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LineIndex":
-        """The version that :meth:`save` stored."""
-        folder = Folder(spark, path)
+    def load(cls, spark: SparkSession, path: str, version: int | None = None) -> "LineIndex":
+        """A version that :meth:`save` stored, by default the last one that it finished."""
+        root = Folder(spark, path)
+        if version is None:
+            finished = (n for n in _versions(root) if _version_folder(root, n).finished_at())
+            version = max(finished, default=1)
+        folder = _version_folder(root, version)
         folder.require_finished()
-        tables = {name: read_parquet(spark, f"{path}/{name}", _TABLES[name]) for name in _TABLES}
-        return cls(**json.loads(folder.first_line(_SETTINGS)), **tables)
-
-    def save(self, path: str) -> None:
-        """Store this version in a new folder, for a later run to go on from."""
+        fields = json.loads(folder.first_line(_SETTINGS))
+        for name, schema in _COUNTS.items():
+            fields[name] = ReferenceCounts.load(spark, schema, root.path, fields[name])
+        for name, schema in _TABLES.items():
+            fields[name] = read_parquet(spark, f"{folder.path}/{name}", schema)
+        return cls(**fields)
+
+    def save(self, path: str) -> int:
+        """Add this version to a folder, for a later run to go on from, and return its number.
+
+        Counts that were loaded from the same folder are referred to and not written again, so its
+        versions belong together. Saving into a new folder gives a copy that stands alone.
+        """
+        root = Folder(self.filters.sparkSession, path)
+        version = max(_versions(root), default=0) + 1
+        folder = _version_folder(root, version)
+        fields = {name: getattr(self, name) for name in ("min_docs", "keys_per_shard", "shards")}
+        for name in _COUNTS:
+            fields[name] = getattr(self, name).save(root.path, f"{_VERSION}{version}/{name}")
         for name in _TABLES:
-            getattr(self, name).write.parquet(f"{path}/{name}")
-        settings = {name: value for name, value in vars(self).items() if name not in _TABLES}
-        folder = Folder(self.counts.sparkSession, path)
-        folder.write_note(_SETTINGS, json.dumps(settings))
+            getattr(self, name).write.parquet(f"{folder.path}/{name}")
+        folder.write_note(_SETTINGS, json.dumps(fields))
         folder.mark_finished()
+        return version
+
+    @property
+    def counts(self) -> DataFrame:
+        """The hash of each key that any document holds, and the number of those ``docs``."""
+        return self.keys.totals()
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Count more documents. The texts of earlier ones are not read again."""
@@ -109,10 +134,9 @@ class LineIndex:
         """
         ship_library(docs.sparkSession)
         texts = docs.select(_document().alias("document"), text_bytes().alias("text"))
-        repeated = self.counts.where(F.col("docs") >= self.min_docs).select("high", "low")
         with scratch_tables(docs.sparkSession) as keep:
             suspects = keep(self._suspect_lines(texts, max_broadcast_bytes, keep))
-            sure = join_lookup(suspects, repeated, ["high", "low"], "semi", max_broadcast_bytes)
+            sure = join_lookup(suspects, self.repeated, _KEY, "semi", max_broadcast_bytes)
             by_document = sure.groupBy("document").agg(F.collect_set("line").alias("lines"))
             dropped = materialize(by_document)
 
@@ -125,37 +149,30 @@ class LineIndex:
 
     def _update(self, docs: DataFrame, sign: int) -> "LineIndex":
         ship_library(docs.sparkSession)
-        ledger = self.documents.union(docs.select(_document(), F.lit(sign)))
-        ledger = ledger.groupBy("document").agg(F.sum("copies").alias("copies"))
-        ledger = materialize(ledger.where("copies != 0"))
-        if sign < 0 and not ledger.where("copies < 0").isEmpty():
+        documents, copies = self.documents.add(docs.select(_document(), F.lit(sign)))
+        if sign < 0 and not copies.where("after < 0").isEmpty():
             raise ValueError("cannot delete documents that the index does not hold")
 
-        held = docs.select(text_bytes().alias("text")).mapInArrow(_count_keys, _TABLES["counts"])
-        changes = held.select("high", "low", F.lit(0), F.col("docs") * sign)
-        both = self.counts.selectExpr("high", "low", "docs AS before", "docs").union(changes)
-        totals = (F.sum(name).alias(name) for name in ("before", "docs"))
-        counts = materialize(both.groupBy("high", "low").agg(*totals))
+        held = docs.select(text_bytes().alias("text")).mapInArrow(_count_keys, _COUNTS["keys"])
+        keys, moves = self.keys.add(held.withColumn("docs", F.col("docs") * sign))
+        was, stays = F.col("before") >= self.min_docs, F.col("after") >= self.min_docs
+        crossed = moves.where(was != stays).select(*_KEY, was.alias("was"), stays.alias("stays"))
+        at_limit = materialize(self.repeated.join(crossed, _KEY, "full").fillna(True))
 
-        shards, filters = self._update_filters(counts)
-        counts = counts.where("docs > 0").drop("before")
-        return replace(self, shards=shards, documents=ledger, counts=counts, filters=filters)
+        repeated = at_limit.where("stays").select(*_KEY)
+        counted = replace(self, documents=documents, keys=keys, repeated=repeated)
+        return counted._with_updated_filters(at_limit)
 
-    def _update_filters(self, counts: DataFrame) -> tuple[int, DataFrame]:
+    def _with_updated_filters(self, at_limit: DataFrame) -> "LineIndex":
         """Apply the keys that crossed the limit. When shards get crowded, their number doubles."""
-        was, stays = F.col("before") >= self.min_docs, F.col("docs") >= self.min_docs
-        shards, needed = self.shards, counts.where(stays).count() / self.keys_per_shard
+        shards, needed = self.shards, self.repeated.count() / self.keys_per_shard
         while shards < needed:
             shards *= 2
-        keys = counts.where(was | stays).select(
-            F.pmod("high", F.lit(shards)).alias("shard"),
-            "low",
-            was.alias("was"),
-            stays.alias("stays"),
-        )
+        keys = at_limit.select(F.pmod("high", F.lit(shards)).alias("shard"), "low", "was", "stays")
         old = self.filters if shards == self.shards else self.filters.limit(0)
         by_shard = keys.groupBy("shard").cogroup(old.groupBy("shard"))
-        return shards, materialize(by_shard.applyInArrow(_update_filter, _TABLES["filters"]))
+        filters = materialize(by_shard.applyInArrow(_update_filter, _TABLES["filters"]))
+        return replace(self, shards=shards, filters=filters)
 
     def _suspect_lines(self, texts: DataFrame, max_broadcast_bytes: int, keep: Keep) -> DataFrame:
         """The lines that their shard's filter may hold.
@@ -189,6 +206,15 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int) -> DataFrame:
     return LineIndex.empty(docs.sparkSession, min_docs).insert(docs).drop_repeated_lines(docs)
 
 
+def _versions(root: Folder) -> list[int]:
+    names = (entry.name for entry in root.entries() if entry.is_folder)
+    return [int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)]
+
+
+def _version_folder(root: Folder, version: int) -> Folder:
+    return Folder(root.spark, f"{root.path}/{_VERSION}{version}")
+
+
 def _document() -> Column:
     """What identifies a document: its id, and its text in case that ids repeat or texts change."""
     return F.concat_ws(":", "doc_id", F.hex(F.xxhash64("text")))

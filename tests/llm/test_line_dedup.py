@@ -1,11 +1,14 @@
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from farelane.llm.cuckoo import CuckooFilter, FilterFullError
 from farelane.llm.line_dedup import LineIndex, drop_repeated_lines
+from farelane.llm.reference_counts import ReferenceCounts
+from farelane.sources.small_tables import small_table
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_passed,
@@ -67,6 +70,34 @@ def test_insertions_add_up_and_deletions_undo_them(spark, texts, tmp_path, keys_
         restored.delete(late)
 
 
+def test_a_small_update_stores_only_its_own_counts(spark, texts, tmp_path):
+    docs, path = documents(spark, texts), str(tmp_path)
+    assert LineIndex.empty(spark, 3).insert(docs).save(path) == 1
+    assert LineIndex.load(spark, path).delete(docs.where("doc_id < 5")).save(path) == 2
+    written = spark.read.parquet(f"{path}/version-2/keys/*")
+    assert 0 < written.count() <= 5 * 12
+
+    # What a save that stopped midway leaves behind.
+    (tmp_path / "version-3").mkdir()
+    for version, indexed in ((None, texts[5:]), (1, texts)):
+        cleaned = LineIndex.load(spark, path, version).drop_repeated_lines(docs)
+        assert_same_rows(cleaned, brute_force(indexed, texts, 3))
+
+
+def test_layered_counts_equal_a_counter_and_stay_few(spark):
+    chance, expected = random.Random(4), Counter()
+    counts = ReferenceCounts.empty(spark, "key long, n long")
+    for size in (300, 20, 20, 0, 5, 20, 300):
+        changes = [(chance.randrange(400), chance.choice([-1, 1, 2])) for _ in range(size)]
+        before = expected.copy()
+        for key, change in changes:
+            expected[key] += change
+        counts, moves = counts.add(small_table(spark, changes, "key long, n long"))
+        assert_same_rows(moves, [(k, before[k], n) for k, n in expected.items() if n != before[k]])
+        assert all(old.size > 2 * new.size for old, new in pairwise(counts.layers))
+    assert_same_rows(counts.totals(), [(key, n) for key, n in expected.items() if n])
+
+
 def test_a_false_alarm_of_the_filter_drops_no_line(spark):
     common = "\n".join(f"common {n}" for n in range(2_000))
     index = LineIndex.empty(spark, 2).insert(documents(spark, [common] * 2))
