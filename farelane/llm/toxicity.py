@@ -6,40 +6,30 @@
 Nearness is the exact cosine of TF-IDF vectors. A few abusive words make a long text toxic, but
 would hardly move a vector over all of its words, whose neighbours are texts of the same topic and
 language. So the terms that the labels show to go with toxicity get a dimension each, and all words
-together get one more, which tells a passing mention from a tirade. A term is a lower-cased word, or
-the first four to eight letters of a longer one, which lets a family of words count together.
+together get one more, which tells a passing mention from a tirade. The terms are words and their
+stems, chosen by :mod:`farelane.llm.telling_terms`.
 """
 
 import math
-import re
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from farelane.llm.block_max import BlockMaxIndex
 from farelane.llm.columns import pack, unpack, with_text_fields
 from farelane.llm.examples import labelled_sample, logistic
-from farelane.llm.shingles import shingle_hashes
+from farelane.llm.telling_terms import STEM_LETTERS, stems_of, telling_terms, words_of
 from farelane.llm.texts import each_text, text_bytes
 from farelane.sources.shipping import ship_library
-from farelane.sources.workspace import Keep, scratch_tables
-
-_WORD = re.compile(r"\w+")
-_STEM_LETTERS = range(4, 9)
-
-# What stands in for the inverse document frequency of the dimension that all words share.
-_ANY_WORD_WEIGHT = 2.0
-
-# A task passes its counts on when it holds this many terms.
-_TERMS_IN_MEMORY = 400_000
+from farelane.sources.workspace import scratch_tables
 
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "cosine": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "evidence": pa.list_(_NEIGHBOUR)})
@@ -69,9 +59,9 @@ class TermSpace:
 
     def counts(self, text: bytes) -> Counter[int]:
         """How often the text holds each term, and after them any word; empty without a term."""
-        words, heads, head = _words(text), self._heads, _STEM_LETTERS[0]
+        words, heads, head = words_of(text), self._heads, STEM_LETTERS[0]
         likely = [word for word in words if word[:head] in heads]
-        counts = Counter(map(self.numbers.get, [*likely, *_stems(likely)]))
+        counts = Counter(map(self.numbers.get, [*likely, *stems_of(likely)]))
         counts.pop(None, None)
         if counts:
             counts[len(self.numbers)] = len(words)
@@ -85,7 +75,7 @@ class TermSpace:
 
     @cached_property
     def _heads(self) -> set[str]:
-        return {term[: _STEM_LETTERS[0]] for term in self.numbers}
+        return {term[: STEM_LETTERS[0]] for term in self.numbers}
 
 
 @dataclass(frozen=True)
@@ -130,7 +120,7 @@ def fit_toxicity_model(
     ship_library(docs.sparkSession)
     sample = labelled_sample(docs, labels, settings.max_examples)
     with scratch_tables(docs.sparkSession) as keep:
-        space = _weigh_terms(docs, _telling_terms(sample, settings.max_terms, keep))
+        space = _weigh_terms(docs, telling_terms(sample, settings.max_terms, keep))
         examples = _within_bound(keep(_example_vectors(sample, space)), settings.max_postings)
         model = _index_examples(examples.toArrow(), space, settings)
         votes, outcomes = _votes_leaving_one_out(examples, model)
@@ -163,74 +153,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return unpack(scored.where(F.col("score") < threshold))
 
 
-def _words(text: bytes) -> list[str]:
-    return _WORD.findall(text.decode(errors="replace").lower())
-
-
-def _stems(words: Collection[str]) -> list[str]:
-    return [f"{word[:size]}*" for size in _STEM_LETTERS for word in words if len(word) > size]
-
-
-def _count_terms_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    everywhere, in_toxic = Counter(), Counter()
-
-    def counted() -> pa.RecordBatch:
-        terms = pa.array(everywhere, pa.string())
-        toxic = pa.array([in_toxic.get(term, 0) for term in everywhere], pa.int64())
-        total = pa.array(everywhere.values(), pa.int64())
-        everywhere.clear()
-        in_toxic.clear()
-        return pa.record_batch({"term": terms, "toxic": toxic, "total": total})
-
-    for batch in batches:
-        for label, text in zip(batch["label"].to_pylist(), each_text(batch["text"]), strict=True):
-            terms = set(_words(text))
-            terms.update(_stems(terms))
-            everywhere.update(terms)
-            if label:
-                in_toxic.update(terms)
-            if len(everywhere) >= _TERMS_IN_MEMORY:
-                yield counted()
-    yield counted()
-
-
-def _telling_terms(sample: DataFrame, max_terms: int, keep: Keep) -> list[str]:
-    """The terms that toxic examples hold several times as often as others, and not by chance."""
-    texts = sample.select("label", text_bytes().alias("text"))
-    texts = keep(_without_copies(texts.where("label = 1"))).union(texts.where("label = 0"))
-    toxic, clean = texts.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    if not (toxic and clean):
-        return []
-    counts = texts.mapInArrow(_count_terms_by_label, "term string, toxic long, total long")
-    counts = counts.groupBy("term").sum("toxic", "total").toDF(*counts.columns)
-    with_toxic, with_clean = F.col("toxic"), F.col("total") - F.col("toxic")
-    likelihood_ratio = (
-        _log_likelihood(with_toxic, with_clean)
-        + _log_likelihood(toxic - with_toxic, clean - with_clean)
-        - _log_likelihood(F.lit(toxic), F.lit(clean))
-    )
-    # More examples bring more terms, and so more chances for one to stand out by luck.
-    beyond_luck = likelihood_ratio > math.log(30 * (toxic + clean))
-    telling = counts.where(beyond_luck & (with_toxic / toxic > 5 * with_clean / clean))
-    return [row.term for row in telling.orderBy(likelihood_ratio.desc(), "term").take(max_terms)]
-
-
-def _without_copies(texts: DataFrame) -> DataFrame:
-    """One text per min-hash. Otherwise every rare word of a much-copied text would seem telling."""
-
-    @F.arrow_udf("long")
-    def min_hash(batch: pa.Array) -> pa.Array:
-        return pa.array([shingle_hashes(text, 3).min(initial=2**62) for text in each_text(batch)])
-
-    families = texts.withColumn("family", min_hash("text")).groupBy("label", "family")
-    return families.agg(F.min("text").alias("text")).drop("family")
-
-
-def _log_likelihood(toxic: Column, clean: Column) -> Column:
-    parts = (F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean))
-    return sum(parts)
-
-
 def _weigh_terms(docs: DataFrame, terms: list[str]) -> TermSpace:
     """Count each term's documents in the whole corpus."""
     space = TermSpace({term: number for number, term in enumerate(terms)}, np.empty(0))

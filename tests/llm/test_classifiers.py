@@ -123,6 +123,17 @@ def test_a_new_form_of_an_insult_counts_even_at_the_end_of_a_long_text(toxicity)
     assert toxicity.judge(f"{text} GRUMBLEHEAD!".encode())["score"] > 0.9
 
 
+@pytest.mark.parametrize("mentions", [0, 9])
+def test_a_rare_insult_is_learned_beside_a_common_one(spark, mentions):
+    chance = random.Random(3)
+    endings = ["dolt"] * 60 + ["oaf oaf oaf"] * 2 + ["oaf"] * mentions + [""] * 300
+    docs = documents(spark, [f"{prose(chance, 40)} {ending}" for ending in endings])
+    labels = label_table(spark, [(n, int(n < 62)) for n in range(len(endings))])
+    assert fit_toxicity_model(docs, labels).space.numbers.keys() == {"dolt", "oaf"}
+    narrow = fit_toxicity_model(docs, labels, ToxicitySettings(max_terms=1))
+    assert narrow.space.numbers.keys() == {"dolt"}
+
+
 def test_the_index_keeps_to_its_bound(rude_corpus, toxicity):
     small = fit_toxicity_model(*rude_corpus, ToxicitySettings(max_postings=200))
     assert 0 < len(small.doc_ids) <= 200 / 6 < len(toxicity.doc_ids)
