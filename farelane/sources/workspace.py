@@ -59,9 +59,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
-    """A function like :func:`materialize`, whose tables are removed when the block ends."""
-    folder = _step_folder(spark)
+def scratch_tables(spark: SparkSession, parent: str | None = None) -> Iterator[Keep]:
+    """A function like :func:`materialize`, whose tables are removed when the block ends.
+
+    They lie in a new folder of their own, within ``parent`` or else the shared folder.
+    """
+    folder = WorkFolder(spark, parent, "step") if parent else _step_folder(spark)
     try:
         yield lambda rows: store(rows, f"{folder.path}/{uuid.uuid4().hex}")
     finally:

@@ -11,15 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# For state with an entry per record: kept on disk, with only its changes checkpointed.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 # For state that the calendar bounds. Trips are combined in the tasks that read them, so more
 # state partitions would only add files to every commit.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}

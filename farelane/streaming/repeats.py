@@ -1,61 +1,73 @@
 """Copies and refunds in a stream.
 
-Either may come any time after its record, so no watermark can free the state. It has one entry
-per different record, and is spread by key over the executors' disks.
+Either may come any time after its record, so no watermark could free a state store, which would
+have to look up and write an entry for every record. Both jobs remember the past in a Parquet table
+instead. A batch scans the pickup months it touches, and shuffles only the rows that may be related.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.times import parse_pickup
+from farelane.operators.key_filters import may_match, split_by_repeats
 from farelane.quality.repeats import charges_and_reversals
 from farelane.schema import SAME_RIDE, TRIP_FIELDS, TRIP_SCHEMA
 from farelane.sources.dataset import read_raw
-from farelane.sources.folders import Folder
-from farelane.sources.parquet import read_parquet, write_parquet
-from farelane.sources.workspace import new_work_folder
-from farelane.streaming.jobs import LARGE_STATE, RunningJob, start_query, stream_writer
+from farelane.sources.workspace import Keep, new_work_folder, scratch_tables
+from farelane.streaming.jobs import RunningJob, start_query, stream_writer
 from farelane.streaming.replay import replay
-from farelane.streaming.tables import StreamTable, month_period
+from farelane.streaming.tables import BatchLog, Revision, StreamTable, month_period
 
 
 def start_deduplication(raw: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Append each different trip record to a table when it is first seen.
 
-    ``dropDuplicates`` would send all copies of a record to one task. An aggregation combines them
-    before the shuffle; a record is new if the first and the last batch that had it are the same.
-    Each batch has a partition of its own, which a replay of the batch replaces.
+    The table itself is the state: a record is new if no earlier batch stored it.
     """
-    spark, table = raw.sparkSession, Folder(raw.sparkSession, f"{folder}/table")
-    table.create()
-    new_records = (
-        raw.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*TRIP_FIELDS)
-        .agg(F.expr("min(batch_time) = max(batch_time)").alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    spark = raw.sparkSession
+    table = BatchLog(spark, f"{folder}/table", TRIP_SCHEMA, month_period(parse_pickup()))
 
-    def append(records: DataFrame, batch_id: int) -> None:
-        write_parquet(records, f"{table.path}/batch={batch_id}")
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        seen = table.read_periods(table.periods_of(batch), last_batch=batch_id - 1)
+        arrived = batch.withColumn("is_new", F.lit(True))
+        both = seen.withColumn("is_new", F.lit(False)).unionByName(arrived)
+        with scratch_tables(spark, folder) as keep:
+            lone, others = split_by_repeats(both, TRIP_FIELDS, keep)
+            grouped = others.groupBy(*TRIP_FIELDS).agg(F.bool_and("is_new").alias("is_new"))
+            table.append(lone.unionByName(grouped).where("is_new").drop("is_new"), batch_id)
 
-    writer = stream_writer(new_records, LARGE_STATE).outputMode("update").foreachBatch(append)
-    query = start_query(writer, folder, every)
-    return RunningJob(query, lambda: read_parquet(spark, table.path, TRIP_SCHEMA).drop("batch"))
+    writer = stream_writer(raw.select(*TRIP_FIELDS)).foreachBatch(add_batch)
+    return RunningJob(start_query(writer, folder, every), table.read)
 
 
 def start_reversal_ledger(raw: DataFrame, folder: str, every: str | None = None) -> RunningJob:
-    """Keep a ledger of the rides with refunds, and of how many refunds still lack their charge."""
-    ledger = (
-        charges_and_reversals(raw)
-        .where("reversals > 0")
-        .withColumn("open_reversals", F.expr("greatest(reversals - charges, 0)"))
-    )
-    table = StreamTable(raw.sparkSession, folder, ledger.schema, month_period(parse_pickup()))
-    upsert = table.upsert_by([*SAME_RIDE, "amount"])
-    writer = stream_writer(ledger, LARGE_STATE).outputMode("update").foreachBatch(upsert)
-    query = start_query(writer, folder, every)
-    return RunningJob(query, table.read)
+    """Keep a ledger of the rides with refunds, and of how many refunds still lack their charge.
+
+    The side table ``totals`` is the state. A batch adds to it, and recounts the months it touches.
+    """
+    spark, totals = raw.sparkSession, raw.select(*SAME_RIDE, "total_amount")
+    log = BatchLog(spark, f"{folder}/totals", totals.schema, month_period(parse_pickup()))
+    table = StreamTable(spark, folder, _ledger(totals).schema, log.period)
+
+    def recount(batch: DataFrame, batch_id: int, keep: Keep) -> Revision:
+        log.append(batch, batch_id)
+        periods = log.periods_of(batch)
+        known = log.read_periods(periods, last_batch=batch_id)
+        same_charge = [*SAME_RIDE, F.abs("total_amount")]
+        refunded = may_match(known, known.where("total_amount < 0"), same_charge, keep)
+        return _ledger(refunded), periods
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_tables(spark, folder) as keep:
+            table.revise(batch_id, lambda: recount(batch, batch_id, keep))
+
+    writer = stream_writer(totals).foreachBatch(add_batch)
+    return RunningJob(start_query(writer, folder, every), table.read)
+
+
+def _ledger(totals: DataFrame) -> DataFrame:
+    refunded = charges_and_reversals(totals).where("reversals > 0")
+    return refunded.withColumn("open_reversals", F.expr("greatest(reversals - charges, 0)"))
 
 
 def run_stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:

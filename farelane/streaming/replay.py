@@ -10,6 +10,9 @@ from farelane.schema import RAW_SCHEMA, TRIP_FIELDS
 from farelane.sources.folders import EACH_FILE_ONCE, Folder
 from farelane.streaming.jobs import RunningJob
 
+# A wave of a few huge files would keep only a few tasks busy.
+_ROWS_PER_FILE = 500_000
+
 
 def stream_raw_trips(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
     """The raw trips in the Parquet files that arrive in a folder or its subfolders."""
@@ -44,7 +47,8 @@ def deliver_in_waves(raw: DataFrame, staging: str, inbox: str, waves: int) -> It
     wave = F.pmod(F.hash("source_file"), F.lit(waves))
     if first is not None:
         wave = F.coalesce(F.floor((month - first) * waves / (last - first + 1)), wave)
-    raw.withColumn("wave", wave).write.parquet(staging, partitionBy="wave")
+    writer = raw.withColumn("wave", wave).write.partitionBy("wave")
+    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(staging)
 
     staged = Folder(raw.sparkSession, staging)
     Folder(raw.sparkSession, inbox).create()

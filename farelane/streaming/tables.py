@@ -1,4 +1,4 @@
-"""A plain Parquet table that a stream revises, exactly once per batch."""
+"""Plain Parquet tables that a stream revises or extends, exactly once per batch."""
 
 import json
 from collections.abc import Callable, Sequence
@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from farelane.sources.folders import Folder
 from farelane.sources.parquet import read_parquet, replace_partitions, write_parquet
@@ -87,6 +87,42 @@ class StreamTable:
         return upsert
 
 
+@dataclass(frozen=True)
+class BatchLog:
+    """A table that grows by one partition per batch, which a replay of the batch replaces.
+
+    Each row is stored with an integer ``period`` computed from it. Parquet's statistics then let a
+    later batch skip the row groups of other periods, without a file for every stray period.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    period: Column
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Make the rows the content of the batch's partition."""
+        write_parquet(rows.withColumn(PERIOD, self.period), f"{self.path}/batch={batch_id}")
+
+    def periods_of(self, rows: DataFrame) -> list[int]:
+        """The different periods that the rows lie in."""
+        return sorted(row[0] for row in rows.select(self.period).distinct().collect())
+
+    def read(self) -> DataFrame:
+        """The rows of all batches; none before the first."""
+        return self._stored().select(*self.schema.names)
+
+    def read_periods(self, periods: list[int], last_batch: int) -> DataFrame:
+        """The rows of some periods, from the batches up to and including ``last_batch``."""
+        wanted = F.col(PERIOD).isin(periods) & (F.col("batch") <= last_batch)
+        return self._stored().where(wanted).select(*self.schema.names)
+
+    def _stored(self) -> DataFrame:
+        Folder(self.spark, self.path).create()
+        added = StructField(PERIOD, IntegerType()), StructField("batch", LongType())
+        return read_parquet(self.spark, self.path, StructType([*self.schema, *added]))
+
+
 def month_period(time: Column) -> Column:
     """A time's month as a period such as 201903, and 0 for null."""
     return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0))

@@ -1,5 +1,6 @@
 """Late rows, odd batch boundaries and stops. Final tables are compared with SQL elsewhere."""
 
+import math
 import os
 import shutil
 from datetime import date, datetime
@@ -86,6 +87,34 @@ def test_a_batch_updates_its_state_only_once(feed):
     assert [job.query.lastProgress.stateOperators[0].numRowsUpdated for job in jobs] == [1, 1]
 
 
+@pytest.mark.parametrize(
+    ("start", "columns", "expected"),
+    [
+        (
+            start_deduplication,
+            ["total_amount", "extra"],
+            [(9.0, 0.0), (9.0, None), (-9.0, 0.0), (math.nan, 0.5), (15.3, 0.5)],
+        ),
+        (start_reversal_ledger, ["amount", "charges", "reversals"], [(9.0, 4, 1)]),
+    ],
+)
+def test_records_are_remembered_without_a_state_entry_each(feed, start, columns, expected):
+    jobs = []
+
+    def started(raw, folder):
+        jobs.append(start(raw, folder))
+        return jobs[-1]
+
+    def undated(total, extra):
+        return trip(pickup_text=None, total_amount=total, extra=extra)
+
+    feed(started, undated(9.0, 0.0), undated(9.0, 0.0), trip(total_amount=math.nan))
+    feed(started, trip("2019-08-01 08:00:00"), undated(-9.0, 0.0))
+    table = feed(started, undated(9.0, -0.0), undated(9.0, None), trip(total_amount=math.nan))
+    assert_same_rows(table.select(columns), expected)
+    assert not any(job.query.lastProgress.stateOperators for job in jobs)
+
+
 def test_a_stop_while_publishing_loses_no_stored_row(feed, tmp_path, monkeypatch):
     def lose_the_partition(rows, path, *_):
         shutil.rmtree(tmp_path / "job" / "table" / "period=201903")
