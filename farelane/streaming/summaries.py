@@ -6,7 +6,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 
 from farelane.functions.amounts import finite
 from farelane.functions.times import file_month, hour_start, month_number
-from farelane.operators.cleaning import clean_trips
+from farelane.operators.cleaning import clean_trips, with_computed_once
 from farelane.schema import RULE_FIELDS
 from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.dataset import read_raw
@@ -63,7 +63,6 @@ def start_hourly_zone_pickups(
     that old are thus final. The table itself is the state: a batch adds to the months it touches.
     """
     spark = raw.sparkSession
-    trips = clean_trips(raw, rules, keep=["source_file"])
     table = StreamTable(spark, folder, _HOURLY, month_period(F.col("hour_start")))
     progress = Folder(spark, f"{folder}/newest_month")
 
@@ -72,20 +71,21 @@ def start_hourly_zone_pickups(
         notes = (map(int, entry.name.split("-")) for entry in progress.entries())
         newest = max((month for number, month in notes if number < batch_id), default=None)
         reason = _reason_to_set_aside(F.lit(newest).cast("int") - max_months_late)
-        judged = batch.withColumn("file_month", file_month()).withColumn("reason", reason).persist()
+        trips = clean_trips(batch, rules, keep=["source_file"])
+        judged = with_computed_once(trips, "file_month", file_month()).withColumn("reason", reason)
+        set_aside = judged.where("reason IS NOT NULL").drop("file_month")
+        write_parquet(set_aside, f"{folder}/set_aside/batch={batch_id}")
+        # The batch is read twice, so that only its counts are cached. Zones and hours bound those.
+        counts = _count_hours(judged.where("reason IS NULL")).persist()
         try:
-            set_aside = judged.where("reason IS NOT NULL").drop("file_month")
-            write_parquet(set_aside, f"{folder}/set_aside/batch={batch_id}")
-            accepted = judged.where("reason IS NULL")
-            by_period = accepted.groupBy(month_period(F.col("pickup_ts")))
             # One row per pickup month.
-            if months := dict(by_period.agg(F.max("file_month")).collect()):
-                table.revise(batch_id, lambda: _add_pickups(table, accepted, sorted(months)))
+            if months := dict(counts.groupBy(table.period).agg(F.max("file_month")).collect()):
+                table.revise(batch_id, lambda: _add_pickups(table, counts, sorted(months)))
                 progress.touch(f"{batch_id}-{max(months.values())}")
         finally:
-            judged.unpersist()
+            counts.unpersist()
 
-    writer = stream_writer(trips).foreachBatch(add_batch)
+    writer = stream_writer(raw).foreachBatch(add_batch)
     return RunningJob(start_query(writer, folder, every), table.read)
 
 
@@ -98,8 +98,16 @@ def _reason_to_set_aside(oldest_open_month: Column) -> Column:
     )
 
 
-def _add_pickups(table: StreamTable, trips: DataFrame, periods: list[int]) -> Revision:
-    new = trips.select("pickup_location_id", hour_start("pickup_ts"), F.lit(1), "passenger_count")
+def _count_hours(trips: DataFrame) -> DataFrame:
+    return trips.groupBy("pickup_location_id", hour_start("pickup_ts").alias("hour_start")).agg(
+        F.count("*").alias("trip_count"),
+        F.sum("passenger_count").alias("passenger_sum"),
+        F.max("file_month").alias("file_month"),
+    )
+
+
+def _add_pickups(table: StreamTable, counts: DataFrame, periods: list[int]) -> Revision:
+    new = counts.select(*_HOURLY.names)
     hours = table.read_periods(periods).union(new).groupBy("pickup_location_id", "hour_start")
     return hours.agg(*(F.sum(name).alias(name) for name in _HOURLY.names[2:])), periods
 

@@ -179,6 +179,21 @@ def test_a_late_file_is_set_aside_and_every_trip_is_accounted_for(feed, tmp_path
     assert_same_rows(set_aside, [("trips_2019-01.csv", "late_file"), ("extra.csv", "undated")])
 
 
+def test_a_batch_of_pickups_caches_its_hours_and_not_its_trips(spark, feed, monkeypatch):
+    frame_class, cached_rows = type(spark.range(0)), []
+    persist = frame_class.persist
+
+    def counting_persist(frame, *level):
+        cached_rows.append(frame.count())
+        return persist(frame, *level)
+
+    monkeypatch.setattr(frame_class, "persist", counting_persist)
+    trips = [trip(f"2019-03-01 08:{minute:02}:00") for minute in range(60)]
+    counts = feed(start_hourly_zone_pickups, *trips)
+    assert rows_of(counts) == [(10, datetime(2019, 3, 1, 8), 60, 120)]
+    assert cached_rows == [1]
+
+
 def test_a_replayed_batch_raises_the_same_alerts(spark, feed, tmp_path):
     start = partial(start_demand_drop_alerts, zones=zone_frame(spark, {10: "North"}))
     feed(start, *[trip("2019-03-01 08:00:00")] * 10)
