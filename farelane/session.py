@@ -1,11 +1,12 @@
 """Starting a Spark session and working with one. Library functions take any session."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -24,6 +25,25 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.getOrCreate()
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The rows in a session of their own, so that the settings reach no other query.
+
+    That session starts as a copy of the caller's settings.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    inherited = spark.conf.getAll.items() - own.conf.getAll.items()
+    for key, value in {**dict(inherited), **settings}.items():
+        if own.conf.isModifiable(key) or not key.startswith("spark.") or key in settings:
+            own.conf.set(key, value)
+    # Dropping a view uncaches its plan. The filter makes that another plan than the caller's.
+    rows.where("true").createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def worker_count(spark: SparkSession) -> int:
     """The executors that the session asked for or, where it named no number, its task slots."""
     executors = int(spark.conf.get("spark.executor.instances", "0"))

@@ -5,11 +5,12 @@ from collections.abc import Iterable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.schema import CLEAN_SCHEMA
+from farelane.session import with_settings
 from farelane.sources.folders import Folder, literal_path
 
 log = logging.getLogger(__name__)
@@ -21,6 +22,17 @@ ROWS = "rows"
 
 _TASKS_PER_PARTITION = 8
 
+_OPEN_FILES_PER_TASK = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
+
+def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
+    """A writer whose tasks keep a file open per partition and pass each row straight to it.
+
+    By default a task would hold all its rows, uncompressed, to sort them by partition. It still
+    sorts the rest of its rows, spilling as needed, once it has too many files open.
+    """
+    return with_settings(rows, _OPEN_FILES_PER_TASK).write.partitionBy(*columns)
+
 
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "snappy"
@@ -131,5 +143,6 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable
 def _overwrite(
     rows: DataFrame, path: str, partition_by: Sequence[str], scope: str, compression: str = "snappy"
 ) -> None:
-    writer = rows.write.options(partitionOverwriteMode=scope, compression=compression)
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = partitioned_writer(rows, partition_by) if partition_by else rows.write
+    writer = writer.options(partitionOverwriteMode=scope, compression=compression)
+    writer.parquet(path, mode="overwrite")

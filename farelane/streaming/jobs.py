@@ -4,13 +4,14 @@ A job keeps its ``table`` and its checkpoints together in one folder. Started ag
 folder, it goes on where it stopped, without losing or repeating a row.
 """
 
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from farelane.session import with_settings
+
 # For state that the calendar bounds. Trips are combined in the tasks that read them, so more
 # state partitions would only add files to every commit.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
@@ -36,21 +37,8 @@ class RunningJob:
 
 
 def stream_writer(rows: DataFrame, state: Mapping[str, str] | None = None) -> DataStreamWriter:
-    """A writer for the stream in a session of its own, so that its settings reach no other query.
-
-    That session starts as a copy of the caller's settings.
-    """
-    spark, view = rows.sparkSession, f"stream_{uuid.uuid4().hex}"
-    own = spark.newSession()
-    inherited = spark.conf.getAll.items() - own.conf.getAll.items()
-    for key, value in {**dict(inherited), **_ANY_STATE, **(state or {})}.items():
-        if own.conf.isModifiable(key) or not key.startswith("spark.") or key in (state or {}):
-            own.conf.set(key, value)
-    rows.createGlobalTempView(view)
-    try:
-        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").writeStream
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    """A writer for the stream in a session of its own, whose settings reach no other query."""
+    return with_settings(rows, {**_ANY_STATE, **(state or {})}).writeStream
 
 
 def start_query(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:

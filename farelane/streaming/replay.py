@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farelane.functions.times import file_month
 from farelane.schema import RAW_SCHEMA, TRIP_FIELDS
 from farelane.sources.folders import EACH_FILE_ONCE, Folder
+from farelane.sources.parquet import partitioned_writer
 from farelane.streaming.jobs import RunningJob
 
 # A wave of a few huge files would keep only a few tasks busy.
@@ -47,7 +48,7 @@ def deliver_in_waves(raw: DataFrame, staging: str, inbox: str, waves: int) -> It
     wave = F.pmod(F.hash("source_file"), F.lit(waves))
     if first is not None:
         wave = F.coalesce(F.floor((month - first) * waves / (last - first + 1)), wave)
-    writer = raw.withColumn("wave", wave).write.partitionBy("wave")
+    writer = partitioned_writer(raw.withColumn("wave", wave), ["wave"])
     writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(staging)
 
     staged = Folder(raw.sparkSession, staging)

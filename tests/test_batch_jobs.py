@@ -1,5 +1,6 @@
 import math
 import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -161,6 +162,29 @@ def test_a_second_quarantine_run_replaces_both_tables(spark, tmp_path):
         assert pq.read_table(tmp_path / table)["vendor_id"].to_pylist() == [2]
 
 
+def test_a_partitioned_write_does_not_hold_rows_back_to_sort_them(spark, tmp_path):
+    def end_once_files_are_open(batches):
+        yield from batches
+        deadline = time.monotonic() + 30
+        while len(list(tmp_path.rglob("part-*.parquet"))) < 18:
+            if time.monotonic() > deadline:
+                raise TimeoutError("the task is still holding its rows")
+            time.sleep(0.1)
+
+    rows = spark.range(100_000, numPartitions=1).selectExpr("id", "id % 18 AS part")
+    watched = rows.mapInArrow(end_once_files_are_open, rows.schema)
+    stored = parquet.store(watched, str(tmp_path), partition_by=["part"])
+    assert stored.where("part = id % 18").count() == 100_000
+    assert len(list(tmp_path.glob("part=*/*.parquet"))) == 18
+
+
+def test_a_partitioned_write_leaves_the_session_and_its_cache_alone(spark, tmp_path):
+    rows, settings = spark.range(4).selectExpr("id", "id % 2 AS part").persist(), spark.conf.getAll
+    write_parquet(rows, str(tmp_path), ["part"])
+    assert rows.storageLevel.useMemory and spark.conf.getAll == settings
+    rows.unpersist()
+
+
 def test_compaction_keeps_month_partitions(spark, tmp_path):
     starts = ["2019-03-01 08:00:00", "2019-03-02 08:00:00", "2020-04-01 08:00:00"]
     storage.write_month_partitions(clean_frame(spark, map(trip, starts)), str(tmp_path / "old"))
