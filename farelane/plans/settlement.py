@@ -1,11 +1,12 @@
 """The curation job: one table of the trips that stand, and an account of all other rows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.amounts import is_finite
 from farelane.operators.cleaning import clean_trips, faults, parse_times
 from farelane.operators.joins import join_lookup
+from farelane.operators.key_filters import split_by_repeats
 from farelane.operators.ranks import number_rows
 from farelane.operators.trips import as_first_delivery
 from farelane.schema import DELIVERY, SAME_RIDE, TRIP_FIELDS
@@ -13,7 +14,7 @@ from farelane.settings import DEFAULT_RULES, CleaningRules
 from farelane.sources.dataset import read_deliveries, read_raw
 from farelane.sources.parquet import ROWS, read_clean_parquet, store
 from farelane.sources.publishing import replacing
-from farelane.sources.workspace import new_work_folder, scratch_tables
+from farelane.sources.workspace import Keep, new_work_folder, scratch_tables
 
 LEFT_OUT = "left_out"
 
@@ -35,9 +36,11 @@ def publish_settled_trips(
     spark, received = raw.sparkSession, as_first_delivery(raw).unionByName(deliveries)
     with replacing(spark, folder) as draft, scratch_tables(spark) as keep:
         latest = keep(deliveries.groupBy("source_file").agg(F.max("delivered_at").alias("latest")))
-        rows = keep(_mark_records(received, latest))
+        lone, related = _split_by_relatives(received, latest, keep)
+        rows = keep(_mark_records(related))
         refunds = keep(_refunds(rows.where("is_record")))
         judged = _judge(rows.where("is_record").select(*_ROW), refunds, rules)
+        judged = judged.unionByName(_with_reason(lone, rules, superseded=~F.col("is_current")))
 
         settled = store(clean_trips(judged.where("reason IS NULL"), rules), f"{draft.path}/{ROWS}")
         refused = judged.where("reason IS NOT NULL").selectExpr(*_ROW, "reason", "1L AS row_count")
@@ -48,14 +51,25 @@ def publish_settled_trips(
     return read_clean_parquet(spark, folder)
 
 
-def _mark_records(received: DataFrame, latest: DataFrame) -> DataFrame:
+def _split_by_relatives(
+    received: DataFrame, latest: DataFrame, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``is_current``, and part the rows that have no copy, refund or charge from the others.
+
+    Nearly all rows are of the first kind. They can be judged one by one, without a shuffle.
+    """
+    rows = join_lookup(received, latest, ["source_file"])
+    rows = rows.selectExpr(*_ROW, "delivered_at <=> latest AS is_current")
+    old_version = F.when(~F.col("is_current"), F.struct(*DELIVERY))
+    return split_by_repeats(rows, [*SAME_RIDE, F.abs("total_amount"), old_version], keep)
+
+
+def _mark_records(related: DataFrame) -> DataFrame:
     """Count equal rows, and mark the first current file of each record with ``is_record``.
 
     Copies are combined before they are shuffled, so the window holds one row per version of a file.
     """
-    counted = received.groupBy(*_ROW).agg(F.count("*").alias("row_count"))
-    rows = join_lookup(counted, latest, ["source_file"])
-    rows = rows.withColumn("is_current", F.expr("delivered_at <=> latest")).drop("latest")
+    rows = related.groupBy(*_ROW, "is_current").agg(F.count("*").alias("row_count"))
     same_record = Window.partitionBy(*TRIP_FIELDS).orderBy(F.desc("is_current"), "source_file")
     is_first = F.row_number().over(same_record) == 1
     return rows.withColumn("is_record", F.col("is_current") & is_first)
@@ -80,9 +94,14 @@ def _judge(records: DataFrame, refunds: DataFrame, rules: CleaningRules) -> Data
     other_fields = [name for name in TRIP_FIELDS if name not in _CHARGE]
     ranked = number_rows(matched.where("refunds IS NOT NULL"), _CHARGE, other_fields)
     records = matched.where("refunds IS NULL").unionByName(ranked, allowMissingColumns=True)
-    reasons = {"cancelled": F.col("rank") <= F.col("refunds"), **faults(rules)}
+    return _with_reason(records, rules, cancelled=F.col("rank") <= F.col("refunds"))
+
+
+def _with_reason(rows: DataFrame, rules: CleaningRules, **first_reasons: Column) -> DataFrame:
+    """Add the first ``reason`` that applies, trying the given ones before the cleaning rules."""
+    reasons = {**first_reasons, **faults(rules)}
     reason = F.coalesce(*(F.when(applies, name) for name, applies in reasons.items()))
-    return parse_times(records, rules).select(*_ROW, reason.alias("reason"))
+    return parse_times(rows, rules).select(*_ROW, reason.alias("reason"))
 
 
 def run_publish_settled_trips(spark: SparkSession, data_dir: str) -> DataFrame:

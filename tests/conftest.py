@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from farelane.schema import TRIP_FIELDS
 from farelane.session import build_session
 from tests.odd_data import write_odd_dataset
 from tests.support import Dataset
@@ -73,3 +74,18 @@ def many_tasks(set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf("spark.sql.files.maxPartitionBytes", "2048")
     set_conf("spark.sql.files.openCostInBytes", "1")
+
+
+@pytest.fixture
+def grouped_records(spark, monkeypatch):
+    """For each grouping by all fields of a trip during the test, how many rows went into it."""
+    frame_class, sizes = type(spark.range(0)), []
+    group_by = frame_class.groupBy
+
+    def counting_group_by(frame, *keys):
+        if {key for key in keys if isinstance(key, str)} >= set(TRIP_FIELDS):
+            sizes.append(frame.count())
+        return group_by(frame, *keys)
+
+    monkeypatch.setattr(frame_class, "groupBy", counting_group_by)
+    return sizes

@@ -58,6 +58,18 @@ def test_every_row_is_settled_or_left_out_with_its_reason(spark, tmp_path):
     )
 
 
+def test_settling_groups_only_copies_and_refunded_rides(spark, tmp_path, grouped_records):
+    rides = [trip(seconds=seconds) for seconds in range(50)]
+    resent = [*rides, rides[0], dict(rides[1], total_amount=-15.3)]
+    settled = settlement.publish_settled_trips(
+        raw_frame(spark, rides), sent(spark, {1: resent}), f"{tmp_path}/out"
+    )
+    reasons = pq.read_table(tmp_path / "out" / "left_out")["reason"].to_pylist()
+    assert sorted(reasons) == ["cancelled", "negative_total", "repeat", *["superseded"] * 50]
+    assert settled.count() == 49
+    assert grouped_records == [4]
+
+
 def test_tables_that_do_not_add_up_are_not_published(spark, tmp_path, monkeypatch):
     def publish(*raw):
         settlement.publish_settled_trips(raw_frame(spark, raw), sent(spark, {}), f"{tmp_path}/out")
