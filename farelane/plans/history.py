@@ -10,12 +10,13 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from farelane.functions.labels import file_key
 from farelane.operators.joins import join_lookup
+from farelane.operators.key_filters import split_by_repeats
 from farelane.schema import DELIVERY, RAW_SCHEMA, TRIP_FIELDS, TRIP_SCHEMA
 from farelane.sources.dataset import read_deliveries, read_raw
 from farelane.sources.folders import Folder
 from farelane.sources.parquet import read_parquet, replace_partitions, write_parquet
 from farelane.sources.publishing import replacing
-from farelane.sources.workspace import new_work_folder, scratch_tables
+from farelane.sources.workspace import Keep, new_work_folder, scratch_tables
 
 _RECORD = ("source_file", *TRIP_FIELDS)
 _STORED = StructType(
@@ -33,6 +34,8 @@ _PENDING, _APPLIED = "_files", "_applied"
 # Copies of one record are made in portions of this many, which are dealt to different tasks.
 _COPIES_AT_ONCE = 100_000
 
+_TASKS_PER_FILE = 8
+
 
 @dataclass(frozen=True)
 class RecordHistory:
@@ -48,9 +51,9 @@ class RecordHistory:
 
     def load(self, raw: DataFrame) -> None:
         """Start over from the files as they were first sent."""
-        counted = raw.groupBy(*_RECORD).agg(F.count("*").alias("copies"))
         unbounded = dict.fromkeys(("valid_from", "valid_to"), F.lit(None).cast("timestamp_ntz"))
-        with replacing(self.spark, self.path) as draft:
+        with replacing(self.spark, self.path) as draft, scratch_tables(self.spark) as keep:
+            counted = _count_copies(raw.select(*_RECORD), keep)
             write_parquet(
                 _by_file(counted.withColumns(unbounded)), f"{draft.path}/runs", ["file_key"]
             )
@@ -75,7 +78,7 @@ class RecordHistory:
             notes = stored.where("copies = 0").unionByName(notes, allowMissingColumns=True)
             versions = keep(_versions(notes))
             counts = _stored_counts(stored.where("copies > 0"), versions).unionByName(
-                _delivered_counts(join_lookup(deliveries, new, DELIVERY, "semi"), versions)
+                _delivered_counts(join_lookup(deliveries, new, DELIVERY, "semi"), versions, keep)
             )
             revised = _runs(counts, versions).unionByName(notes.drop("file_key"))
             write_parquet(
@@ -120,9 +123,21 @@ class RecordHistory:
             journal.touch(_APPLIED)
 
 
+def _count_copies(rows: DataFrame, keep: Keep) -> DataFrame:
+    """Each different row with its ``copies``. Only rows that may be repeated are shuffled."""
+    lone, others = split_by_repeats(rows, rows.columns, keep)
+    counted = others.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return lone.selectExpr("*", "1L AS copies").unionByName(counted)
+
+
 def _by_file(rows: DataFrame) -> DataFrame:
-    """Gather rows by partition; adaptive execution splits a large file over many tasks."""
-    return rows.withColumn("file_key", file_key("source_file")).hint("rebalance", "file_key")
+    """Gather rows by partition; adaptive execution splits a large file over many tasks.
+
+    It cannot split what a single task sends under one key, so the rows of a file are salted too.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash("pickup_text"), F.lit(_TASKS_PER_FILE)))
+    gathered = salted.hint("rebalance", "source_file", "_salt").drop("_salt")
+    return gathered.withColumn("file_key", file_key("source_file"))
 
 
 def _versions(notes: DataFrame) -> DataFrame:
@@ -153,10 +168,10 @@ def _stored_counts(runs: DataFrame, versions: DataFrame) -> DataFrame:
     ).select(*_RECORD, "version", "copies")
 
 
-def _delivered_counts(delivered: DataFrame, versions: DataFrame) -> DataFrame:
+def _delivered_counts(delivered: DataFrame, versions: DataFrame, keep: Keep) -> DataFrame:
     placed = join_lookup(delivered, versions, ["source_file"])
     version = _version_at(F.col("delivered_at")).alias("version")
-    return placed.groupBy(*_RECORD, version).agg(F.count("*").alias("copies"))
+    return _count_copies(placed.select(*_RECORD, version), keep)
 
 
 def _runs(counts: DataFrame, versions: DataFrame) -> DataFrame:

@@ -98,6 +98,15 @@ def test_history_takes_deliveries_in_any_order_and_twice(spark, tmp_path):
         assert sorted(column_of(stored.raw_trips_as_of(july(day)), "vendor_id")) == vendors
 
 
+def test_history_groups_only_repeated_records_to_count_them(spark, tmp_path, grouped_records):
+    rides = [trip(seconds=seconds) for seconds in range(50)]
+    stored = history.RecordHistory(spark, f"{tmp_path}/history")
+    stored.load(raw_frame(spark, [*rides, rides[0]]))
+    stored.apply(sent(spark, {1: [*rides, rides[0], rides[0]]}))
+    assert sorted(column_of(stored.read(), "copies")) == [1] * 49 + [2, 3]
+    assert grouped_records[:2] == [2, 3]
+
+
 def test_a_history_update_that_stopped_midway_is_completed(spark, tmp_path, monkeypatch):
     def lose_the_partition(*_):
         shutil.rmtree(next(tmp_path.glob("history/runs/file_key=*")))
