@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farelane.functions.amounts import is_finite
 from farelane.operators.cleaning import add_calendar, parse_times, require_fields
 from farelane.operators.joins import join_lookup
+from farelane.operators.key_filters import split_by_repeats
 from farelane.operators.trips import file_names
 from farelane.schema import SAME_RIDE, TRIP_FIELDS
 from farelane.settings import DEFAULT_RULES, CleaningRules
@@ -20,14 +21,19 @@ from farelane.sources.workspace import new_work_folder
 
 
 def dedupe_trips(raw: DataFrame) -> DataFrame:
-    """One row per different record, with its number of ``copies`` and its ``first_file``."""
+    """One row per different record, with its number of ``copies`` and its ``first_file``.
+
+    Most records occur once. Their hashes show that, so no task has to hold them in a hash table.
+    """
+    lone, others = split_by_repeats(raw.where("source_file IS NOT NULL"), TRIP_FIELDS)
     # The minimum of a text can be found only by sorting the trips, that of a number by hashing.
     names = enumerate(file_names(raw))
     files = small_table(raw.sparkSession, names, "file_number int, source_file string")
-    records = join_lookup(raw, files, ["source_file"], "inner").groupBy(*TRIP_FIELDS)
+    records = join_lookup(others, files, ["source_file"], "inner").groupBy(*TRIP_FIELDS)
     counted = records.agg(F.count("*").alias("copies"), F.min("file_number").alias("file_number"))
     named = join_lookup(counted, files, ["file_number"], "inner")
-    return named.select(*TRIP_FIELDS, "copies", F.col("source_file").alias("first_file"))
+    once = lone.selectExpr(*TRIP_FIELDS, "1L AS copies", "source_file AS first_file")
+    return once.union(named.select(*TRIP_FIELDS, "copies", "source_file"))
 
 
 def charges_and_reversals(raw: DataFrame) -> DataFrame:

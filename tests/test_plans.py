@@ -14,7 +14,7 @@ from farelane.sources.csv_files import read_trips_csv
 from farelane.sources.dataset import read_raw, read_trips
 from farelane.sources.parquet import read_clean_parquet
 from farelane.sources.workspace import shared_folder
-from tests.support import clean_frame, trip, write_lines
+from tests.support import clean_frame, raw_frame, rows_of, trip, write_lines
 
 ONE_PASS_AGGREGATES = [
     "airport_traffic",
@@ -95,6 +95,14 @@ def test_repeats_are_found_without_sorting_the_trips(spark, small, plan_of):
     assert "Sort" not in plan_of(dedupe_trips(read_raw(spark, small.path)))
 
 
+def test_records_that_occur_once_stay_out_of_the_hash_table(spark, grouped_records):
+    rides = [trip(seconds=seconds, source_file="b.csv") for seconds in range(50)]
+    records = dedupe_trips(raw_frame(spark, [*rides, dict(rides[0], source_file="a.csv")]))
+    counted = rows_of(records.select("copies", "first_file"))
+    assert sorted(counted) == [(1, "b.csv")] * 49 + [(2, "a.csv")]
+    assert grouped_records == [2]
+
+
 def test_the_preview_reads_one_column(spark, small, plan_of):
     plan = plan_of(queries()["preview_parse"](spark, small.path))
     assert "ReadSchema: struct<pickup_text:string>" in plan
