@@ -11,8 +11,9 @@ tokens added or skipped, and no truncation or padding.
 import json
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from farelane.llm.arrays import as_lists, offsets_of
 from farelane.llm.columns import pack, unpack, with_text_fields
 from farelane.llm.pretokenizer import BYTE_OF_CHARACTER, Pretokenizer, bytes_of
-from farelane.llm.texts import each_text
+from farelane.llm.texts import each_text, text_chunks
 from farelane.sources.shipping import ship_library
 
 # A worker remembers the ids of up to twice this many words of up to this length, some 80 MB.
@@ -166,16 +167,20 @@ def encode_texts(docs: DataFrame, codec: BpeCodec, decode: bool = False) -> Data
 
     A null text has no ids, like an empty one. Bytes that are not UTF-8 count as U+FFFD. Decoding
     here spares the ids the second trip to Python that :func:`decode_ids` would take.
+
+    Ids and decoded texts are several times the size of their input, so a task hands them back for
+    about a mebibyte of whole texts at a time, however large Spark's batches are.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
     @F.arrow_udf("token_ids array<int>, decoded string" if decode else "token_ids array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        fields = {"token_ids": shared.value.encode_all(texts)}
-        if decode:
-            fields["decoded"] = shared.value.decode(fields["token_ids"])
-        return pa.StructArray.from_arrays(fields.values(), list(fields))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in chain.from_iterable(map(text_chunks, batches)):
+            fields = {"token_ids": shared.value.encode_all(texts)}
+            if decode:
+                fields["decoded"] = shared.value.decode(fields["token_ids"])
+            yield pa.StructArray.from_arrays(fields.values(), list(fields))
 
     return with_text_fields(docs, encode)
 

@@ -1,8 +1,10 @@
 import json
 import os
+import random
 import sys
 import unicodedata
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -15,6 +17,7 @@ from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_passed,
     documents,
+    prose,
     with_clashing_columns,
 )
 
@@ -71,6 +74,32 @@ def test_whole_odd_texts_on_spark(spark, both):
     assert_clashing_columns_passed(rows)
 
 
+def test_a_large_batch_is_encoded_a_mebibyte_at_a_time(spark, monkeypatch):
+    def bytes_at_once(texts):
+        size = sum(map(len, texts.to_pylist()))
+        return pa.array([[size]] * len(texts), pa.list_(pa.int32()))
+
+    # A broadcast cannot carry a local function, so this codec travels with the task.
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: SimpleNamespace(value=value))
+    docs = documents(spark, ["word " * 2000] * 600).coalesce(1)
+    encoded = encode_texts(docs, SimpleNamespace(encode_all=bytes_at_once))
+    sizes = [row.token_ids[0] for row in encoded.select("token_ids").collect()]
+    assert len(sizes) == 600
+    assert max(sizes) <= 2**20 + 10_000
+
+
+def test_rows_keep_their_own_ids_across_pieces_and_batches(spark, both, set_conf):
+    codec, library = both
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    chance = random.Random(3)
+    texts = [prose(chance, words) for words in (5, 40, 250_000, 9)] + ODD_TEXTS
+    rows = encode_texts(documents(spark, texts).coalesce(1), codec, decode=True).collect()
+    assert {row.doc_id: row.text for row in rows} == dict(enumerate(texts))
+    for row in rows:
+        assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
+        assert row.decoded == library.decode(row.token_ids, skip_special_tokens=False)
+
+
 @pytest.mark.parametrize("section", ["normalizer", "pre_tokenizer", "decoder"])
 def test_a_file_that_would_be_misread_is_refused(section):
     description = json.loads(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_bytes())
